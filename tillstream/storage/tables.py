@@ -1,0 +1,269 @@
+"""Parquet tables whose writes are all-or-nothing and can be retried.
+
+Spark's own Parquet writer doubles a retried append and exposes a half-finished overwrite. Here
+Spark writes each change to a fresh folder, and one rename then makes it part of the table. Files
+are never changed or removed, so readers aren't disturbed. A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstream.functions.times import utc_day, utc_month
+from tillstream.schemas import SchemaError
+from tillstream.storage.folders import Folder, unique_name
+from tillstream.storage.scratch import cached
+
+_DEFINITION = "_table.json"
+_PARTITION = "part"
+_PERIODS = {"day": utc_day, "month": utc_month}
+
+
+class Load(NamedTuple):
+    """Names a delivery of rows, so that a table can recognise a retry.
+
+    A stream is one source whose micro-batches are numbered in rising order.
+    """
+
+    source: str
+    number: int = 0
+
+    def __str__(self) -> str:
+        return f"{self.source}.{self.number}"
+
+
+@dataclass(frozen=True)
+class ByPeriod:
+    """Partition by the UTC `day` or `month` of a timestamp; about the span that one load covers."""
+
+    column: str
+    period: str = "day"
+
+    def of(self, time: Column | str) -> Column:
+        """The partition in which a time falls."""
+        return _PERIODS[self.period](time).cast("string")
+
+    def value(self) -> Column:
+        """The partition of a row."""
+        return self.of(self.column)
+
+
+@dataclass(frozen=True)
+class ByHash:
+    """Partition by a hash of some key columns, for keys that have no time."""
+
+    columns: Sequence[str]
+    buckets: int
+
+    def value(self) -> Column:
+        """The partition of a row."""
+        return F.pmod(F.xxhash64(*self.columns), F.lit(self.buckets)).cast("string")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where a table lives. A name without a slash lies in the session's warehouse folder."""
+    name = str(name)
+    return name if "/" in name else f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+
+
+class _Table:
+    """A folder with a declared schema. Opening a table creates it if it is missing."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: str, **layout: object):
+        self.spark = spark
+        self.schema: StructType = StructType.fromDDL(schema)
+        self.folder = Folder(spark, table_location(spark, name))
+        definition = json.dumps({"schema": self.schema.jsonValue(), **layout}, sort_keys=True)
+        if not self.folder.exists(_DEFINITION):
+            self.folder.create_text(_DEFINITION, definition)
+        elif (stored := self.folder.read_text(_DEFINITION)) != definition:
+            raise SchemaError(f"{self.folder.location} is defined as {stored}, not {definition}")
+
+    def _checked(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The rows in the table's column order. A null in a required column fails the write."""
+        given = {name: kind for name, kind in rows.dtypes if name not in extra}
+        wanted = {field.name: field.dataType.simpleString() for field in self.schema}
+        if given != wanted:
+            raise SchemaError(f"{self.folder.location} has the columns {wanted}, not {given}")
+        for field in self.schema:
+            if not field.nullable:
+                filled = F.assert_true(F.isnotnull(field.name), f"{field.name} is required")
+                rows = rows.where(filled.isNull())
+        ordered = [*self.schema.names, *extra]
+        return rows if rows.columns == ordered else rows.select(*ordered)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(self.folder / name for name in names))
+
+
+class AppendTable(_Table):
+    """A table that only grows, by one folder per load. Any Parquet reader can read it."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: str):
+        super().__init__(spark, name, schema)
+
+    def has(self, load: Load) -> bool:
+        """Whether the load is in the table."""
+        return self.folder.exists(f"load={load}")
+
+    def append(self, rows: DataFrame, load: Load | None = None, subfolder: str | None = None) -> bool:
+        """Add rows, unless the load is in the table already; return whether they were added.
+
+        `subfolder` names a further column of plain folder names. The load is split by it, so that
+        one value can be read or streamed without touching the others.
+        """
+        load = load or Load(unique_name())
+        if subfolder is None:
+            writer = self._checked(rows).write
+        else:
+            rows = self._checked(rows.withColumnRenamed(subfolder, _PARTITION), _PARTITION)
+            writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        if self.has(load):
+            return False
+        draft = f"_drafts/{unique_name()}"
+        writer.parquet(self.folder / draft)
+        self.folder.move(draft, f"load={load}")
+        return True
+
+    def read(self, load: Load | None = None) -> DataFrame:
+        """The rows that are in the table now, or those of one load."""
+        return self._scan(["" if load is None else f"load={load}"])
+
+    def read_subfolder(self, name: str) -> DataFrame:
+        """The rows of one subfolder in all present loads."""
+        candidates = (f"{load}/{_PARTITION}={name}" for load in self.folder.names())
+        return self._scan([candidate for candidate in candidates if self.folder.exists(candidate)])
+
+    def stream_subfolder(self, name: str, options: Mapping[str, object]) -> DataFrame:
+        """The rows of one subfolder in all present and future loads."""
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet(self.folder / f"load=*/{_PARTITION}={name}")
+
+
+class _Version(NamedTuple):
+    number: int
+    folders: dict[str, str]
+    loads: dict[str, int]
+
+
+class KeyedTable(_Table):
+    """A table with one row per key. A change rewrites only the partitions that it touches.
+
+    Each version is a small file that names the current folder of every partition, and the loads
+    applied so far.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        partitioning: ByPeriod | ByHash | None = None,
+    ):
+        layout = partitioning and vars(partitioning)
+        super().__init__(spark, name, schema, keys=keys, partitioning=layout)
+        self.keys = list(keys)
+        self.partitioning = partitioning
+        self._seen = _Version(0, {}, {})
+        if versions := self.folder.names("_versions"):
+            self._seen = _Version(**json.loads(self.folder.read_text(f"_versions/{versions[-1]}")))
+
+    @staticmethod
+    def _version_file(number: int) -> str:
+        return f"_versions/{number:012d}.json"
+
+    def _current(self) -> _Version:
+        while self.folder.exists(newer := self._version_file(self._seen.number + 1)):
+            self._seen = _Version(**json.loads(self.folder.read_text(newer)))
+        return self._seen
+
+    def has(self, load: Load) -> bool:
+        """Whether the load has been applied."""
+        return self._current().loads.get(load.source, -1) >= load.number
+
+    def sources(self) -> list[str]:
+        """The sources of the loads applied so far."""
+        return sorted(self._current().loads)
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the latest complete version, or of some of its partitions."""
+        folders = self._current().folders
+        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+        return self._scan([folders[partition] for partition in sorted(wanted)])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which rows fall: at most one per calendar period or hash bucket."""
+        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
+
+    def update(
+        self,
+        changes: DataFrame,
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+        load: Load | None = None,
+    ) -> bool:
+        """Replace the partitions that `changes` touch with `apply(their rows, changes)`.
+
+        Returns false, and does nothing, if the load has been applied before.
+        """
+        changes = self._checked(changes)
+        if load is not None and self.has(load):
+            return False
+        base = self._current()
+        if self.partitioning is None or not base.folders:
+            self._commit(base, apply(self.read(), changes), base.folders, load)
+            return True
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            self._commit(base, apply(self.read(touched), changes), touched, load)
+        return True
+
+    def merge(self, changes: DataFrame, load: Load | None = None, **combine: Column) -> bool:
+        """Insert new keys, and `combine` a known key's stored and new row with aggregates."""
+        measures = [aggregate.alias(name) for name, aggregate in combine.items()]
+
+        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(*self.keys).agg(*measures)
+
+        return self.update(changes, combined, load)
+
+    def replace(self, changes: DataFrame, scope: Column | None = None) -> None:
+        """Put `changes` in place of the stored rows that share their `scope`, by default the key."""
+        scope = F.struct(*self.keys) if scope is None else scope
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            covered = new.select(scope.alias("_scope")).distinct()
+            kept = stored.withColumn("_scope", scope).join(covered, "_scope", "left_anti")
+            return kept.drop("_scope").unionByName(new)
+
+        self.update(changes, replaced)
+
+    def _commit(
+        self, base: _Version, rows: DataFrame, replaced: Iterable[str], load: Load | None
+    ) -> None:
+        data = f"_data/{base.number + 1:012d}-{unique_name()}"
+        rows = self._checked(rows)
+        if self.partitioning is None:
+            rows.write.parquet(self.folder / data)
+            written = {"all": data}
+        else:
+            rows = rows.withColumn(_PARTITION, self.partitioning.value())
+            rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(
+                self.folder / data
+            )
+            written = {name.partition("=")[2]: f"{data}/{name}" for name in self.folder.names(data)}
+
+        untouched = {name: base.folders[name] for name in base.folders.keys() - set(replaced)}
+        loads = base.loads if load is None else base.loads | {load.source: load.number}
+        version = _Version(base.number + 1, untouched | written, loads)
+        self.folder.create_text(self._version_file(version.number), json.dumps(version._asdict()))
+        self._seen = version

@@ -1,0 +1,38 @@
+"""Playing a stored export into a stream in the order in which its lines arrived.
+
+Watermarks depend on arrival order, so this is how to learn what one would do to past data.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillstream.storage.folders import Folder
+from tillstream.storage.scratch import scratch_folder
+
+
+class ArrivalReplay:
+    """All rows, unchanged, in `steps` micro-batches that cover equal spans of `received_at`."""
+
+    def __init__(self, rows: DataFrame, steps: int):
+        spark = rows.sparkSession
+        arrival = F.unix_seconds("received_at")
+        first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+        step = F.floor((arrival - first) * steps / (last - first + 1))
+
+        self._steps = steps
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        rows.withColumn("step", step).write.partitionBy("step").parquet(self._folder / "waiting")
+        self._folder.make("inbox")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        self.stream: DataFrame = reader.parquet(self._folder / "inbox")
+
+    def play(self, query: StreamingQuery) -> None:
+        """Release step after step to a query that keeps running on `stream`, and then stop it."""
+        try:
+            for step in range(self._steps):
+                if self._folder.exists(waiting := f"waiting/step={step}"):
+                    self._folder.move(waiting, f"inbox/{step}")
+                    query.processAllAvailable()
+        finally:
+            query.stop()
