@@ -1,0 +1,421 @@
+"""Run the retail sales jobs from the command line."""
+
+import argparse
+import logging
+import signal
+import threading
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillstream.functions.times import HOUR
+from tillstream.jobs import keyed_stats, landing, loads, stored_files, word_count
+from tillstream.jobs.sales_tables import SalesTables
+from tillstream.jobs.split import DEFAULT_FOLDERS, Landing
+from tillstream.operators.cleaning import clean_lines
+from tillstream.operators.windows import WINDOW_SECONDS
+from tillstream.plans.catalog import named_queries
+from tillstream.schemas import DATASET_SCHEMAS
+from tillstream.session import build_session
+from tillstream.sources.datasets import ParquetSource
+from tillstream.sources.exports import FORMATS, read_export
+from tillstream.sources.stores import FolderStore, UploadLogStore
+from tillstream.sources.uploads import DAY_FOLDER, REGION_FOLDER
+from tillstream.storage.csv_files import list_files
+from tillstream.storage.tables import Load, read_table
+from tillstream.streaming import stateful, totals
+from tillstream.streaming.export_chain import export_to_sales
+from tillstream.streaming.ingest import SalesJob, log_lines
+from tillstream.streaming.messaging import PULL_SIZE, Subscription, Topics
+from tillstream.streaming.runner import Run, stop_gracefully
+
+Arguments = argparse.Namespace
+Option = Callable[[argparse.ArgumentParser], object]
+
+LINE_STREAMS = {
+    "closed-windows": stateful.ClosedWindows,
+    "early-totals": stateful.EarlyTotals,
+    "late-lines": totals.LateLineRouter,
+    "sliding-sales": totals.SlidingCountrySales,
+    "top-products": totals.DailyTopProducts,
+    "visits": totals.CustomerVisits,
+}
+LOAD_TABLES = {
+    "country-log": loads.CountrySalesLog,
+    "customer-stats": loads.CustomerStats,
+    "customer-windows": loads.CustomerWindowSales,
+    "products": loads.ProductCatalog,
+}
+
+_COMMANDS: dict[str, tuple[Callable, Sequence[Option]]] = {}
+
+
+def _command(name: str, *options: Option) -> Callable:
+    """Register a function of a session and the arguments. A DataFrame it returns is shown."""
+
+    def register(function: Callable) -> Callable:
+        _COMMANDS[name] = function, options
+        return function
+
+    return register
+
+
+def _option(name: str, about: str, **settings: object) -> Option:
+    return lambda parser: parser.add_argument(name, help=about, **settings)
+
+
+def _required(name: str, about: str, **settings: object) -> Option:
+    return _option(name, about, required=True, **settings)
+
+
+def _one_of(*options: Option) -> Option:
+    def add(parser: argparse.ArgumentParser) -> None:
+        group = parser.add_mutually_exclusive_group(required=True)
+        for option in options:
+            option(group)
+
+    return add
+
+
+def _window(default: int) -> Option:
+    return _option("--window-seconds", "the width of a window", type=int, default=default)
+
+
+def _day_limit(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+_EXPORT = (
+    _required("--input", "the invoice export"),
+    _option("--format", "by default Parquet if the name says so, else CSV", choices=FORMATS),
+    _option("--single-line", "no CSV value has a line break; split the file", action="store_true"),
+)
+_FOLDERS = _option("--folders", "the country folder and the day folder", default=DEFAULT_FOLDERS)
+_FILES = _one_of(
+    _option("--objects", "the folder or scheme beneath which the buckets lie"),
+    _option("--upload-log", "a Parquet table of uploads with their bytes"),
+)
+_MESSAGES = (
+    _required("--messages", "a folder of topics, or Parquet files of messages"),
+    _option("--topic", "the topic to read, if --messages is a folder of topics"),
+)
+_SUBSCRIPTION = _required("--subscription", "the folder that records this consumer's progress")
+_TABLES = (
+    _required("--country-table", "a location, or a name in the warehouse folder"),
+    _required("--customer-table", "a location, or a name in the warehouse folder"),
+)
+_JOB = (
+    _required("--job-name", "identifies the job's progress; use it again to resume"),
+    _option("--state-root", "where progress is kept; by default spark.checkpoint.dir"),
+)
+_STATE = _required("--state", "the folder for the stream's checkpoint and tables")
+_EVERY = _option("--every", "keep running, and look for input at this many seconds", type=float)
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_export(spark, args.input, args.format, multi_line=not args.single_line)
+
+
+def _source(spark: SparkSession, path: str, dataset: str) -> ParquetSource:
+    return ParquetSource(spark, path, DATASET_SCHEMAS[dataset])
+
+
+def _uploads(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.upload_log:
+        return _source(spark, args.upload_log, "bucket_objects").read()
+    return FolderStore(spark, args.objects).uploads()
+
+
+def _messages(spark: SparkSession, args: Arguments):
+    if args.topic:
+        return Topics(spark, args.messages).topic(args.topic)
+    return _source(spark, args.messages, "notifications")
+
+
+def _subscription(messages: DataFrame, args: Arguments) -> Subscription:
+    id_type = dict(messages.dtypes)["message_id"]
+    return Subscription(messages.sparkSession, args.subscription, id_type)
+
+
+def _follow(query: StreamingQuery) -> None:
+    """Wait until a stream ends, or stop it cleanly on an interrupt or a termination signal."""
+    asked_to_stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    former = [signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals]
+    late_data = stateful.LateDataMonitor(query)
+    try:
+        while not query.awaitTermination(2):
+            late_data.check()
+            if asked_to_stop.is_set():
+                stop_gracefully(query)
+        late_data.check()
+    finally:
+        for number, handler in zip(signals, former, strict=True):
+            signal.signal(number, handler)
+
+
+@_command(
+    "split",
+    *_EXPORT,
+    _required("--target", "the bucket or folder to land the files in"),
+    _FOLDERS,
+    _option("--by", "what to split by", choices=["day", "region"], default="day"),
+    _option("--days", "how many of the first days seen, or 'all'", type=_day_limit, default=1),
+)
+def _split(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Split an export by day or by country into CSV files, and list them."""
+    target = Landing(spark, args.target, args.folders)
+    if args.by == "region":
+        target.split_by_country(_export(spark, args))
+        return target.files(target.region_folder).drop("path")
+    target.split_by_day(_export(spark, args), args.days)
+    return target.files(target.day_folder).drop("path")
+
+
+@_command("list", _required("--target", "a bucket or folder"))
+def _list(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the files beneath a folder."""
+    return list_files(spark, args.target)
+
+
+@_command(
+    "sales",
+    *_MESSAGES,
+    _FILES,
+    *_TABLES,
+    *_JOB,
+    _window(WINDOW_SECONDS),
+    _EVERY,
+    _option("--log-lines", "print each priced line to the executors' logs", action="store_true"),
+)
+def _sales(spark: SparkSession, args: Arguments) -> None:
+    """Stream announced files into sales totals per country and per customer."""
+    store = FolderStore(spark, args.objects) if args.objects else UploadLogStore(_uploads(spark, args))
+    job = SalesJob(
+        spark,
+        store,
+        args.country_table,
+        args.customer_table,
+        args.job_name,
+        state_root=args.state_root,
+        width_seconds=args.window_seconds,
+    )
+    tap = log_lines if args.log_lines else None
+    _follow(job.start(_messages(spark, args).stream(), args.every, tap))
+
+
+@_command(
+    "export-to-sales",
+    *_EXPORT,
+    _required("--objects", "the folder or scheme beneath which the bucket lies"),
+    _required("--bucket", "a bucket for this export alone"),
+    _FOLDERS,
+    *_TABLES,
+    *_JOB,
+)
+def _export_to_sales(spark: SparkSession, args: Arguments) -> None:
+    """Split an export by day, announce its files, and stream them into both sales tables."""
+    export_to_sales(
+        _export(spark, args),
+        args.objects,
+        args.bucket,
+        args.country_table,
+        args.customer_table,
+        args.job_name,
+        folders=args.folders,
+        state_root=args.state_root,
+    )
+
+
+@_command(
+    "hourly",
+    _FILES,
+    _required("--table", "a location, or a name in the warehouse folder"),
+    _option("--folder", "the folder to read in each bucket", default=REGION_FOLDER),
+    _window(HOUR),
+    _option("--load", "a name for this run, which makes repeating it harmless", type=Load),
+)
+def _hourly(spark: SparkSession, args: Arguments) -> None:
+    """Append the sales per hour and country in stored files to a table."""
+    uploads = _uploads(spark, args)
+    stored_files.append_country_sales(uploads, args.table, args.folder, args.window_seconds, args.load)
+
+
+@_command(
+    "backfill",
+    _FILES,
+    *_TABLES,
+    _option("--folder", "the folder to read in each bucket", default=DAY_FOLDER),
+    _window(WINDOW_SECONDS),
+)
+def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild both sales tables from stored day files, and list the files skipped."""
+    tables = SalesTables(spark, args.country_table, args.customer_table, args.window_seconds)
+    return stored_files.backfill(_uploads(spark, args), tables, args.folder)
+
+
+@_command(
+    "land",
+    _required("--upload-log", "a Parquet table of uploads with their bytes"),
+    _required("--target", "the folder beneath which the buckets go"),
+)
+def _land(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy uploads into a folder without overwriting any file, and verify them."""
+    offered = landing.land_uploads(_uploads(spark, args), args.target)
+    return landing.verify_landing(offered, args.target)
+
+
+@_command(
+    "watch",
+    _required("--objects", "the folder beneath which the buckets lie"),
+    _option("--folder", "the folder to watch in each bucket", default=DAY_FOLDER),
+    _option("--max-files", "the most files to take in one batch", type=int),
+    _STATE,
+    _EVERY,
+)
+def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep daily sales per bucket from the files that appear in a folder."""
+    job = totals.DailyBucketSales(spark, args.state)
+    files = FolderStore(spark, args.objects).watch(args.folder, args.max_files)
+    _follow(job.start(files, Run(args.every)))
+    return job.read()
+
+
+@_command(
+    "stream",
+    _option("job", "what to compute", choices=LINE_STREAMS),
+    _required("--input", "a folder to which Parquet files of invoice lines are added"),
+    _STATE,
+    _EVERY,
+)
+def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Follow a stream of raw invoice lines."""
+    job = LINE_STREAMS[args.job](spark, args.state)
+    _follow(job.start(_source(spark, args.input, "invoice_lines").stream(), Run(args.every)))
+    return job.read()
+
+
+@_command(
+    "load",
+    _option("kind", "what the table holds", choices=LOAD_TABLES),
+    _required("--input", "Parquet files with the invoice lines of whole months"),
+    _required("--table", "a location, or a name in the warehouse folder"),
+)
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply monthly loads to a table."""
+    table = LOAD_TABLES[args.kind](spark, args.table)
+    table.apply(clean_lines(_source(spark, args.input, "invoice_lines").read()))
+    return table.read()
+
+
+@_command(
+    "publish",
+    _required("--messages", "a folder of topics"),
+    _required("--topic", "the topic, which is created if it is missing"),
+    _option("--message", "a text to publish; may be repeated", action="append", default=[]),
+)
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Create a topic and publish text messages to it."""
+    topics = Topics(spark, args.messages)
+    topics.create_one(args.topic)
+    texts = spark.createDataFrame(enumerate(args.message), "request_id bigint, message_text string")
+    return topics.publish(texts.withColumn("topic", F.lit(args.topic)))
+
+
+@_command("listen", *_MESSAGES, _SUBSCRIPTION, _EVERY)
+def _listen(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Record and acknowledge every message as it arrives."""
+    messages = _messages(spark, args).stream()
+    subscription = _subscription(messages, args)
+    _follow(subscription.listen(messages, Run(args.every)))
+    return subscription.received()
+
+
+@_command(
+    "pull",
+    *_MESSAGES,
+    _SUBSCRIPTION,
+    _option("--max-messages", "the most messages to take", type=int, default=PULL_SIZE),
+)
+def _pull(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take and acknowledge the oldest waiting messages."""
+    messages = _messages(spark, args).read()
+    return _subscription(messages, args).pull(messages, args.max_messages).orderBy("pull_order")
+
+
+def _pair(text: str) -> tuple[str, int]:
+    key, value = text.rsplit("=", 1)
+    return key, int(value)
+
+
+@_command(
+    "keyed-stats",
+    _one_of(
+        _option("--input", "Parquet files with the columns k and v"),
+        _option("--pairs", "literal pairs such as a=1 b=2", type=_pair, nargs="+"),
+    ),
+    _required("--report", "a new folder for the report lines"),
+)
+def _keyed_stats(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report the sum, count and average per key."""
+    if args.input:
+        pairs = _source(spark, args.input, "keyed_pairs").read()
+    else:
+        pairs = keyed_stats.pairs_from_list(spark, args.pairs)
+    return keyed_stats.write_report(pairs, args.report).select("report_line")
+
+
+@_command(
+    "word-count",
+    _required("--input", "text files"),
+    _required("--report", "a new folder for the counts"),
+)
+def _word_count(spark: SparkSession, args: Arguments) -> None:
+    """Count the words in text files."""
+    counts = word_count.count_words(spark.read.text(args.input), "value")
+    word_count.write_counts(counts, args.report)
+
+
+@_command("show", _option("table", "a location, or a name in the warehouse folder"))
+def _show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a table that one of the jobs keeps."""
+    return read_table(spark, args.table)
+
+
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=named_queries(), metavar="name"),
+    _required("--data", "the folder that holds the datasets"),
+)
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a named query."""
+    return named_queries()[args.name](spark, args.data)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillstream", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (function, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(run=function)
+        for option in options:
+            option(command)
+        command.add_argument("--output", help="write any result to this new Parquet folder")
+        command.add_argument("--rows", type=int, default=40, help="or show this many of its rows")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
+    result = args.run(build_session(getattr(args, "job_name", "tillstream")), args)
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)

@@ -65,6 +65,10 @@ class CountrySalesLog:
                 added.append(month)
         return added
 
+    def read(self) -> DataFrame:
+        """One row per load, window and country."""
+        return self.table.read()
+
 
 class CustomerWindowSales:
     """One row per window and customer, which late lines correct instead of adding another."""
@@ -93,18 +97,23 @@ class CustomerWindowSales:
             named = totals.withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(month)))
             self.table.merge(named, Load(month), **combine)
 
+    def read(self) -> DataFrame:
+        """The totals, with the first and the last load that gave each a line."""
+        return self.table.read()
+
 
 class CustomerStats:
     """Each customer's running sum and count of sales, and what they were after every load.
 
-    A month touches most customers, so the totals aren't partitioned.
+    The history is a second table, `<name>_history`. A month touches most customers, so the totals
+    aren't partitioned.
     """
 
     _FIELDS = "customer_id string, load_month string, total_sales double, line_count bigint"
 
-    def __init__(self, spark: SparkSession, totals_name: str, history_name: str):
-        self.totals = KeyedTable(spark, totals_name, self._FIELDS, ["customer_id"])
-        self._history = AppendTable(spark, history_name, self._FIELDS)
+    def __init__(self, spark: SparkSession, name: str):
+        self.totals = KeyedTable(spark, name, self._FIELDS, ["customer_id"])
+        self._history = AppendTable(spark, f"{name}_history", self._FIELDS)
 
     def apply(self, lines: DataFrame) -> None:
         """Merge the loads in `lines`. Loads must come in order, as the history builds on them."""
@@ -121,7 +130,7 @@ class CustomerStats:
             self.totals.merge(sums.withColumn("load_month", F.lit(month)), load, **combine)
             self._history.append(self.totals.read().where(F.col("load_month") == month), load)
 
-    def history(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Every customer's sum, count and average after each load in which they bought."""
         average = F.col("total_sales") / F.col("line_count")
         return self._history.read().withColumn("average_sales", average)

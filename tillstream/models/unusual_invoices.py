@@ -19,8 +19,8 @@ def _traits() -> dict[str, Column]:
     return {
         "value": F.log1p("total_sales"),
         "lines": F.ln("line_count"),
-        "largest_quantity": F.log1p("max_quantity"),
-        "highest_price": F.log1p("max_price"),
+        "quantity": F.log1p("max_quantity"),
+        "price": F.log1p("max_price"),
     }
 
 

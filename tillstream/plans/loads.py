@@ -13,22 +13,22 @@ def append_sales_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = loads.CountrySalesLog(spark, scratch_folder(spark, "sales-log"))
     if months := sales.apply(lines):
         sales.apply(lines.where(loads.load_month() == months[-1]))
-    return sales.table.read()
+    return sales.read()
 
 
 def upsert_customer_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load into the customer summary, so that late lines correct their window."""
     sales = loads.CustomerWindowSales(spark, scratch_folder(spark, "customer-sales"))
     sales.apply(inputs.valid_lines(spark, data_dir))
-    return sales.table.read()
+    return sales.read()
 
 
 def merge_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load into customers' running totals; show the totals after every load."""
     folder = scratch_folder(spark, "customer-stats")
-    stats = loads.CustomerStats(spark, f"{folder}/totals", f"{folder}/history")
+    stats = loads.CustomerStats(spark, f"{folder}/totals")
     stats.apply(inputs.valid_lines(spark, data_dir))
-    return stats.history()
+    return stats.read()
 
 
 def upsert_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

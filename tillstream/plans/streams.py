@@ -123,7 +123,7 @@ def stream_early_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the lines as they arrived; show each provisional daily total that a timer emitted."""
     replay = ArrivalReplay(inputs.export(spark, data_dir), REPLAY_STEPS)
     job = stateful.EarlyTotals(spark, scratch_folder(spark, "early-totals"))
-    query = job.start(replay.stream, every_seconds=0.1)
+    query = job.start(replay.stream, Run(every_seconds=0.1))
     replay.play(query)
     stateful.LateDataMonitor(query).check()
-    return job.revisions()
+    return job.read()

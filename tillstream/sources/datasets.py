@@ -10,11 +10,16 @@ from tillstream.schemas import DATASET_SCHEMAS
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
-def batch_limit(spark: SparkSession, max_files: int | None) -> dict[str, int]:
-    """The file source option that bounds a micro-batch, by files or else by the cluster's size."""
+def file_stream_options(spark: SparkSession, max_files: int | None) -> dict[str, int | str]:
+    """Options that bound a micro-batch, by files or else by the cluster's size, and lose no file.
+
+    By default Spark ignores a file whose time lies a week behind the newest one it has seen.
+    """
+    options: dict[str, int | str] = {"maxFileAge": "36500d"}
     if max_files is not None:
-        return {"maxFilesPerTrigger": max_files}
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE}
+        return options | {"maxFilesPerTrigger": max_files}
+    cores = spark.sparkContext.defaultParallelism
+    return options | {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
 
 
 @dataclass(frozen=True)
@@ -31,8 +36,8 @@ class ParquetSource:
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of present and future files, oldest file first."""
-        limit = batch_limit(self.spark, max_files_per_batch)
-        reader = self.spark.readStream.schema(self.schema).options(**limit)
+        options = file_stream_options(self.spark, max_files_per_batch)
+        reader = self.spark.readStream.schema(self.schema).options(**options)
         # The file source takes a plain path for a folder, whereas a pattern also matches a file.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")

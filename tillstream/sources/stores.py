@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import CSV_SUFFIX, object_path, split_object_path
+from tillstream.sources.datasets import file_stream_options
 from tillstream.sources.uploads import OBJECT, upload_order
 from tillstream.storage.folders import Folder
 from tillstream.storage.objects import original_name, read_objects
@@ -72,16 +73,13 @@ class FolderStore:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return self._as_uploads(reader.load(self.root))
 
-    def watch(self, folder: str, max_files_per_batch: int) -> DataFrame:
+    def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the CSV files that appear beneath one folder of each bucket."""
         files = (
             self.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE)
-            .option("recursiveFileLookup", True)
-            .option("pathGlobFilter", f"*{CSV_SUFFIX}")
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            # Names are otherwise forgotten after a week, and files with older times are ignored.
-            .option("maxFileAge", "36500d")
+            .options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+            .options(**file_stream_options(self.spark, max_files_per_batch))
             .load(f"{self.root}/*/{folder}")
         )
         return self._as_uploads(files)

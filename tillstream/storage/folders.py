@@ -68,16 +68,20 @@ class Folder:
         self.move(draft, name)
 
 
-class TemporaryFolder(Folder):
-    """A newly made folder with a unique name, which lasts until the application ends at most."""
+class NewFolder(Folder):
+    """A folder that is made here under a unique name, and so the only kind that may be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{unique_name()}")
-        self._made = self._path("")
-        self._fs.mkdirs(self._made)
-        self._fs.deleteOnExit(self._made)
-
-    def discard(self) -> None:
-        """Remove the folder now."""
-        self._fs.delete(self._made, True)
-        self._fs.cancelDeleteOnExit(self._made)
+        self.name = f"{prefix}-{unique_name()}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self.make()
+
+    def discard(self, name: str = "") -> None:
+        """Remove the folder, or an entry in it."""
+        path = self._path(name)
+        self._fs.delete(path, True)
+        self._fs.cancelDeleteOnExit(path)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._path(""))

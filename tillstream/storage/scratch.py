@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillstream.storage.folders import TemporaryFolder
+from tillstream.storage.folders import NewFolder
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,13 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
         return location
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "tillstream").location)
+    local = NewFolder(spark, f"file:{tempfile.gettempdir()}", "tillstream")
+    local.discard_at_exit()
+    context.setCheckpointDir(local.location)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, until the application or `scratch_scope` ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), f"tillstream-{purpose}")
+    folder = NewFolder(spark, shared_folder(spark), f"tillstream-{purpose}")
+    folder.discard_at_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.location
@@ -43,7 +46,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in a block at its end, so a long run doesn't pile them up."""
-    made: list[TemporaryFolder] = []
+    made: list[NewFolder] = []
     token = _scope.set(made)
     try:
         yield

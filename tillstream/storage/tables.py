@@ -1,11 +1,13 @@
 """Parquet tables whose writes are all-or-nothing and can be retried.
 
 Spark's own Parquet writer doubles a retried append and exposes a half-finished overwrite. Here
-Spark writes each change to a fresh folder, and one rename then makes it part of the table. Files
-are never changed or removed, so readers aren't disturbed. A table has one writer at a time.
+Spark writes each change to a fresh folder, and one rename then makes it part of the table. A table
+has one writer at a time.
 """
 
 import json
+import time
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,9 +18,12 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.times import utc_day, utc_month
 from tillstream.schemas import SchemaError
-from tillstream.storage.folders import Folder, unique_name
+from tillstream.storage.folders import Folder, NewFolder, unique_name
 from tillstream.storage.scratch import cached
 
+# How long a reader may go on with a version of a keyed table after a newer one has replaced it.
+RETENTION_SECONDS = 3600
+
 _DEFINITION = "_table.json"
 _PARTITION = "part"
 _PERIODS = {"day": utc_day, "month": utc_month}
@@ -34,6 +39,8 @@ class Load(NamedTuple):
     number: int = 0
 
     def __str__(self) -> str:
+        if not self.source.replace("-", "").replace("_", "").isalnum():
+            raise ValueError(f"name a load with letters, digits, - and _ only: {self.source!r}")
         return f"{self.source}.{self.number}"
 
 
@@ -44,9 +51,9 @@ class ByPeriod:
     column: str
     period: str = "day"
 
-    def of(self, time: Column | str) -> Column:
+    def of(self, moment: Column | str) -> Column:
         """The partition in which a time falls."""
-        return _PERIODS[self.period](time).cast("string")
+        return _PERIODS[self.period](moment).cast("string")
 
     def value(self) -> Column:
         """The partition of a row."""
@@ -65,10 +72,19 @@ class ByHash:
         return F.pmod(F.xxhash64(*self.columns), F.lit(self.buckets)).cast("string")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Where a table lives. A name without a slash lies in the session's warehouse folder."""
+def _table_folder(spark: SparkSession, name: str) -> Folder:
+    """A name with a slash is a location. Any other lies in the session's warehouse folder."""
     name = str(name)
-    return name if "/" in name else f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return Folder(spark, name if "/" in name else f"{warehouse}/{name}")
+
+
+def _write(rows: DataFrame, location: str) -> None:
+    """Write to an unused folder. Rebalancing spreads a large partition and merges small ones."""
+    writer = rows.write
+    if _PARTITION in rows.columns:
+        writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+    writer.mode("append").parquet(location)
 
 
 class _Table:
@@ -77,8 +93,8 @@ class _Table:
     def __init__(self, spark: SparkSession, name: str, schema: str, **layout: object):
         self.spark = spark
         self.schema: StructType = StructType.fromDDL(schema)
-        self.folder = Folder(spark, table_location(spark, name))
-        definition = json.dumps({"schema": self.schema.jsonValue(), **layout}, sort_keys=True)
+        self.folder = _table_folder(spark, name)
+        definition = json.dumps({"schema": self.schema.toDDL(), **layout})
         if not self.folder.exists(_DEFINITION):
             self.folder.create_text(_DEFINITION, definition)
         elif (stored := self.folder.read_text(_DEFINITION)) != definition:
@@ -99,8 +115,8 @@ class _Table:
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(self.folder / name for name in names))
 
@@ -108,14 +124,13 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows, by one folder per load. Any Parquet reader can read it."""
 
-    def __init__(self, spark: SparkSession, name: str, schema: str):
-        super().__init__(spark, name, schema)
-
     def has(self, load: Load) -> bool:
         """Whether the load is in the table."""
         return self.folder.exists(f"load={load}")
 
-    def append(self, rows: DataFrame, load: Load | None = None, subfolder: str | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, load: Load | None = None, subfolder: str | None = None
+    ) -> bool:
         """Add rows, unless the load is in the table already; return whether they were added.
 
         `subfolder` names a further column of plain folder names. The load is split by it, so that
@@ -123,14 +138,13 @@ class AppendTable(_Table):
         """
         load = load or Load(unique_name())
         if subfolder is None:
-            writer = self._checked(rows).write
+            rows = self._checked(rows)
         else:
-            rows = self._checked(rows.withColumnRenamed(subfolder, _PARTITION), _PARTITION)
-            writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+            rows = self._checked(rows, subfolder).withColumnRenamed(subfolder, _PARTITION)
         if self.has(load):
             return False
         draft = f"_drafts/{unique_name()}"
-        writer.parquet(self.folder / draft)
+        _write(rows, self.folder / draft)
         self.folder.move(draft, f"load={load}")
         return True
 
@@ -150,6 +164,8 @@ class AppendTable(_Table):
 
 
 class _Version(NamedTuple):
+    """The current folder of every partition, and the last applied load of every source."""
+
     number: int
     folders: dict[str, str]
     loads: dict[str, int]
@@ -158,8 +174,8 @@ class _Version(NamedTuple):
 class KeyedTable(_Table):
     """A table with one row per key. A change rewrites only the partitions that it touches.
 
-    Each version is a small file that names the current folder of every partition, and the loads
-    applied so far.
+    A change takes effect with the small file that describes the new version. Partitions that a
+    writer wrote and then replaced are removed by that same writer after `RETENTION_SECONDS`.
     """
 
     def __init__(
@@ -174,17 +190,22 @@ class KeyedTable(_Table):
         super().__init__(spark, name, schema, keys=keys, partitioning=layout)
         self.keys = list(keys)
         self.partitioning = partitioning
+        self._written: dict[str, tuple[NewFolder, str]] = {}
+        self._replaced: deque[tuple[float, NewFolder, str]] = deque()
         self._seen = _Version(0, {}, {})
         if versions := self.folder.names("_versions"):
-            self._seen = _Version(**json.loads(self.folder.read_text(f"_versions/{versions[-1]}")))
+            self._seen = self._read_version(f"_versions/{versions[-1]}")
 
     @staticmethod
     def _version_file(number: int) -> str:
         return f"_versions/{number:012d}.json"
 
+    def _read_version(self, file: str) -> _Version:
+        return _Version(**json.loads(self.folder.read_text(file)))
+
     def _current(self) -> _Version:
         while self.folder.exists(newer := self._version_file(self._seen.number + 1)):
-            self._seen = _Version(**json.loads(self.folder.read_text(newer)))
+            self._seen = self._read_version(newer)
         return self._seen
 
     def has(self, load: Load) -> bool:
@@ -237,7 +258,7 @@ class KeyedTable(_Table):
         return self.update(changes, combined, load)
 
     def replace(self, changes: DataFrame, scope: Column | None = None) -> None:
-        """Put `changes` in place of the stored rows that share their `scope`, by default the key."""
+        """Put `changes` in place of the stored rows with the same `scope`, by default the key."""
         scope = F.struct(*self.keys) if scope is None else scope
 
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -250,20 +271,42 @@ class KeyedTable(_Table):
     def _commit(
         self, base: _Version, rows: DataFrame, replaced: Iterable[str], load: Load | None
     ) -> None:
-        data = f"_data/{base.number + 1:012d}-{unique_name()}"
         rows = self._checked(rows)
+        data = NewFolder(self.spark, self.folder / "_data", f"{base.number + 1:012d}")
         if self.partitioning is None:
-            rows.write.parquet(self.folder / data)
-            written = {"all": data}
+            _write(rows, data.location)
+            entries = {"all": ""}
         else:
-            rows = rows.withColumn(_PARTITION, self.partitioning.value())
-            rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(
-                self.folder / data
-            )
-            written = {name.partition("=")[2]: f"{data}/{name}" for name in self.folder.names(data)}
+            _write(rows.withColumn(_PARTITION, self.partitioning.value()), data.location)
+            entries = {entry.partition("=")[2]: entry for entry in data.names()}
 
-        untouched = {name: base.folders[name] for name in base.folders.keys() - set(replaced)}
+        folders = {name: base.folders[name] for name in base.folders.keys() - set(replaced)}
+        folders |= {name: f"_data/{data.name}/{entry}" for name, entry in entries.items()}
         loads = base.loads if load is None else base.loads | {load.source: load.number}
-        version = _Version(base.number + 1, untouched | written, loads)
+        version = _Version(base.number + 1, folders, loads)
         self.folder.create_text(self._version_file(version.number), json.dumps(version._asdict()))
         self._seen = version
+
+        self._expire(replaced)
+        self._written |= {name: (data, entry) for name, entry in entries.items()}
+
+    def _expire(self, replaced: Iterable[str]) -> None:
+        now = time.monotonic()
+        for name in self._written.keys() & set(replaced):
+            self._replaced.append((now, *self._written.pop(name)))
+        while self._replaced and self._replaced[0][0] + RETENTION_SECONDS <= now:
+            _, data, entry = self._replaced.popleft()
+            data.discard(entry)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """The current rows of an existing table of either kind."""
+    folder = _table_folder(spark, name)
+    if not folder.exists(_DEFINITION):
+        raise FileNotFoundError(f"there is no table at {folder.location}")
+    definition = json.loads(folder.read_text(_DEFINITION))
+    if "keys" not in definition:
+        return AppendTable(spark, name, **definition).read()
+    if layout := definition["partitioning"]:
+        definition["partitioning"] = (ByPeriod if "period" in layout else ByHash)(**layout)
+    return KeyedTable(spark, name, **definition).read()

@@ -54,5 +54,5 @@ def export_to_sales(
         landing = Landing(spark, store.bucket_location(bucket), folders)
         landing.split_by_day(export)
         announce_files(landing.files(landing.day_folder), bucket, topics, TOPIC, _ANNOUNCEMENT)
-    job.start(topics.stream(TOPIC)).awaitTermination()
+    job.start(topics.topic(TOPIC).stream()).awaitTermination()
     return job

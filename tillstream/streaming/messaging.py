@@ -5,13 +5,14 @@ file ingest take any DataFrame of that shape, so a broker's connector can stand
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.text import decode_utf8, folder_name
-from tillstream.sources.datasets import batch_limit
+from tillstream.sources.datasets import file_stream_options
 from tillstream.storage.folders import Folder, unique_name
 from tillstream.storage.scratch import lookup, save
 from tillstream.storage.tables import AppendTable, KeyedTable, Load
@@ -23,6 +24,23 @@ PULL_SIZE = 10
 PUBLISHED = "published"
 
 
+@dataclass(frozen=True)
+class Topic:
+    """One topic's part of the log."""
+
+    log: AppendTable
+    subfolder: str
+
+    def read(self) -> DataFrame:
+        """The messages that are there now."""
+        return self.log.read_subfolder(self.subfolder).drop("request_id")
+
+    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """The present and future messages."""
+        options = file_stream_options(self.log.spark, max_files_per_batch)
+        return self.log.stream_subfolder(self.subfolder, options).drop("request_id")
+
+
 class Topics:
     """The topics beneath a folder. Each has its own subfolders in one append-only log."""
 
@@ -80,20 +98,12 @@ class Topics:
         )
         return judged.select("request_id", "topic", "status").join(stored, "request_id", "left")
 
-    def _log_of(self, topic: str) -> str:
-        known = self._known.read().where(F.col("topic") == topic).first()
+    def topic(self, name: str) -> Topic:
+        """A topic to read from."""
+        known = self._known.read().where(F.col("topic") == name).first()
         if known is None:
-            raise LookupError(f"there is no topic {topic!r}")
-        return known["log"]
-
-    def read(self, topic: str) -> DataFrame:
-        """The messages that a topic holds now."""
-        return self._log.read_subfolder(self._log_of(topic)).drop("request_id")
-
-    def stream(self, topic: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A topic's present and future messages."""
-        limit = batch_limit(self.spark, max_files_per_batch)
-        return self._log.stream_subfolder(self._log_of(topic), limit).drop("request_id")
+            raise LookupError(f"there is no topic {name!r}")
+        return Topic(self._log, known["log"])
 
 
 class Subscription:

@@ -19,6 +19,8 @@ from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_batches
 
 log = logging.getLogger(__name__)
 
+EVERY_TEN_SECONDS = Run(every_seconds=10)
+
 _WINDOW_FIELDS = f"{SUMMARY_FIELDS}, line_count bigint"
 _SECONDS_BEFORE_1970 = date(1970, 1, 1).toordinal() * DAY
 
@@ -116,11 +118,11 @@ class EarlyTotals:
         fields = f"{_WINDOW_FIELDS}, emission bigint, emitted_at timestamp"
         self.emissions = AppendTable(spark, f"{folder}/emissions", fields)
 
-    def start(self, raw: DataFrame, every_seconds: float = 10) -> StreamingQuery:
-        """Follow a stream of raw lines until stopped."""
+    def start(self, raw: DataFrame, run: Run = EVERY_TEN_SECONDS) -> StreamingQuery:
+        """Follow a stream of raw lines; the run's interval is the timer."""
         totals = watermarked_country_sales(raw, self.width_seconds, self.delay_seconds)
         checkpoint = f"{self.folder}/checkpoint"
-        return start_batches(totals, checkpoint, self._emit, Run(every_seconds), "update")
+        return start_batches(totals, checkpoint, self._emit, run, "update")
 
     def _emit(self, batch: DataFrame, load: Load) -> None:
         stamp = {"emission": F.lit(load.number).cast("bigint"), "emitted_at": F.current_timestamp()}
@@ -128,7 +130,7 @@ class EarlyTotals:
             # The state moves on only if the batch is computed, even when it is a replay.
             batch.write.format("noop").mode("append").save()
 
-    def revisions(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Each window's totals as they grew: their `revision` from 1, and which `is_latest`."""
         history = Window.partitionBy(*WINDOW_KEY).orderBy("emission")
         return self.emissions.read().select(
