@@ -16,6 +16,9 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf'[^"\r\n]++(?!")|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
 
+# The text up to a doubled quote, or up to the closing quote and then all that follows it.
+_QUOTED_PIECE = r'(?s)(?:\A")?+([^"]*+)(?:"(")|"?+(.*+))'
+
 
 def file_text(content: Column) -> Column:
     """A file's bytes as text without a byte-order mark; null unless wholly valid UTF-8."""
@@ -42,8 +45,10 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's value: without enclosing quotes and line breaks, and doubled quotes made single."""
-    unquoted = F.regexp_replace(field, r'\A"|"("?)|[\r\n]', "$1")
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    value = F.regexp_replace(field, _QUOTED_PIECE, "$1$2$3")
+    for line_break in "\r\n":
+        value = F.replace(value, F.lit(line_break))
+    return F.when(field.startswith('"'), value).otherwise(field)
 
 
 def header_names(record: Column) -> Column:

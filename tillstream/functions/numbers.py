@@ -21,21 +21,30 @@ def _is_padded(text: Column, form: str) -> Column:
     return text.rlike(rf"\A{_BLANK}*+{form}{_BLANK}*+\z")
 
 
+def _is_bare(text: Column) -> Column:
+    """Whether a text opens like a decimal and ends with a digit, so that a cast can judge it.
+
+    That is true of nearly all values, and spares them a regular expression. A decimal comma is
+    left to the expression because a cast that fails is slower still.
+    """
+    opens_well = ((text >= "1") & (text < ":")) | text.startswith("0.")
+    return opens_well & F.substring(text, -1, 1).between("0", "9") & ~text.contains(",")
+
+
 def _unpadded(text: Column, form: str) -> Column:
     """The text without surrounding whitespace if it has the form, else null."""
-    return F.when(text.rlike(rf"\A{form}\z"), text).when(
-        _is_padded(text, form), F.regexp_replace(text, _BLANK, "")
-    )
+    return F.when(_is_padded(text, form), F.regexp_replace(text, _BLANK, ""))
 
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer in ASCII digits, with optional sign and padding. `6.0` is not one."""
-    return _unpadded(text, _INTEGER).try_cast("bigint")
+    bare = _is_bare(text) & ~text.contains(".")
+    return F.when(bare, text).otherwise(_unpadded(text, _INTEGER)).try_cast("bigint")
 
 
 def parse_decimal(text: Column) -> Column:
     """A number in ASCII digits with optional sign, point, exponent and padding, as a double."""
-    return _unpadded(text, _DECIMAL).try_cast("double")
+    return F.when(_is_bare(text), text).otherwise(_unpadded(text, _DECIMAL)).try_cast("double")
 
 
 def parse_float(text: Column) -> Column:

@@ -19,13 +19,14 @@ _SPACED_FORM = rf"\A{_YEAR_FIRST} ++{_CLOCK}\z"
 _MIXED_FORM = rf"\A *+(?:{_YEAR_FIRST}|{_MONTH_FIRST})(?:(?: ++|T){_LOOSE_CLOCK})? *+\z"
 
 
-def _epoch_clock() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _instant(text: Column) -> Column:
+    """The instant at which a UTC clock shows a text in the plain form; null if it never does."""
+    return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
 
-def _instant(text: Column) -> Column:
-    """The instant at which a UTC clock shows the text; null if no clock ever does."""
-    return F.timestamp_seconds((text.try_cast("timestamp_ntz") - _epoch_clock()).cast("bigint"))
+def _completed(text: Column, separator: str, parts: int, filler: str) -> Column:
+    """A text with `filler` as its last part, if it is one short of so many parts."""
+    return F.substring_index(F.concat(text, F.lit(separator + filler)), separator, parts)
 
 
 def parse_strict_time(text: Column) -> Column:
@@ -43,13 +44,15 @@ def parse_mixed_time(text: Column) -> Column:
     The time follows spaces or a `T`. Seconds may be absent, and a fraction of one is dropped.
     """
     year_first = F.regexp_replace(F.trim(text), _MONTH_FIRST, "$3-$1-$2")
-    plain = F.regexp_replace(F.substring_index(year_first, ".", 1), " +|T", " ")
+    spaced = F.regexp_replace(F.substring_index(year_first, ".", 1), " +|T", " ")
+    plain = _completed(_completed(spaced, " ", 2, "0:0"), ":", 3, "0")
     return _instant(F.when(text.rlike(_PLAIN_FORM), text).when(text.rlike(_MIXED_FORM), plain))
 
 
 def utc_text(time: Column | str) -> Column:
     """A time as `YYYY-MM-DD HH:MM:SS`."""
-    return F.timestamp_add("SECOND", F.unix_seconds(time), _epoch_clock()).cast("string")
+    epoch_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch_clock).cast("string")
 
 
 def utc_day(time: Column | str) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_SEGMENT = 200
+_MAX_PATH = 3000
 _BATCH_BYTES = 32 * 2**20
 
 
@@ -49,7 +50,8 @@ def stored_name(bucket: str, name: str) -> str:
     so the objects `a` and `a/b` can both exist. A `+` marks what escaping alone can't express.
     """
     *folders, file = name.split("/")
-    return "/".join([*(_segment(part, False) for part in (bucket, *folders)), _segment(file, True)])
+    path = "/".join([*(_segment(part, False) for part in (bucket, *folders)), _segment(file, True)])
+    return path if len(path) <= _MAX_PATH else f"{_segment(bucket, False)}/{_segment(name, True)}"
 
 
 def original_name(stored: Column) -> Column:
@@ -79,14 +81,16 @@ class _Root:
             return file.read()
 
 
+def _is_safe_path(path: str) -> bool:
+    """Whether a path stays beneath the root, and is one that a file can have."""
+    encoded = path.encode()
+    usable_parts = all(len(part) < 256 and part.strip(b".") for part in encoded.split(b"/"))
+    return usable_parts and len(encoded) <= _MAX_PATH and b"\0" not in encoded
+
+
 def _read(root: _Root, bucket: str, name: str) -> Iterable[tuple]:
-    candidates = [stored_name(bucket, name)]
-    # Other programs store objects under their plain names. Those come from messages, so a name
-    # that could reach outside the root, or that no file can have, isn't tried.
-    plain = f"{bucket}/{name}"
-    parts = plain.encode().split(b"/")
-    if "\0" not in plain and all(0 < len(part) < 256 and part.strip(b".") for part in parts):
-        candidates.append(plain)
+    # Other programs store objects under their plain names.
+    candidates = filter(_is_safe_path, [stored_name(bucket, name), f"{bucket}/{name}"])
     found = next(filter(root.has_file, dict.fromkeys(candidates)), None)
     yield bucket, name, root.content(found) if found else None
 
