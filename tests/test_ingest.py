@@ -68,6 +68,22 @@ def test_the_sales_job_counts_each_file_once_across_crashes(spark, tmp_path):
     assert_same_rows(job.tables.read(), both_totals(20.4))
 
 
+def test_paths_stay_known_after_they_have_been_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCHES_PER_GATHERING", 2)
+    names = [f"{number}.csv" for number in range(5)]
+    store = UploadLogStore(frame(spark, "bucket_objects", [upload(n, [line()]) for n in names]))
+    inbox = Inbox(spark, tmp_path, "notifications")
+    inbox.deliver(*([notice(name) for name in names[: batch + 1]] for batch in range(5)))
+    reader = ingest.FileIngest(spark, store, tmp_path / "progress")
+    delivered = []
+
+    def deliver(lines, _):
+        delivered.extend(rows_of(lines))
+
+    reader.start(inbox.stream(), deliver, columns=["country"]).awaitTermination()
+    assert delivered == [(f"gs://shop/{name}", "Norland", 15.3) for name in names]
+
+
 def test_another_job_adds_to_the_totals_already_there(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "notifications")
     inbox.deliver([notice("a.csv")])

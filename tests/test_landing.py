@@ -12,7 +12,7 @@ from tillstream.jobs.landing import land_uploads, verify_landing
 from tillstream.sources.stores import FolderStore
 from tillstream.storage.objects import stored_name
 
-NAME_PIECES = ["a", "A", "/", ".", "_", "%", "%2E", "+", ".object", ":", "é", "\0", "x" * 150]
+NAME_PIECES = [*"aA/._%+:é\0", "%2E", ".object", ".csv", "x" * 150]
 names = st.lists(st.sampled_from(NAME_PIECES), max_size=4).map("".join)
 
 
@@ -46,7 +46,7 @@ def test_an_existing_file_is_never_changed(spark, tmp_path):
 
 
 def test_landed_objects_are_found_again_under_their_own_names(spark, tmp_path):
-    odd = ["a", "a/b", "../../up.csv", "/x//_y/.z", "", "é 霧+%41:*?[1].csv"]
+    odd = ["a", "a/b", "../../up.csv", "/x//_y/.z", "", ".csv", ".object", "é 霧+%41:*?[1].csv"]
     root = tmp_path / "objects"
     land(spark, root, [upload(name, name.encode() + b"!", bucket="my.shop") for name in odd])
     assert [path.name for path in tmp_path.iterdir()] == ["objects"]

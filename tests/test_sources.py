@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import HEADER, csv_bytes, export_of, frame, line, notice, upload
 from tillstream.schemas import CSV_NAMES, INVOICE_COLUMNS, SchemaError
 from tillstream.sources.exports import read_export
-from tillstream.sources.invoice_files import read_records, scan_files
+from tillstream.sources.invoice_files import read_records, report_skipped_files, scan_files
 from tillstream.sources.notifications import classify_notifications
 
 
@@ -67,6 +67,13 @@ def test_every_file_gets_a_status(spark):
     assert_same_rows(scanned.select("upload_id", "status", "is_record"), expected)
 
 
+def test_skipped_files_are_reported(spark, caplog):
+    files = [upload("a.csv", b"\xff"), upload("b.csv", b"\xfe"), upload("c.csv", [line()])]
+    skipped = report_skipped_files(frame(spark, "bucket_objects", [*files, upload("notes", b"")]))
+    assert_same_rows(skipped, [(f"gs://shop/{name}.csv", "unreadable") for name in "ab"])
+    assert "unreadable: 2 files, such as gs://shop/a.csv" in caplog.text
+
+
 def path_by_python(payload):
     try:
         message = json.loads(payload.decode(), parse_constant=int)

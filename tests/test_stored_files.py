@@ -41,6 +41,12 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path, p
     )
 
 
+def test_a_backfill_refuses_windows_that_reach_across_days(spark, tmp_path):
+    tables = SalesTables(spark, tmp_path / "country", tmp_path / "customer", width_seconds=7)
+    with pytest.raises(ValueError, match="across days"):
+        stored_files.backfill(frame(spark, "bucket_objects", []), tables)
+
+
 def test_rewrites_correct_sales_in_any_order_and_any_number_of_times(spark, tmp_path):
     def version(number, name, lines):
         return upload(f"day_wise/{name}.csv", lines, upload_id=number, created_at=at(hours=number))

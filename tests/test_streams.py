@@ -1,7 +1,6 @@
 """Streams give the batch answer whatever the batches are, and however often they are stopped."""
 
 import random
-from collections import defaultdict
 from datetime import date, datetime
 
 import pytest

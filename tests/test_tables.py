@@ -75,6 +75,32 @@ def test_a_plain_table_name_lies_in_the_warehouse(spark):
     assert table.folder.location == f"{spark.conf.get('spark.sql.warehouse.dir')}/shop.amounts"
     with pytest.raises(FileNotFoundError):
         read_table(spark, "shop.nothing")
+    with pytest.raises(ValueError, match="neither a location nor a name"):
+        AppendTable(spark, "shop; amounts", FIELDS)
+
+
+def test_sql_sees_the_appended_rows_under_the_catalog_name(spark):
+    table = AppendTable(spark, "shop.log", FIELDS)
+    assert spark.table("shop.log").dtypes == table.read().dtypes
+    for values in ([], [(1, "a", 1)], [(2, "b", 2)]):
+        table.append(rows(spark, *values))
+        assert_same_rows(spark.sql("SELECT * FROM shop.log"), table.read())
+
+
+@pytest.mark.parametrize(("name", "partitioning"), [("daily", ByPeriod("time")), ("whole", None)])
+def test_sql_sees_the_latest_version_under_the_catalog_name(spark, name, partitioning):
+    table = keyed(spark, name, partitioning)
+    assert spark.table(name).count() == 0
+    add(table, None, (1, "a", 1), (2, "a", 1))
+    add(table, None, (2, "a", 1))
+    assert_same_rows(spark.table(name), rows(spark, (1, "a", 1), (2, "a", 2)))
+
+
+def test_a_name_that_the_catalog_uses_for_something_else_is_refused(spark):
+    spark.sql("CREATE VIEW taken AS SELECT 1 AS one")
+    with pytest.raises(SchemaError, match="something else"):
+        keyed(spark, "taken")
+    assert spark.table("taken").columns == ["one"]
 
 
 @pytest.mark.parametrize("partitioning", [ByPeriod("time"), ByHash(["key"], 3), None])
@@ -98,6 +124,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_same_rows(before, rows(spark, (1, "a", 1), (2, "a", 1)))
 
 
+def test_a_merge_that_names_too_few_partitions_changes_nothing(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    both_days = rows(spark, (1, "a", 1), (2, "a", 1))
+    table.merge(both_days, amount=F.sum("amount"))
+    with pytest.raises(ValueError, match="1970-01-03"):
+        table.merge(both_days, partitions=["1970-01-02"], amount=F.sum("amount"))
+    assert_same_rows(table.read(), both_days)
+
+
 def test_a_merge_that_is_cut_short_leaves_the_last_version(spark, tmp_path):
     table = keyed(spark, tmp_path)
     add(table, Load("one"), (1, "a", 1))

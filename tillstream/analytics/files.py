@@ -1,11 +1,11 @@
 """Audits of stored files and their notifications. `uploads` is an upload log throughout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import csv_text
 from tillstream.functions.money import sum_money
-from tillstream.functions.numbers import is_finite, parse_float, parse_integer
+from tillstream.functions.numbers import is_finite, is_number, parse_integer
 from tillstream.functions.text import is_csv_name, object_path
 from tillstream.functions.times import utc_day
 from tillstream.operators.cleaning import clean_lines, finite_sales, typed_lines
@@ -65,30 +65,35 @@ def ingest_audit(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _inferred_type(column: str) -> Column:
+    """Aggregate: what one invoice column holds, and the narrowest type that fits all of it."""
+    value = F.col(column)
+    missing = value.isNull() | value.isin(*MISSING_SPELLINGS)
+    narrowest = (
+        F.when(missing, _TYPES.index("double"))
+        .when(~is_number(value), _TYPES.index("string"))
+        .when(value.contains(".") | parse_integer(value).isNull(), _TYPES.index("double"))
+        .otherwise(_TYPES.index("bigint"))
+    )
+    return F.struct(
+        F.lit(CSV_NAMES[column]).alias("column_name"),
+        F.get(F.lit(list(_TYPES)), F.max(narrowest)).alias("inferred_type"),
+        (F.count("*") - F.count_if(missing)).alias("value_count"),
+        F.count_if(missing).alias("missing_count"),
+    )
+
+
 def inferred_types(uploads: DataFrame) -> DataFrame:
     """The type that a dataframe library would infer for each invoice column of each file.
 
     Such a library has no missing integer, so a single gap turns `70411` into `70411.0`.
     """
-    value = F.col("value")
-    missing = value.isNull() | value.isin(*MISSING_SPELLINGS)
-    narrowest = (
-        F.when(missing, _TYPES.index("double"))
-        .when(parse_integer(value).isNotNull(), _TYPES.index("bigint"))
-        .when(parse_float(value) <= float("inf"), _TYPES.index("double"))
-        .otherwise(_TYPES.index("string"))
-    )
-    return (
+    files = (
         read_records(uploads, ["upload_id"])
-        .withColumnsRenamed(CSV_NAMES)
-        .unpivot("upload_id", list(CSV_NAMES.values()), "column_name", "value")
-        .groupBy("upload_id", "column_name")
-        .agg(
-            F.get(F.lit(list(_TYPES)), F.max(narrowest)).alias("inferred_type"),
-            F.count_if(~missing).alias("value_count"),
-            F.count_if(missing).alias("missing_count"),
-        )
+        .groupBy("upload_id")
+        .agg(F.array(*map(_inferred_type, CSV_NAMES)).alias("columns"))
     )
+    return files.select("upload_id", F.inline("columns"))
 
 
 def header_drift(uploads: DataFrame) -> DataFrame:

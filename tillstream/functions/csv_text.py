@@ -1,7 +1,7 @@
 """Splitting CSV text that is held in a column.
 
 Spark's CSV source binds all files of a read to one header. Shops don't agree on one, so their
-files are read as text and cut up here. All repeats in the patterns are possessive, which keeps
+files are read as text and cut up here. The patterns repeat groups possessively, which keeps
 matching linear and free of recursion however long a field is.
 """
 
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import decode_utf8
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 # A quote is special only at the start of a field. One that never closes runs to the end.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf'[^"\r\n]++(?!")|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
+_QUOTED = r'"(?:[^"]+|"")*+"?+'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
 
 # The text up to a doubled quote, or up to the closing quote and then all that follows it.
-_QUOTED_PIECE = r'(?s)(?:\A")?+([^"]*+)(?:"(")|"?+(.*+))'
+_QUOTED_PIECE = r'(?s)(?!\z)(?:\A")?+([^"]*)(?:"(")|"?(.*))'
 
 
 def file_text(content: Column) -> Column:
@@ -29,7 +29,12 @@ def file_text(content: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The first line that isn't empty, or empty text if there is none."""
-    return F.regexp_extract(text, r"[^\r\n]++", 0)
+    return F.regexp_extract(text, r"[^\r\n]+", 0)
+
+
+def first_record(text: Column) -> Column:
+    """The first of the `split_records`, or empty text if there is none."""
+    return F.regexp_extract(text, _RECORD, 0)
 
 
 def split_records(text: Column) -> Column:
@@ -39,7 +44,7 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 

@@ -1,56 +1,52 @@
 """Strict readers for numbers written as text. Anything malformed gives null.
 
 Spark's casts accept more than a till should send (`2.5d`, `0x1p3`, control characters), so each
-reader checks the form before it casts.
+reader checks the form before it casts. In the patterns, a digit is an ASCII digit.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLANK = r"\p{IsWhite_Space}"
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_NON_FINITE = {
-    r"(?i:[+-]?nan)": float("nan"),
-    r"(?i:\+?inf(?:inity)?)": float("inf"),
-    r"(?i:-inf(?:inity)?)": float("-inf"),
-}
+_PADDING = r"\p{IsWhite_Space}*+"
+_INTEGER = r"[+-]?\d++"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_INFINITY = r"[+-]?(?i:inf(?:inity)?)"
 
+# Nearly all values have these forms, which are quick to recognise and need no trimming.
+_USUAL_INTEGER = r"\A\d+\z"
+_USUAL_DECIMAL = r"\A(?>\d+\.?\d*)\z"
 
-def _is_padded(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A{_BLANK}*+{form}{_BLANK}*+\z")
 
+def _padded(form: str) -> str:
+    return rf"\A{_PADDING}(?:{form}){_PADDING}\z"
 
-def _is_bare(text: Column) -> Column:
-    """Whether a text opens like a decimal and ends with a digit, so that a cast can judge it.
 
-    That is true of nearly all values, and spares them a regular expression. A decimal comma is
-    left to the expression because a cast that fails is slower still.
-    """
-    opens_well = ((text >= "1") & (text < ":")) | text.startswith("0.")
-    return opens_well & F.substring(text, -1, 1).between("0", "9") & ~text.contains(",")
-
-
-def _unpadded(text: Column, form: str) -> Column:
-    """The text without surrounding whitespace if it has the form, else null."""
-    return F.when(_is_padded(text, form), F.regexp_replace(text, _BLANK, ""))
+def _number_in(text: Column, usual: str, form: str) -> Column:
+    """The first group of a form that fills the text but for padding, else null."""
+    found = F.regexp_extract_all(text, F.lit(_padded(form)), 1)
+    return F.when(text.rlike(usual), text).otherwise(F.get(found, 0))
 
 
 def parse_integer(text: Column) -> Column:
-    """A 64-bit integer in ASCII digits, with optional sign and padding. `6.0` is not one."""
-    bare = _is_bare(text) & ~text.contains(".")
-    return F.when(bare, text).otherwise(_unpadded(text, _INTEGER)).try_cast("bigint")
+    """A 64-bit integer with optional sign and padding. `6.0` is not one."""
+    return _number_in(text, _USUAL_INTEGER, f"({_INTEGER})").try_cast("bigint")
 
 
 def parse_decimal(text: Column) -> Column:
-    """A number in ASCII digits with optional sign, point, exponent and padding, as a double."""
-    return F.when(_is_bare(text), text).otherwise(_unpadded(text, _DECIMAL)).try_cast("double")
+    """A number with optional sign, point, exponent and padding, as a double."""
+    return _number_in(text, _USUAL_DECIMAL, f"({_DECIMAL})").try_cast("double")
 
 
 def parse_float(text: Column) -> Column:
     """A decimal, or one of the words `nan`, `inf` and `infinity` in any case."""
-    words = [F.when(_is_padded(text, form), value) for form, value in _NON_FINITE.items()]
-    return F.coalesce(parse_decimal(text), *words)
+    # The cast knows `nan` only without a sign, so that sign stays outside the group.
+    form = rf"(?:[+-](?=[nN]))?({_DECIMAL}|{_INFINITY}|(?i:nan))"
+    return _number_in(text, _USUAL_DECIMAL, form).try_cast("double")
+
+
+def is_number(text: Column) -> Column:
+    """Whether a text is a decimal or an infinity."""
+    return text.rlike(_padded(f"{_DECIMAL}|{_INFINITY}"))
 
 
 def whole_part(number: Column) -> Column:

@@ -7,21 +7,25 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_YEAR = r"(?!0000)[0-9]{4}"
-_FIELD = r"[0-9]{1,2}+"
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+_YEAR = r"(?!0000)\d{4}"
+_FIELD = r"\d{1,2}+"
 _YEAR_FIRST = rf"{_YEAR}-{_FIELD}-{_FIELD}"
 _MONTH_FIRST = rf"({_FIELD})/({_FIELD})/({_YEAR})"
 _CLOCK = rf"{_FIELD}:{_FIELD}:{_FIELD}"
-_LOOSE_CLOCK = rf"{_FIELD}:{_FIELD}(?::{_FIELD}(?:\.[0-9]++)?)?"
+_LOOSE_CLOCK = rf"{_FIELD}:{_FIELD}(?::{_FIELD}(?:\.\d++)?)?"
 
-_PLAIN_FORM = rf"\A{_YEAR_FIRST} {_CLOCK}\z"
+# Nearly all times have the usual form, which is quick to recognise and needs no rewriting.
+_USUAL_FORM = r"\A[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _SPACED_FORM = rf"\A{_YEAR_FIRST} ++{_CLOCK}\z"
 _MIXED_FORM = rf"\A *+(?:{_YEAR_FIRST}|{_MONTH_FIRST})(?:(?: ++|T){_LOOSE_CLOCK})? *+\z"
 
 
 def _instant(text: Column) -> Column:
-    """The instant at which a UTC clock shows a text in the plain form; null if it never does."""
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+    """The instant at which a UTC clock shows a day and a time of day; null if it never does."""
+    elapsed = text.try_cast("timestamp_ntz") - F.expr(_EPOCH_CLOCK)
+    return F.timestamp_seconds(elapsed.cast("bigint"))
 
 
 def _completed(text: Column, separator: str, parts: int, filler: str) -> Column:
@@ -32,7 +36,7 @@ def _completed(text: Column, separator: str, parts: int, filler: str) -> Column:
 def parse_strict_time(text: Column) -> Column:
     """`year-month-day hour:minute:second` with nothing around it, else null."""
     return _instant(
-        F.when(text.rlike(_PLAIN_FORM), text).when(
+        F.when(text.rlike(_USUAL_FORM), text).when(
             text.rlike(_SPACED_FORM), F.regexp_replace(text, " +", " ")
         )
     )
@@ -46,13 +50,12 @@ def parse_mixed_time(text: Column) -> Column:
     year_first = F.regexp_replace(F.trim(text), _MONTH_FIRST, "$3-$1-$2")
     spaced = F.regexp_replace(F.substring_index(year_first, ".", 1), " +|T", " ")
     plain = _completed(_completed(spaced, " ", 2, "0:0"), ":", 3, "0")
-    return _instant(F.when(text.rlike(_PLAIN_FORM), text).when(text.rlike(_MIXED_FORM), plain))
+    return _instant(F.when(text.rlike(_USUAL_FORM), text).when(text.rlike(_MIXED_FORM), plain))
 
 
 def utc_text(time: Column | str) -> Column:
     """A time as `YYYY-MM-DD HH:MM:SS`."""
-    epoch_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch_clock).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr(_EPOCH_CLOCK)).cast("string")
 
 
 def utc_day(time: Column | str) -> Column:

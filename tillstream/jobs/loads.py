@@ -5,7 +5,10 @@ then applies one load after the other, oldest first. A load that a table has see
 hand in a month only once it is complete.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from tillstream.jobs.sales_tables import SUMMARY_FIELDS, summary_table
 from tillstream.operators.cleaning import finite_sales, is_known
 from tillstream.operators.windows import WINDOW_SECONDS
 from tillstream.storage.scratch import save
-from tillstream.storage.tables import AppendTable, KeyedTable, Load
+from tillstream.storage.tables import AppendTable, ByPeriod, KeyedTable, Load
 
 
 def load_month() -> Column:
@@ -28,18 +31,33 @@ def _month_name(first_day: Column) -> Column:
     return F.substring(first_day.cast("string"), 1, 7)
 
 
+class _Month(NamedTuple):
+    """One load: its name, its rows, and the partitions of a table in which these fall."""
+
+    name: str
+    rows: DataFrame
+    partitions: list[str]
+
+
 def _monthly_loads(
-    lines: DataFrame, keys: Sequence[Column | str], **measures: Column
-) -> Iterator[tuple[str, DataFrame]]:
-    """Each load's name and its measures per key. Every load is saved in a folder of its own."""
+    lines: DataFrame,
+    keys: Sequence[Column | str],
+    measures: Mapping[str, Column],
+    done: Sequence[str] = (),
+    partitioning: ByPeriod | None = None,
+) -> Iterator[_Month]:
+    """The measures per key of each load that isn't `done`, each saved in a folder of its own."""
     condensed = (
-        lines.groupBy(utc_month("received_at").alias("arrival"), *keys)
+        lines.where(~load_month().isin(*done))
+        .groupBy(utc_month("received_at").alias("arrival"), *keys)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .withColumn("arrival", _month_name(F.col("arrival")))
     )
-    saved = save(condensed, ["arrival"], months=F.collect_set("arrival"))
-    for month in sorted(saved.figures["months"]):
-        yield month, saved.rows.where(F.col("arrival") == month).drop("arrival")
+    partition = F.lit("") if partitioning is None else partitioning.value()
+    saved = save(condensed, ["arrival"], touched=F.collect_set(F.array("arrival", partition)))
+    for month, touched in groupby(sorted(saved.figures["touched"]), key=itemgetter(0)):
+        rows = saved.rows.where(F.col("arrival") == month).drop("arrival")
+        yield _Month(month, rows, [name for _, name in touched])
 
 
 def _window_and(key: str, width_seconds: int) -> list[Column]:
@@ -60,7 +78,8 @@ class CountrySalesLog:
     def apply(self, lines: DataFrame) -> list[str]:
         """Append the loads in `lines`, and return the names of those that were new."""
         added = []
-        for month, totals in _monthly_loads(lines, self._keys, total_sales=sum_money("sales")):
+        measures = {"total_sales": sum_money("sales")}
+        for month, totals, _ in _monthly_loads(lines, self._keys, measures, self.table.sources()):
             if self.table.append(totals.withColumn("load_month", F.lit(month)), Load(month)):
                 added.append(month)
         return added
@@ -93,9 +112,11 @@ class CustomerWindowSales:
             "first_load": F.min("first_load"),
             "last_load": F.max("last_load"),
         }
-        for month, totals in _monthly_loads(finite_sales(lines), self._keys, **measures):
+        done, partitioning = self.table.sources(), self.table.partitioning
+        loads = _monthly_loads(finite_sales(lines), self._keys, measures, done, partitioning)
+        for month, totals, partitions in loads:
             named = totals.withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(month)))
-            self.table.merge(named, Load(month), **combine)
+            self.table.merge(named, Load(month), partitions, **combine)
 
     def read(self) -> DataFrame:
         """The totals, with the first and the last load that gave each a line."""
@@ -123,7 +144,8 @@ class CustomerStats:
             "total_sales": sum_money("total_sales"),
             "line_count": F.sum("line_count"),
         }
-        for month, sums in _monthly_loads(finite_sales(lines), ["customer_id"], **measures):
+        done = self._history.sources()
+        for month, sums, _ in _monthly_loads(finite_sales(lines), ["customer_id"], measures, done):
             load, newest = Load(month), max(self.totals.sources(), default=month)
             if month < newest and not self.totals.has(load):
                 raise ValueError(f"the load {month} can't follow {newest}")
@@ -162,8 +184,8 @@ class ProductCatalog:
         latest = F.max(F.struct(*self._FROM_LATEST_LINE))
         combine = {name: latest[name] for name in self._FROM_LATEST_LINE}
         combine["first_sold"] = F.min("first_sold")
-        for _, products in _monthly_loads(sightings, ["stock_code"], **combine):
-            self.table.merge(products, **combine)
+        for month in _monthly_loads(sightings, ["stock_code"], combine):
+            self.table.merge(month.rows, **combine)
 
     def read(self) -> DataFrame:
         """One row per product."""

@@ -1,19 +1,27 @@
 """The two summary tables: sales per window and country, and per window and customer."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_money
-from tillstream.functions.times import utc_day, window_start
+from tillstream.functions.times import DAY, utc_day, window_start
 from tillstream.operators.windows import WINDOW_SECONDS, window_sales
+from tillstream.session import side_by_side
 from tillstream.storage.scratch import cached
 from tillstream.storage.tables import ByPeriod, KeyedTable, Load
 
 WINDOW_KEY = ("start_date_time", "end_date_time", "key")
-SUMMARY_FIELDS = "start_date_time timestamp, end_date_time timestamp, key string, total_sales double"
+SUMMARY_FIELDS = (
+    "start_date_time timestamp, end_date_time timestamp, key string, total_sales double"
+)
 
 
-def summary_table(spark: SparkSession, name: str, period: str, extra_fields: str = "") -> KeyedTable:
+def summary_table(
+    spark: SparkSession, name: str, period: str, extra_fields: str = ""
+) -> KeyedTable:
     """Open or create a table of totals per window and key, partitioned by `period`."""
     schema = f"{SUMMARY_FIELDS}, {extra_fields}" if extra_fields else SUMMARY_FIELDS
     return KeyedTable(spark, name, schema, WINDOW_KEY, ByPeriod("start_date_time", period))
@@ -48,18 +56,24 @@ class SalesTables:
         """Add cleaned lines to the totals already there.
 
         Each table records the load for itself, so a retry after a stop between the two writes
-        completes the second and leaves the first alone.
+        completes the one and leaves the other alone.
         """
+        added = sum_money("total_sales")
         with cached(self.condense(lines)) as condensed:
-            for key, table in self._by_key.items():
-                totals = window_sales(condensed, key, self.width_seconds)
-                table.merge(totals, load, total_sales=sum_money("total_sales"))
+            self._write(condensed, lambda table, new: table.merge(new, load, total_sales=added))
 
     def replace_days(self, lines: DataFrame) -> None:
         """Make the lines' totals the only rows of the days they cover. Reads `lines` twice."""
-        for key, table in self._by_key.items():
-            totals = window_sales(lines, key, self.width_seconds)
-            table.replace(totals, scope=utc_day("start_date_time"))
+        if DAY % self.width_seconds:
+            raise ValueError(f"windows of {self.width_seconds} seconds reach across days")
+        self._write(lines, lambda table, new: table.replace(new, scope=utc_day("start_date_time")))
+
+    def _write(self, lines: DataFrame, write: Callable[[KeyedTable, DataFrame], object]) -> None:
+        writes = (
+            partial(write, table, window_sales(lines, key, self.width_seconds))
+            for key, table in self._by_key.items()
+        )
+        side_by_side(lines.sparkSession, *writes)
 
     def read(self) -> DataFrame:
         """The rows of both tables, told apart by `summary`."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[\p{L}\p{N}_']++"
+WORD = r"[\p{L}\p{N}_']+"
 _SEPARATOR = ": "
 
 

@@ -26,5 +26,5 @@ def user_combiner_per_key(
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the count of every word in the documents as text; show the counts read back."""
     output = f"{scratch_folder(spark, 'word-count')}/counts"
-    write_counts(count_words(dataset(spark, data_dir, "documents").read()), output)
+    write_counts(count_words(dataset(spark, data_dir, "documents").read_on_all_cores()), output)
     return read_counts(spark, output)

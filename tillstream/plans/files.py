@@ -6,7 +6,7 @@ from tillstream.analytics import files as audits
 from tillstream.jobs import landing, stored_files
 from tillstream.jobs.sales_tables import SalesTables
 from tillstream.plans import inputs
-from tillstream.sources.invoice_files import read_records
+from tillstream.sources.invoice_files import read_records, report_skipped_files
 from tillstream.sources.uploads import originals_and_rewrites
 from tillstream.storage.scratch import scratch_folder
 
@@ -17,18 +17,19 @@ def list_bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of every readable CSV upload; `file_ingest_audit` names the others."""
-    return read_records(inputs.uploads(spark, data_dir), ["upload_id"])
+    """The raw records of every readable CSV upload. The other CSV files are logged as skipped."""
+    report_skipped_files(inputs.uploads(spark, data_dir))
+    return read_records(inputs.uploads_to_parse(spark, data_dir), ["upload_id"])
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice column's inferred type in each file, showing where dirt changes a schema."""
-    return audits.inferred_types(inputs.uploads(spark, data_dir))
+    return audits.inferred_types(inputs.uploads_to_parse(spark, data_dir))
 
 
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload could be read, and the records and sales it gave."""
-    return audits.ingest_audit(inputs.uploads(spark, data_dir))
+    return audits.ingest_audit(inputs.uploads_to_parse(spark, data_dir))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset(spark, data_dir, "bucket_objects").read()
 
 
+def uploads_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload log, for queries that cut its files into records."""
+    return dataset(spark, data_dir, "bucket_objects").read_on_all_cores()
+
+
 def notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered file notifications."""
     return dataset(spark, data_dir, "notifications").read()

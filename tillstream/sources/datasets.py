@@ -34,6 +34,17 @@ class ParquetSource:
         """The rows that are there now."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_on_all_cores(self) -> DataFrame:
+        """Like `read`, for rows that each take much work, such as whole files or documents.
+
+        Spark sizes a scan by its compressed bytes. If that would leave most cores idle, the rows
+        are dealt out by their first column. A large input is never shuffled for it.
+        """
+        rows, cores = self.read(), self.spark.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() * 2 > cores:
+            return rows
+        return rows.repartition(cores, rows.columns[0])
+
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of present and future files, oldest file first."""
         options = file_stream_options(self.spark, max_files_per_batch)

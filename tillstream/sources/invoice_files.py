@@ -4,6 +4,7 @@ The input has one row per file, with its `object_name` and its `file_bytes`. Fil
 the task that holds them, so their bytes are never shuffled for it.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import cache
 
@@ -11,43 +12,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import csv_text
-from tillstream.functions.text import is_csv_name
+from tillstream.functions.text import is_csv_name, object_path
 from tillstream.operators.columns import computed_once, with_computed
 from tillstream.schemas import CSV_NAMES
 
+log = logging.getLogger(__name__)
+
 OK = "ok"
 MISSING = "missing"
 
+# A record takes two bytes or more, so no binary value has more than this many.
+_ALL_RECORDS = 2**30
+
 
 @cache
 def _opening_steps() -> tuple[Column, ...]:
     is_csv = is_csv_name(F.col("object_name"))
-    records = F.when(is_csv, csv_text.split_records(csv_text.file_text(F.col("file_bytes"))))
+    text = F.when(is_csv, csv_text.file_text(F.col("file_bytes")))
 
     # Searching from the end lets the last of a repeated name count. An absent name gets the
     # header's length, which is no place in it.
-    width = F.size("_header")
+    width = F.size("_names")
     places = F.transform(
         F.lit(list(CSV_NAMES.values())),
-        lambda name: (width - F.array_position(F.reverse("_header"), name)).cast("int"),
+        lambda name: (width - F.array_position(F.reverse("_names"), name)).cast("int"),
     )
     status = (
         F.when(~is_csv, "not_csv")
         .when(F.isnull("file_bytes"), MISSING)
-        .when(F.isnull("_records"), "unreadable")
-        .when(F.size("_records") == 0, "empty")
+        .when(F.isnull("_text"), "unreadable")
+        .when(F.col("_header") == "", "empty")
         .when(F.array_contains(places, width), "bad_header")
         .otherwise(OK)
     )
     return (
-        computed_once(_records=records),
-        computed_once(_header=csv_text.header_names(F.get("_records", 0))),
+        computed_once(_text=text),
+        computed_once(_header=csv_text.first_record(F.col("_text"))),
+        computed_once(_names=csv_text.header_names(F.col("_header"))),
         computed_once(_places=places, status=status),
     )
 
 
 def _opened(files: DataFrame) -> DataFrame:
-    """Add each file's `status`, its `_records`, and the `_places` of the invoice columns."""
+    """Add each file's `status`, its `_text`, and the `_places` of the invoice columns."""
     for step in _opening_steps():
         files = files.select("*", step)
     return files
@@ -70,13 +77,24 @@ def file_statuses(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _opened(files).select(*keep, "status")
 
 
+def report_skipped_files(files: DataFrame) -> DataFrame:
+    """Log how many CSV files can't be read and why. Returns the `path` and `status` of each."""
+    named = files.withColumn("path", object_path("bucket_name", "object_name"))
+    statuses = file_statuses(named.where(is_csv_name(F.col("object_name"))), ["path"])
+    skipped = statuses.where(F.col("status") != OK)
+    for summary in skipped.groupBy("status").agg(F.count("*"), F.min("path")).collect():
+        log.warning("Skipping as %s: %d files, such as %s", *summary)
+    return skipped
+
+
 def scan_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """All records of all files, with the file's `keep` columns and its `status`.
 
     A file that gives no records still has one row, in which `is_record` is false. Empty fields
     are empty text, and fields missing from a short record are null.
     """
-    data = F.when(F.col("status") == OK, F.slice("_records", 2, F.size("_records")))
+    after_header = F.slice(csv_text.split_records(F.col("_text")), 2, _ALL_RECORDS)
+    data = F.when(F.col("status") == OK, after_header)
     records = _opened(files).select(
         *keep, "status", "_places", F.explode_outer(data).alias("_record")
     )
@@ -85,11 +103,7 @@ def scan_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def records_of(scanned: DataFrame) -> DataFrame:
-    """The rows of `scan_files` that are records."""
-    return scanned.where("is_record").drop("status", "is_record")
-
-
 def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw invoice records of all readable CSV files, with each file's `keep` columns."""
-    return records_of(scan_files(files.where(is_csv_name(F.col("object_name"))), keep))
+    scanned = scan_files(files.where(is_csv_name(F.col("object_name"))), keep)
+    return scanned.where("is_record").drop("status", "is_record")

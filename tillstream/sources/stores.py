@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import CSV_SUFFIX, object_path, split_object_path
 from tillstream.sources.datasets import file_stream_options
 from tillstream.sources.uploads import OBJECT, upload_order
-from tillstream.storage.folders import Folder
+from tillstream.storage.folders import Folder, load_tree
 from tillstream.storage.objects import original_name, read_objects
 from tillstream.storage.scratch import save
 
@@ -70,8 +70,7 @@ class FolderStore:
 
     def uploads(self) -> DataFrame:
         """The files that have any bytes as an upload log, in which each was uploaded once."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._as_uploads(reader.load(self.root))
+        return self._as_uploads(load_tree(self.spark, self.root, "binaryFile"))
 
     def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the CSV files that appear beneath one folder of each bucket."""

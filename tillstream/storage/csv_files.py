@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.storage.folders import load_tree
+
 # Files are read whole downstream, so none may grow with the input.
 MAX_RECORDS_PER_FILE = 500_000
 
@@ -27,17 +29,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def read_written_csv(spark: SparkSession, location: str, header: Sequence[str]) -> DataFrame:
     """All that `csv_writer` wrote beneath a folder, with empty cells as empty text."""
-    return (
-        spark.read.schema(", ".join(f"{name} string" for name in header))
-        .options(**DIALECT, lineSep="\n", multiLine=True, recursiveFileLookup=True)
-        .csv(location)
-        .fillna("")
-    )
+    schema = ", ".join(f"{name} string" for name in header)
+    options = DIALECT | {"lineSep": "\n", "multiLine": True}
+    return load_tree(spark, location, "csv", schema, **options).fillna("")
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The `path`, `size_bytes` and `updated_at` of the files beneath a folder; none is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return files.select(
+    return load_tree(spark, location, "binaryFile").select(
         "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("updated_at")
     )

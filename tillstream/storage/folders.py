@@ -2,7 +2,10 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillstream.session import listing_settings, tuned
 
 
 def unique_name() -> str:
@@ -10,6 +13,18 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def load_tree(
+    spark: SparkSession,
+    locations: str | list[str],
+    file_format: str,
+    schema: StructType | str | None = None,
+    **options: str | bool,
+) -> DataFrame:
+    """Read the visible files at any depth beneath some folders. Folder names add no columns."""
+    with tuned(spark, listing_settings(spark)):
+        return spark.read.load(locations, file_format, schema, recursiveFileLookup=True, **options)
+
+
 class Folder:
     """A location and the entries beneath it. Names are relative to the location."""
 

@@ -33,13 +33,11 @@ def _segment(text: str, is_file: bool) -> str:
     escaped = quote(text, safe=" ()=&'!@$;")
     if not is_file:
         escaped = escaped.replace(".", "%2E")
-    if escaped.startswith((".", "_")):
-        escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}"
+    if not escaped or escaped.startswith((".", "_")):
+        escaped = f"+{escaped}"
     if len(escaped) > _MAX_SEGMENT:
         escaped = f"{escaped[:100]}+{hashlib.sha256(text.encode()).hexdigest()}{escaped[-16:]}"
-    if is_file and "." not in escaped:
-        return f"{escaped}+.object"
-    return escaped or "+"
+    return f"{escaped}+.object" if is_file and "." not in escaped else escaped
 
 
 def stored_name(bucket: str, name: str) -> str:
@@ -56,7 +54,7 @@ def stored_name(bucket: str, name: str) -> str:
 
 def original_name(stored: Column) -> Column:
     """Undo `stored_name` for a path or a part of one, unless it had to be shortened."""
-    unmarked = F.regexp_replace(stored, r"\+\.object\z|(?<![^/])\+(?![^/])", "")
+    unmarked = F.regexp_replace(stored, r"(?<![^/])\+|\+\.object\z", "")
     return F.coalesce(F.try_url_decode(F.replace(unmarked, F.lit("+"), F.lit("%2B"))), stored)
 
 

@@ -3,12 +3,16 @@
 Spark's own Parquet writer doubles a retried append and exposes a half-finished overwrite. Here
 Spark writes each change to a fresh folder, and one rename then makes it part of the table. A table
 has one writer at a time.
+
+A table is named by its location, or by a catalog name such as `sales.by_country`. The latter lies
+in the session's warehouse folder, and a view of that name shows its current rows to SQL.
 """
 
 import json
+import re
 import time
 from collections import deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.times import utc_day, utc_month
 from tillstream.schemas import SchemaError
-from tillstream.storage.folders import Folder, NewFolder, unique_name
+from tillstream.storage.folders import Folder, NewFolder, load_tree, unique_name
 from tillstream.storage.scratch import cached
 
 # How long a reader may go on with a version of a keyed table after a newer one has replaced it.
@@ -27,6 +31,7 @@ RETENTION_SECONDS = 3600
 _DEFINITION = "_table.json"
 _PARTITION = "part"
 _PERIODS = {"day": utc_day, "month": utc_month}
+_CATALOG_NAME = re.compile(r"(?:(?P<database>\w+)\.)?\w+", re.ASCII)
 
 
 class Load(NamedTuple):
@@ -73,10 +78,11 @@ class ByHash:
 
 
 def _table_folder(spark: SparkSession, name: str) -> Folder:
-    """A name with a slash is a location. Any other lies in the session's warehouse folder."""
-    name = str(name)
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return Folder(spark, name if "/" in name else f"{warehouse}/{name}")
+    if _CATALOG_NAME.fullmatch(name):
+        return Folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.lower()}")
+    if "/" not in name:
+        raise ValueError(f"{name!r} is neither a location nor a name like sales.by_country")
+    return Folder(spark, name)
 
 
 def _write(rows: DataFrame, location: str) -> None:
@@ -92,14 +98,36 @@ class _Table:
 
     def __init__(self, spark: SparkSession, name: str, schema: str, **layout: object):
         self.spark = spark
+        self.name = str(name)
         self.schema: StructType = StructType.fromDDL(schema)
-        self.folder = _table_folder(spark, name)
+        self.folder = _table_folder(spark, self.name)
         definition = json.dumps({"schema": self.schema.toDDL(), **layout})
         if not self.folder.exists(_DEFINITION):
-            self.folder.create_text(_DEFINITION, definition)
+            self._create(definition)
         elif (stored := self.folder.read_text(_DEFINITION)) != definition:
             raise SchemaError(f"{self.folder.location} is defined as {stored}, not {definition}")
 
+    def _create(self, definition: str) -> None:
+        if in_catalog := _CATALOG_NAME.fullmatch(self.name):
+            if in_catalog["database"]:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {in_catalog['database']}")
+            if self.spark.catalog.tableExists(self.name):
+                raise SchemaError(f"the catalog has something else under the name {self.name}")
+        self.folder.create_text(_DEFINITION, definition)
+        self._show_in_catalog([])
+
+    def _show_in_catalog(self, names: Collection[str]) -> None:
+        """If the table has a catalog name, point its view at some of its folders."""
+        if _CATALOG_NAME.fullmatch(self.name):
+            files = self.folder / f"{{{','.join(names)}}}"
+            query = f"SELECT {', '.join(self.schema.names)} FROM parquet.`{files}`"
+            view = f"CREATE OR REPLACE VIEW {self.name} AS"
+            self.spark.sql(f"{view} {query if names else self._empty_query()}")
+
+    def _empty_query(self) -> str:
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+
     def _checked(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows in the table's column order. A null in a required column fails the write."""
         given = {name: kind for name, kind in rows.dtypes if name not in extra}
@@ -115,10 +143,8 @@ class _Table:
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(self.folder / name for name in names))
+            return self.spark.sql(self._empty_query())
+        return load_tree(self.spark, [self.folder / name for name in names], "parquet", self.schema)
 
 
 class AppendTable(_Table):
@@ -128,6 +154,10 @@ class AppendTable(_Table):
         """Whether the load is in the table."""
         return self.folder.exists(f"load={load}")
 
+    def sources(self) -> list[str]:
+        """The sources of the loads in the table."""
+        return sorted({name.removeprefix("load=").split(".")[0] for name in self.folder.names()})
+
     def append(
         self, rows: DataFrame, load: Load | None = None, subfolder: str | None = None
     ) -> bool:
@@ -141,16 +171,16 @@ class AppendTable(_Table):
             rows = self._checked(rows)
         else:
             rows = self._checked(rows, subfolder).withColumnRenamed(subfolder, _PARTITION)
-        if self.has(load):
-            return False
-        draft = f"_drafts/{unique_name()}"
-        _write(rows, self.folder / draft)
-        self.folder.move(draft, f"load={load}")
-        return True
+        if is_new := not self.has(load):
+            draft = f"_drafts/{unique_name()}"
+            _write(rows, self.folder / draft)
+            self.folder.move(draft, f"load={load}")
+        self._show_in_catalog(["load=*"])
+        return is_new
 
-    def read(self, load: Load | None = None) -> DataFrame:
-        """The rows that are in the table now, or those of one load."""
-        return self._scan(["" if load is None else f"load={load}"])
+    def read(self, loads: Iterable[Load] | None = None) -> DataFrame:
+        """The rows that are in the table now, or those of some loads."""
+        return self._scan([""] if loads is None else [f"load={load}" for load in loads])
 
     def read_subfolder(self, name: str) -> DataFrame:
         """The rows of one subfolder in all present loads."""
@@ -195,6 +225,8 @@ class KeyedTable(_Table):
         self._seen = _Version(0, {}, {})
         if versions := self.folder.names("_versions"):
             self._seen = self._read_version(f"_versions/{versions[-1]}")
+            # A stop just after the last commit would have left the view a version behind.
+            self._show_in_catalog(self._seen.folders.values())
 
     @staticmethod
     def _version_file(number: int) -> str:
@@ -231,31 +263,39 @@ class KeyedTable(_Table):
         changes: DataFrame,
         apply: Callable[[DataFrame, DataFrame], DataFrame],
         load: Load | None = None,
+        partitions: Collection[str] | None = None,
     ) -> bool:
         """Replace the partitions that `changes` touch with `apply(their rows, changes)`.
 
-        Returns false, and does nothing, if the load has been applied before.
+        Returns false, and does nothing, if the load has been applied before. A caller that knows
+        the `partitions_of` the changes passes them, which spares a pass to find them.
         """
         changes = self._checked(changes)
         if load is not None and self.has(load):
             return False
         base = self._current()
         if self.partitioning is None or not base.folders:
-            self._commit(base, apply(self.read(), changes), base.folders, load)
-            return True
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self._commit(base, apply(self.read(touched), changes), touched, load)
+            partitions = base.folders.keys()
+        if partitions is None:
+            with cached(changes):
+                return self.update(changes, apply, load, self.partitions_of(changes))
+        self._commit(base, apply(self.read(partitions), changes), partitions, load)
         return True
 
-    def merge(self, changes: DataFrame, load: Load | None = None, **combine: Column) -> bool:
+    def merge(
+        self,
+        changes: DataFrame,
+        load: Load | None = None,
+        partitions: Collection[str] | None = None,
+        **combine: Column,
+    ) -> bool:
         """Insert new keys, and `combine` a known key's stored and new row with aggregates."""
         measures = [aggregate.alias(name) for name, aggregate in combine.items()]
 
         def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*self.keys).agg(*measures)
 
-        return self.update(changes, combined, load)
+        return self.update(changes, combined, load, partitions)
 
     def replace(self, changes: DataFrame, scope: Column | None = None) -> None:
         """Put `changes` in place of the stored rows with the same `scope`, by default the key."""
@@ -269,7 +309,7 @@ class KeyedTable(_Table):
         self.update(changes, replaced)
 
     def _commit(
-        self, base: _Version, rows: DataFrame, replaced: Iterable[str], load: Load | None
+        self, base: _Version, rows: DataFrame, replaced: Collection[str], load: Load | None
     ) -> None:
         rows = self._checked(rows)
         data = NewFolder(self.spark, self.folder / "_data", f"{base.number + 1:012d}")
@@ -281,11 +321,14 @@ class KeyedTable(_Table):
             entries = {entry.partition("=")[2]: entry for entry in data.names()}
 
         folders = {name: base.folders[name] for name in base.folders.keys() - set(replaced)}
+        if unread := folders.keys() & entries.keys():
+            raise ValueError(f"the changes also touch the partitions {sorted(unread)}")
         folders |= {name: f"_data/{data.name}/{entry}" for name, entry in entries.items()}
         loads = base.loads if load is None else base.loads | {load.source: load.number}
         version = _Version(base.number + 1, folders, loads)
         self.folder.create_text(self._version_file(version.number), json.dumps(version._asdict()))
         self._seen = version
+        self._show_in_catalog(folders.values())
 
         self._expire(replaced)
         self._written |= {name: (data, entry) for name, entry in entries.items()}
@@ -301,12 +344,12 @@ class KeyedTable(_Table):
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The current rows of an existing table of either kind."""
-    folder = _table_folder(spark, name)
+    folder = _table_folder(spark, str(name))
     if not folder.exists(_DEFINITION):
         raise FileNotFoundError(f"there is no table at {folder.location}")
     definition = json.loads(folder.read_text(_DEFINITION))
     if "keys" not in definition:
-        return AppendTable(spark, name, **definition).read()
+        return AppendTable(spark, folder.location, **definition).read()
     if layout := definition["partitioning"]:
         definition["partitioning"] = (ByPeriod if "period" in layout else ByHash)(**layout)
-    return KeyedTable(spark, name, **definition).read()
+    return KeyedTable(spark, folder.location, **definition).read()

@@ -1,29 +1,38 @@
 """From file notifications to cleaned invoice lines, taking each announced file exactly once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.money import sum_money
 from tillstream.functions.numbers import is_finite
 from tillstream.jobs.sales_tables import SalesTables
-from tillstream.operators.cleaning import clean_lines, rejected_lines, typed_lines
+from tillstream.operators.cleaning import rejected_lines, typed_lines
 from tillstream.operators.windows import WINDOW_SECONDS
-from tillstream.schemas import CLEAN_FIELDS, RAW_FIELDS
-from tillstream.sources.invoice_files import MISSING, OK, records_of, scan_files
+from tillstream.schemas import CLEAN_FIELDS, INVOICE_COLUMNS, RAW_FIELDS
+from tillstream.session import side_by_side
+from tillstream.sources.invoice_files import MISSING, OK, scan_files
 from tillstream.sources.notifications import ACCEPTED, announced_files, classify_notifications
 from tillstream.sources.stores import ObjectStore
 from tillstream.storage.folders import Folder
 from tillstream.storage.scratch import cached, shared_folder
-from tillstream.storage.tables import AppendTable, Load
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, BatchHandler, Run, start_batches
+from tillstream.storage.tables import AppendTable, KeyedTable, Load
+from tillstream.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    BatchHandler,
+    Run,
+    start_appending,
+    start_batches,
+)
 
 log = logging.getLogger(__name__)
 
 PATH_FEED_FIELDS = "path string, message_id bigint, published_at timestamp"
+# The paths of this many batches are gathered in one table, so a long run never lists them all.
+BATCHES_PER_GATHERING = 32
 
 
 class FileIngest:
@@ -36,8 +45,9 @@ class FileIngest:
         files: every file looked for, with its status and its counts of records and rejects. It is
             also the set of paths that are never read again. A missing file gets another chance
             when it is announced again.
-        records: the raw records as they were read. A replayed batch works from these, so it
-            delivers the same lines even if the files have changed since.
+        records: what was read: valid lines typed, and `rejected` ones as they came. Files are
+            parsed only for this table, so a replayed batch delivers the same lines even if its
+            files have changed since.
     """
 
     def __init__(self, spark: SparkSession, store: ObjectStore, folder: str):
@@ -56,50 +66,90 @@ class FileIngest:
         self.records = AppendTable(
             spark,
             self.folder / "records",
-            f"path string, status string, is_record boolean, {RAW_FIELDS}",
+            f"path string, status string, {CLEAN_FIELDS}, rejected struct<{RAW_FIELDS}>",
+        )
+        self._gathered = KeyedTable(
+            spark, self.folder / "gathered_paths", "path string, status string", ["path"]
         )
 
     def start(
-        self, messages: DataFrame, deliver: BatchHandler, run: Run = UNTIL_CAUGHT_UP
+        self,
+        messages: DataFrame,
+        deliver: BatchHandler,
+        run: Run = UNTIL_CAUGHT_UP,
+        columns: Collection[str] = INVOICE_COLUMNS,
     ) -> StreamingQuery:
-        """Call `deliver` with each batch's lines and their `path`; it must ignore known loads."""
+        """Call `deliver`, which must ignore known loads, with each batch's cleaned lines.
 
-        def handle(batch: DataFrame, load: Load) -> None:
+        Lines have their `path`, their `sales`, and the invoice columns that are among `columns`.
+        The others aren't stored.
+        """
+        unneeded = [name for name in INVOICE_COLUMNS if name not in columns]
+
+        def handle(notices: DataFrame, load: Load) -> None:
             # Files are marked as read last, so this mark means that the whole batch is done.
             if self.files.has(load):
                 return
-            if not self.records.has(load):
-                self._read_new_files(batch, load)
-            scanned = self.records.read(load)
-            deliver(clean_lines(records_of(scanned)), load)
-            self._mark_as_read(scanned, load)
-
-        notices = classify_notifications(messages)
-        return start_batches(notices, self.folder / "checkpoint", handle, run)
-
-    def _read_new_files(self, notices: DataFrame, load: Load) -> None:
-        accepted = F.col("outcome") == ACCEPTED
-        with cached(notices):
-            message_id = F.col("message_id").cast("string")
-            skipped = notices.where(~accepted).select(message_id, "outcome", "path", "payload")
-            self.skipped_messages.append(skipped, load)
-
-            done = self.files.read().where(F.col("status") != MISSING)
-            paths = notices.where(accepted).select("path").distinct()
-            files = self.store.fetch(paths.join(done, "path", "left_anti"))
-            self.records.append(scan_files(files, ["path"]), load)
-
-    def _mark_as_read(self, scanned: DataFrame, load: Load) -> None:
-        counts = typed_lines(scanned).groupBy("path", "status").agg(
-            F.count_if("is_record").alias("record_count"),
-            F.count_if(F.col("is_record") & F.isnull("sales")).alias("rejected_count"),
+            with cached(notices):
+                side_by_side(
+                    notices.sparkSession,
+                    lambda: self._set_aside_messages(notices, load),
+                    lambda: self._read_new_files(notices, load, unneeded),
+                )
+            records = self.records.read([load])
+            deliver(records.where(F.isnotnull("sales")).drop("status", "rejected", *unneeded), load)
+            self._mark_as_read(records, load)
+
+        checkpoint = self.folder / "checkpoint"
+        return start_batches(classify_notifications(messages), checkpoint, handle, run)
+
+    def _set_aside_messages(self, notices: DataFrame, load: Load) -> None:
+        skipped = notices.where(F.col("outcome") != ACCEPTED)
+        message_id = F.col("message_id").cast("string")
+        self.skipped_messages.append(skipped.select(message_id, "outcome", "path", "payload"), load)
+
+    def _read_before(self, load: Load) -> DataFrame:
+        """The `path` of every file that an earlier batch has found."""
+
+        def found(numbers: range | None) -> DataFrame:
+            loads = None if numbers is None else [Load(load.source, number) for number in numbers]
+            return self.files.read(loads).where(F.col("status") != MISSING).select("path", "status")
+
+        newest = load.number - load.number % BATCHES_PER_GATHERING
+        if not newest:
+            return found(None)
+        if not self._gathered.has(gathering := Load(load.source, newest)):
+            # The first gathering takes in everything, also what was read under another checkpoint.
+            oldest = newest - BATCHES_PER_GATHERING
+            paths = found(range(oldest, newest) if oldest else None)
+            self._gathered.merge(paths, gathering, status=F.min("status"))
+        return self._gathered.read().unionByName(found(range(newest, load.number)))
+
+    def _read_new_files(self, notices: DataFrame, load: Load, unneeded: Collection[str]) -> None:
+        if self.records.has(load):
+            return
+        paths = notices.where(F.col("outcome") == ACCEPTED).select("path").distinct()
+        files = self.store.fetch(paths.join(self._read_before(load), "path", "left_anti"))
+        scanned = scan_files(files, ["path"]).withColumn("raw", F.struct(*INVOICE_COLUMNS))
+        rejected = F.when(F.col("is_record") & F.isnull("sales"), F.col("raw"))
+        blanks = {name: F.lit(None).cast(self.records.schema[name].dataType) for name in unneeded}
+        records = typed_lines(scanned).withColumns(blanks | {"rejected": rejected})
+        self.records.append(records.drop("is_record", "raw"), load)
+
+    def _mark_as_read(self, records: DataFrame, load: Load) -> None:
+        counts = records.groupBy("path", "status").agg(
+            (F.count("sales") + F.count("rejected")).alias("record_count"),
+            F.count("rejected").alias("rejected_count"),
+        )
+        totals = Observation()
+        observed = counts.observe(
+            totals,
+            F.count("*").alias("files"),
+            F.count_if(F.col("status") != OK).alias("skipped files"),
+            F.zeroifnull(F.sum("rejected_count")).alias("rejected lines"),
         )
-        self.files.append(counts, load)
-        if log.isEnabledFor(logging.INFO):
-            totals = self.files.read(load).agg(
-                F.count("*"), F.count_if(F.col("status") != OK), F.zeroifnull(F.sum("rejected_count"))
-            )
-            log.info("Batch %d: %d files, %d skipped, %d lines rejected", load.number, *totals.first())
+        if self.files.append(observed, load):
+            log.info("Batch %d: %s", load.number, totals.get)
 
     def skipped_files(self) -> DataFrame:
         """The `path` and `status` of announced files that were missing or couldn't be used."""
@@ -107,7 +157,8 @@ class FileIngest:
 
     def rejected_lines(self) -> DataFrame:
         """The records that validation dropped, with their `path`, `reason` and `raw_value`."""
-        return rejected_lines(records_of(self.records.read()))
+        records = self.records.read().where(F.isnotnull("rejected"))
+        return rejected_lines(records.select("path", "rejected.*"))
 
 
 def log_lines(lines: DataFrame) -> None:
@@ -151,7 +202,8 @@ class SalesJob:
                 tap(lines)
             self.tables.add(lines, load)
 
-        return self.ingest.start(messages, deliver, Run(every_seconds, self.job_name))
+        columns = SalesTables.LINE_COLUMNS if tap is None else INVOICE_COLUMNS
+        return self.ingest.start(messages, deliver, Run(every_seconds, self.job_name), columns)
 
 
 class LineLoader:
@@ -193,4 +245,4 @@ def start_path_feed(
     messages: DataFrame, output: str, checkpoint: str, run: Run = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append the `first_announcements` of a stream of messages to a Parquet folder."""
-    return run.writer(first_announcements(messages), checkpoint).format("parquet").start(output)
+    return start_appending(first_announcements(messages), checkpoint, output, run)

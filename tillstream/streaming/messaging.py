@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.text import decode_utf8, folder_name
 from tillstream.sources.datasets import file_stream_options
 from tillstream.storage.folders import Folder, unique_name
-from tillstream.storage.scratch import lookup, save
+from tillstream.storage.scratch import save
 from tillstream.storage.tables import AppendTable, KeyedTable, Load
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_batches
 
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 PULL_SIZE = 10
 PUBLISHED = "published"
 
+# What the log holds beside each message.
+_REQUEST = ("request_id", "topic")
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -33,12 +36,12 @@ class Topic:
 
     def read(self) -> DataFrame:
         """The messages that are there now."""
-        return self.log.read_subfolder(self.subfolder).drop("request_id")
+        return self.log.read_subfolder(self.subfolder).drop(*_REQUEST)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The present and future messages."""
         options = file_stream_options(self.log.spark, max_files_per_batch)
-        return self.log.stream_subfolder(self.subfolder, options).drop("request_id")
+        return self.log.stream_subfolder(self.subfolder, options).drop(*_REQUEST)
 
 
 class Topics:
@@ -50,7 +53,8 @@ class Topics:
         self._log = AppendTable(
             spark,
             f"{folder}/log",
-            "message_id string, published_at timestamp, payload binary, request_id bigint",
+            "message_id string, published_at timestamp, payload binary, "
+            "request_id bigint, topic string",
         )
 
     def create(self, topics: DataFrame) -> None:
@@ -79,24 +83,25 @@ class Topics:
             .when(F.isnull("message_text"), "no_text")
             .otherwise(PUBLISHED)
         )
-        routed = requests.join(lookup(self._known.read()), "topic", "left")
-        judged = routed.withColumn("status", status)
-        messages = judged.where(F.col("status") == PUBLISHED).select(
+        routed = requests.join(self._known.read(), "topic", "left").withColumn("status", status)
+        messages = routed.where(F.col("status") == PUBLISHED).select(
             F.concat_ws("-", F.lit(str(load)), "request_id").alias("message_id"),
             F.current_timestamp().alias("published_at"),
             F.encode("message_text", "UTF-8").alias("payload"),
-            "request_id",
+            *_REQUEST,
             "log",
         )
         self._log.append(messages, load, subfolder="log")
 
-        stored = self._log.read(load).select(
-            "request_id",
+        stored = self._log.read([load]).select(
+            *_REQUEST,
+            F.lit(PUBLISHED).alias("status"),
             decode_utf8(F.col("payload")).alias("stored_text"),
             F.octet_length("payload").cast("bigint").alias("payload_size"),
             "message_id",
         )
-        return judged.select("request_id", "topic", "status").join(stored, "request_id", "left")
+        failed = routed.where(F.col("status") != PUBLISHED).select(*_REQUEST, "status")
+        return stored.unionByName(failed, allowMissingColumns=True)
 
     def topic(self, name: str) -> Topic:
         """A topic to read from."""
@@ -128,12 +133,13 @@ class Subscription:
 
     def _record(self, decoded: DataFrame, load: Load) -> None:
         self.deliveries.append(decoded, load)
-        handled = self.deliveries.read(load).where(F.isnotnull("message_text"))
+        handled = self.deliveries.read([load]).where(F.isnotnull("message_text"))
         self.acknowledged.append(handled.select("message_id"), load)
 
     def listen(self, messages: DataFrame, run: Run = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Record and acknowledge every delivery on a stream of messages."""
-        return start_batches(self._decoded(messages), self._folder / "checkpoint", self._record, run)
+        checkpoint = self._folder / "checkpoint"
+        return start_batches(self._decoded(messages), checkpoint, self._record, run)
 
     def pull(
         self, messages: DataFrame, max_messages: int = PULL_SIZE, max_attempts: int = 5

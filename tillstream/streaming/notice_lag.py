@@ -72,7 +72,7 @@ class NoticeLag:
         near = events.figures["near"]
 
         new_notices = events.rows.where(F.isnull("upload_id")).drop("upload_id")
-        self._notices.merge(new_notices, load, message_id=F.min("message_id"))
+        self._notices.merge(new_notices, load, near, message_id=F.min("message_id"))
 
         new_uploads = events.rows.where(F.isnotnull("upload_id")).select(*_UPLOAD)
         uploads = self._uploads.read(near).select(*_UPLOAD).unionByName(new_uploads)
@@ -80,6 +80,7 @@ class NoticeLag:
         self._uploads.merge(
             self._matched(uploads, self._notices.read(near)),
             load,
+            near,
             message_id=best["message_id"],
             lag_micros=best["lag_micros"],
         )

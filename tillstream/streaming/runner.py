@@ -9,12 +9,21 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream.session import listing_settings, tuned
 from tillstream.storage.folders import Folder
 from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import Load
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
+# State grows with the keys, so it is kept on disk and not on the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -29,19 +38,33 @@ class Run:
     every_seconds: float | None = None
     name: str | None = None
 
-    def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """A writer for the stream with this trigger and name."""
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    def start(
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        sink: Callable[[DataStreamWriter], DataStreamWriter],
+    ) -> StreamingQuery:
+        """Start or resume a stream with this trigger and name. `sink` tells it where to write."""
+        writer = sink(stream.writeStream).option("checkpointLocation", checkpoint)
         if self.name is not None:
             writer = writer.queryName(self.name)
         if self.every_seconds is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{round(self.every_seconds * 1000)} milliseconds")
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.every_seconds:.3f} seconds")
+        # A stream keeps the settings that it finds when it starts.
+        with tuned(stream.sparkSession, STATE_SETTINGS | listing_settings(stream.sparkSession)):
+            return writer.start()
 
 
 UNTIL_CAUGHT_UP = Run()
 
 
+def start_appending(stream: DataFrame, checkpoint: str, output: str, run: Run) -> StreamingQuery:
+    """Append a stream to a Parquet folder, through Spark's own exactly-once file sink."""
+    return run.start(stream, checkpoint, lambda to: to.format("parquet").option("path", output))
+
+
 def start_batches(
     stream: DataFrame, checkpoint: str, handle: BatchHandler, run: Run, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -60,7 +83,9 @@ def start_batches(
         with scratch_scope():
             handle(batch, Load(stream_id(), number))
 
-    return run.writer(stream, folder.location).outputMode(output_mode).foreachBatch(on_batch).start()
+    return run.start(
+        stream, folder.location, lambda to: to.outputMode(output_mode).foreachBatch(on_batch)
+    )
 
 
 def stop_gracefully(query: StreamingQuery, patience_seconds: float = 60) -> None:

@@ -13,9 +13,10 @@ from tillstream.jobs.keyed_stats import keyed_stats
 from tillstream.jobs.sales_tables import SUMMARY_FIELDS, WINDOW_KEY
 from tillstream.operators.cleaning import clean_lines, finite_sales
 from tillstream.operators.windows import WINDOW_SECONDS
+from tillstream.session import tuned
 from tillstream.storage.scratch import save
 from tillstream.storage.tables import AppendTable, ByHash, KeyedTable, Load
-from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_batches
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_appending, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +92,7 @@ class ClosedWindows:
     def start(self, raw: DataFrame, run: Run = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of raw lines."""
         totals = watermarked_country_sales(raw, self.width_seconds, self.delay_seconds)
-        writer = run.writer(totals, f"{self.folder}/checkpoint").outputMode("append")
-        return writer.format("parquet").start(f"{self.folder}/windows")
+        return start_appending(totals, f"{self.folder}/checkpoint", f"{self.folder}/windows", run)
 
     def read(self) -> DataFrame:
         """The windows closed so far."""
@@ -121,8 +121,9 @@ class EarlyTotals:
     def start(self, raw: DataFrame, run: Run = EVERY_TEN_SECONDS) -> StreamingQuery:
         """Follow a stream of raw lines; the run's interval is the timer."""
         totals = watermarked_country_sales(raw, self.width_seconds, self.delay_seconds)
-        checkpoint = f"{self.folder}/checkpoint"
-        return start_batches(totals, checkpoint, self._emit, run, "update")
+        # A tick without new lines has nothing to emit. Closed windows are evicted at the next one.
+        with tuned(raw.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            return start_batches(totals, f"{self.folder}/checkpoint", self._emit, run, "update")
 
     def _emit(self, batch: DataFrame, load: Load) -> None:
         stamp = {"emission": F.lit(load.number).cast("bigint"), "emitted_at": F.current_timestamp()}

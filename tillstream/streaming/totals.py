@@ -22,6 +22,7 @@ from tillstream.operators.windows import (
     window_sales,
 )
 from tillstream.schemas import CLEAN_FIELDS
+from tillstream.session import side_by_side
 from tillstream.sources.invoice_files import read_records
 from tillstream.storage.scratch import cached
 from tillstream.storage.tables import AppendTable, ByPeriod, KeyedTable, Load
@@ -102,13 +103,18 @@ class LateLineRouter(MergingStream):
     def prepare(self, source: DataFrame) -> DataFrame:
         is_late = seconds_past_window(self.width_seconds) >= self.allowed_seconds
         late_line = F.when(is_late, F.struct(*self.late.schema.names)).alias("late_line")
-        return finite_sales(clean_lines(source)).select("invoice_date", "country", "sales", late_line)
+        lines = finite_sales(clean_lines(source))
+        return lines.select("invoice_date", "country", "sales", late_line)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            self.late.append(batch.where(F.isnotnull("late_line")).select("late_line.*"), load)
+            late = batch.where(F.isnotnull("late_line")).select("late_line.*")
             totals = window_sales(batch.where(F.isnull("late_line")), "country", self.width_seconds)
-            self.on_time.merge(totals, load, total_sales=sum_money("total_sales"))
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.late.append(late, load),
+                lambda: self.on_time.merge(totals, load, total_sales=sum_money("total_sales")),
+            )
 
     def read(self) -> DataFrame:
         measures = {"late_sales": sum_money("sales"), "late_lines": F.count("*")}
@@ -182,7 +188,8 @@ class CustomerVisits(MergingStream):
 
     @staticmethod
     def _joined() -> dict[str, Column]:
-        return {"first_time": F.min("first_time"), "last_time": F.max("last_time")} | _added_totals()
+        span = {"first_time": F.min("first_time"), "last_time": F.max("last_time")}
+        return span | _added_totals()
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return finite_sales(clean_lines(source)).select("customer_id", "invoice_date", "sales")
@@ -233,7 +240,7 @@ class DailyTopProducts(MergingStream):
         sold = batch.groupBy("day", "stock_code").agg(sum_money("sales").alias("total_sales"))
         with cached(sold):
             touched = self.totals.partitions_of(sold)
-            self.totals.merge(sold, load, total_sales=sum_money("total_sales"))
+            self.totals.merge(sold, load, touched, total_sales=sum_money("total_sales"))
         best_first = Window.partitionBy("day").orderBy(F.desc("total_sales"), "stock_code")
         ranked = self.totals.read(touched).withColumn("sales_rank", F.row_number().over(best_first))
         self.top.replace(ranked.where(F.col("sales_rank") <= self.places), scope=F.col("day"))
