@@ -34,7 +34,8 @@ def duck(data_dir):
 
 def sql_rows(data_dir, statement):
     """The rows of a statement, in which `{name}` stands for a shared step."""
-    return duck(data_dir).sql(statement.format(**{k: f"({v})" for k, v in STEPS.items()})).fetchall()
+    steps = {name: f"({step})" for name, step in STEPS.items()}
+    return duck(data_dir).sql(statement.format(**steps)).fetchall()
 
 
 def _order(row):
@@ -64,5 +65,6 @@ def assert_matches_sql(frame, statement, data_dir, tolerance=1e-14):
     connection = duck(data_dir)
     spark_types = {"VARCHAR": "string", "INTEGER": "int"}
     described = connection.sql(f"DESCRIBE {statement}").fetchall()
-    assert frame.dtypes == [(name, spark_types.get(kind, kind.lower())) for name, kind, *_ in described]
+    types = [(name, spark_types.get(kind, kind.lower())) for name, kind, *_ in described]
+    assert frame.dtypes == types
     assert_same_rows(frame, connection.sql(statement).fetchall(), tolerance)

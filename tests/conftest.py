@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Tests run many tiny jobs, for which the optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Generated code that doesn't compile is an error, not a silent slowdown.
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -6,6 +6,7 @@ import json
 import os
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -67,7 +68,9 @@ def upload(name, content, bucket="shop", **changes):
 
 def notice(name, bucket="shop", **changes):
     """A delivered message that announces an object; bytes are taken as the payload itself."""
-    payload = name if isinstance(name, bytes) else json.dumps({"bucket": bucket, "name": name}).encode()
+    payload = name
+    if isinstance(name, str):
+        payload = json.dumps({"bucket": bucket, "name": name}).encode()
     return {"published_at": START, "payload": payload} | changes
 
 
@@ -122,6 +125,7 @@ def write_datasets(folder, **rows):
     return str(folder)
 
 
+_DELAY_SECONDS = [-60, 1, 20, 7219, 7220, 10**6]
 _DIRT = {
     "invoice_no": [None, "", "None"],
     "stock_code": [None, "", "None", "p1", "P1 ", "É|😀", "￮"],
@@ -163,7 +167,7 @@ def awkward_lines(count, seed):
                 stock_code=f"P{family + product}",
                 quantity=chance.choice([1, 2, 2, 5, -1]),
                 unit_price=chance.choice(["1.0", "2.0", "2.0", "4.0"]),
-                received_at=sold + timedelta(seconds=chance.choice([-60, 1, 20, 7219, 7220, 10**6])),
+                received_at=sold + timedelta(seconds=chance.choice(_DELAY_SECONDS)),
             )
             if chance.random() < 0.3:
                 column = chance.choice(INVOICE_COLUMNS)
@@ -191,13 +195,13 @@ def write_awkward_datasets(folder):
         upload("day_wise/short.csv", f"{HEADER}\r1,P1,,2,2024-03-01 10:00:00,1.5,7\r1,P1".encode()),
         upload("region_wise/A/B.csv", b"\xef\xbb\xbf" + csv_bytes(some[2], INVOICE_COLUMNS[::-1])),
         upload("region_wise/霧.csv", csv_bytes(some[6], ["Till", *INVOICE_COLUMNS, "Till"])),
-        upload("day_wise/a.csv", some[7], bucket="other.shop", created_at=datetime(2024, 4, 30, 23, 55)),
+        upload("day_wise/a.csv", some[7], "other.shop", created_at=datetime(2024, 4, 30, 23, 55)),
         upload("notes", b"\x00\x01"),
         upload("notes/more", b"\x00\x01"),
     ]
     announced = [
         notice(row["object_name"], row["bucket_name"], published_at=row["created_at"] + lag)
-        for row, lag in zip(uploads, [timedelta(minutes=10), timedelta(minutes=7), timedelta(-1)] * 9)
+        for row, lag in zip(uploads, cycle(timedelta(minutes=lag) for lag in (10, 7, -1440)))
     ]
     broken = [b"", b"null", b"[1]", b'{"bucket": "shop", "name": 7}', b'{"bucket": "sh', b"\xff"]
     messages = [
@@ -205,7 +209,8 @@ def write_awkward_datasets(folder):
         for number, row in enumerate([*announced, notice("lost.csv"), *map(notice, broken)])
     ]
     texts = [None, "", " padded\r\nlines ", "é😀", "é😀"]
-    pairs = [(None, 1), (None, None), ("", 2), ("None", 3), ("void", None), *[("big", 2**31 - 1)] * 3]
+    pairs = [(None, 1), (None, None), ("", 2), ("None", 3), ("void", None)]
+    pairs += [("big", 2**31 - 1)] * 3
     pairs += [("eighth", 1), *[("eighth", 0)] * 7, ("tiny", -1), *[("tiny", 0)] * 300]
     return write_datasets(
         folder,

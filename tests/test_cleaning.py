@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import START, at, export_of, line
 from tillstream.operators import cleaning
+from tillstream.operators.repair import recovered_lines
 from tillstream.operators.windows import window_sales
 from tillstream.schemas import INVOICE_COLUMNS, SchemaError
 
@@ -55,6 +56,18 @@ def test_the_first_broken_rule_is_the_reason(spark):
     assert cleaning.clean_lines(export).count() == 1
 
 
+def test_only_faults_of_notation_are_repaired(spark):
+    plain = [
+        line(quantity="6.00", unit_price="€2,55"),
+        line(quantity="6 pcs", description=None),
+        line(invoice_date="3/1/2024 10:00"),
+    ]
+    doubtful = [line(quantity="6.5"), line(unit_price="1,200"), line(invoice_date="27/3/2024")]
+    rejected = cleaning.rejected_lines(export_of(spark, [*plain, *doubtful, line()]))
+    recovered = recovered_lines(rejected).select("line_id", "invoice_date", "sales")
+    assert_same_rows(recovered, [(number, START, 15.3) for number in (1, 2, 3)])
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(SchemaError, match="unit_price"):
         cleaning.clean_lines(export_of(spark, [line()]).drop("unit_price"))

@@ -5,8 +5,8 @@ import json
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import START, Inbox, at, csv_bytes, line, upload
-from tillstream.cli import main
+from tests.samples import START, Inbox, at, csv_bytes, line, notice, upload
+from tillstream.cli import commands, main
 from tillstream.storage.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -41,7 +41,8 @@ def test_split_announce_and_stream(spark, tmp_path, run):
         "sales --messages ~/topics --topic files --objects ~/objects --job-name sales "
         "--country-table ~/country --customer-table ~/customer --state-root ~/state"
     )
-    assert_same_rows(read_table(spark, tmp_path / "country"), [(START, at(seconds=20), "Norland", 15.3)])
+    country_totals = read_table(spark, tmp_path / "country")
+    assert_same_rows(country_totals, [(START, at(seconds=20), "Norland", 15.3)])
     assert "412" in run("show ~/customer")
 
     assert message in run("listen --messages ~/topics --topic files --subscription ~/listener")
@@ -78,6 +79,57 @@ def test_jobs_over_parquet_inputs(spark, tmp_path, run):
     assert (tmp_path / "landed/shop/a.txt").read_bytes() == b"hello"
 
 
+def test_missed_files_are_announced_once_and_then_loaded(run):
+    run("split --input ~/export.csv --target ~/objects/shop --days all")
+    topic = "--messages ~/topics --topic files"
+    assert run(f"announce --objects ~/objects {topic}").count(".csv") == 2
+    assert run(f"announce --objects ~/objects {topic}").count(".csv") == 0
+    assert run(f"paths {topic} --state ~/paths").count(".csv") == 2
+    loaded = run(f"load-lines {topic} --objects ~/objects --table ~/lines --state ~/loader")
+    assert loaded.count("15.3") == 2
+
+
+def test_batch_and_stream_add_to_the_same_catalog_tables(spark, tmp_path, run):
+    tables = "--country-table sales.by_country --customer-table sales.by_customer"
+    for _ in range(2):
+        run(f"totals --input ~/export.csv {tables} --load history")
+    Inbox(spark, tmp_path, "invoice_lines").deliver([line()])
+    run(f"fanout --input ~/invoice_lines {tables} --state ~/fanout")
+    totals = spark.sql("SELECT key, total_sales FROM sales.by_country")
+    assert_same_rows(totals, [("Norland", 30.6), ("Sudmark", 15.3)])
+
+
+def test_quarantine_repair_dedup_and_extract(spark, tmp_path, run):
+    Inbox(spark, tmp_path, "invoice_lines").deliver([line(), line(), line(quantity="2.0")])
+    assert "bad_quantity" in run("quarantine --input ~/invoice_lines --table ~/quarantine")
+    assert "5.1" in run("repair ~/quarantine")
+    run("dedup --input ~/invoice_lines --table ~/distinct")
+    assert read_table(spark, tmp_path / "distinct").count() == 2
+    run("extract --input ~/export.csv --country Sudmark --day 2024-03-01 --target ~/subsets")
+    assert len(text_lines(tmp_path / "subsets/region")) == 2
+
+
+def test_jobs_over_an_upload_log(spark, tmp_path, run):
+    rewrite = upload("day_wise/a.csv", [line(quantity="2")], created_at=at(hours=1))
+    Inbox(spark, tmp_path, "bucket_objects").deliver([upload("day_wise/a.csv", [line()]), rewrite])
+    Inbox(spark, tmp_path, "notifications").deliver([notice("day_wise/a.csv")])
+    assert "-10.2" in run("rewrites --upload-log ~/bucket_objects --table ~/contributions")
+    lag = "notice-lag --upload-log ~/bucket_objects --messages ~/notifications --state ~/lag"
+    assert run(lag).count("a.csv") == 1
+
+
+def test_running_stats(spark, tmp_path, run):
+    Inbox(spark, tmp_path, "keyed_pairs").deliver([{"k": "a", "v": 1}, {"k": "a", "v": 4}])
+    assert "2.5" in run("running-stats --input ~/keyed_pairs --state ~/stats")
+
+
+def test_every_command_explains_itself(capsys):
+    for name, *_ in commands():
+        with pytest.raises(SystemExit, match="0"):
+            main([name, "--help"])
+        assert f"tillstream {name}" in capsys.readouterr().out
+
+
 def test_keyed_stats_of_literal_pairs(tmp_path, run):
     run("keyed-stats --pairs a=1 b=2 a=3 b=4 a=5 b=6 --report ~/report")
     assert text_lines(tmp_path / "report") == [

@@ -101,6 +101,6 @@ def test_similar_invoices(spark, data_dir):
 
 
 def test_product_rank(spark, data_dir):
-    statement = "SELECT product_a, product_b, pair_baskets FROM {product_pairs} WHERE pair_baskets >= 3"
+    statement = "SELECT product_a, product_b, pair_baskets AS n FROM {product_pairs} WHERE n >= 3"
     found = {row[0]: row[1:] for row in rows_of(baskets.product_rank(spark, data_dir))}
     assert found == exact_page_rank(sql_rows(data_dir, statement))

@@ -29,7 +29,8 @@ def either_mode(spark, request):
 
 
 def test_integers(either_mode):
-    good = {"6": 6, " 6 ": 6, "\t+6\n": 6, "\xa06": 6, "0006": 6, "-0": 0, str(2**63 - 1): 2**63 - 1}
+    good = dict.fromkeys(["6", " 6 ", "\t+6\n", "\xa06", "0006"], 6)
+    good |= {"-0": 0, str(2**63 - 1): 2**63 - 1}
     bad = [None, "", " ", "6.0", "1e3", "1,200", "1_000", "6 pcs", "+-4", "٦", "6\0", str(2**63)]
     check(either_mode, numbers.parse_integer, good | dict.fromkeys(bad))
 
@@ -53,7 +54,8 @@ def test_whole_part(either_mode):
 def test_rounding_matches_python_at_every_magnitude(spark):
     chance = random.Random(1)
     values = [2.675, 0.125, 0.375, 1.005, -2.675, -0.001, 5e-324, 1.7e308, math.inf, math.nan]
-    values += [chance.randrange(1, 500) * (chance.randrange(1, 10**5) / 1000) for _ in range(30_000)]
+    for _ in range(30_000):
+        values.append(chance.randrange(1, 500) * (chance.randrange(1, 10**5) / 1000))
     for digits in range(1, 19):
         ties = [(chance.randrange(10**digits) * 10 + 5) / 1000 for _ in range(1000)]
         values += [near for tie in ties for near in (tie, -tie, math.nextafter(tie, 0))]
@@ -91,7 +93,8 @@ def test_mixed_times(either_mode):
 
 def test_calendar_parts_are_those_of_utc(spark):
     chance = random.Random(2)
-    moments = [datetime(1970, 1, 1) + timedelta(seconds=chance.randint(-(10**9), 2 * 10**9)) for _ in range(500)]
+    seconds = [chance.randint(-(10**9), 2 * 10**9) for _ in range(500)]
+    moments = [datetime(1970, 1, 1) + timedelta(seconds=second) for second in seconds]
     inputs = spark.createDataFrame(pa.table({"t": pa.array(moments, pa.timestamp("us", "UTC"))}))
     parts = (times.utc_text, times.utc_day, times.utc_month, times.utc_hour)
     found = inputs.select(*(part("t") for part in parts), times.window_start("t", 20))

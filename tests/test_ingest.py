@@ -12,7 +12,8 @@ from tillstream.streaming.export_chain import export_to_sales
 
 
 def sales_job(spark, folder, store, name="sales"):
-    return ingest.SalesJob(spark, store, folder / "country", folder / "customer", name, state_root=folder)
+    tables = folder / "country", folder / "customer"
+    return ingest.SalesJob(spark, store, *tables, name, state_root=folder)
 
 
 def both_totals(total):
@@ -27,7 +28,8 @@ def test_the_sales_job_reports_problems_and_carries_on(spark, tmp_path):
         upload("broken.csv", b"\xff"),
     ]
     inbox = Inbox(spark, tmp_path, "notifications")
-    inbox.deliver([notice(name) for name in ["a.csv", "a.csv", "broken.csv", "lost.csv", "x.txt", b"{"]])
+    names = ["a.csv", "a.csv", "broken.csv", "lost.csv", "x.txt", b"{"]
+    inbox.deliver([notice(name) for name in names])
     job = sales_job(spark, tmp_path, UploadLogStore(frame(spark, "bucket_objects", uploads)))
     tapped = []
     job.start(inbox.stream(), tap=lambda lines: tapped.extend(lines.collect())).awaitTermination()
@@ -105,7 +107,9 @@ def test_the_line_loader_resumes_from_saved_progress_alone(spark, tmp_path):
     inbox.deliver([notice("a.csv")])
     loader().start(inbox.stream()).awaitTermination()
     inbox.deliver([notice("a.csv"), notice("b.csv")])
-    run_through_crashes(lambda: loader().start(inbox.stream()).awaitTermination(), commits_per_run=4)
+    run_through_crashes(
+        lambda: loader().start(inbox.stream()).awaitTermination(), commits_per_run=4
+    )
     assert_same_rows(
         loader().loaded_files(), [("gs://shop/a.csv", 1, 2, 15.3), ("gs://shop/b.csv", 2, 1, 15.3)]
     )
@@ -130,7 +134,8 @@ def test_the_export_chain_survives_a_crash_between_and_within_stages(spark, tmp_
     tables = tmp_path / "country", tmp_path / "customer"
 
     def run():
-        return export_to_sales(export, f"{tmp_path}/objects", "my.shop", *tables, "chain", state_root=tmp_path)
+        root = f"{tmp_path}/objects"
+        return export_to_sales(export, root, "my.shop", *tables, "chain", state_root=tmp_path)
 
     # Landing the one day again and announcing it take four commits in a row.
     assert run_through_crashes(run, commits_per_run=4) >= 3

@@ -35,7 +35,9 @@ def test_loads_arrive_one_by_one_and_are_retried(spark, tmp_path, kind):
     assert_same_rows(table.read(), EXPECTED[kind])
 
 
-@pytest.mark.parametrize("kind", [loads.CountrySalesLog, loads.CustomerWindowSales, loads.CustomerStats])
+@pytest.mark.parametrize(
+    "kind", [loads.CountrySalesLog, loads.CustomerWindowSales, loads.CustomerStats]
+)
 def test_loads_survive_a_crash_after_every_commit(spark, tmp_path, kind):
     lines = cleaned(spark, MARCH + APRIL)
     assert run_through_crashes(lambda: kind(spark, tmp_path / "table").apply(lines)) >= 2

@@ -48,7 +48,8 @@ def test_each_topic_has_its_own_log_and_a_retry_publishes_nothing(spark, tmp_pat
         topics.create_one(name)
     for _ in range(2):
         topics.publish(requests(spark, ("news", "é"), ("news", "é"), ("News", "")), Load("batch"))
-    logs = {name: rows_of(topics.topic(name).read().select("payload")) for name in ("news", "News", "quiet")}
+    names = ("news", "News", "quiet")
+    logs = {name: rows_of(topics.topic(name).read().select("payload")) for name in names}
     assert logs == {"news": [("é".encode(),)] * 2, "News": [(b"",)], "quiet": []}
     with pytest.raises(LookupError):
         topics.topic("sport")
@@ -63,7 +64,8 @@ def test_a_listener_hears_later_messages_and_stops_on_request(spark, tmp_path):
     query.processAllAvailable()
     stop_gracefully(query)
     assert not query.isActive and query.exception() is None
-    assert rows_of(subscription.received().select("message_text", "acknowledged")) == [("hello", True)]
+    heard = subscription.received().select("message_text", "acknowledged")
+    assert rows_of(heard) == [("hello", True)]
 
 
 def test_deliveries_are_recorded_once_and_before_their_acknowledgement(spark, tmp_path):
@@ -77,7 +79,8 @@ def test_deliveries_are_recorded_once_and_before_their_acknowledgement(spark, tm
         subscription.listen(inbox.stream()).awaitTermination()
 
     assert run_through_crashes(run) == 3
-    assert_same_rows(subscription.received(), [(1, START, "hello", 3, True), (2, START, None, 1, False)])
+    expected = [(1, START, "hello", 3, True), (2, START, None, 1, False)]
+    assert_same_rows(subscription.received(), expected)
 
 
 def test_pulls_move_past_acknowledged_and_hopeless_messages(spark, tmp_path):

@@ -80,7 +80,8 @@ def test_repeat_buyers_get_higher_probabilities(spark, data_dir):
     assert_same_rows([(customer, bought) for customer, _, bought in rows], truth)
     assert all(0 <= probability <= 1 for _, probability, _ in rows)
     if len(rows) >= ENOUGH_CUSTOMERS:
-        buyers, others = (np.array([row[1] for row in rows if row[2] is kind]) for kind in (True, False))
+        buyers = np.array([chance for _, chance, bought in rows if bought])
+        others = np.array([chance for _, chance, bought in rows if not bought])
         area = (np.sign(buyers[:, None] - others).mean() + 1) / 2
         assert area >= 0.8 and outcome.auc == pytest.approx(area, abs=1e-3)
 
@@ -106,7 +107,7 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(spark, data_dir)
     hits = baseline_hits = 0
     for customer, owned in before.items():
         new = [product for product in chart if product not in owned]
-        numbers, products, scores = ([pick[index] for pick in picks[customer]] for index in range(3))
+        numbers, products, scores = ([pick[n] for pick in picks[customer]] for n in range(3))
         assert numbers == list(range(1, min(10, len(new)) + 1))
         assert len(set(products) & set(new)) == len(products)
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
@@ -127,7 +128,7 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(spark, data_dir)
 def test_held_out_days_do_not_leak_into_predictions(spark, predict):
     history = awkward_lines(200, seed=14)
     futures = [
-        [line(invoice_date=at(days=190), customer_id=customer, stock_code=f"P{customer}") for customer in some]
+        [line(invoice_date=at(days=190), customer_id=who, stock_code=f"P{who}") for who in some]
         for some in ([1], range(2, 20))
     ]
     first, second = (rows_of(predict(cleaned(spark, history + future))) for future in futures)
@@ -148,13 +149,15 @@ def test_lifetime_values_predict_the_spending_of_held_out_days(spark, generated)
     cutoff = lines.agg(F.max(utc_day("invoice_date"))).first()[0] - timedelta(60)
     known = utc_day("invoice_date") <= F.lit(cutoff)
     ordinary = lines.where("quantity < 10000").groupBy("customer_id")
-    spent = ordinary.agg(*(F.sum(F.when(when, F.col("sales")).otherwise(0)) for when in (known, ~known)))
-    joined = lifetime_values(lines.where(known)).join(spent.toDF("customer_id", "past", "actual"), "customer_id")
+    sums = (F.sum(F.when(period, F.col("sales")).otherwise(0)) for period in (known, ~known))
+    spent = ordinary.agg(*sums).toDF("customer_id", "past", "actual")
+    joined = lifetime_values(lines.where(known)).join(spent, "customer_id")
     customers = pd.DataFrame(rows_of(joined), columns=joined.columns).drop(columns="customer_id")
 
     agreement = customers.rank().corr()["actual"]
     assert agreement["next_period_sales"] > max(0.6, agreement["past"])
-    assert customers["next_period_sales"].sum() == pytest.approx(customers["actual"].sum(), rel=0.25)
+    overall = customers.sum()
+    assert overall["next_period_sales"] == pytest.approx(overall["actual"], rel=0.25)
 
 
 def test_every_customer_has_a_finite_lifetime_value(spark, data_dir):
@@ -184,7 +187,8 @@ def test_every_invoice_has_a_finite_score_and_few_are_flagged(spark, data_dir):
     rows = rows_of(scores.select("invoice_no", "customer_id", "score", "flagged"))
     invoices = sql_rows(
         data_dir,
-        "SELECT DISTINCT invoice_no, customer_id FROM {finite_lines} WHERE invoice_no NOT IN ('', 'None')",
+        "SELECT DISTINCT invoice_no, customer_id FROM {finite_lines} "
+        "WHERE invoice_no NOT IN ('', 'None')",
     )
     assert_same_rows([row[:2] for row in rows], invoices)
     assert all(0 <= row[2] < math.inf for row in rows)

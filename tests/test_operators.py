@@ -49,7 +49,7 @@ def random_baskets(seed, sizes, products):
 def test_running_totals_carry_across_ranges(as_if_large):
     chance = random.Random(7)
     groups = {"hot": 900, "b": 40, "z": 1}
-    amounts = {group: [chance.randint(-5, 5) for _ in range(size)] for group, size in groups.items()}
+    amounts = {name: [chance.randint(-5, 5) for _ in range(size)] for name, size in groups.items()}
     expected = [
         (group, -place, amount, total, place)
         for group, values in amounts.items()
@@ -65,7 +65,7 @@ def test_the_as_of_join_finds_the_latest_event(as_if_large, span):
     chance = random.Random(8)
 
     def some(count):
-        return [(chance.choice("aaaabc"), chance.randint(-300, 300), number) for number in range(count)]
+        return [(chance.choice("aaaabc"), chance.randint(-300, 300), n) for n in range(count)]
 
     rows, events = [*some(400), ("d", 0, 400), (None, 0, 401)], [*some(150), (None, 0, 150)]
     expected = []
@@ -73,18 +73,21 @@ def test_the_as_of_join_finds_the_latest_event(as_if_large, span):
         earlier = [event[1:] for event in events if key and event[0] == key and event[1] <= time]
         expected.append((number, *max(earlier, default=(None, None))))
 
-    left, right = (as_if_large.createDataFrame(side, "k string, t long, n int") for side in (rows, events))
+    schema = "k string, t long, n int"
+    left, right = (as_if_large.createDataFrame(side, schema) for side in (rows, events))
     joined = join_latest(left, right, ["k"], "t", F.col("n"), span)
     assert_same_rows(joined.select("n", "latest.*"), expected)
 
 
 @pytest.mark.parametrize(("min_shared", "block_size"), [(1, 7), (3, 7), (5, 25), (3, 1000)])
 def test_pair_counts_are_exact_around_large_baskets(as_if_large, min_shared, block_size):
-    contents = random_baskets(9, [60, 60, 45, 30, 20, 20, 12, 8] + [1, 2, 3, 5, 7] * 20, products=60)
+    sizes = [60, 60, 45, 30, 20, 20, 12, 8] + [1, 2, 3, 5, 7] * 20
+    contents = random_baskets(9, sizes, products=60)
     singles = Counter(code for codes in contents for code in codes)
     pairs = Counter(pair for codes in contents for pair in combinations(codes, 2))
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_shared]
-    assert_same_rows(baskets_of(as_if_large, contents).pair_counts(min_shared, block_size), expected)
+    counts = baskets_of(as_if_large, contents).pair_counts(min_shared, block_size)
+    assert_same_rows(counts, expected)
 
 
 def test_huge_baskets_are_not_squared(spark):
@@ -106,7 +109,9 @@ def test_frequent_sets_match_counting_all_subsets(as_if_large):
     assert_same_rows(frequent_sets(baskets_of(as_if_large, contents), 5), expected)
 
 
-@pytest.mark.parametrize("limits", [{}, {"crowd_size": 1, "block_size": 3}], ids=["plain", "crowded"])
+@pytest.mark.parametrize(
+    "limits", [{}, {"crowd_size": 1, "block_size": 3}, {"block_size": 9}], ids=str
+)
 def test_similar_baskets_match_comparing_all_pairs(as_if_large, limits):
     chance = random.Random(11)
     contents = random_baskets(12, [7, 8, 8, 9, 10, 12, 20, 40] * 3, products=80)
@@ -141,7 +146,10 @@ def exact_page_rank(links):
         weights[nodes[a], nodes[b]] = weights[nodes[b], nodes[a]] = weight
     system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
     scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / max(len(nodes), 1)))
-    return {node: (np.count_nonzero(weights[i]), pytest.approx(scores[i], rel=1e-3)) for node, i in nodes.items()}
+    return {
+        node: (np.count_nonzero(weights[place]), pytest.approx(scores[place], rel=1e-3))
+        for node, place in nodes.items()
+    }
 
 
 def test_page_rank_reaches_its_tolerance_on_slowly_mixing_graphs(as_if_large):
@@ -155,7 +163,10 @@ def test_page_rank_reaches_its_tolerance_on_slowly_mixing_graphs(as_if_large):
 @pytest.mark.parametrize("max_keys", [2, 1000])
 def test_a_combiner_sees_every_value_once(spark, max_keys):
     chance = random.Random(13)
-    pairs = [(chance.choice([None, "", "a", "a", "a", "A"]), chance.choice([None, 1, 2**62])) for _ in range(500)]
+    pairs = [
+        (chance.choice([None, "", "a", "a", "a", "A"]), chance.choice([None, 1, 2**62]))
+        for _ in range(500)
+    ]
     tally = Combiner(
         start=Counter,
         add=lambda seen, value: seen + Counter([value]),

@@ -10,8 +10,11 @@ STATEMENTS = crosscheck.statements()
 STATISTICAL = {"price_elasticity", "sales_spikes"}
 
 
+def tolerance_of(name):
+    return 1e-9 if name in STATISTICAL else 1e-14
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
     result = catalog.named_queries()[name](spark, data_dir)
-    tolerance = 1e-9 if name in STATISTICAL else 1e-14
-    assert_matches_sql(result, STATEMENTS[name], data_dir, tolerance)
+    assert_matches_sql(result, STATEMENTS[name], data_dir, tolerance_of(name))

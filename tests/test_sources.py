@@ -7,20 +7,24 @@ import csv
 import io
 import json
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import HEADER, csv_bytes, export_of, frame, line, notice, upload
 from tillstream.schemas import CSV_NAMES, INVOICE_COLUMNS, SchemaError
+from tillstream.session import tuned
 from tillstream.sources.exports import read_export
 from tillstream.sources.invoice_files import read_records, report_skipped_files, scan_files
+from tillstream.sources.kafka import as_messages
 from tillstream.sources.notifications import classify_notifications
 
 
 def records_by_python(content):
     text = io.StringIO(content.decode("utf-8-sig"), newline="")
-    rows = [[value.replace("\r", "").replace("\n", "") for value in row] for row in csv.reader(text) if row]
+    rows = [[re.sub("[\r\n]", "", value) for value in row] for row in csv.reader(text) if row]
     places = {name: place for place, name in enumerate(rows[0])}
     wanted = [places[name] for name in CSV_NAMES.values()]
     return [tuple(row[place] if place < len(row) else None for place in wanted) for row in rows[1:]]
@@ -79,7 +83,9 @@ def path_by_python(payload):
         message = json.loads(payload.decode(), parse_constant=int)
     except ValueError:
         return None
-    members = [message.get(name) for name in ("bucket", "name")] if isinstance(message, dict) else [0]
+    if not isinstance(message, dict):
+        return None
+    members = [message.get(name) for name in ("bucket", "name")]
     return "gs://{}/{}".format(*members) if all(isinstance(m, str) for m in members) else None
 
 
@@ -113,7 +119,10 @@ def test_messages_are_read_like_the_json_module(spark):
     notices = classify_notifications(frame(spark, "notifications", map(notice, payloads)))
     for payload, path, outcome in rows_of(notices.select("payload", "path", "outcome")):
         assert path == path_by_python(payload), payload
-        assert outcome == ("accepted" if (path or "").endswith(".csv") else "not_csv" if path else "malformed")
+        if path is None:
+            assert outcome == "malformed"
+        else:
+            assert outcome == ("accepted" if path.endswith(".csv") else "not_csv")
 
 
 def test_an_export_is_read_from_csv_by_its_header(spark, tmp_path):
@@ -124,6 +133,26 @@ def test_an_export_is_read_from_csv_by_its_header(spark, tmp_path):
     assert rows_of(export) == [tuple(values[name] for name in INVOICE_COLUMNS) for values in lines]
 
 
+@pytest.mark.parametrize("description", ['5" nail, "quoted"', 'two\nlines, "quoted"'])
+def test_a_csv_export_is_shared_among_tasks_if_that_is_safe(spark, tmp_path, description):
+    lines = [line(invoice_no=number, description=description) for number in range(500)]
+    file = tmp_path / "export.csv"
+    file.write_bytes(csv_bytes(lines))
+    with tuned(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        export = read_export(spark, str(file))
+        assert (export.rdd.getNumPartitions() > 1) == ("\n" not in description)
+        found = rows_of(export.orderBy("line_id").select("invoice_no", "description"))
+    assert found == [(str(number), description) for number in range(500)]
+
+
+def test_kafka_records_become_messages(spark):
+    values = [(notice("a.csv")["payload"], 1, 23), (None, 12, 3)]
+    records = spark.createDataFrame(values, "value binary, partition int, offset bigint")
+    messages = as_messages(records.withColumn("timestamp", F.current_timestamp()))
+    outcomes = classify_notifications(messages).select("message_id", "outcome")
+    assert_same_rows(outcomes, [("1-23", "accepted"), ("12-3", "malformed")])
+
+
 def test_an_export_is_read_from_a_table(spark):
     export_of(spark, [line()]).createOrReplaceTempView("todays_export")
     assert read_export(spark, "todays_export", "table").count() == 1

@@ -82,9 +82,18 @@ def test_a_rerun_replaces_what_it_writes_and_leaves_the_rest(spark, tmp_path):
     assert [record[0] for record in all_records(tmp_path / "_replaced")] == ["old"] * 4
 
 
+def test_a_rerun_does_not_double_the_quarantine(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    for day in (0, 1, 1):
+        lines = [line(invoice_date=at(days=day)), line(invoice_no=day, invoice_date="NaT")]
+        landing.split_by_day(export_of(spark, lines))
+    assert_same_rows(landing.quarantined_lines().select("invoice_no"), [("0",), ("1",)])
+
+
 def test_the_day_limit_takes_the_first_days_seen(spark, tmp_path):
     dates = ["NaT", at(days=5), at(days=3), at(days=1), at(days=5, hours=1)]
-    Landing(spark, tmp_path).split_by_day(export_of(spark, [line(invoice_date=d) for d in dates]), 2)
+    export = export_of(spark, [line(invoice_date=text) for text in dates])
+    Landing(spark, tmp_path).split_by_day(export, max_days=2)
     assert [record[8] for record in all_records(tmp_path)] == ["2024-03-04", *["2024-03-06"] * 2]
 
 

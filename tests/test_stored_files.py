@@ -13,7 +13,8 @@ from tillstream.storage.tables import Load
 
 def test_hourly_totals_are_appended_to_the_rows_already_there(spark, tmp_path):
     lines = [line(), line(invoice_date=at(minutes=90)), line(quantity="-1")]
-    uploads = frame(spark, "bucket_objects", [upload("in/a.csv", lines), upload("out/a.csv", lines)])
+    files = [upload("in/a.csv", lines), upload("out/a.csv", lines)]
+    uploads = frame(spark, "bucket_objects", files)
     for load in (Load("monday"), Load("monday"), None):
         table = stored_files.append_country_sales(uploads, tmp_path, "in", 7200, load)
     assert_same_rows(table.read(), [(START, at(hours=2), "Norland", 30.6)] * 2)

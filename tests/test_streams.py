@@ -95,7 +95,8 @@ def test_a_closed_window_is_written_once_and_late_lines_are_reported(spark, tmp_
     forget_last_commit(tmp_path / "job/checkpoint")
 
     assert stateful.LateDataMonitor(after(at(seconds=6))).check() == 1
-    assert_same_rows(job.read().select("start_date_time", "line_count"), [(reset_clock, 1), (START, 2)])
+    written = job.read().select("start_date_time", "line_count")
+    assert_same_rows(written, [(reset_clock, 1), (START, 2)])
 
 
 def test_closed_windows_hold_at_least_their_on_time_lines(spark, data_dir):
@@ -169,14 +170,16 @@ def test_running_keyed_stats_survive_crashes(spark, tmp_path):
 
 
 def test_uploads_and_notices_meet_in_either_order_and_across_midnight(spark, tmp_path):
-    uploads, messages = Inbox(spark, tmp_path, "bucket_objects"), Inbox(spark, tmp_path, "notifications")
+    uploads = Inbox(spark, tmp_path, "bucket_objects")
+    messages = Inbox(spark, tmp_path, "notifications")
     job = NoticeLag(spark, f"{tmp_path}/job")
 
     def run():
         job.start(uploads.stream(), messages.stream()).awaitTermination()
 
     evening = {"hours": 13, "minutes": 55}
-    uploads.deliver([upload(name, b"", created_at=at(**evening)) for name in ("late.csv", "never.csv")])
+    names = ("late.csv", "never.csv")
+    uploads.deliver([upload(name, b"", created_at=at(**evening)) for name in names])
     messages.deliver(
         [
             notice("early.csv", published_at=at(**evening, seconds=600)),

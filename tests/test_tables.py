@@ -105,7 +105,8 @@ def test_a_name_that_the_catalog_uses_for_something_else_is_refused(spark):
 
 @pytest.mark.parametrize("partitioning", [ByPeriod("time"), ByHash(["key"], 3), None])
 def test_a_merge_updates_and_inserts_once_per_load(spark, tmp_path, partitioning):
-    assert add(keyed(spark, tmp_path, partitioning), Load("s", 0), (1, "a", 1), (1, None, 2), (2, "a", 4))
+    first_load = (1, "a", 1), (1, None, 2), (2, "a", 4)
+    assert add(keyed(spark, tmp_path, partitioning), Load("s", 0), *first_load)
     table = keyed(spark, tmp_path, partitioning)
     assert add(table, Load("s", 1), (1, None, 10), (3, "b", 20))
     assert not add(table, Load("s", 0), (1, "a", 1))
@@ -149,7 +150,8 @@ def test_a_writer_expires_only_what_it_wrote_and_replaced(spark, tmp_path, monke
     table = keyed(spark, tmp_path)
     add(table, None, (1, "a", 1), (2, "a", 1))
     add(table, None, (1, "a", 1))
-    left = {(int(part.parent.name[:12]), part.name[-2:]) for part in tmp_path.glob("_data/*/part=*")}
+    parts = tmp_path.glob("_data/*/part=*")
+    left = {(int(part.parent.name[:12]), part.name[-2:]) for part in parts}
     assert left == {(1, "02"), (2, "03"), (3, "02")}
     assert_same_rows(table.read(), rows(spark, (1, "a", 3), (2, "a", 1)))
 

@@ -42,10 +42,6 @@ def bundles(
     )
 
 
-def _as_links(pairs: DataFrame) -> DataFrame:
-    return pairs.select("product_a", "product_b", "pair_baskets").toDF("a", "b", "weight")
-
-
 def product_families(
     lines: DataFrame, min_shared: int = 3, min_overlap: Fraction = Fraction(1, 5)
 ) -> DataFrame:
@@ -58,7 +54,8 @@ def product_families(
     both = F.col("pair_baskets")
     either = F.col("baskets_a") + F.col("baskets_b") - both
     strong = both * min_overlap.denominator >= either * min_overlap.numerator
-    links = _as_links(baskets.pair_counts(min_shared).where(strong))
+    pairs = baskets.pair_counts(min_shared).where(strong)
+    links = pairs.select("product_a", "product_b").toDF("a", "b")
 
     linked = save(connected_components(links).withColumnRenamed("node", "stock_code")).rows
     families = linked.groupBy("component").agg(
@@ -74,5 +71,7 @@ def product_families(
 
 def product_centrality(lines: DataFrame, min_shared: int = 3) -> DataFrame:
     """The PageRank of each product in the network of joint purchases, weighted by baskets."""
-    links = _as_links(Baskets(lines).pair_counts(min_shared))
-    return page_rank(links).withColumnRenamed("node", "stock_code")
+    baskets = Baskets(lines)
+    ranks = page_rank(baskets.item_pairs(min_shared).toDF("a", "b", "weight"))
+    named = ranks.withColumnRenamed("node", "item").join(baskets.products.for_join(), "item")
+    return named.select("stock_code", "link_count", "score")

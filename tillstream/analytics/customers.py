@@ -48,7 +48,8 @@ def purchase_habits(lines: DataFrame) -> DataFrame:
         today=F.max("last_day"),
     )
     recency = F.lit(customers.figures["today"]).cast("int") - F.col("last_day")
-    return customers.rows.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
+    habits = customers.rows.withColumn("recency_days", recency)
+    return habits.select("customer_id", "recency_days", "frequency", "monetary")
 
 
 def rfm_scores(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of stored files and their notifications. `uploads` is an upload log throughout."""
+"""Audits of stored files. `uploads` is an upload log throughout."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from tillstream.operators.cleaning import clean_lines, finite_sales, typed_lines
 from tillstream.operators.columns import with_computed
 from tillstream.schemas import CSV_NAMES
 from tillstream.sources.invoice_files import read_records, scan_files
-from tillstream.sources.notifications import announced_files
 from tillstream.sources.uploads import (
     DAY_FOLDER,
     OBJECT,
@@ -35,8 +34,9 @@ def _csv_uploads(uploads: DataFrame) -> DataFrame:
 def current_objects(uploads: DataFrame) -> DataFrame:
     """Every object of every bucket as its newest upload left it, folder placeholders included."""
     size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")
+    upload = F.struct("created_at", "upload_id", size, "content_type")
     objects = (
-        uploads.select(*OBJECT, F.struct("created_at", "upload_id", size, "content_type").alias("upload"))
+        uploads.select(*OBJECT, upload.alias("upload"))
         .groupBy(*OBJECT)
         .agg(F.max("upload").alias("newest"), F.count("*").alias("upload_count"))
     )
@@ -142,27 +142,6 @@ def duplicate_contents(uploads: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_notifications(uploads: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every CSV path that was stored or announced: `matched`, `unannounced` or `missing_file`."""
-    stored = _csv_uploads(uploads).select(object_path(*OBJECT).alias("path"))
-    announced = announced_files(messages).select("path", "message_id")
-    counts = (
-        stored.unionByName(announced, allowMissingColumns=True)
-        .groupBy("path")
-        .agg(
-            F.count_if(F.isnull("message_id")).alias("upload_count"),
-            F.count_distinct("message_id").alias("message_count"),
-            F.count("message_id").alias("delivery_count"),
-        )
-    )
-    status = (
-        F.when(F.col("upload_count") == 0, "missing_file")
-        .when(F.col("message_count") == 0, "unannounced")
-        .otherwise("matched")
-    )
-    return counts.select("path", status.alias("status"), *counts.columns[1:])
-
-
 def reconcile_splits(
     uploads: DataFrame, day_folder: str = DAY_FOLDER, region_folder: str = REGION_FOLDER
 ) -> DataFrame:
@@ -188,4 +167,5 @@ def reconcile_splits(
             ),
         )
     )
-    return totals.withColumn("agrees", F.expr("day_lines = region_lines AND day_sales = region_sales"))
+    agrees = F.expr("day_lines = region_lines AND day_sales = region_sales")
+    return totals.withColumn("agrees", agrees)

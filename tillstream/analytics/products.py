@@ -1,10 +1,11 @@
 """Reports on products. All take cleaned lines with finite sales, and skip unknown stock codes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import cents, sum_money
 from tillstream.functions.numbers import ratio_or_zero
+from tillstream.functions.times import utc_day
 from tillstream.operators.cleaning import is_known
 from tillstream.operators.running import with_running_totals
 from tillstream.storage.scratch import lookup, save
@@ -49,7 +50,8 @@ def median_prices(lines: DataFrame) -> DataFrame:
 
 def price_outliers(lines: DataFrame, factor: float = 2) -> DataFrame:
     """The lines priced more than `factor` times above or below their product's median."""
-    priced = save(lines.where(is_known("stock_code")).select("line_id", "stock_code", "unit_price")).rows
+    known = lines.where(is_known("stock_code"))
+    priced = save(known.select("line_id", "stock_code", "unit_price")).rows
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
@@ -59,13 +61,34 @@ def price_outliers(lines: DataFrame, factor: float = 2) -> DataFrame:
     )
 
 
+def price_history(lines: DataFrame) -> DataFrame:
+    """Each product's going price, from the day it first prevailed until the day another one did.
+
+    A day's going price is the one on most of its lines, and the lowest of those if they tie. The
+    current price has no `valid_until`, and the first one no `former_price`.
+    """
+    commonest = F.min_by("unit_price", F.struct(-F.col("count"), "unit_price"))
+    in_order = Window.partitionBy("stock_code").orderBy("valid_from")
+    return (
+        lines.where(is_known("stock_code"))
+        .groupBy("stock_code", utc_day("invoice_date").alias("valid_from"), "unit_price")
+        .count()
+        .groupBy("stock_code", "valid_from")
+        .agg(commonest.alias("unit_price"))
+        .withColumn("former_price", F.lag("unit_price").over(in_order))
+        .where(~F.col("unit_price").eqNullSafe(F.col("former_price")))
+        .withColumn("valid_until", F.lead("valid_from").over(in_order))
+        .select("stock_code", "valid_from", "valid_until", "unit_price", "former_price")
+    )
+
+
 def price_elasticity(lines: DataFrame, min_lines: int = 30) -> DataFrame:
     """Per product, the least-squares line of log quantity on log price.
 
     Products with few lines, or whose price or quantity never varies, are left out.
     """
     demand = F.ln("quantity"), F.ln("unit_price")
-    price_varies, quantity_varies = (F.min(name) < F.max(name) for name in ("unit_price", "quantity"))
+    varies = F.expr("min(unit_price) < max(unit_price) AND min(quantity) < max(quantity)")
     return (
         lines.where(is_known("stock_code") & (F.col("quantity") > 0))
         .groupBy("stock_code")
@@ -73,7 +96,7 @@ def price_elasticity(lines: DataFrame, min_lines: int = 30) -> DataFrame:
             F.count("*").alias("line_count"),
             F.regr_slope(*demand).alias("elasticity"),
             F.regr_intercept(*demand).alias("intercept"),
-            (price_varies & quantity_varies).alias("varies"),
+            varies.alias("varies"),
         )
         .where(F.col("varies") & (F.col("line_count") >= min_lines))
         .drop("varies")

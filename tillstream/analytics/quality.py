@@ -13,6 +13,7 @@ from tillstream.functions.times import (
     MINUTE,
     parse_mixed_time,
     utc_day,
+    utc_month,
     utc_text,
     window_end,
     window_start,
@@ -75,8 +76,31 @@ def daily_reject_rates(export: DataFrame) -> DataFrame:
     return outcomes.withColumn("share", F.col("line_count") / arrived)
 
 
+def guest_sales(export: DataFrame) -> DataFrame:
+    """Per country and month, the sales that the totals miss because a guest has no customer id.
+
+    A guest's line counts if it is valid in every other way. Only finite sales count.
+    """
+    is_guest = F.coalesce("customer_id", F.lit("")) == ""
+    stand_in = F.when(is_guest, "0").otherwise(F.col("customer_id"))
+    lines = clean_lines(export.withColumns({"is_guest": is_guest, "customer_id": stand_in}))
+    missed = sum_money(F.when(F.col("is_guest"), F.col("sales")))
+    return (
+        finite_sales(lines)
+        .groupBy("country", utc_month("invoice_date").alias("sales_month"))
+        .agg(
+            sum_money(F.when(~F.col("is_guest"), F.col("sales"))).alias("counted_sales"),
+            missed.alias("guest_sales"),
+            F.count_if("is_guest").alias("guest_lines"),
+            ratio_or_zero(missed, sum_money("sales")).alias("guest_share"),
+        )
+    )
+
+
 def lateness_profile(
-    export: DataFrame, choices: Sequence[int] = LATENESS_CHOICES, width_seconds: int = WINDOW_SECONDS
+    export: DataFrame,
+    choices: Sequence[int] = LATENESS_CHOICES,
+    width_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """The valid lines and sales that each choice of allowed lateness, in seconds, would lose."""
     lines = finite_sales(clean_lines(export))

@@ -36,7 +36,7 @@ def match_returns(export: DataFrame) -> DataFrame:
     returns = save(signed.where(F.col("quantity") < 0).select(*columns)).rows
     returned = lookup(returns.where(is_known("stock_code")).select(*keys).distinct())
     purchases = clean_lines(export).where(F.col("quantity") > 0).select(*columns)
-    candidates = save(purchases.join(returned, keys, "left_semi")).rows
+    candidates = purchases.join(returned, keys, "left_semi")
 
     matched = join_latest(returns, candidates, keys, "second", F.struct("line_id", "quantity"), DAY)
     return matched.select(

@@ -22,7 +22,11 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     per_product = (
         lines.where(is_known("invoice_no"))
         .groupBy("invoice_no", "stock_code")
-        .agg(F.min(opening).alias("opening"), F.count("*").alias("lines"), sum_money("sales").alias("sales"))
+        .agg(
+            F.min(opening).alias("opening"),
+            F.count("*").alias("lines"),
+            sum_money("sales").alias("sales"),
+        )
     )
     invoices = per_product.groupBy("invoice_no").agg(
         F.min("opening").alias("opening"),
@@ -44,7 +48,8 @@ def sales_rollup(lines: DataFrame) -> DataFrame:
         .withColumns({"day": day_start(utc_day("hour")), "month": day_start(utc_month("hour"))})
     )
     periods = ("hour", "day", "month")
-    grains = {period: ["country", period] for period in periods} | {"country": ["country"], "all": []}
+    grains = {period: ["country", period] for period in periods}
+    grains |= {"country": ["country"], "all": []}
     measures = {
         "line_count": F.zeroifnull(F.sum("lines")),
         "customer_count": F.count_distinct("customer_id"),

@@ -16,7 +16,7 @@ QUANTILE_ACCURACY = 5000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_KEY_KINDS = {"customer": "customer_id", "country": "country", "product": "stock_code"}
 
-# A frequent-items sketch of this capacity has 8192 counters and errs by at most 0.043% of the lines.
+# A frequent-items sketch of this capacity has 8192 counters and errs by 0.043% of lines at most.
 _TRACKED_KEYS = 6000
 _SKETCH_MERGERS = 256
 

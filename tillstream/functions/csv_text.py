@@ -59,3 +59,8 @@ def unquote(field: Column) -> Column:
 def header_names(record: Column) -> Column:
     """The column names in a header record."""
     return F.transform(split_fields(record), unquote)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quote open, so that the record goes on."""
+    return line.contains('"') & (first_record(F.concat(line, F.lit("\n"))) != line)

@@ -13,7 +13,9 @@ from tillstream.storage.scratch import save
 REPORT_LINE = "Key: %s, Sum: %d, Count: %d, Average: %.2f"
 
 
-def pairs_from_list(spark: SparkSession, pairs: Iterable[tuple[str | None, int | None]]) -> DataFrame:
+def pairs_from_list(
+    spark: SparkSession, pairs: Iterable[tuple[str | None, int | None]]
+) -> DataFrame:
     """Literal pairs as a DataFrame."""
     return spark.createDataFrame(list(pairs), "k string, v bigint")
 
@@ -33,7 +35,8 @@ def keyed_stats(pairs: DataFrame) -> DataFrame:
 def write_report(pairs: DataFrame, output: str) -> DataFrame:
     """Write one text line per key to a new folder; return the figures with that `report_line`."""
     key = F.coalesce("k", F.lit("None"))
-    line = F.format_string(REPORT_LINE, key, "total", "value_count", round_to_cents(F.col("average")))
+    average = round_to_cents(F.col("average"))
+    line = F.format_string(REPORT_LINE, key, "total", "value_count", average)
     report = save(keyed_stats(pairs).withColumn("report_line", line)).rows
     report.select("report_line").write.text(output)
     return report

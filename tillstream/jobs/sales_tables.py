@@ -52,7 +52,7 @@ class SalesTables:
         start = window_start("invoice_date", self.width_seconds).alias("invoice_date")
         return lines.groupBy(start, *self._by_key, *keep).agg(sum_money("sales").alias("sales"))
 
-    def add(self, lines: DataFrame, load: Load) -> None:
+    def add(self, lines: DataFrame, load: Load | None) -> None:
         """Add cleaned lines to the totals already there.
 
         Each table records the load for itself, so a retry after a stop between the two writes

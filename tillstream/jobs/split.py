@@ -37,9 +37,9 @@ def _under_headers(names: dict[str, str]) -> list[Column]:
 class Landing:
     """A target with one folder for the split by country and one for the split by day.
 
-    `folders` names the two, in that order and separated by a comma. They are created if missing.
-    Each country or day gets a subfolder. A rerun replaces the subfolders that it writes, and
-    keeps their former content under `_replaced`, out of any reader's way.
+    `folders` names the two, in that order and separated by a comma. A split creates both if they
+    are missing. Each country or day gets a subfolder. A rerun replaces the subfolders that it
+    writes, and keeps their former content under `_replaced`, out of any reader's way.
     """
 
     def __init__(self, spark: SparkSession, target: str, folders: str = DEFAULT_FOLDERS):
@@ -50,15 +50,13 @@ class Landing:
         self.spark = spark
         self.target = Folder(spark, target)
         self.region_folder, self.day_folder = names
-        for name in names:
-            self.target.make(name)
 
     def split_by_country(self, export: DataFrame) -> None:
         """Land every line unchanged. Lines without a country form one group."""
         lines = as_export(export).fillna("", ["country"]).hint("rebalance", "country")
         region = folder_name(F.col("country")).alias("region")
-        run = self._write(lines.select(*_under_headers(CSV_NAMES), region), "region")
-        self._publish(run, self.region_folder)
+        draft = self._write(lines.select(*_under_headers(CSV_NAMES), region), "region")
+        self._publish(draft, self.region_folder)
 
     def split_by_day(self, export: DataFrame, max_days: int | None = None) -> None:
         """Land lines by calendar day, with dates rewritten in one form and `Date` added last.
@@ -68,7 +66,7 @@ class Landing:
         """
         lines = _with_time(as_export(export)).withColumn("day", utc_day("invoice_time"))
         if max_days is not None:
-            days = lines.where(F.isnotnull("day")).groupBy("day").agg(F.min("line_id").alias("seen"))
+            days = lines.dropna(subset="day").groupBy("day").agg(F.min("line_id").alias("seen"))
             lines = lines.join(lookup(days.orderBy("seen").limit(max_days)), "day", "left_semi")
 
         day_text = F.col("day").cast("string")
@@ -79,27 +77,46 @@ class Landing:
                 "day": F.coalesce(day_text, F.lit(_UNDATED)),
             }
         )
-        run = self._write(dated.select(*_under_headers(_DAY_CSV_NAMES), "day"), "day")
-        if self.target.exists(undated := f"_drafts/{run}/day={_UNDATED}"):
-            self.target.move(undated, quarantine := f"{QUARANTINE_FOLDER}/{run}")
-            log.warning("Lines without a readable date are in %s", self.target / quarantine)
-        self._publish(run, self.day_folder)
+        draft = self._write(dated.select(*_under_headers(_DAY_CSV_NAMES), "day"), "day")
+        self._quarantine_undated(draft)
+        self._publish(draft, self.day_folder)
 
     def _write(self, rows: DataFrame, group: str) -> str:
-        run = unique_name()
-        csv_writer(rows).partitionBy(group).save(self.target / f"_drafts/{run}")
-        return run
-
-    def _publish(self, run: str, folder: str) -> None:
-        groups = self.target.names(f"_drafts/{run}")
-        for group in set(groups) & set(self.target.names(folder)):
-            self.target.move(f"{folder}/{group}", f"_replaced/{run}/{folder}/{group}")
-        for group in groups:
-            self.target.move(f"_drafts/{run}/{group}", f"{folder}/{group}")
-        log.info("Landed %d groups in %s", len(groups), self.target / folder)
+        draft = f"_drafts/{unique_name()}"
+        csv_writer(rows).partitionBy(group).save(self.target / draft)
+        return draft
+
+    def _put(self, source: str, destination: str) -> None:
+        if self.target.exists(destination):
+            self.target.move(destination, f"_replaced/{destination}/{unique_name()}")
+        self.target.move(source, destination)
+
+    def _quarantine_undated(self, draft: str) -> None:
+        """Name the undated lines after the days they came with, so that a rerun replaces them."""
+        days = [group.removeprefix("day=") for group in self.target.names(draft)]
+        if _UNDATED in days:
+            days.remove(_UNDATED)
+            span = f"{days[0]}_to_{days[-1]}" if days else _UNDATED
+            self._put(f"{draft}/day={_UNDATED}", quarantine := f"{QUARANTINE_FOLDER}/{span}")
+            log.warning("Lines without a readable date are in %s", self.target / quarantine)
+
+    def _publish(self, draft: str, folder: str) -> None:
+        if self.target.exists(folder):
+            for group in self.target.names(draft):
+                self._put(f"{draft}/{group}", f"{folder}/{group}")
+        else:
+            self.target.move(draft, folder)
+        for name in (self.region_folder, self.day_folder):
+            self.target.make(name)
+        log.info("Landed the files in %s", self.target / folder)
+
+    def _location(self, folder: str) -> str:
+        self.target.make(folder)
+        return self.target / folder
 
     def _read(self, folder: str, names: dict[str, str]) -> DataFrame:
-        return read_written_csv(self.spark, self.target / folder, list(names.values())).toDF(*names)
+        header = list(names.values())
+        return read_written_csv(self.spark, self._location(folder), header).toDF(*names)
 
     def country_lines(self) -> DataFrame:
         """The lines of the split by country, read back."""
@@ -111,13 +128,12 @@ class Landing:
 
     def quarantined_lines(self) -> DataFrame:
         """The lines that runs of the split by day have set aside."""
-        self.target.make(QUARANTINE_FOLDER)
         return self._read(QUARANTINE_FOLDER, _DAY_CSV_NAMES).drop("day_text")
 
     def files(self, folder: str) -> DataFrame:
         """The landed files of one folder, with their `name` within the target."""
         name = F.substr("path", F.lit(len(self.target.location) + 2))
-        return list_files(self.spark, self.target / folder).withColumn("name", name)
+        return list_files(self.spark, self._location(folder)).withColumn("name", name)
 
 
 def split_values(export: DataFrame) -> DataFrame:

@@ -56,11 +56,12 @@ def backfill(uploads: DataFrame, tables: SalesTables, folder: str = DAY_FOLDER)
 
     Returns the `path` and `status` of the files that had to be skipped.
     """
-    files = newest_uploads(uploads.where(is_csv_in(folder))).withColumn("path", object_path(*OBJECT))
+    files = newest_uploads(uploads.where(is_csv_in(folder)))
     skipped = F.col("status") != OK
-    lines = typed_lines(scan_files(files, ["path"])).where(skipped | F.isnotnull("sales"))
+    lines = typed_lines(scan_files(files, OBJECT)).where(skipped | F.isnotnull("sales"))
     # Only skipped files keep their path, so one pass yields both the totals and the report.
-    condensed = tables.condense(lines.withColumn("path", F.when(skipped, F.col("path"))), "path", "status")
+    lines = lines.withColumn("path", F.when(skipped, object_path(*OBJECT)))
+    condensed = tables.condense(lines, "path", "status")
     saved = save(condensed, skipped=F.count_if(skipped))
     tables.replace_days(saved.rows.where(~skipped))
     if saved.figures["skipped"]:
@@ -121,4 +122,5 @@ class FileContributions:
             sum_money(F.when(F.col("is_first"), F.col("sales"))).alias("first_sales"),
             sum_money(F.when(F.col("is_newest"), F.col("sales"))).alias("current_sales"),
         )
-        return totals.withColumn("correction", (cents("current_sales") - cents("first_sales")) / 100)
+        correction = (cents("current_sales") - cents("first_sales")) / 100
+        return totals.withColumn("correction", correction)

@@ -42,7 +42,10 @@ def forecast_country_sales(
         daily.rows.withColumn("offset", F.unix_date("sales_day") - last_day)
         .where(F.col("offset") >= offsets.start)
         .groupBy("country")
-        .agg((F.sum(from_middle * sales) / variation).alias("slope"), F.array(*levels).alias("levels"))
+        .agg(
+            (F.sum(from_middle * sales) / variation).alias("slope"),
+            F.array(*levels).alias("levels"),
+        )
     )
     value = F.get("levels", weekday) + F.col("slope") * from_middle
     return fits.withColumn("offset", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).select(

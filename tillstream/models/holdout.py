@@ -67,7 +67,9 @@ class PurchaseDays:
         return summary.where(F.col("past_days") > 0)
 
 
-def fit_customer_model(customers: DataFrame, label: Column, family: str, fallback: Column) -> Column:
+def fit_customer_model(
+    customers: DataFrame, label: Column, family: str, fallback: Column
+) -> Column:
     """Fit a `binomial` or `poisson` regression on `PurchaseDays.customers`.
 
     Returns the prediction as an expression over such rows, or `fallback` if the label never
@@ -77,7 +79,8 @@ def fit_customer_model(customers: DataFrame, label: Column, family: str, fallbac
     examples = save(labelled, varies=F.min("label") < F.max("label"))
     if not examples.figures["varies"]:
         return fallback
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples.rows)
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    vectors = assembler.transform(examples.rows)
     model = GeneralizedLinearRegression(family=family, regParam=0.01, tol=1e-4).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     linear = sum(terms, F.lit(model.intercept))

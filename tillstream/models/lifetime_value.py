@@ -51,8 +51,8 @@ def lifetime_values(
 
     carry_over = _retention(purchases, period_days) / (1 + yearly_discount) ** (period_days / 365)
     next_sales = expected_days * F.col("spend_per_day")
-    customers = purchases.customers(purchases.last_day).join(_spend_per_day(purchases), "customer_id")
-    amounts = customers.select(
+    customers = purchases.customers(purchases.last_day)
+    amounts = customers.join(_spend_per_day(purchases), "customer_id").select(
         "customer_id",
         expected_days.alias("expected_days"),
         "spend_per_day",

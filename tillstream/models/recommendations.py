@@ -14,6 +14,7 @@ from tillstream.operators.baskets import Baskets
 from tillstream.operators.cleaning import is_known
 from tillstream.operators.running import with_running_totals
 from tillstream.operators.tiles import spread
+from tillstream.session import side_by_side
 from tillstream.storage.scratch import lookup, save
 
 MIN_SHARED_BASKETS = 3
@@ -61,36 +62,28 @@ def _first(candidates: DataFrame, merit: str, places: int) -> DataFrame:
     return ranked.where(F.col("pick_no") <= places)
 
 
-def recommend_products(
-    lines: DataFrame, places: int = 10, holdout_days: int = HOLDOUT_DAYS
-) -> RecommendationTest:
-    """Pick the best-scoring new products for each customer in cleaned lines.
+def _candidates(history: DataFrame, owned: DataFrame, places: int) -> DataFrame:
+    """New products for each customer, with their `score` and their number of `buyers`.
 
-    The last `holdout_days` serve only to count hits; pass 0 to learn from everything.
+    They are all that a rule suggests, and the best sellers. No other product can beat those.
     """
-    day = day_number("invoice_date").alias("day")
-    dated = save(lines.where(is_known("stock_code")).select(*_PAIR, "invoice_no", day), last=F.max("day"))
-    in_history = F.col("day") <= (dated.figures["last"] or 0) - holdout_days
-    purchases = save(
-        dated.rows.groupBy(*_PAIR).agg(
-            F.count_if(in_history).alias("lines"), F.count_if(~in_history).alias("later_lines")
-        )
-    ).rows
-    owned = purchases.where(F.col("lines") > 0)
-
-    customers = save(owned.groupBy("customer_id").count())
     buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    chart = lookup(with_running_totals(buyers, [], [F.desc("buyers"), "stock_code"], place=F.lit(1)))
-
+    best_first = [F.desc("buyers"), "stock_code"]
+    rules, customers, chart = side_by_side(
+        history.sparkSession,
+        lambda: lookup(_rules(history)),
+        lambda: save(owned.groupBy("customer_id").count()),
+        lambda: lookup(with_running_totals(buyers, [], best_first, place=F.lit(1))),
+    )
     suggested = (
         spread(owned, *_PAIR)
         .withColumnRenamed("stock_code", "bought")
-        .join(lookup(_rules(dated.rows.where(in_history))), "bought")
+        .join(rules, "bought")
         .select(*_PAIR, (F.col("lines") * F.col("confidence")).alias("evidence"))
     )
     popular = _best_sellers(customers.rows, chart, places)
     score = F.zeroifnull("evidence") + F.col("buyers") / customers.count
-    candidates = save(
+    return (
         suggested.unionByName(popular, allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy(*_PAIR)
@@ -98,13 +91,32 @@ def recommend_products(
         .where(F.col("owned") == 0)
         .join(chart, "stock_code")
         .select(*_PAIR, "buyers", F.round(score, 9).alias("score"))
+    )
+
+
+def recommend_products(
+    lines: DataFrame, places: int = 10, holdout_days: int = HOLDOUT_DAYS
+) -> RecommendationTest:
+    """Pick the best-scoring new products for each customer in cleaned lines.
+
+    The last `holdout_days` serve only to count hits; pass 0 to learn from everything.
+    """
+    known = lines.where(is_known("stock_code")).withColumn("day", day_number("invoice_date"))
+    dated = save(known.select(*_PAIR, "invoice_no", "day"), last=F.max("day"))
+    in_history = F.col("day") <= (dated.figures["last"] or 0) - holdout_days
+    purchases = save(
+        dated.rows.groupBy(*_PAIR).agg(
+            F.count_if(in_history).alias("lines"), F.count_if(~in_history).alias("later_lines")
+        )
     ).rows
+    owned, bought_later = purchases.where("lines > 0"), purchases.where("later_lines > 0")
 
+    candidates = save(_candidates(dated.rows.where(in_history), owned, places)).rows
     picks = save(_first(candidates, "score", places)).rows
-    bought_later = purchases.where(F.col("later_lines") > 0)
-    hits, baseline_hits = (
-        chosen.join(bought_later, _PAIR, "left_semi").count()
-        for chosen in (picks, _first(candidates, "buyers", places))
+    hits, baseline_hits = side_by_side(
+        lines.sparkSession,
+        picks.join(bought_later, _PAIR, "left_semi").count,
+        _first(candidates, "buyers", places).join(bought_later, _PAIR, "left_semi").count,
     )
     return RecommendationTest(
         picks.select("customer_id", "pick_no", "stock_code", "score"), hits, baseline_hits

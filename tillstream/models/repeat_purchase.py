@@ -26,7 +26,8 @@ class RepeatPurchaseTest:
 
 def _area_under_curve(predictions: DataFrame) -> float | None:
     step = F.floor(F.col("probability") * _SCORE_STEPS)
-    steps = predictions.groupBy(step).agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again")))
+    again = F.col("bought_again")
+    steps = predictions.groupBy(step).agg(F.count_if(again), F.count_if(~again))
     wins = buyers = others = 0
     for _, bought, stayed_away in sorted(steps.collect()):
         wins += bought * (others + stayed_away / 2)
@@ -35,7 +36,9 @@ def _area_under_curve(predictions: DataFrame) -> float | None:
     return wins / (buyers * others) if buyers and others else None
 
 
-def predict_repeat_purchases(lines: DataFrame, horizon_days: int = HOLDOUT_DAYS) -> RepeatPurchaseTest:
+def predict_repeat_purchases(
+    lines: DataFrame, horizon_days: int = HOLDOUT_DAYS
+) -> RepeatPurchaseTest:
     """Predict who buys in the last `horizon_days` of cleaned lines, from the days before alone.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers

@@ -31,7 +31,8 @@ def _centres(points: DataFrame, segments: int, attempts: int) -> list[tuple[floa
         return [tuple(point) for point in few]
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
     with cached(vectors.select("features")) as features:
-        fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(features) for seed in range(attempts)]
+        k_means = KMeans(k=segments, maxIter=50, tol=0.01)
+        fits = [k_means.setSeed(seed).fit(features) for seed in range(attempts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [tuple(map(float, centre)) for centre in best.clusterCenters()]
 

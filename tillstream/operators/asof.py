@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.storage.scratch import lookup
+from tillstream.storage.scratch import lookup, save
 
 
 def join_latest(
@@ -25,12 +25,12 @@ def join_latest(
     )
     questions = rows.select(*keys, time, F.lit(True).alias("asked"))
     summary = [F.max("latest").alias("latest"), F.max("asked").alias("asked")]
-    instants = (
+    instants = save(
         candidates.unionByName(questions, allowMissingColumns=True)
         .groupBy(*keys, time)
         .agg(*summary)
         .withColumn("piece", F.floor(F.col(time) / span))
-    )
+    ).rows
 
     earlier = Window.partitionBy(*keys).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
@@ -43,9 +43,10 @@ def join_latest(
 
     # An opening has no time, and so sorts ahead of its piece.
     so_far = Window.partitionBy(*keys, "piece").orderBy(F.asc_nulls_first(time))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         instants.unionByName(openings, allowMissingColumns=True)
-        .withColumn("latest", F.max("latest").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("latest", F.max("latest").over(so_far))
         .where(F.col("asked") & F.isnotnull("latest"))
         .select(*keys, time, "latest")
     )

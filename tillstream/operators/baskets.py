@@ -1,64 +1,62 @@
 """Baskets, the distinct products of each invoice, and how often two products share one."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.cleaning import is_known
 from tillstream.operators.tiles import BLOCK_SIZE, tiled_pairs
-from tillstream.storage.scratch import Saved, lookup, save
+from tillstream.session import side_by_side
+from tillstream.storage.scratch import lookup, save
 
 
 class Baskets:
     """The baskets in cleaned lines. Lines without an invoice number or stock code are left out.
 
-    A basket is kept as one row per product, so its size is never a limit.
+    Attributes:
+        members: one row per `invoice_no` and `stock_code`, so a basket's size is never a limit.
+        sizes: each `invoice_no` with its `size` in products.
+        products: each `stock_code` with its number of `baskets`, and an integer `item` for it.
+        count: the number of baskets.
+        largest: the size of the largest one.
     """
 
     def __init__(self, lines: DataFrame):
         known = lines.where(is_known("invoice_no") & is_known("stock_code"))
         self.members = save(known.select("invoice_no", "stock_code").distinct()).rows
+        sizes = self.members.groupBy("invoice_no").agg(F.count("*").alias("size"))
+        products = self.members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
+        self.sizes, self.products = side_by_side(
+            lines.sparkSession,
+            lambda: save(sizes, largest=F.max("size")),
+            lambda: save(products.withColumn("item", F.monotonically_increasing_id())),
+        )
+        self.count: int = self.sizes.count
+        self.largest: int = self.sizes.figures["largest"] or 0
 
-    @cached_property
-    def _sizes(self) -> Saved:
-        sizes = self.members.groupBy(F.col("invoice_no").alias("group")).count()
-        return save(sizes.withColumnRenamed("count", "size"), largest=F.max("size"))
-
-    @property
-    def count(self) -> int:
-        """The number of baskets."""
-        return self._sizes.count
-
-    @cached_property
-    def products(self) -> Saved:
-        """Each `stock_code` with its number of `baskets`, and an integer `item` standing for it."""
-        counts = self.members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-        return save(counts.withColumn("item", F.monotonically_increasing_id()))
-
-    def items(self, min_baskets: int) -> DataFrame:
-        """Each invoice as a `group`, with every `item` in it that lies in enough baskets."""
-        named = self.members.join(self.products.for_join(), "stock_code")
-        common = named.where(F.col("baskets") >= min_baskets)
-        return common.select(F.col("invoice_no").alias("group"), "item")
-
-    def pair_counts(self, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-        """The exact counts for all pairs of products that share at least `min_shared` baskets.
+    def item_pairs(self, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+        """The items `low` and `high` that share at least `min_shared` baskets: `pair_baskets`.
 
-        Gives `product_a` below `product_b`, their `pair_baskets`, and each one's own number of
-        baskets as `baskets_a` and `baskets_b`. Products too rare to qualify are never paired.
+        The counts are exact. Products too rare to qualify are never paired.
         """
-        members = self.items(min_shared)
-        if (self._sizes.figures["largest"] or 0) <= block_size:
+        common = self.products.for_join().where(F.col("baskets") >= min_shared)
+        members = self.members.join(common, "stock_code").selectExpr("invoice_no AS group", "item")
+        if self.largest <= block_size:
             counts = _count_pairs(members, None, block_size)
         else:
-            large = lookup(self._sizes.rows.where(F.col("size") > block_size))
+            large = lookup(self.sizes.rows.where(F.col("size") > block_size).toDF("group", "size"))
             counts = _count_pairs_around_large(members, large, min_shared, block_size)
+        return counts.where(F.col("pair_baskets") >= min_shared)
+
+    def pair_counts(self, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+        """`item_pairs` by stock code.
 
-        pairs = counts.where(F.col("pair_baskets") >= min_shared)
+        Gives `product_a` below `product_b`, their `pair_baskets`, and each one's own number of
+        baskets as `baskets_a` and `baskets_b`.
+        """
+        pairs = self.item_pairs(min_shared, block_size)
+        products = self.products.for_join().select("item", F.struct("stock_code", "baskets"))
         for side in ("low", "high"):
-            product = F.struct("stock_code", "baskets").alias(f"{side}_product")
-            pairs = pairs.join(self.products.for_join().select(F.col("item").alias(side), product), side)
+            pairs = pairs.join(products.toDF(side, f"{side}_product"), side)
         first, second = (pick("low_product", "high_product") for pick in (F.least, F.greatest))
         return pairs.select(
             first["stock_code"].alias("product_a"),

@@ -21,17 +21,18 @@ def aggregate_grains(
     """
     columns = list(dict.fromkeys(column for grain in grains.values() for column in grain))
 
-    def level(grain: Sequence[str]) -> int:
-        return sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in grain)
-
-    labels = (
-        F.when((F.col("_level") == level(grain)) & F.isnotnull(grain[0] if grain else "_level"), name)
-        for name, grain in grains.items()
-    )
+    def belongs_to(grain: Sequence[str]) -> Column:
+        level = sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in grain)
+        at_level = F.col("_level") == level
+        # The blank row forms a group of its own in every grain that has columns.
+        return at_level & F.isnotnull(grain[0]) if grain else at_level
+
+    labels = (F.when(belongs_to(grain), name) for name, grain in grains.items())
+    values = (value.alias(name) for name, value in measures.items())
     return (
         with_blank_row(rows)
         .groupingSets([list(grain) for grain in grains.values()], *columns)
-        .agg(F.grouping_id().alias("_level"), *(value.alias(name) for name, value in measures.items()))
+        .agg(F.grouping_id().alias("_level"), *values)
         .select(F.coalesce(*labels).alias("grain"), *columns, *measures)
         .where(F.isnotnull("grain"))
     )

@@ -5,9 +5,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import tuned
 from tillstream.storage.scratch import Saved, save
 
+_NODE_STATE = ("score", "before", "strength")
 _STEPS_PER_SAVE = 6
+# Lets the steps in one plan share their generated code, which is then compiled only once.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
@@ -36,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             remaining.rows.join(merged.toDF("a", "into_a"), "a")
             .join(merged.toDF("b", "into_b"), "b")
             .where(F.col("into_a") != F.col("into_b"))
-            .select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b"))
+            .selectExpr("least(into_a, into_b) AS a", "greatest(into_a, into_b) AS b")
             .distinct()
         )
 
@@ -47,6 +51,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _stepped(arcs: DataFrame, state: DataFrame, base: float, damping: float) -> DataFrame:
+    """Each node's state, with the `plain` score that one ordinary step gives it.
+
+    An arc of weight 0 from each node to itself carries the node's own state through the
+    aggregation, so a step needs just one join. What a hub receives is added up before the shuffle.
+    """
+    received = F.expr("sum(score * weight / strength)")
+    own = (f"max(if(weight = 0, {name}, NULL)) AS {name}" for name in _NODE_STATE)
+    return (
+        arcs.join(state, "node")
+        .groupBy(F.col("other").alias("node"))
+        .agg((base + damping * received).alias("plain"), *map(F.expr, own))
+    )
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each `node` of weighted links with its `link_count` and its `score`. Scores add up to 1.
 
@@ -56,44 +75,29 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     each cuts the error by 44% instead of the 15% that plain steps guarantee.
     """
     arcs = save(_both_ways(links, "weight")).rows
-    nodes = save(
-        arcs.groupBy("node").agg(F.count("*").alias("link_count"), F.sum("weight").alias("strength")),
-        strength=F.sum("strength"),
-    )
-    base = (1 - damping) / max(nodes.count, 1)
-
-    # An arc from each node to itself carries the node's own state through the aggregation, so a
-    # step needs just one join. Contributions to a hub are added up before they are shuffled.
-    loops = nodes.rows.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
-    arcs = arcs.unionByName(loops)
-    own = F.col("weight") == 0
-    gathered = [
-        (base + damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))).alias("plain"),
-        *(F.max(F.when(own, F.col(name))).alias(name) for name in ("score", "before", "strength")),
-    ]
+    degrees = F.count("*").alias("link_count"), F.sum("weight").alias("strength")
+    nodes = save(arcs.groupBy("node").agg(*degrees), strength=F.sum("strength"))
+    arcs = arcs.unionByName(nodes.rows.selectExpr("node", "node AS other", "0 AS weight"))
 
+    base = (1 - damping) / max(nodes.count, 1)
     guess = base + damping * F.col("strength") / (nodes.figures["strength"] or 1)
     state = nodes.rows.select("node", "strength", guess.alias("score"), guess.alias("before"))
     boost = 1.0
     for step in count(1):
         senders = F.broadcast(state) if nodes.is_small else state
-        state = (
-            arcs.join(senders, "node")
-            .groupBy(F.col("other").alias("node"))
-            .agg(*gathered)
-            .selectExpr(
-                "node",
-                "strength",
-                "plain",
-                "abs(plain - score) AS change",
-                "score AS before",
-                f"before + {boost}D * (plain - before) AS score",
-            )
+        state = _stepped(arcs, senders, base, damping).selectExpr(
+            "node",
+            "strength",
+            "plain",
+            "abs(plain - score) AS change",
+            "score AS before",
+            f"before + {boost}D * (plain - before) AS score",
         )
         boost = 1 / (1 - damping**2 * (2 if step == 1 else boost) / 4)
         # A state that is shuffled is saved at every step, so that the join can split hubs.
         if step % _STEPS_PER_SAVE == 0 or not nodes.is_small:
-            saved = save(state, change=F.max("change"))
+            with tuned(links.sparkSession, _SHARED_CODE):
+                saved = save(state, change=F.max("change"))
             state = saved.rows
             if (saved.figures["change"] or 0) <= tolerance * base:
                 break

@@ -60,7 +60,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
     while (levels[-1].figures["widest"] or 0) > 1:
         alike = _pruned(branches, levels[-1]).where(F.size("rest") > 1).groupBy("stem", "rest")
-        branches = _grown(spread(save(alike.agg(F.sum("weight").alias("weight"))).rows, "stem", "rest"))
+        merged = save(alike.agg(F.sum("weight").alias("weight"))).rows
+        branches = _grown(spread(merged, "stem", "rest"))
         counts = (
             branches.select("stem", F.explode("rest").alias("ending"), "weight")
             .groupBy("stem", "ending")

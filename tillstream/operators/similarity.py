@@ -16,24 +16,36 @@ HASHES_PER_BAND = 6
 CROWD_SIZE = 64
 
 
-def _signatures(baskets: Baskets, min_products: int) -> DataFrame:
+def _signed(members: DataFrame) -> DataFrame:
     """Each invoice's number of `products`, a 128-bit digest of its `content`, and its `bands`."""
-    lowest = [f"min(xxhash64(code, {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
+    lowest = [f"min(xxhash64({seed}, code))" for seed in range(BANDS * HASHES_PER_BAND)]
     bands = (f"xxhash64({band}, {', '.join(lowest[band::BANDS])})" for band in range(BANDS))
     digests = (F.bit_xor(F.xxhash64(F.lit(half), "stock_code")).alias(half) for half in "ab")
     return (
-        spread(baskets.members, "invoice_no")
-        .withColumn("code", F.xxhash64("stock_code"))
+        members.withColumn("code", F.xxhash64("stock_code"))
         .groupBy("invoice_no")
         .agg(
             F.count("*").alias("products"),
             F.struct(*digests).alias("content"),
             F.array(*map(F.expr, bands)).alias("bands"),
         )
-        .where(F.col("products") >= min_products)
     )
 
 
+def _signatures(baskets: Baskets, min_products: int, block_size: int) -> DataFrame:
+    """The signatures of the baskets that have enough products.
+
+    An ordinary basket is smaller than its signature, and so is brought together first. A large one
+    is signed piece by piece where it lies.
+    """
+    members = baskets.members.join(baskets.sizes.for_join(), "invoice_no")
+    members = members.where(F.col("size") >= min_products)
+    ordinary = _signed(spread(members.where(F.col("size") <= block_size), "invoice_no"))
+    if baskets.largest <= block_size:
+        return ordinary
+    return ordinary.unionByName(_signed(members.where(F.col("size") > block_size)))
+
+
 def _pairs_in_crowds(baskets: Baskets, crowded: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs in crowded bands that can be similar, without looking at the others.
 
@@ -42,7 +54,8 @@ def _pairs_in_crowds(baskets: Baskets, crowded: DataFrame, threshold: Fraction)
     baskets that merely share the core don't.
     """
     invoices = lookup(crowded.select("item.*").distinct())
-    listed = baskets.members.join(invoices, "invoice_no").join(baskets.products.for_join(), "stock_code")
+    listed = baskets.members.join(invoices, "invoice_no")
+    listed = listed.join(baskets.products.for_join(), "stock_code")
     ranked = with_running_totals(listed, ["invoice_no"], ["baskets", "stock_code"], place=F.lit(1))
 
     def front(overlap: Fraction, side: str) -> DataFrame:
@@ -108,7 +121,7 @@ def similar_baskets(
     baskets are always found; of the others, about one pair in a hundred at 0.8 is missed, fewer
     above it and more below. Equal baskets are compared once, through their lowest invoice number.
     """
-    signatures = save(_signatures(baskets, min_products)).rows
+    signatures = save(_signatures(baskets, min_products, block_size)).rows
     distinct = save(
         signatures.groupBy("content", "products", "bands").agg(
             F.min("invoice_no").alias("invoice_no"), F.count("*").alias("size")
@@ -135,7 +148,8 @@ def similar_baskets(
 
     near = _verified(baskets, _candidates(baskets, distinct.rows, threshold, crowd_size), threshold)
     for side in ("low", "high"):
-        widened = spread(near, "low", "high").join(copies.for_join().toDF(side, "copy"), side, "left")
+        alike = copies.for_join().toDF(side, "copy")
+        widened = spread(near, "low", "high").join(alike, side, "left")
         near = widened.withColumn(side, F.coalesce("copy", side)).drop("copy")
 
     return equal.unionByName(near).select(

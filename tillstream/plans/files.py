@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import files as audits
 from tillstream.jobs import landing, stored_files
-from tillstream.jobs.sales_tables import SalesTables
 from tillstream.plans import inputs
 from tillstream.sources.invoice_files import read_records, report_skipped_files
 from tillstream.sources.uploads import originals_and_rewrites
@@ -42,12 +41,6 @@ def duplicate_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_contents(inputs.uploads(spark, data_dir))
 
 
-def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which CSV files were announced, which weren't, and which announcements name no file."""
-    uploads = inputs.uploads(spark, data_dir)
-    return audits.reconcile_notifications(uploads, inputs.notifications(spark, data_dir))
-
-
 def reconcile_day_and_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bucket's day files and country files hold the same sales."""
     return audits.reconcile_splits(inputs.uploads(spark, data_dir))
@@ -61,10 +54,7 @@ def hourly_country_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both sales tables from all day files, announced or not; show the tables."""
-    folder = scratch_folder(spark, "backfill")
-    tables = SalesTables(
-        spark, f"{folder}/country", f"{folder}/customer", period=inputs.BACKLOG_PERIOD
-    )
+    tables = inputs.sales_tables(spark, scratch_folder(spark, "backfill"))
     stored_files.backfill(inputs.uploads(spark, data_dir), tables)
     return tables.read()
 
@@ -72,7 +62,8 @@ def backfill_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_file_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load day files as first uploaded, then merge their rewrites; show how sales changed."""
     buckets = spark.sparkContext.defaultParallelism
-    contributions = stored_files.FileContributions(spark, scratch_folder(spark, "rewrites"), buckets)
+    table = scratch_folder(spark, "rewrites")
+    contributions = stored_files.FileContributions(spark, table, buckets)
     for uploads in originals_and_rewrites(inputs.uploads(spark, data_dir)):
         contributions.apply(uploads)
     return contributions.corrections()

@@ -1,7 +1,8 @@
-"""The inputs that named queries share."""
+"""The inputs and tables that named queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.jobs.sales_tables import SalesTables
 from tillstream.operators.cleaning import clean_lines, finite_sales
 from tillstream.sources.datasets import dataset
 
@@ -37,3 +38,8 @@ def uploads_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered file notifications."""
     return dataset(spark, data_dir, "notifications").read()
+
+
+def sales_tables(spark: SparkSession, folder: str) -> SalesTables:
+    """The country table and the customer table in a folder, laid out for a backlog."""
+    return SalesTables(spark, f"{folder}/country", f"{folder}/customer", period=BACKLOG_PERIOD)

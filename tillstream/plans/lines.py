@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import quality
 from tillstream.jobs import line_tables
+from tillstream.operators.cleaning import rejected_lines
+from tillstream.operators.repair import recovered_lines
 from tillstream.operators.windows import WINDOW_SECONDS, window_sales
 from tillstream.plans import inputs
 from tillstream.schemas import INVOICE_COLUMNS
 from tillstream.storage.scratch import scratch_folder
+from tillstream.storage.tables import Load
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +26,12 @@ def quarantine_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("line_id", "reason", "raw_value")
 
 
+def repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid lines that are sound once their notation is put right, typed and priced."""
+    lines = recovered_lines(rejected_lines(inputs.export(spark, data_dir)))
+    return lines.select("line_id", "reason", *INVOICE_COLUMNS, "sales")
+
+
 def dedup_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first arrival of every distinct line to a table; show how often each came."""
     export = inputs.export(spark, data_dir)
@@ -44,6 +53,13 @@ def customer_window_sales(
     return window_sales(inputs.valid_lines(spark, data_dir), "customer_id", width_seconds)
 
 
+def batch_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the whole export to the country and customer tables in one pass; show both."""
+    tables = inputs.sales_tables(spark, scratch_folder(spark, "batch-sales"))
+    tables.add(inputs.valid_lines(spark, data_dir), Load("export"))
+    return tables.read()
+
+
 def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's date, in whichever form it was written, as a time, a day and a window."""
     return quality.date_readings(inputs.export(spark, data_dir))
@@ -62,3 +78,8 @@ def daily_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What six choices of allowed lateness would lose, to help set a watermark."""
     return quality.lateness_profile(inputs.export(spark, data_dir))
+
+
+def guest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and month, how far the sales totals understate revenue by ignoring guests."""
+    return quality.guest_sales(inputs.export(spark, data_dir))

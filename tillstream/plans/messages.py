@@ -1,11 +1,13 @@
-"""Named queries that publish, receive and read messages."""
+"""Named queries that publish, receive, read and audit messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.analytics import notifications as audits
 from tillstream.plans import inputs
 from tillstream.sources.datasets import dataset
-from tillstream.sources.notifications import classify_notifications
+from tillstream.sources.notifications import announced_files, classify_notifications
 from tillstream.storage.scratch import scratch_folder
+from tillstream.streaming import announcements
 from tillstream.streaming.messaging import Subscription, Topics
 
 
@@ -33,3 +35,22 @@ def pull_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull and acknowledge the ten oldest notifications."""
     subscription = Subscription(spark, scratch_folder(spark, "subscription"))
     return subscription.pull(inputs.notifications(spark, data_dir))
+
+
+def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which CSV files were announced, which weren't, and which announcements name no file."""
+    uploads = inputs.uploads(spark, data_dir)
+    return audits.reconcile_notifications(uploads, inputs.notifications(spark, data_dir))
+
+
+def announce_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a notification for every CSV file that never had one; show the paths they name."""
+    topics = Topics(spark, scratch_folder(spark, "topics"))
+    uploads, messages = inputs.uploads(spark, data_dir), inputs.notifications(spark, data_dir)
+    announcements.announce_missed(uploads, messages, topics)
+    return announced_files(topics.topic(announcements.TOPIC).read()).select("path")
+
+
+def notification_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's messages, redeliveries, broken messages and repeats, to spot a faulty sender."""
+    return audits.daily_health(inputs.notifications(spark, data_dir))

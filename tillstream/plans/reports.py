@@ -56,6 +56,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_outliers(finite_lines(spark, data_dir))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's going prices, with the days from which and until which they held."""
+    return products.price_history(finite_lines(spark, data_dir))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity on a line varies with its price, for each product."""
     return products.price_elasticity(finite_lines(spark, data_dir))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs.sales_tables import SalesTables
 from tillstream.plans import inputs
 from tillstream.plans.inputs import BACKLOG_PERIOD
 from tillstream.sources.datasets import dataset
@@ -27,7 +26,7 @@ def notified_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "notified-sales")
     job = ingest.SalesJob(
         spark,
-        UploadLogStore(inputs.uploads(spark, data_dir)),
+        UploadLogStore(inputs.uploads_to_parse(spark, data_dir)),
         f"{folder}/country",
         f"{folder}/customer",
         "notified-sales",
@@ -59,13 +58,13 @@ def stream_dedup_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "paths")
     messages = dataset(spark, data_dir, "notifications").stream()
     ingest.start_path_feed(messages, f"{folder}/paths", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.schema(ingest.PATH_FEED_FIELDS).parquet(f"{folder}/paths")
+    return ingest.read_path_feed(messages, f"{folder}/paths")
 
 
 def stream_sales_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the country and customer tables from one stream of lines; show both."""
     folder = scratch_folder(spark, "fanout")
-    tables = SalesTables(spark, f"{folder}/country", f"{folder}/customer", period=BACKLOG_PERIOD)
+    tables = inputs.sales_tables(spark, folder)
     return _caught_up(totals.SalesFanout(tables, folder), spark, data_dir)
 
 

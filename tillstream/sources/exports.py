@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.csv_text import ends_inside_quotes
 from tillstream.schemas import CSV_NAMES, INVOICE_COLUMNS, require_columns
 from tillstream.storage.csv_files import DIALECT
 
@@ -25,19 +26,28 @@ def as_export(rows: DataFrame) -> DataFrame:
     )
 
 
+def _read_csv(spark: SparkSession, source: str, multi_line: bool | None) -> DataFrame:
+    if multi_line is None:
+        multi_line = not spark.read.text(source).where(ends_inside_quotes(F.col("value"))).isEmpty()
+    # Without `enforceSchema`, a file whose header differs from the first one's is an error.
+    reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False)
+    return reader.csv(source).fillna("")
+
+
 def read_export(
-    spark: SparkSession, source: str, source_format: str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    source: str,
+    source_format: str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read an export; the format is Parquet if the name says so, and CSV otherwise.
 
-    A CSV file that may have line breaks inside quotes is read by one task. Pass
-    `multi_line=False` for a huge file that has none, and Spark splits it.
+    Spark can share a CSV file among tasks only if no value has a line break. Unless `multi_line`
+    tells, a first pass looks for one. An export that has any should come as many files.
     """
     source_format = source_format or ("parquet" if source.endswith(".parquet") else "csv")
     if source_format == "csv":
-        # Without `enforceSchema`, a file whose header differs from the first one's is an error.
-        reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False)
-        return as_export(reader.csv(source).fillna(""))
+        return as_export(_read_csv(spark, source, multi_line))
     if source_format == "parquet":
         return as_export(spark.read.parquet(source))
     if source_format == "table":

@@ -4,28 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.jobs.split import DEFAULT_FOLDERS, Landing
-from tillstream.sources.notifications import notification_text
 from tillstream.sources.stores import FolderStore
-from tillstream.storage.scratch import save
 from tillstream.storage.tables import Load
+from tillstream.streaming.announcements import TOPIC, announce
 from tillstream.streaming.ingest import SalesJob
 from tillstream.streaming.messaging import Topics
 
-TOPIC = "invoice-files"
 _ANNOUNCEMENT = Load("export")
 
 
-def announce_files(files: DataFrame, bucket: str, topics: Topics, topic: str, load: Load) -> None:
-    """Publish one notification for each file `name`, creating the topic if it is missing."""
-    requests = files.select(
-        F.monotonically_increasing_id().alias("request_id"),
-        F.lit(topic).alias("topic"),
-        notification_text(F.lit(bucket), F.col("name")).alias("message_text"),
-    )
-    topics.create_one(topic)
-    topics.publish(save(requests).rows, load)
-
-
 def export_to_sales(
     export: DataFrame,
     root: str,
@@ -53,6 +40,9 @@ def export_to_sales(
     if not topics.has(_ANNOUNCEMENT):
         landing = Landing(spark, store.bucket_location(bucket), folders)
         landing.split_by_day(export)
-        announce_files(landing.files(landing.day_folder), bucket, topics, TOPIC, _ANNOUNCEMENT)
+        objects = landing.files(landing.day_folder).select(
+            F.lit(bucket).alias("bucket_name"), F.col("name").alias("object_name")
+        )
+        announce(objects, topics, TOPIC, _ANNOUNCEMENT)
     job.start(topics.topic(TOPIC).stream()).awaitTermination()
     return job

@@ -30,7 +30,6 @@ from tillstream.streaming.runner import (
 
 log = logging.getLogger(__name__)
 
-PATH_FEED_FIELDS = "path string, message_id bigint, published_at timestamp"
 # The paths of this many batches are gathered in one table, so a long run never lists them all.
 BATCHES_PER_GATHERING = 32
 
@@ -246,3 +245,8 @@ def start_path_feed(
 ) -> StreamingQuery:
     """Append the `first_announcements` of a stream of messages to a Parquet folder."""
     return start_appending(first_announcements(messages), checkpoint, output, run)
+
+
+def read_path_feed(messages: DataFrame, output: str) -> DataFrame:
+    """What `start_path_feed` has passed on so far from a stream of messages."""
+    return messages.sparkSession.read.schema(first_announcements(messages).schema).parquet(output)

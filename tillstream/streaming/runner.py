@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import listing_settings, tuned
+from tillstream.session import tuned
 from tillstream.storage.folders import Folder
 from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import Load
@@ -53,7 +53,7 @@ class Run:
         else:
             writer = writer.trigger(processingTime=f"{self.every_seconds:.3f} seconds")
         # A stream keeps the settings that it finds when it starts.
-        with tuned(stream.sparkSession, STATE_SETTINGS | listing_settings(stream.sparkSession)):
+        with tuned(stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
 
