@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.crashes import run_through_crashes
 from tests.samples import START, Inbox, at, csv_bytes, export_of, frame, line, notice, upload
 from tillstream.sources.stores import FolderStore, UploadLogStore
-from tillstream.storage.tables import read_table
+from tillstream.storage.tables import keyed, read_table
 from tillstream.streaming import ingest
 from tillstream.streaming.export_chain import export_to_sales
 
@@ -70,8 +70,8 @@ def test_the_sales_job_counts_each_file_once_across_crashes(spark, tmp_path):
     assert_same_rows(job.tables.read(), both_totals(20.4))
 
 
-def test_paths_stay_known_after_they_have_been_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "BATCHES_PER_GATHERING", 2)
+def test_paths_stay_known_through_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_WAITING_ADDITIONS", 2)
     names = [f"{number}.csv" for number in range(5)]
     store = UploadLogStore(frame(spark, "bucket_objects", [upload(n, [line()]) for n in names]))
     inbox = Inbox(spark, tmp_path, "notifications")

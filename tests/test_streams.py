@@ -161,8 +161,10 @@ def test_running_keyed_stats_survive_crashes(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "keyed_pairs")
     batches = [[(None, 1), ("", 2), ("a", None)], [(None, 4), ("b", 2**31 - 1)], [("b", 2**31 - 1)]]
     inbox.deliver(*([{"k": key, "v": value} for key, value in batch] for batch in batches))
-    job = stateful.RunningKeyedStats(spark, f"{tmp_path}/job", buckets=2)
+    job = stateful.RunningKeyedStats(spark, f"{tmp_path}/job")
     assert run_through_crashes(lambda: job.start(inbox.stream()).awaitTermination()) == 2
+    forget_last_commit(tmp_path / "job/checkpoint")
+    job.start(inbox.stream()).awaitTermination()
     assert_same_rows(
         job.table.read(),
         [(None, 5, 2, 2.5), ("", 2, 1, 2.0), ("a", 0, 0, 0.0), ("b", 2**32 - 2, 2, 2.0**31 - 1)],

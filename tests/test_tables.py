@@ -22,11 +22,11 @@ def rows(spark, *values):
 
 
 def keyed(spark, folder, partitioning=ByPeriod("time")):
-    return KeyedTable(spark, folder, FIELDS, ["time", "key"], partitioning)
+    return KeyedTable(spark, folder, FIELDS, {"amount": tables.SUM}, partitioning)
 
 
-def add(table, load, *values):
-    return table.merge(rows(table.spark, *values), load, amount=F.sum("amount"))
+def merge(table, load, *values):
+    return table.merge(rows(table.spark, *values), load)
 
 
 def test_appending_a_load_again_adds_nothing(spark, tmp_path):
@@ -91,9 +91,11 @@ def test_sql_sees_the_appended_rows_under_the_catalog_name(spark):
 def test_sql_sees_the_latest_version_under_the_catalog_name(spark, name, partitioning):
     table = keyed(spark, name, partitioning)
     assert spark.table(name).count() == 0
-    add(table, None, (1, "a", 1), (2, "a", 1))
-    add(table, None, (2, "a", 1))
+    merge(table, None, (1, "a", 1), (2, "a", 1))
+    merge(table, None, (2, "a", 1))
     assert_same_rows(spark.table(name), rows(spark, (1, "a", 1), (2, "a", 2)))
+    table.add(rows(spark, (1, "a", 4)))
+    assert_same_rows(spark.table(name), rows(spark, (1, "a", 5), (2, "a", 2)))
 
 
 def test_a_name_that_the_catalog_uses_for_something_else_is_refused(spark):
@@ -106,50 +108,77 @@ def test_a_name_that_the_catalog_uses_for_something_else_is_refused(spark):
 @pytest.mark.parametrize("partitioning", [ByPeriod("time"), ByHash(["key"], 3), None])
 def test_a_merge_updates_and_inserts_once_per_load(spark, tmp_path, partitioning):
     first_load = (1, "a", 1), (1, None, 2), (2, "a", 4)
-    assert add(keyed(spark, tmp_path, partitioning), Load("s", 0), *first_load)
+    assert merge(keyed(spark, tmp_path, partitioning), Load("s", 0), *first_load)
     table = keyed(spark, tmp_path, partitioning)
-    assert add(table, Load("s", 1), (1, None, 10), (3, "b", 20))
-    assert not add(table, Load("s", 0), (1, "a", 1))
-    assert add(table, Load("nothing"))
+    assert merge(table, Load("s", 1), (1, None, 10), (3, "b", 20))
+    assert not merge(table, Load("s", 0), (1, "a", 1))
+    assert merge(table, Load("nothing"))
     expected = rows(spark, (1, "a", 1), (1, None, 12), (2, "a", 4), (3, "b", 20))
     assert_same_rows(read_table(spark, tmp_path), expected)
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = keyed(spark, tmp_path)
-    add(table, None, (1, "a", 1), (2, "a", 1))
+    merge(table, None, (1, "a", 1), (2, "a", 1))
     before = table.read()
-    add(table, None, (2, "a", 1))
+    merge(table, None, (2, "a", 1))
     (kept,) = set(before.inputFiles()) & set(table.read().inputFiles())
     assert "1970-01-02" in kept
     assert_same_rows(before, rows(spark, (1, "a", 1), (2, "a", 1)))
 
 
+@pytest.mark.parametrize("partitioning", [ByPeriod("time"), None])
+def test_additions_show_at_once_but_are_merged_together(spark, tmp_path, monkeypatch, partitioning):
+    monkeypatch.setattr(tables.keyed, "MAX_WAITING_ADDITIONS", 2)
+    table = keyed(spark, tmp_path, partitioning)
+    table.add(rows(spark, (1, None, 1), (2, "a", 1)), Load("s", 0))
+    first_files = set(table.read().inputFiles())
+    assert table.add(rows(spark, (1, None, 2)), Load("s", 1))
+    assert table.add(rows(spark, (3, "a", 4)), Load("s", 2))
+    assert not table.add(rows(spark, (3, "a", 4)), Load("s", 2))
+    assert first_files < set(table.read().inputFiles())
+    so_far = [(1, None, 3), (2, "a", 1), (3, "a", 4)]
+    assert_same_rows(read_table(spark, tmp_path), rows(spark, *so_far))
+
+    table.add(rows(spark, (4, "a", 8)), Load("s", 3))
+    stored = spark.read.parquet(*table.read().inputFiles())
+    assert_same_rows(stored, rows(spark, *so_far, (4, "a", 8)))
+
+
+def test_waiting_additions_belong_to_their_partitions(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    for _ in range(2):
+        table.add(rows(spark, (1, "a", 1), (2, "a", 1)))
+    assert_same_rows(table.read(["1970-01-02"]), rows(spark, (1, "a", 2)))
+    table.replace(rows(spark, (1, "b", 7)), scope=F.col("time"))
+    assert_same_rows(table.read(), rows(spark, (1, "b", 7), (2, "a", 2)))
+
+
 def test_a_merge_that_names_too_few_partitions_changes_nothing(spark, tmp_path):
     table = keyed(spark, tmp_path)
     both_days = rows(spark, (1, "a", 1), (2, "a", 1))
-    table.merge(both_days, amount=F.sum("amount"))
+    table.merge(both_days)
     with pytest.raises(ValueError, match="1970-01-03"):
-        table.merge(both_days, partitions=["1970-01-02"], amount=F.sum("amount"))
+        table.merge(both_days, partitions=["1970-01-02"])
     assert_same_rows(table.read(), both_days)
 
 
 def test_a_merge_that_is_cut_short_leaves_the_last_version(spark, tmp_path):
     table = keyed(spark, tmp_path)
-    add(table, Load("one"), (1, "a", 1))
+    merge(table, Load("one"), (1, "a", 1))
     with crash_after(0), pytest.raises(SimulatedCrash):
-        add(table, Load("two"), (1, "a", 5), (2, "a", 5))
+        merge(table, Load("two"), (1, "a", 5), (2, "a", 5))
     assert_same_rows(read_table(spark, tmp_path), rows(spark, (1, "a", 1)))
-    add(keyed(spark, tmp_path), Load("two"), (1, "a", 5), (2, "a", 5))
+    merge(keyed(spark, tmp_path), Load("two"), (1, "a", 5), (2, "a", 5))
     assert_same_rows(table.read(), rows(spark, (1, "a", 6), (2, "a", 5)))
 
 
 def test_a_writer_expires_only_what_it_wrote_and_replaced(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
-    add(keyed(spark, tmp_path), None, (1, "a", 1))
+    monkeypatch.setattr(tables.keyed, "RETENTION_SECONDS", 0)
+    merge(keyed(spark, tmp_path), None, (1, "a", 1))
     table = keyed(spark, tmp_path)
-    add(table, None, (1, "a", 1), (2, "a", 1))
-    add(table, None, (1, "a", 1))
+    merge(table, None, (1, "a", 1), (2, "a", 1))
+    merge(table, None, (1, "a", 1))
     parts = tmp_path.glob("_data/*/part=*")
     left = {(int(part.parent.name[:12]), part.name[-2:]) for part in parts}
     assert left == {(1, "02"), (2, "03"), (3, "02")}

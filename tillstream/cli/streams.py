@@ -116,9 +116,10 @@ def paths(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("notice-lag", options.UPLOAD_LOG, *options.MESSAGES, *_STREAM)
 def notice_lag(spark: SparkSession, args: Arguments) -> DataFrame:
     """Match uploads with their notifications, and show those that are overdue."""
-    job = NoticeLag(spark, args.state)
     uploads = options.parquet_source(spark, args.upload_log, "bucket_objects").stream()
-    follow(job.start(uploads, options.messages(spark, args).stream(), Run(args.every)))
+    messages = options.messages(spark, args).stream()
+    job = NoticeLag(spark, args.state, id_type=dict(messages.dtypes)["message_id"])
+    follow(job.start(uploads, messages, Run(args.every)))
     return job.read().where("overdue")
 
 

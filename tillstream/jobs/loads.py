@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_money
 from tillstream.functions.times import utc_month, window_end, window_start
-from tillstream.jobs.sales_tables import SUMMARY_FIELDS, summary_table
+from tillstream.jobs.sales_tables import SUMMARY_FIELDS
 from tillstream.operators.cleaning import finite_sales, is_known
 from tillstream.operators.windows import WINDOW_SECONDS
 from tillstream.storage.scratch import save
-from tillstream.storage.tables import AppendTable, ByPeriod, KeyedTable, Load
+from tillstream.storage.tables import (
+    GREATEST,
+    LEAST,
+    MONEY_SUM,
+    SUM,
+    AppendTable,
+    ByPeriod,
+    KeyedTable,
+    Load,
+)
 
 
 def load_month() -> Column:
@@ -99,24 +108,24 @@ class CustomerWindowSales:
         width_seconds: int = WINDOW_SECONDS,
         period: str = "month",
     ):
-        extra_fields = "line_count bigint, first_load string, last_load string"
-        self.table = summary_table(spark, name, period, extra_fields)
+        fields = f"{SUMMARY_FIELDS}, line_count bigint, first_load string, last_load string"
+        combine = {
+            "total_sales": MONEY_SUM,
+            "line_count": SUM,
+            "first_load": LEAST,
+            "last_load": GREATEST,
+        }
+        self.table = KeyedTable(spark, name, fields, combine, ByPeriod("start_date_time", period))
         self._keys = _window_and("customer_id", width_seconds)
 
     def apply(self, lines: DataFrame) -> None:
         """Merge the loads in `lines`."""
         measures = {"total_sales": sum_money("sales"), "line_count": F.count("*")}
-        combine = {
-            "total_sales": sum_money("total_sales"),
-            "line_count": F.sum("line_count"),
-            "first_load": F.min("first_load"),
-            "last_load": F.max("last_load"),
-        }
         done, partitioning = self.table.sources(), self.table.partitioning
         loads = _monthly_loads(finite_sales(lines), self._keys, measures, done, partitioning)
         for month, totals, partitions in loads:
             named = totals.withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(month)))
-            self.table.merge(named, Load(month), partitions, **combine)
+            self.table.merge(named, Load(month), partitions)
 
     def read(self) -> DataFrame:
         """The totals, with the first and the last load that gave each a line."""
@@ -133,23 +142,19 @@ class CustomerStats:
     _FIELDS = "customer_id string, load_month string, total_sales double, line_count bigint"
 
     def __init__(self, spark: SparkSession, name: str):
-        self.totals = KeyedTable(spark, name, self._FIELDS, ["customer_id"])
+        combine = {"load_month": GREATEST, "total_sales": MONEY_SUM, "line_count": SUM}
+        self.totals = KeyedTable(spark, name, self._FIELDS, combine)
         self._history = AppendTable(spark, f"{name}_history", self._FIELDS)
 
     def apply(self, lines: DataFrame) -> None:
         """Merge the loads in `lines`. Loads must come in order, as the history builds on them."""
         measures = {"total_sales": sum_money("sales"), "line_count": F.count("*")}
-        combine = {
-            "load_month": F.max("load_month"),
-            "total_sales": sum_money("total_sales"),
-            "line_count": F.sum("line_count"),
-        }
         done = self._history.sources()
         for month, sums, _ in _monthly_loads(finite_sales(lines), ["customer_id"], measures, done):
             load, newest = Load(month), max(self.totals.sources(), default=month)
             if month < newest and not self.totals.has(load):
                 raise ValueError(f"the load {month} can't follow {newest}")
-            self.totals.merge(sums.withColumn("load_month", F.lit(month)), load, **combine)
+            self.totals.merge(sums.withColumn("load_month", F.lit(month)), load)
             self._history.append(self.totals.read().where(F.col("load_month") == month), load)
 
     def read(self) -> DataFrame:
@@ -168,24 +173,26 @@ class ProductCatalog:
         "stock_code string, description string, unit_price double, first_sold timestamp, "
         "last_sold timestamp, last_line_id bigint"
     )
-    _FROM_LATEST_LINE = ("last_sold", "last_line_id", "description", "unit_price")
+    _OF_LATEST_LINE = "max_by({}, struct(last_sold, last_line_id))"
 
     def __init__(self, spark: SparkSession, name: str):
-        self.table = KeyedTable(spark, name, self._FIELDS, ["stock_code"])
+        combine = dict.fromkeys(["description", "unit_price", "last_line_id"], self._OF_LATEST_LINE)
+        combine |= {"first_sold": LEAST, "last_sold": GREATEST}
+        self.table = KeyedTable(spark, name, self._FIELDS, combine)
 
     def apply(self, lines: DataFrame) -> None:
         """Merge the loads in `lines`."""
-        sold = F.col("invoice_date")
-        sightings = (
-            finite_sales(lines)
-            .where(is_known("stock_code"))
-            .withColumns({"first_sold": sold, "last_sold": sold, "last_line_id": F.col("line_id")})
-        )
-        latest = F.max(F.struct(*self._FROM_LATEST_LINE))
-        combine = {name: latest[name] for name in self._FROM_LATEST_LINE}
-        combine["first_sold"] = F.min("first_sold")
-        for month in _monthly_loads(sightings, ["stock_code"], combine):
-            self.table.merge(month.rows, **combine)
+        latest = F.max(F.struct("invoice_date", "line_id", "description", "unit_price"))
+        measures = {
+            "description": latest["description"],
+            "unit_price": latest["unit_price"],
+            "first_sold": F.min("invoice_date"),
+            "last_sold": latest["invoice_date"],
+            "last_line_id": latest["line_id"],
+        }
+        known = finite_sales(lines).where(is_known("stock_code"))
+        for month in _monthly_loads(known, ["stock_code"], measures):
+            self.table.merge(month.rows)
 
     def read(self) -> DataFrame:
         """One row per product."""

@@ -11,7 +11,7 @@ from tillstream.functions.times import DAY, utc_day, window_start
 from tillstream.operators.windows import WINDOW_SECONDS, window_sales
 from tillstream.session import side_by_side
 from tillstream.storage.scratch import cached
-from tillstream.storage.tables import ByPeriod, KeyedTable, Load
+from tillstream.storage.tables import MONEY_SUM, ByPeriod, KeyedTable, Load
 
 WINDOW_KEY = ("start_date_time", "end_date_time", "key")
 SUMMARY_FIELDS = (
@@ -19,12 +19,10 @@ SUMMARY_FIELDS = (
 )
 
 
-def summary_table(
-    spark: SparkSession, name: str, period: str, extra_fields: str = ""
-) -> KeyedTable:
+def summary_table(spark: SparkSession, name: str, period: str) -> KeyedTable:
     """Open or create a table of totals per window and key, partitioned by `period`."""
-    schema = f"{SUMMARY_FIELDS}, {extra_fields}" if extra_fields else SUMMARY_FIELDS
-    return KeyedTable(spark, name, schema, WINDOW_KEY, ByPeriod("start_date_time", period))
+    partitioning = ByPeriod("start_date_time", period)
+    return KeyedTable(spark, name, SUMMARY_FIELDS, {"total_sales": MONEY_SUM}, partitioning)
 
 
 class SalesTables:
@@ -58,9 +56,8 @@ class SalesTables:
         Each table records the load for itself, so a retry after a stop between the two writes
         completes the one and leaves the other alone.
         """
-        added = sum_money("total_sales")
         with cached(self.condense(lines)) as condensed:
-            self._write(condensed, lambda table, new: table.merge(new, load, total_sales=added))
+            self._write(condensed, lambda table, new: table.add(new, load))
 
     def replace_days(self, lines: DataFrame) -> None:
         """Make the lines' totals the only rows of the days they cover. Reads `lines` twice."""

@@ -23,7 +23,7 @@ from tillstream.sources.uploads import (
     upload_order,
 )
 from tillstream.storage.scratch import save
-from tillstream.storage.tables import AppendTable, ByHash, KeyedTable, Load
+from tillstream.storage.tables import GREATEST, AppendTable, ByHash, KeyedTable, Load
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +82,9 @@ class FileContributions:
     )
 
     def __init__(self, spark: SparkSession, name: str, buckets: int = 256):
-        keys = (*self._UPLOAD, "sales_day", "country")
-        self.table = KeyedTable(spark, name, self._FIELDS, keys, ByHash(OBJECT, buckets))
+        # An upload that comes again has the same sales, so either row will do.
+        combine = {"sales": GREATEST}
+        self.table = KeyedTable(spark, name, self._FIELDS, combine, ByHash(OBJECT, buckets))
 
     def apply(self, uploads: DataFrame, folder: str = DAY_FOLDER) -> None:
         """Merge uploads in. Neither their order nor applying one again makes a difference."""
@@ -113,7 +114,7 @@ class FileContributions:
 
     def _without_replaced(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         rows = self._with_roles(stored.unionByName(new)).where("is_first OR is_newest")
-        return rows.select(*stored.columns).distinct()
+        return self.table.combined(rows.select(*stored.columns))
 
     def corrections(self) -> DataFrame:
         """Sales per day and country as first uploaded and as they stand, and the difference."""

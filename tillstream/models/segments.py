@@ -1,11 +1,14 @@
 """Customer segments by how recently, how often and how much they buy."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.customers import purchase_habits
+from tillstream.session import side_by_side
 from tillstream.storage.scratch import cached
 
 _HABITS = ("recency_days", "frequency", "monetary")
@@ -31,8 +34,8 @@ def _centres(points: DataFrame, segments: int, attempts: int) -> list[tuple[floa
         return [tuple(point) for point in few]
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
     with cached(vectors.select("features")) as features:
-        k_means = KMeans(k=segments, maxIter=50, tol=0.01)
-        fits = [k_means.setSeed(seed).fit(features) for seed in range(attempts)]
+        starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(attempts)]
+        fits = side_by_side(points.sparkSession, *(partial(each.fit, features) for each in starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [tuple(map(float, centre)) for centre in best.clusterCenters()]
 

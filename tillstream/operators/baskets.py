@@ -8,6 +8,9 @@ from tillstream.operators.tiles import BLOCK_SIZE, tiled_pairs
 from tillstream.session import side_by_side
 from tillstream.storage.scratch import lookup, save
 
+# The most baskets that a product keeps out of the pairing, to be probed afterwards instead.
+MAX_HELD_BACK = 16
+
 
 class Baskets:
     """The baskets in cleaned lines. Lines without an invoice number or stock code are left out.
@@ -40,7 +43,7 @@ class Baskets:
         """
         common = self.products.for_join().where(F.col("baskets") >= min_shared)
         members = self.members.join(common, "stock_code").selectExpr("invoice_no AS group", "item")
-        if self.largest <= block_size:
+        if self.largest <= block_size or common.count() <= block_size:
             counts = _count_pairs(members, None, block_size)
         else:
             large = lookup(self.sizes.rows.where(F.col("size") > block_size).toDF("group", "size"))
@@ -77,16 +80,16 @@ def _count_pairs_around_large(
 ) -> DataFrame:
     """Count pairs without walking the square of a huge basket; exact from `min_shared` up.
 
-    Each product holds back its `min_shared - 1` largest baskets among the large ones. A pair that
-    qualifies still turns up, since the smallest basket it shares is held back by neither product.
-    The held-back baskets are then only probed for the pairs that did turn up.
+    Each product holds back the largest of its large baskets, but fewer than `min_shared`. A pair
+    that qualifies still turns up, since the smallest basket it shares is held back by neither
+    product. The held-back baskets are then only probed for the pairs that did turn up.
     """
     sized = members.join(large, "group", "left")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
     in_large = save(sized.where(F.isnotnull("size")))
     held = save(
         in_large.rows.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_shared)
+        .where(F.col("place") <= min(min_shared - 1, MAX_HELD_BACK))
         .groupBy("item")
         .agg(F.collect_list("group").alias("held"))
     ).for_join()

@@ -94,8 +94,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_keyed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the sum, count and average per key while the pairs stream in; show it."""
-    buckets = spark.sparkContext.defaultParallelism
-    job = stateful.RunningKeyedStats(spark, scratch_folder(spark, "keyed-stats"), buckets)
+    job = stateful.RunningKeyedStats(spark, scratch_folder(spark, "keyed-stats"))
     job.start(dataset(spark, data_dir, "keyed_pairs").stream()).awaitTermination()
     return job.table.read()
 

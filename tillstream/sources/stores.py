@@ -40,9 +40,12 @@ class UploadLogStore:
                 F.min(F.when(F.isnull("asked"), upload_order()))["upload_id"].alias("upload_id"),
                 F.max("asked").alias("asked"),
             )
-            .where("asked")
+            .where("asked"),
+            span=F.array(F.min("upload_id"), F.max("upload_id")),
         )
-        contents = self.uploads.select("upload_id", "file_bytes")
+        # Files that are announced together were uploaded together, so the scan can skip the rest.
+        in_span = F.col("upload_id").between(*resolved.figures["span"])
+        contents = self.uploads.where(in_span).select("upload_id", "file_bytes")
         found = contents.join(resolved.for_join(), "upload_id")
         missing = resolved.rows.where(F.isnull("upload_id"))
         _, name = split_object_path(F.col("path"))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,8 @@ from tillstream.sources.invoice_files import MISSING, OK, scan_files
 from tillstream.sources.notifications import ACCEPTED, announced_files, classify_notifications
 from tillstream.sources.stores import ObjectStore
 from tillstream.storage.folders import Folder
-from tillstream.storage.scratch import cached, shared_folder
-from tillstream.storage.tables import AppendTable, KeyedTable, Load
+from tillstream.storage.scratch import cached, save, shared_folder
+from tillstream.storage.tables import SUM, AppendTable, KeyedTable, Load
 from tillstream.streaming.runner import (
     UNTIL_CAUGHT_UP,
     BatchHandler,
@@ -30,9 +30,6 @@ from tillstream.streaming.runner import (
 
 log = logging.getLogger(__name__)
 
-# The paths of this many batches are gathered in one table, so a long run never lists them all.
-BATCHES_PER_GATHERING = 32
-
 
 class FileIngest:
     """Reads announced files and hands their cleaned lines on, keeping its progress in a folder.
@@ -57,19 +54,17 @@ class FileIngest:
             self.folder / "skipped_messages",
             "message_id string, outcome string, path string, payload binary",
         )
-        self.files = AppendTable(
+        self.files = KeyedTable(
             spark,
             self.folder / "files",
             "path string, status string, record_count bigint, rejected_count bigint",
+            {"record_count": SUM, "rejected_count": SUM},
         )
         self.records = AppendTable(
             spark,
             self.folder / "records",
             f"path string, status string, {CLEAN_FIELDS}, rejected struct<{RAW_FIELDS}>",
         )
-        self._gathered = KeyedTable(
-            spark, self.folder / "gathered_paths", "path string, status string", ["path"]
-        )
 
     def start(
         self,
@@ -95,7 +90,7 @@ class FileIngest:
                     lambda: self._set_aside_messages(notices, load),
                     lambda: self._read_new_files(notices, load, unneeded),
                 )
-            records = self.records.read([load])
+            records = self.records.read(load)
             deliver(records.where(F.isnotnull("sales")).drop("status", "rejected", *unneeded), load)
             self._mark_as_read(records, load)
 
@@ -107,28 +102,12 @@ class FileIngest:
         message_id = F.col("message_id").cast("string")
         self.skipped_messages.append(skipped.select(message_id, "outcome", "path", "payload"), load)
 
-    def _read_before(self, load: Load) -> DataFrame:
-        """The `path` of every file that an earlier batch has found."""
-
-        def found(numbers: range | None) -> DataFrame:
-            loads = None if numbers is None else [Load(load.source, number) for number in numbers]
-            return self.files.read(loads).where(F.col("status") != MISSING).select("path", "status")
-
-        newest = load.number - load.number % BATCHES_PER_GATHERING
-        if not newest:
-            return found(None)
-        if not self._gathered.has(gathering := Load(load.source, newest)):
-            # The first gathering takes in everything, also what was read under another checkpoint.
-            oldest = newest - BATCHES_PER_GATHERING
-            paths = found(range(oldest, newest) if oldest else None)
-            self._gathered.merge(paths, gathering, status=F.min("status"))
-        return self._gathered.read().unionByName(found(range(newest, load.number)))
-
     def _read_new_files(self, notices: DataFrame, load: Load, unneeded: Collection[str]) -> None:
         if self.records.has(load):
             return
         paths = notices.where(F.col("outcome") == ACCEPTED).select("path").distinct()
-        files = self.store.fetch(paths.join(self._read_before(load), "path", "left_anti"))
+        read_before = self.files.read().where(F.col("status") != MISSING)
+        files = self.store.fetch(paths.join(read_before, "path", "left_anti"))
         scanned = scan_files(files, ["path"]).withColumn("raw", F.struct(*INVOICE_COLUMNS))
         rejected = F.when(F.col("is_record") & F.isnull("sales"), F.col("raw"))
         blanks = {name: F.lit(None).cast(self.records.schema[name].dataType) for name in unneeded}
@@ -140,19 +119,17 @@ class FileIngest:
             (F.count("sales") + F.count("rejected")).alias("record_count"),
             F.count("rejected").alias("rejected_count"),
         )
-        totals = Observation()
-        observed = counts.observe(
-            totals,
-            F.count("*").alias("files"),
-            F.count_if(F.col("status") != OK).alias("skipped files"),
-            F.zeroifnull(F.sum("rejected_count")).alias("rejected lines"),
+        saved = save(
+            counts,
+            skipped_files=F.count_if(F.col("status") != OK),
+            rejected_lines=F.zeroifnull(F.sum("rejected_count")),
         )
-        if self.files.append(observed, load):
-            log.info("Batch %d: %s", load.number, totals.get)
+        self.files.add(saved.rows, load)
+        log.info("Batch %d had %d files: %s", load.number, saved.count, saved.figures)
 
     def skipped_files(self) -> DataFrame:
         """The `path` and `status` of announced files that were missing or couldn't be used."""
-        return self.files.read().where(F.col("status") != OK).select("path", "status").distinct()
+        return self.files.read().where(F.col("status") != OK).select("path", "status")
 
     def rejected_lines(self) -> DataFrame:
         """The records that validation dropped, with their `path`, `reason` and `raw_value`."""

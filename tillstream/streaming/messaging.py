@@ -15,7 +15,7 @@ from tillstream.functions.text import decode_utf8, folder_name
 from tillstream.sources.datasets import file_stream_options
 from tillstream.storage.folders import Folder, unique_name
 from tillstream.storage.scratch import save
-from tillstream.storage.tables import AppendTable, KeyedTable, Load
+from tillstream.storage.tables import LEAST, AppendTable, KeyedTable, Load
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_batches
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,9 @@ class Topics:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._known = KeyedTable(spark, f"{folder}/topics", "topic string, log string", ["topic"])
+        self._known = KeyedTable(
+            spark, f"{folder}/topics", "topic string, log string", {"log": LEAST}
+        )
         self._log = AppendTable(
             spark,
             f"{folder}/log",
@@ -60,7 +62,7 @@ class Topics:
     def create(self, topics: DataFrame) -> None:
         """Give each `topic` a log, unless it has one."""
         logs = topics.select("topic", folder_name(F.col("topic")).alias("log"))
-        self._known.merge(logs, log=F.min("log"))
+        self._known.merge(logs)
 
     def create_one(self, topic: str) -> None:
         """Give a topic a log, unless it has one."""
@@ -93,7 +95,7 @@ class Topics:
         )
         self._log.append(messages, load, subfolder="log")
 
-        stored = self._log.read([load]).select(
+        stored = self._log.read(load).select(
             *_REQUEST,
             F.lit(PUBLISHED).alias("status"),
             decode_utf8(F.col("payload")).alias("stored_text"),
@@ -133,7 +135,7 @@ class Subscription:
 
     def _record(self, decoded: DataFrame, load: Load) -> None:
         self.deliveries.append(decoded, load)
-        handled = self.deliveries.read([load]).where(F.isnotnull("message_text"))
+        handled = self.deliveries.read(load).where(F.isnotnull("message_text"))
         self.acknowledged.append(handled.select("message_id"), load)
 
     def listen(self, messages: DataFrame, run: Run = UNTIL_CAUGHT_UP) -> StreamingQuery:

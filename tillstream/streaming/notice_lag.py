@@ -10,11 +10,12 @@ from tillstream.operators.asof import join_latest
 from tillstream.sources.notifications import announced_files
 from tillstream.sources.uploads import OBJECT
 from tillstream.storage.scratch import save
-from tillstream.storage.tables import ByPeriod, KeyedTable, Load
+from tillstream.storage.tables import LEAST, ByPeriod, KeyedTable, Load
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_batches
 
 _MICROS = 1_000_000
 _UPLOAD = ("upload_id", "path", "time")
+_OF_BEST_MATCH = "min_by({}, struct(lag_micros, message_id)) FILTER (WHERE message_id IS NOT NULL)"
 
 
 class NoticeLag:
@@ -31,24 +32,26 @@ class NoticeLag:
         folder: str,
         deadline_seconds: int = 10 * MINUTE,
         period: str = "day",
+        id_type: str = "bigint",
     ):
         if not 0 <= deadline_seconds <= DAY:
             raise ValueError("the deadline must lie within a day of the upload")
         self.folder = folder
         self.deadline_seconds = deadline_seconds
         self._by_time = ByPeriod("time", period)
+        notice_fields = f"path string, time timestamp, message_id {id_type}"
         self._notices = KeyedTable(
             spark,
             f"{folder}/notices",
-            "path string, time timestamp, message_id bigint",
-            ["path", "time"],
+            notice_fields,
+            {"message_id": LEAST},
             self._by_time,
         )
         self._uploads = KeyedTable(
             spark,
             f"{folder}/uploads",
-            "upload_id bigint, path string, time timestamp, message_id bigint, lag_micros bigint",
-            _UPLOAD,
+            f"upload_id bigint, {notice_fields}, lag_micros bigint",
+            {"message_id": _OF_BEST_MATCH, "lag_micros": LEAST},
             self._by_time,
         )
 
@@ -72,18 +75,11 @@ class NoticeLag:
         near = events.figures["near"]
 
         new_notices = events.rows.where(F.isnull("upload_id")).drop("upload_id")
-        self._notices.merge(new_notices, load, near, message_id=F.min("message_id"))
+        self._notices.merge(new_notices, load, near)
 
         new_uploads = events.rows.where(F.isnotnull("upload_id")).select(*_UPLOAD)
         uploads = self._uploads.read(near).select(*_UPLOAD).unionByName(new_uploads)
-        best = F.min(F.when(F.isnotnull("message_id"), F.struct("lag_micros", "message_id")))
-        self._uploads.merge(
-            self._matched(uploads, self._notices.read(near)),
-            load,
-            near,
-            message_id=best["message_id"],
-            lag_micros=best["lag_micros"],
-        )
+        self._uploads.merge(self._matched(uploads, self._notices.read(near)), load, near)
 
     def _matched(self, uploads: DataFrame, notices: DataFrame) -> DataFrame:
         countdown = -F.unix_micros("time")

@@ -14,8 +14,7 @@ from tillstream.jobs.sales_tables import SUMMARY_FIELDS, WINDOW_KEY
 from tillstream.operators.cleaning import clean_lines, finite_sales
 from tillstream.operators.windows import WINDOW_SECONDS
 from tillstream.session import tuned
-from tillstream.storage.scratch import save
-from tillstream.storage.tables import AppendTable, ByHash, KeyedTable, Load
+from tillstream.storage.tables import GREATEST, AppendTable, KeyedTable, Load
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_appending, start_batches
 
 log = logging.getLogger(__name__)
@@ -51,6 +50,11 @@ def watermarked_country_sales(raw: DataFrame, width_seconds: int, delay_seconds:
     )
 
 
+def _advance_state(replayed: DataFrame) -> None:
+    """Compute a batch that is stored already, since Spark's state moves on only then."""
+    replayed.write.format("noop").mode("append").save()
+
+
 class LateDataMonitor:
     """Reports what a watermark drops. Call `check` now and then while the stream runs."""
 
@@ -128,8 +132,7 @@ class EarlyTotals:
     def _emit(self, batch: DataFrame, load: Load) -> None:
         stamp = {"emission": F.lit(load.number).cast("bigint"), "emitted_at": F.current_timestamp()}
         if not self.emissions.append(batch.withColumns(stamp), load):
-            # The state moves on only if the batch is computed, even when it is a replay.
-            batch.write.format("noop").mode("append").save()
+            _advance_state(batch)
 
     def read(self) -> DataFrame:
         """Each window's totals as they grew: their `revision` from 1, and which `is_latest`."""
@@ -146,16 +149,20 @@ class EarlyTotals:
 class RunningKeyedStats:
     """Keeps a table of the sum, count and average per key while pairs stream in."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 256):
+    # A batch holds whole totals of the keys that changed. Those over the most values are newest.
+    _NEWEST = "max_by({}, value_count)"
+
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         fields = "k string, total bigint, value_count bigint, average double"
-        self.table = KeyedTable(spark, f"{folder}/stats", fields, ["k"], ByHash(["k"], buckets))
+        combine = {"total": self._NEWEST, "value_count": GREATEST, "average": self._NEWEST}
+        self.table = KeyedTable(spark, f"{folder}/stats", fields, combine)
 
     def start(self, pairs: DataFrame, run: Run = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of pairs."""
         checkpoint = f"{self.folder}/checkpoint"
         return start_batches(keyed_stats(pairs), checkpoint, self._store, run, "update")
 
-    def _store(self, changed: DataFrame, _: Load) -> None:
-        """A batch holds whole totals of the keys that changed, so storing it twice is harmless."""
-        self.table.replace(save(changed).rows)
+    def _store(self, changed: DataFrame, load: Load) -> None:
+        if not self.table.add(changed, load):
+            _advance_state(changed)

@@ -1,8 +1,8 @@
 """Streams whose totals count every line, however late it comes.
 
 A watermark would drop late lines, and without one Spark's state would grow for ever. So these
-streams keep no state of their own: each micro-batch is added up and merged into a stored table,
-which rewrites only the periods that the batch touches. `period` is the span of one partition.
+streams keep no state of their own: each micro-batch is summed and added to a stored table.
+`period` is the span of one of its partitions.
 """
 
 from abc import ABC, abstractmethod
@@ -24,21 +24,27 @@ from tillstream.operators.windows import (
 from tillstream.schemas import CLEAN_FIELDS
 from tillstream.session import side_by_side
 from tillstream.sources.invoice_files import read_records
-from tillstream.storage.scratch import cached
-from tillstream.storage.tables import AppendTable, ByPeriod, KeyedTable, Load
+from tillstream.storage.scratch import cached, save
+from tillstream.storage.tables import (
+    GREATEST,
+    LEAST,
+    MONEY_SUM,
+    SUM,
+    AppendTable,
+    ByPeriod,
+    KeyedTable,
+    Load,
+)
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_batches
 
 _TOTAL_FIELDS = "line_count bigint, total_sales double"
+_ADDED_TOTALS = {"line_count": SUM, "total_sales": MONEY_SUM}
 
 
 def _line_totals() -> list[Column]:
     return [F.count("*").alias("line_count"), sum_money("sales").alias("total_sales")]
 
 
-def _added_totals() -> dict[str, Column]:
-    return {"line_count": F.sum("line_count"), "total_sales": sum_money("total_sales")}
-
-
 class MergingStream(ABC):
     """A stream that folds its micro-batches into tables, with its checkpoint in `folder`."""
 
@@ -113,7 +119,7 @@ class LateLineRouter(MergingStream):
             side_by_side(
                 batch.sparkSession,
                 lambda: self.late.append(late, load),
-                lambda: self.on_time.merge(totals, load, total_sales=sum_money("total_sales")),
+                lambda: self.on_time.add(totals, load),
             )
 
     def read(self) -> DataFrame:
@@ -134,8 +140,6 @@ class LateLineRouter(MergingStream):
 class SlidingCountrySales(MergingStream):
     """Each country's lines and sales in overlapping windows, from a stream of raw lines."""
 
-    _KEY = ("window_start", "window_end", "country")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -149,7 +153,7 @@ class SlidingCountrySales(MergingStream):
         self.slide_seconds = slide_seconds
         fields = f"window_start timestamp, window_end timestamp, country string, {_TOTAL_FIELDS}"
         partitioning = ByPeriod("window_start", period)
-        self.table = KeyedTable(spark, f"{folder}/totals", fields, self._KEY, partitioning)
+        self.table = KeyedTable(spark, f"{folder}/totals", fields, _ADDED_TOTALS, partitioning)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return finite_sales(clean_lines(source)).select("invoice_date", "country", "sales")
@@ -160,7 +164,7 @@ class SlidingCountrySales(MergingStream):
         )
         totals = batch.groupBy(window, "country").agg(*_line_totals())
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        self.table.merge(totals.withColumns(bounds).drop("window"), load, **_added_totals())
+        self.table.add(totals.withColumns(bounds).drop("window"), load)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -183,13 +187,8 @@ class CustomerVisits(MergingStream):
             "customer_id string, slot timestamp, first_time timestamp, last_time timestamp, "
             + _TOTAL_FIELDS
         )
-        keys = ["customer_id", "slot"]
-        self.slots = KeyedTable(spark, f"{folder}/slots", fields, keys, ByPeriod("slot", period))
-
-    @staticmethod
-    def _joined() -> dict[str, Column]:
-        span = {"first_time": F.min("first_time"), "last_time": F.max("last_time")}
-        return span | _added_totals()
+        combine = {"first_time": LEAST, "last_time": GREATEST} | _ADDED_TOTALS
+        self.slots = KeyedTable(spark, f"{folder}/slots", fields, combine, ByPeriod("slot", period))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return finite_sales(clean_lines(source)).select("customer_id", "invoice_date", "sales")
@@ -201,7 +200,7 @@ class CustomerVisits(MergingStream):
             F.max("invoice_date").alias("last_time"),
             *_line_totals(),
         )
-        self.slots.merge(slots, load, **self._joined())
+        self.slots.add(slots, load)
 
     def read(self) -> DataFrame:
         in_order = Window.partitionBy("customer_id").orderBy("slot")
@@ -211,7 +210,12 @@ class CustomerVisits(MergingStream):
             .withColumn("starts_visit", quiet > self.gap_seconds)
             .withColumn("visit", F.count_if("starts_visit").over(in_order))
             .groupBy("customer_id", "visit")
-            .agg(*(value.alias(name) for name, value in self._joined().items()))
+            .agg(
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                F.sum("line_count").alias("line_count"),
+                sum_money("total_sales").alias("total_sales"),
+            )
             .drop("visit")
         )
 
@@ -226,11 +230,9 @@ class DailyTopProducts(MergingStream):
         super().__init__(folder)
         self.places = places
         fields = "day timestamp, stock_code string, total_sales double"
-        by_day = ByPeriod("day", period)
-        self.totals = KeyedTable(spark, f"{folder}/totals", fields, ["day", "stock_code"], by_day)
-        self.top = KeyedTable(
-            spark, f"{folder}/top", f"{fields}, sales_rank int", ["day", "sales_rank"], by_day
-        )
+        layout = {"total_sales": MONEY_SUM}, ByPeriod("day", period)
+        self.totals = KeyedTable(spark, f"{folder}/totals", fields, *layout)
+        self.top = KeyedTable(spark, f"{folder}/top", f"sales_rank int, {fields}", *layout)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         lines = finite_sales(clean_lines(source)).where(is_known("stock_code"))
@@ -238,12 +240,12 @@ class DailyTopProducts(MergingStream):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         sold = batch.groupBy("day", "stock_code").agg(sum_money("sales").alias("total_sales"))
-        with cached(sold):
-            touched = self.totals.partitions_of(sold)
-            self.totals.merge(sold, load, touched, total_sales=sum_money("total_sales"))
+        saved = save(sold, touched=F.collect_set(self.totals.partitioning.value()))
+        touched = saved.figures["touched"]
+        self.totals.add(saved.rows, load)
         best_first = Window.partitionBy("day").orderBy(F.desc("total_sales"), "stock_code")
         ranked = self.totals.read(touched).withColumn("sales_rank", F.row_number().over(best_first))
-        self.top.replace(ranked.where(F.col("sales_rank") <= self.places), scope=F.col("day"))
+        self.top.replace(ranked.where(F.col("sales_rank") <= self.places), F.col("day"), touched)
 
     def read(self) -> DataFrame:
         day = utc_day("day").alias("sales_day")
@@ -256,16 +258,15 @@ class DailyBucketSales(MergingStream):
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         super().__init__(folder)
         fields = f"bucket_name string, day timestamp, {_TOTAL_FIELDS}"
-        keys = ["bucket_name", "day"]
-        self.table = KeyedTable(spark, f"{folder}/totals", fields, keys, ByPeriod("day", period))
+        by_day = ByPeriod("day", period)
+        self.table = KeyedTable(spark, f"{folder}/totals", fields, _ADDED_TOTALS, by_day)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         lines = finite_sales(clean_lines(read_records(source, ["bucket_name"])))
         return lines.select("bucket_name", window_start("invoice_date", DAY).alias("day"), "sales")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        totals = batch.groupBy("bucket_name", "day").agg(*_line_totals())
-        self.table.merge(totals, load, **_added_totals())
+        self.table.add(batch.groupBy("bucket_name", "day").agg(*_line_totals()), load)
 
     def read(self) -> DataFrame:
         day = utc_day("day").alias("sales_day")
