@@ -8,6 +8,9 @@ import pytest
 from tests.samples import write_awkward_datasets, write_datasets
 from tillstream.session import build_session
 
+# Tests run many tiny jobs, for which the optimising compiler never pays off.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             # Generated code that doesn't compile is an error, not a silent slowdown.
             "spark.sql.codegen.fallback": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -1,5 +1,9 @@
 """Every named query that SQL can state returns exactly what DuckDB computes."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -14,7 +18,27 @@ def tolerance_of(name):
     return 1e-9 if name in STATISTICAL else 1e-14
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """The future result of each selected query. Small jobs mostly wait, so several run at once."""
+    selected = [
+        item.callspec.params for item in request.session.items if "started" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        results = {}
+        for case in selected:
+            name, folder = case["name"], request.getfixturevalue(case["data_dir"])
+            results[name, folder] = pool.submit(catalog.named_queries()[name], spark, folder)
+        yield results
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = catalog.named_queries()[name](spark, data_dir)
+def test_query_matches_its_sql(started, data_dir, name):
+    result = started[name, data_dir].result()
     assert_matches_sql(result, STATEMENTS[name], data_dir, tolerance_of(name))
+
+
+def test_every_named_query_is_documented():
+    listing = Path(__file__).parents[1].joinpath("docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"(?m)^\| `(\w+)`", listing) == list(catalog.named_queries())

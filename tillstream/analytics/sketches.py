@@ -19,6 +19,13 @@ HEAVY_KEY_KINDS = {"customer": "customer_id", "country": "country", "product": "
 # A frequent-items sketch of this capacity has 8192 counters and errs by 0.043% of lines at most.
 _TRACKED_KEYS = 6000
 _SKETCH_MERGERS = 256
+_SKETCHING_TASKS_PER_CORE = 4
+
+
+def _in_few_tasks(lines: DataFrame) -> DataFrame:
+    """One task merges a key's sketches, so their number must follow the cores and not the input."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.coalesce(cores * _SKETCHING_TASKS_PER_CORE)
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -32,7 +39,8 @@ def _estimate(sketches: Column | str) -> Column:
 
 def distinct_customers(lines: DataFrame) -> DataFrame:
     """Distinct customers and invoices per country and month, per either, and overall."""
-    cells = lines.groupBy("country", utc_month("invoice_date").alias("sales_month")).agg(
+    month = utc_month("invoice_date").alias("sales_month")
+    cells = _in_few_tasks(lines).groupBy("country", month).agg(
         _distinct_sketch("customer_id").alias("customers"),
         _distinct_sketch("invoice_no").alias("invoices"),
     )
@@ -48,7 +56,7 @@ def distinct_customers(lines: DataFrame) -> DataFrame:
 
 def active_customers(lines: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """For each trading day, the distinct customers in each span of calendar days ending with it."""
-    days = lines.groupBy(utc_day("invoice_date").alias("day")).agg(
+    days = _in_few_tasks(lines).groupBy(utc_day("invoice_date").alias("day")).agg(
         F.count("*").alias("lines"), _distinct_sketch("customer_id").alias("customers")
     )
     age = F.col("age")
@@ -69,7 +77,7 @@ def active_customers(lines: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> D
 def sales_quantiles(lines: DataFrame) -> DataFrame:
     """The median and the upper tail of line sales in each country. Pass finite sales only."""
     quantiles = F.percentile_approx("sales", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return lines.groupBy("country").agg(
+    return _in_few_tasks(lines).groupBy("country").agg(
         F.count("*").alias("line_count"),
         *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
     )

@@ -13,6 +13,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for each expression makes planning a micro-batch much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With room for only 100 classes, a stream would compile the same code again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Used only where neither the cluster nor the caller has chosen a value. No result depends on them.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.storage.folders import load_tree
 
 # Files are read whole downstream, so none may grow with the input.
-MAX_RECORDS_PER_FILE = 500_000
+MAX_RECORDS_PER_FILE = 200_000
 
 DIALECT = {
     "header": True,

@@ -10,7 +10,9 @@ import os
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_SEGMENT = 200
 _MAX_PATH = 3000
 _BATCH_BYTES = 32 * 2**20
+# A request for a small object is mostly waiting, so each task keeps several under way.
+_REQUESTS_AT_ONCE = 8
 
 
 def _segment(text: str, is_file: bool) -> str:
@@ -124,9 +128,14 @@ def _run_task(
 ) -> Iterator[pa.RecordBatch]:
     """Apply an action to each row, handing results back in batches of bounded size."""
     root, results, size = _Root(location), [], 0
-    for batch in batches:
-        for values in zip(*batch.columns):
-            for result in action(root, *(value.as_py() for value in values)):
+
+    def results_of(row: tuple) -> list[tuple]:
+        return list(action(root, *(value.as_py() for value in row)))
+
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        while some := list(islice(rows, _REQUESTS_AT_ONCE)):
+            for result in chain.from_iterable(pool.map(results_of, some)):
                 results.append(result)
                 size += sum(map(sys.getsizeof, result))
                 if size >= _BATCH_BYTES:
@@ -143,7 +152,7 @@ def _for_each(rows: DataFrame, action: Callable, root: str, schema: str) -> Data
 
 def _spread(names: DataFrame) -> DataFrame:
     """Deal names out to all cores. They are tiny, so Spark would give one task all the reading."""
-    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, *names.columns)
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_objects(names: DataFrame, root: str) -> DataFrame:
