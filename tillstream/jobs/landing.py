@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.uploads import OBJECT, upload_order
+from tillstream.sources.uploads import OBJECT, with_history
 from tillstream.storage.objects import create_objects, measure_folders
 from tillstream.storage.scratch import save
 
@@ -13,15 +13,9 @@ def land_uploads(uploads: DataFrame, target: str) -> DataFrame:
 
     Folder placeholders are left out. Returns what was offered, for `verify_landing`.
     """
-    files = uploads.where(~F.col("object_name").endswith("/"))
-    objects = save(
-        files.groupBy(*OBJECT).agg(
-            F.min_by("upload_id", upload_order()).alias("upload_id"),
-            F.count("*").alias("upload_count"),
-        )
-    )
-    first = files.select("upload_id", "file_bytes").join(objects.for_join(), "upload_id")
-    return save(create_objects(first, target)).rows.join(objects.rows, list(OBJECT))
+    first = with_history(uploads.where(~F.col("object_name").endswith("/"))).where("is_first")
+    stored = save(create_objects(first, target)).rows
+    return stored.join(first.select(*OBJECT, "upload_id", "upload_count"), list(OBJECT))
 
 
 def verify_landing(offered: DataFrame, target: str) -> DataFrame:

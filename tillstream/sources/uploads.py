@@ -3,8 +3,6 @@
 An object's uploads are ordered by `created_at`, then `upload_id`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,25 +25,38 @@ def is_csv_in(folder: str) -> Column:
     return name.startswith(f"{folder.rstrip('/')}/") & is_csv_name(name)
 
 
-def _chosen_ids(uploads: DataFrame, *pickers: Callable[[str, Column], Column]) -> DataFrame:
-    """Choose on names and times alone, so that file bytes needn't pass through an aggregation."""
-    ids = F.array(*(pick("upload_id", upload_order()) for pick in pickers))
-    per_object = uploads.groupBy(*OBJECT).agg(F.array_distinct(ids).alias("ids"))
-    return lookup(per_object.select(F.explode("ids").alias("upload_id")))
+def with_history(uploads: DataFrame) -> DataFrame:
+    """Add whether each upload `is_first` and `is_newest` of its object's `upload_count` uploads.
+
+    That is worked out on names and times, and only objects that were rewritten are joined back.
+    File bytes therefore stay where they are, unless those alone are too many to broadcast.
+    """
+    histories = uploads.groupBy(*OBJECT).agg(
+        F.min_by("upload_id", upload_order()).alias("first_id"),
+        F.max_by("upload_id", upload_order()).alias("newest_id"),
+        F.count("*").alias("count"),
+    )
+    own_id = F.col("upload_id")
+    return uploads.join(lookup(histories.where("count > 1")), list(OBJECT), "left").select(
+        *uploads.columns,
+        (own_id == F.coalesce("first_id", own_id)).alias("is_first"),
+        (own_id == F.coalesce("newest_id", own_id)).alias("is_newest"),
+        F.coalesce("count", F.lit(1)).alias("upload_count"),
+    )
 
 
 def newest_uploads(uploads: DataFrame) -> DataFrame:
     """Each object as it is now."""
-    return uploads.join(_chosen_ids(uploads, F.max_by), "upload_id", "left_semi")
+    return with_history(uploads).where("is_newest").select(*uploads.columns)
 
 
 def first_and_newest_uploads(uploads: DataFrame) -> DataFrame:
     """Both ends of each object's history; a sole upload appears once."""
-    return uploads.join(_chosen_ids(uploads, F.min_by, F.max_by), "upload_id", "left_semi")
+    return with_history(uploads).where("is_first OR is_newest").select(*uploads.columns)
 
 
 def originals_and_rewrites(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each object's first upload, and all later ones."""
-    first = _chosen_ids(uploads, F.min_by)
-    originals = uploads.join(first, "upload_id", "left_semi")
-    return originals, uploads.join(first, "upload_id", "left_anti")
+    history = with_history(uploads)
+    originals, rewrites = history.where("is_first"), history.where("NOT is_first")
+    return originals.select(*uploads.columns), rewrites.select(*uploads.columns)
