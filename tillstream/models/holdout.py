@@ -18,7 +18,9 @@ HOLDOUT_DAYS = 60
 # Older days count as this old, so that a till with a reset clock doesn't skew a customer.
 MEMORY_DAYS = 730
 _RECENT_SPANS = (30, 90, 180)
-_FEATURES = ("recency", "tenure", "days", *(f"days_in_{span}" for span in _RECENT_SPANS))
+# Added to the span of a customer's purchases, so that a single one also gives a usual gap.
+_PRIOR_SPAN_DAYS = 30
+_FEATURES = ("recency", "tenure", "days", "overdue", *(f"days_in_{span}" for span in _RECENT_SPANS))
 
 
 def day_number(time: str) -> Column:
@@ -52,10 +54,13 @@ class PurchaseDays:
         age = cutoff - F.col("day")
         past = age >= 0
         remembered_age = F.when(past, F.least(age, F.lit(MEMORY_DAYS)))
+        recency, tenure, days = F.min(remembered_age), F.max(remembered_age), F.count_if(past)
+        usual_gaps_passed = recency * days / (tenure - recency + _PRIOR_SPAN_DAYS)
         features = (
-            F.min(remembered_age),
-            F.max(remembered_age),
-            F.count_if(past),
+            recency,
+            tenure,
+            days,
+            usual_gaps_passed,
             *(F.count_if(past & (age < span)) for span in _RECENT_SPANS),
         )
         summary = self.rows.groupBy("customer_id").agg(
