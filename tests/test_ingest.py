@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.compare import assert_same_rows, rows_of
 from tests.crashes import run_through_crashes
 from tests.samples import START, Inbox, at, csv_bytes, export_of, frame, line, notice, upload
@@ -96,6 +98,17 @@ def test_another_job_adds_to_the_totals_already_there(spark, tmp_path):
     assert_same_rows(job.tables.read(), both_totals(30.6))
 
 
+def test_progress_is_kept_in_the_configured_folder_or_not_at_all(spark, tmp_path, monkeypatch):
+    def job(configured):
+        monkeypatch.setattr(ingest, "configured_folder", lambda _: configured)
+        store = FolderStore(spark, str(tmp_path))
+        return ingest.SalesJob(spark, store, tmp_path / "country", tmp_path / "customer", "sales")
+
+    assert job(f"{tmp_path}/shared").ingest.folder.location == f"file:{tmp_path}/shared/sales"
+    with pytest.raises(ValueError, match="state root"):
+        job(None)
+
+
 def test_the_line_loader_resumes_from_saved_progress_alone(spark, tmp_path):
     uploads = [upload("a.csv", [line(), line(unit_price="nan")]), upload("b.csv", [line()])]
     store = UploadLogStore(frame(spark, "bucket_objects", uploads))

@@ -7,6 +7,7 @@ from tillstream.cli import options
 from tillstream.cli.options import Arguments, command, option, required
 from tillstream.cli.streams import follow
 from tillstream.sources.kafka import KafkaTopic
+from tillstream.sources.uploads import DAY_FOLDER, is_csv_in
 from tillstream.streaming.announcements import announce_missed
 from tillstream.streaming.messaging import PULL_SIZE, Subscription, Topics
 from tillstream.streaming.runner import Run
@@ -37,13 +38,19 @@ def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     return topics.publish(texts.withColumn("topic", F.lit(args.topic)))
 
 
-@command("announce", options.FILES, required("--messages", "a folder of topics"), _TOPIC)
+@command(
+    "announce",
+    options.FILES,
+    option("--folder", "the folder to announce in each bucket", default=DAY_FOLDER),
+    required("--messages", "a folder of topics"),
+    _TOPIC,
+)
 def announce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a notification for every stored CSV file that the topic doesn't name yet."""
     topics = Topics(spark, args.messages)
     topics.create_one(args.topic)
-    published = topics.topic(args.topic).read()
-    return announce_missed(options.uploads(spark, args), published, topics, args.topic)
+    files = options.uploads(spark, args).where(is_csv_in(args.folder))
+    return announce_missed(files, topics.topic(args.topic).read(), topics, args.topic)
 
 
 @command("listen", *options.MESSAGES, _SUBSCRIPTION, options.EVERY)

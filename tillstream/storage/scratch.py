@@ -20,10 +20,15 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+def configured_folder(spark: SparkSession) -> str | None:
+    """The folder named by `spark.checkpoint.dir`, which outlasts the session."""
+    return spark.conf.get("spark.checkpoint.dir", None)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The `configured_folder`. Only a local session may do without one."""
     context = spark.sparkContext
-    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    location = configured_folder(spark) or context.getCheckpointDir()
     if location:
         return location
     if context.master != "local" and not context.master.startswith("local["):

@@ -18,7 +18,7 @@ from tillstream.sources.invoice_files import MISSING, OK, scan_files
 from tillstream.sources.notifications import ACCEPTED, announced_files, classify_notifications
 from tillstream.sources.stores import ObjectStore
 from tillstream.storage.folders import Folder
-from tillstream.storage.scratch import cached, save, shared_folder
+from tillstream.storage.scratch import cached, configured_folder, save
 from tillstream.storage.tables import SUM, AppendTable, KeyedTable, Load
 from tillstream.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -102,12 +102,17 @@ class FileIngest:
         message_id = F.col("message_id").cast("string")
         self.skipped_messages.append(skipped.select(message_id, "outcome", "path", "payload"), load)
 
+    def _new_paths(self, notices: DataFrame) -> DataFrame:
+        """Known files are first cut down to the batch's, so that they aren't all shuffled."""
+        paths = save(notices.where(F.col("outcome") == ACCEPTED).select("path").distinct())
+        found = self.files.read().where(F.col("status") != MISSING)
+        read_before = found.join(paths.for_join(), "path", "left_semi")
+        return paths.rows.join(read_before, "path", "left_anti")
+
     def _read_new_files(self, notices: DataFrame, load: Load, unneeded: Collection[str]) -> None:
         if self.records.has(load):
             return
-        paths = notices.where(F.col("outcome") == ACCEPTED).select("path").distinct()
-        read_before = self.files.read().where(F.col("status") != MISSING)
-        files = self.store.fetch(paths.join(read_before, "path", "left_anti"))
+        files = self.store.fetch(self._new_paths(notices))
         scanned = scan_files(files, ["path"]).withColumn("raw", F.struct(*INVOICE_COLUMNS))
         rejected = F.when(F.col("is_record") & F.isnull("sales"), F.col("raw"))
         blanks = {name: F.lit(None).cast(self.records.schema[name].dataType) for name in unneeded}
@@ -161,9 +166,12 @@ class SalesJob:
         width_seconds: int = WINDOW_SECONDS,
         period: str = "day",
     ):
+        state_root = state_root or configured_folder(spark)
+        if not state_root:
+            raise ValueError("give a state root or set spark.checkpoint.dir, to keep progress")
         self.job_name = job_name
         self.tables = SalesTables(spark, country_table, customer_table, width_seconds, period)
-        self.ingest = FileIngest(spark, store, f"{state_root or shared_folder(spark)}/{job_name}")
+        self.ingest = FileIngest(spark, store, f"{state_root}/{job_name}")
 
     def start(
         self,

@@ -23,7 +23,7 @@ class NoticeLag:
 
     A stream-stream join would forget an upload at the watermark, and would pair a stuck sender's
     repeats with every rewrite. Here both sides are stored by period, and a batch revisits only
-    the periods near its own rows, so a message is matched however late it is delivered.
+    the times near its own rows, so a message is matched however late it is delivered.
     """
 
     def __init__(
@@ -71,15 +71,18 @@ class NoticeLag:
     def _apply(self, batch: DataFrame, load: Load) -> None:
         shifts = (-self.deadline_seconds, 0, self.deadline_seconds)
         periods = (F.collect_set(self._by_time.of(plus_seconds("time", shift))) for shift in shifts)
-        events = save(batch, near=F.concat(*periods))
-        near = events.figures["near"]
+        second = F.unix_seconds("time")
+        reach = F.array(F.min(second) + shifts[0], F.max(second) + shifts[-1])
+        events = save(batch, periods=F.concat(*periods), reach=reach)
 
-        new_notices = events.rows.where(F.isnull("upload_id")).drop("upload_id")
-        self._notices.merge(new_notices, load, near)
+        def near_batch(table: KeyedTable) -> DataFrame:
+            rows = table.read(events.figures["periods"])
+            return rows.where(second.between(*events.figures["reach"]))
 
+        self._notices.add(events.rows.where(F.isnull("upload_id")).drop("upload_id"), load)
         new_uploads = events.rows.where(F.isnotnull("upload_id")).select(*_UPLOAD)
-        uploads = self._uploads.read(near).select(*_UPLOAD).unionByName(new_uploads)
-        self._uploads.merge(self._matched(uploads, self._notices.read(near)), load, near)
+        uploads = near_batch(self._uploads).select(*_UPLOAD).unionByName(new_uploads)
+        self._uploads.add(self._matched(uploads, near_batch(self._notices)), load)
 
     def _matched(self, uploads: DataFrame, notices: DataFrame) -> DataFrame:
         countdown = -F.unix_micros("time")
