@@ -1,10 +1,12 @@
-"""Getting rows out of Spark and DuckDB, and comparing them regardless of order."""
+"""Expected results from DuckDB and NumPy, and comparing rows regardless of order."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from tillstream.plans import crosscheck
 from tillstream.schemas import DATASET_SCHEMAS
@@ -68,3 +70,17 @@ def assert_matches_sql(frame, statement, data_dir, tolerance=1e-14):
     types = [(name, spark_types.get(kind, kind.lower())) for name, kind, *_ in described]
     assert frame.dtypes == types
     assert_same_rows(frame, connection.sql(statement).fetchall(), tolerance)
+
+
+def exact_page_rank(links):
+    """Each node's number of links and its score, from solving the equations directly."""
+    nodes = {node: place for place, node in enumerate({n for link in links for n in link[:2]})}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for a, b, weight in links:
+        weights[nodes[a], nodes[b]] = weights[nodes[b], nodes[a]] = weight
+    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
+    scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / max(len(nodes), 1)))
+    return {
+        node: (np.count_nonzero(weights[place]), pytest.approx(scores[place], rel=1e-3))
+        for node, place in nodes.items()
+    }

@@ -2,8 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 
-from tests.compare import rows_of, sql_rows
-from tests.test_operators import exact_page_rank
+from tests.compare import exact_page_rank, rows_of, sql_rows
 from tillstream.plans import baskets, reports
 
 

@@ -5,11 +5,10 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, exact_page_rank, rows_of
 from tillstream.jobs.keyed_stats import pairs_from_list
 from tillstream.operators.asof import join_latest
 from tillstream.operators.baskets import Baskets
@@ -138,20 +137,6 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(nodes for _, nodes in rows_of(members)) == [list(part) for part in parts]
 
 
-def exact_page_rank(links):
-    """Each node's number of links and its score, from solving the equations directly."""
-    nodes = {node: place for place, node in enumerate({n for link in links for n in link[:2]})}
-    weights = np.zeros((len(nodes), len(nodes)))
-    for a, b, weight in links:
-        weights[nodes[a], nodes[b]] = weights[nodes[b], nodes[a]] = weight
-    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
-    scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / max(len(nodes), 1)))
-    return {
-        node: (np.count_nonzero(weights[place]), pytest.approx(scores[place], rel=1e-3))
-        for node, place in nodes.items()
-    }
-
-
 def test_page_rank_reaches_its_tolerance_on_slowly_mixing_graphs(as_if_large):
     chain = [(node, node + 1, 3 + node**3) for node in range(30)]
     star = [(100, leaf, 3) for leaf in range(101, 160)]

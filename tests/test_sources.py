@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import HEADER, csv_bytes, export_of, frame, line, notice, upload
 from tillstream.schemas import CSV_NAMES, INVOICE_COLUMNS, SchemaError
 from tillstream.session import tuned
+from tillstream.sources import exports
 from tillstream.sources.exports import read_export
 from tillstream.sources.invoice_files import read_records, report_skipped_files, scan_files
 from tillstream.sources.kafka import as_messages
@@ -145,6 +146,49 @@ def test_a_csv_export_is_shared_among_tasks_if_that_is_safe(spark, tmp_path, des
     assert found == [(str(number), description) for number in range(500)]
 
 
+@pytest.fixture
+def read_as_if_large(spark, tmp_path, monkeypatch):
+    """Reads the bytes of an export in many pieces, and gives its lines in order."""
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(exports, "MANY_CORES", 1)
+    many_pieces = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    def read(content):
+        (tmp_path / "export.csv").write_bytes(content)
+        with tuned(spark, many_pieces):
+            export = read_export(spark, f"{tmp_path}/export.csv")
+            return rows_of(export.orderBy("line_id").select(*INVOICE_COLUMNS))
+
+    return read
+
+
+@pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\n", "quoting": csv.QUOTE_ALL}])
+def test_a_large_export_with_line_breaks_is_read_in_pieces(read_as_if_large, caplog, dialect):
+    chance = random.Random(15)
+    pieces = ["a", " ", '"', ",", "\\", "\n", "\r", "\r\n", "😀"]
+
+    def odd_values():
+        names = chance.sample(INVOICE_COLUMNS, chance.randrange(4))
+        return {name: "".join(chance.choices(pieces, k=chance.randrange(6))) for name in names}
+
+    lines = [line(**odd_values()) for _ in range(600)] + [line(description="long\n" * 2000), line()]
+    content = b"\xef\xbb\xbf" + csv_bytes(lines, INVOICE_COLUMNS[::-1], **dialect) + b"\r\n\n"
+    expected = [tuple(values[name] for name in INVOICE_COLUMNS) for values in lines]
+    assert read_as_if_large(content) == expected
+    assert "one task" not in caplog.text
+
+
+def test_a_stray_quote_is_not_taken_for_the_start_of_a_value(read_as_if_large, caplog):
+    descriptions = ["5 inch nail", "two\nlines", "plain", "7 inch nail"]
+    content = csv_bytes([line(description=text) for text in descriptions], lineterminator="\n")
+    found = [row[2] for row in read_as_if_large(content.replace(b" inch", b'"'))]
+    assert found == ['5" nail', "two\nlines", "plain", '7" nail']
+    assert "one task" in caplog.text
+
+
 def test_kafka_records_become_messages(spark):
     values = [(notice("a.csv")["payload"], 1, 23), (None, 12, 3)]
     records = spark.createDataFrame(values, "value binary, partition int, offset bigint")

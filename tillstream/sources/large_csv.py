@@ -1,0 +1,75 @@
+"""Sharing one large CSV file among tasks although some of its values hold line breaks.
+
+Spark's own reader gives such a file to a single task. Here it is read as lines. The number of
+quotes so far tells whether a line ends inside a value, and only those lines are joined up again.
+"""
+
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.functions.csv_text import first_record
+from tillstream.operators.running import with_running_totals
+from tillstream.storage.csv_files import DIALECT
+from tillstream.storage.scratch import save
+
+
+def _without_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _numbered_lines(spark: SparkSession, file: str) -> DataFrame:
+    """Each line with its `line_id`, and the `turns` so far: lines with an odd number of quotes."""
+    lines = spark.read.text(file, lineSep="\n").select(
+        "value",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("turn"),
+    )
+    order = ["file_block_start", "place"]
+    numbered = with_running_totals(lines, [], order, line_id=F.lit(1), turns=F.col("turn"))
+    return numbered.drop(*order)
+
+
+def _quotes_count_truly() -> Column:
+    """Whether a line ends where its count of quotes says. A stray quote, as in `5" nail`, lies."""
+    starts_inside = (F.col("turns") - F.col("turn")) % 2 == 1
+    text = F.when(starts_inside, F.concat(F.lit('"\n'), "value")).otherwise(F.col("value"))
+    ended = F.concat(text, F.lit("\n"))
+    expected = F.when(F.col("turns") % 2 == 1, ended).otherwise(_without_final_return(text))
+    return first_record(ended) == expected
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    is_whole = (F.col("turn") == 0) & (F.col("turns") % 2 == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("line_id", "value")))
+    joined = (
+        lines.where(~is_whole)
+        .groupBy(F.ceil(F.col("turns") / 2))
+        .agg(F.min("line_id").alias("line_id"), F.array_join(pieces["value"], "\n").alias("value"))
+    )
+    record = ["line_id", _without_final_return(F.col("value")).alias("value")]
+    return lines.where(is_whole).select(*record).unionByName(joined.select(*record))
+
+
+def read_large_csv(spark: SparkSession, file: str) -> DataFrame | None:
+    """A file's records under its header names, with the `line_id` at which each one starts.
+
+    Returns None if the file can only be read from start to end, because its quoting is unsound or
+    its first line isn't the whole header.
+    """
+    lines = save(
+        _numbered_lines(spark, file),
+        is_sound=F.bool_and(_quotes_count_truly()),
+        header=F.max(F.when((F.col("line_id") == 1) & (F.col("turn") == 0), F.col("value"))),
+    )
+    names = lines.figures["is_sound"] and next(csv.reader([lines.figures["header"] or ""]))
+    if not names:
+        return None
+    schema = ", ".join(f"field_{place} string" for place in range(len(names)))
+    records = _records(lines.rows).where("line_id > 1 AND value != ''")
+    parsed = records.select("line_id", F.from_csv("value", schema, DIALECT).alias("fields"))
+    if "line_id" in names:
+        return parsed.select("fields.*").toDF(*names)
+    return parsed.select("line_id", "fields.*").toDF("line_id", *names)
