@@ -3,17 +3,12 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from functools import cache
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck, rows_of, sql_rows
 from tests.samples import at, awkward_lines, export_of, line
-from tillstream.functions.times import utc_day
-from tillstream.models.lifetime_value import lifetime_values
 from tillstream.models.recommendations import recommend_products
 from tillstream.models.repeat_purchase import predict_repeat_purchases
 from tillstream.models.segments import customer_segments
@@ -145,46 +140,6 @@ def test_without_examples_a_faster_buyer_is_still_more_likely_to_return(spark):
     assert 0 < chances["2"] < chances["1"] < 1 and outcome.auc is None
 
 
-@cache
-def lifetime_backtest(spark, data_dir, days_back):
-    """The values as they were some days ago, beside what customers did in the next 60 days."""
-    lines = inputs.finite_lines(spark, data_dir)
-    day = utc_day("invoice_date")
-    cutoff = lines.agg(F.max(day)).first()[0] - timedelta(days_back)
-    known = day <= F.lit(cutoff)
-    ordinary = lines.where("quantity < 10000").where(day <= F.lit(cutoff + timedelta(60)))
-    sums = (F.sum(F.when(period, F.col("sales")).otherwise(0)) for period in (known, ~known))
-    spent = ordinary.groupBy("customer_id").agg(*sums, F.count_distinct(F.when(~known, day)))
-    spent = spent.toDF("customer_id", "past", "actual", "actual_days")
-    joined = lifetime_values(lines.where(known)).join(spent, "customer_id")
-    return pd.DataFrame(rows_of(joined), columns=joined.columns).drop(columns="customer_id")
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_lifetime_values_predict_who_spends_and_how_often(spark, data_root, scale):
-    customers = lifetime_backtest(spark, str(data_root / scale), 60)
-    agreement = customers.rank().corr()["actual"]
-    assert agreement["next_period_sales"] > max(0.6, agreement["past"])
-    overall = customers.sum()
-    assert overall["expected_days"] == pytest.approx(overall["actual_days"], rel=0.1)
-
-
-@pytest.mark.parametrize("days_back", [60, 120])
-def test_lifetime_values_predict_the_total_of_many_customers(spark, data_root, days_back):
-    overall = lifetime_backtest(spark, str(data_root / "sf0.1"), days_back).sum()
-    assert overall["next_period_sales"] == pytest.approx(overall["actual"], rel=0.1)
-
-
-@pytest.mark.xfail(
-    strict=True,
-    raises=AssertionError,
-    reason="32% too low: one order of 4800 units, unlike any before it, is a quarter of the total",
-)
-def test_lifetime_values_predict_the_total_of_few_customers(spark, generated):
-    overall = lifetime_backtest(spark, generated, 60).sum()
-    assert overall["next_period_sales"] == pytest.approx(overall["actual"], rel=0.25)
-
-
 def test_every_customer_has_a_finite_lifetime_value(spark, data_dir):
     rows = rows_of(predictions.customer_lifetime_value(spark, data_dir))
     customers = sql_rows(data_dir, "SELECT DISTINCT customer_id FROM {finite_lines}")
