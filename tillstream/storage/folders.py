@@ -44,6 +44,13 @@ class Folder:
         """Whether a file or folder of this name is there."""
         return self._fs.exists(self._path(name))
 
+    def resolved(self) -> str:
+        """The location on the file system that really holds it, behind any mount table."""
+        path, missing = self._path(""), ""
+        while path.getParent() and not self._fs.exists(path):
+            path, missing = path.getParent(), f"/{path.getName()}{missing}"
+        return self._fs.resolvePath(path).toString().rstrip("/") + missing
+
     def make(self, name: str = "") -> None:
         """Create a folder and its parents; an existing one is no error."""
         self._fs.mkdirs(self._path(name))
@@ -83,6 +90,14 @@ class Folder:
         self.move(draft, name)
 
 
+def physical_location(spark: SparkSession, location: str) -> str:
+    """Where Spark finds a location, for code that doesn't know the cluster's file system settings.
+
+    A bare scheme such as `gs://` stands for all buckets, and stays as it is.
+    """
+    return location if str(location).endswith("://") else Folder(spark, location).resolved()
+
+
 class NewFolder(Folder):
     """A folder that is made here under a unique name, and so the only kind that may be removed."""
 

@@ -6,7 +6,6 @@ lies at `<root>/<bucket>/<name>`, where the root is a folder or a bare scheme su
 """
 
 import hashlib
-import os
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstream.storage.folders import physical_location
+
 # Tasks receive this module's code with their closure, so executors needn't install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -62,24 +63,27 @@ def original_name(stored: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(unmarked, F.lit("+"), F.lit("%2B"))), stored)
 
 
-class _Root:
-    """The file system beneath a root, opened once per task."""
+class Root:
+    """The files beneath a `physical_location`, as a task reaches them."""
 
     def __init__(self, location: str):
-        if location.startswith("file:") or "://" not in location:
-            self.fs = arrow_fs.LocalFileSystem()
-            self.prefix = f"/{os.path.abspath(location.removeprefix('file:')).strip('/')}/"
-        elif location.endswith("://"):
-            self.fs, self.prefix = arrow_fs.FileSystem.from_uri(location)[0], ""
+        if location.startswith("file:"):
+            self.fs, path = arrow_fs.LocalFileSystem(), location.removeprefix("file:")
         else:
             self.fs, path = arrow_fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-            self.prefix = f"{path.rstrip('/')}/"
+        self.prefix = "" if location.endswith("://") else f"{path.rstrip('/')}/"
 
     def has_file(self, name: str) -> bool:
+        """Whether a file, and not a folder, of this name is there."""
         return self.fs.get_file_info(self.prefix + name).type == arrow_fs.FileType.File
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file opened for reading at any offset."""
+        return self.fs.open_input_file(self.prefix + name)
+
     def content(self, name: str) -> bytes:
-        with self.fs.open_input_file(self.prefix + name) as file:
+        """All bytes of a file."""
+        with self.open(name) as file:
             return file.read()
 
 
@@ -90,14 +94,14 @@ def _is_safe_path(path: str) -> bool:
     return usable_parts and len(encoded) <= _MAX_PATH and b"\0" not in encoded
 
 
-def _read(root: _Root, bucket: str, name: str) -> Iterable[tuple]:
+def _read(root: Root, bucket: str, name: str) -> Iterable[tuple]:
     # Other programs store objects under their plain names.
     candidates = filter(_is_safe_path, [stored_name(bucket, name), f"{bucket}/{name}"])
     found = next(filter(root.has_file, dict.fromkeys(candidates)), None)
     yield bucket, name, root.content(found) if found else None
 
 
-def _create(root: _Root, bucket: str, name: str, content: bytes) -> Iterable[tuple]:
+def _create(root: Root, bucket: str, name: str, content: bytes) -> Iterable[tuple]:
     stored = stored_name(bucket, name)
     if not root.has_file(stored):
         folder = root.prefix + stored.rpartition("/")[0]
@@ -109,13 +113,13 @@ def _create(root: _Root, bucket: str, name: str, content: bytes) -> Iterable[tup
     yield bucket, name, stored, hashlib.sha256(content).hexdigest()
 
 
-def _list(root: _Root, folder: str) -> Iterable[tuple]:
+def _list(root: Root, folder: str) -> Iterable[tuple]:
     for entry in root.fs.get_file_info(arrow_fs.FileSelector(root.prefix + folder)):
         if entry.type == arrow_fs.FileType.File and not entry.base_name.startswith("."):
             yield (f"{folder}/{entry.base_name}",)
 
 
-def _measure(root: _Root, stored: str) -> Iterable[tuple]:
+def _measure(root: Root, stored: str) -> Iterable[tuple]:
     content = root.content(stored)
     yield stored, len(content), hashlib.sha256(content).hexdigest()
 
@@ -127,7 +131,7 @@ def _run_task(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Apply an action to each row, handing results back in batches of bounded size."""
-    root, results, size = _Root(location), [], 0
+    root, results, size = Root(location), [], 0
 
     def results_of(row: tuple) -> list[tuple]:
         return list(action(root, *(value.as_py() for value in row)))
@@ -146,8 +150,8 @@ def _run_task(
 
 
 def _for_each(rows: DataFrame, action: Callable, root: str, schema: str) -> DataFrame:
-    result = StructType.fromDDL(schema)
-    return rows.mapInArrow(partial(_run_task, action, str(root), to_arrow_schema(result)), result)
+    location, result = physical_location(rows.sparkSession, root), StructType.fromDDL(schema)
+    return rows.mapInArrow(partial(_run_task, action, location, to_arrow_schema(result)), result)
 
 
 def _spread(names: DataFrame) -> DataFrame:
