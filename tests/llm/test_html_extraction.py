@@ -62,7 +62,8 @@ def test_a_template_that_no_markup_shows_is_removed_however_the_host_is_split(sp
 
 
 def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(spark):
-    bodies = [[words(n), words("quote", 9)][: 1 + (n < 3)] for n in range(9)] + [[words("copy")]] * 4
+    bodies = [[words(n), words("quote", 9)][: 1 + (n < 3)] for n in range(9)]
+    bodies += [[words("copy")]] * 4
     pages = []
     for box in ("article", "div"):
         for body in bodies:

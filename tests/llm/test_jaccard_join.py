@@ -41,7 +41,8 @@ def corpus():
     texts += [prose(200 + n, 60 + n, vocabulary=2) for n in range(40)]
     texts += [prose(4, 104), prose(4, 84), prose(5, 104), prose(5, 83)]
     texts += [prose(6, 60_000), prose(6, 55_000)]
-    joined = [*map(" ".join, texts), None, None, "", " \t\n", "a B", "A\x0b\x0cb", "a\xa0b", "É", "é"]
+    joined = [*map(" ".join, texts), None, None, "", " \t\n"]
+    joined += ["a B", "A\x0b\x0cb", "a\xa0b", "É", "é"]
     return dict(zip(chance.sample(range(-500, 10**12), len(joined)), joined))
 
 

@@ -111,7 +111,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict. The URLs that `URL_RULES` decide teach the trees that judge the others."""
+    """Each page's verdict. URLs that `URL_RULES` decide teach the trees that judge the rest."""
     rules = spark.createDataFrame(pa.table([*zip(*URL_RULES)], ["host", "path", "verdict"]))
     ruled = stage(apply_rules(table(spark, data_dir, "pages"), rules)).rows
     return judge_urls(ruled, fit_url_model(ruled.selectExpr("url", "verdict = 'block' AS blocked")))

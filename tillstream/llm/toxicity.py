@@ -9,7 +9,7 @@ one word, and the toxic dictionary learns from the words that set toxic document
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,32 +22,39 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import owners_of
+from tillstream.llm.arrays import run_starts
 from tillstream.llm.characters import PlainWords
 from tillstream.llm.frames import join_side, whole_text
 from tillstream.llm.tasks import bounded_slices, per_worker
 
 # The most labelled documents, and bytes of their text, that are learned from in each class.
-SAMPLE_DOCUMENTS = 3000
-SAMPLE_BYTES = 8 * 2**20
+SAMPLE_DOCUMENTS = 2000
+SAMPLE_BYTES = 5 * 2**20
 CUTOFF = 0.5
 
 _WINDOW_BYTES = 32
+_STRETCH_WORDS = 512
 _TOXIC_DICTIONARY_BYTES, _ORDINARY_DICTIONARY_BYTES = 2**15, 2**13
 _CACHED_WORDS = 2**18
 _THRESHOLDS = np.arange(1, 11)
-_STEM_LENGTHS = (4, 5, 7)
+_STEM_LENGTHS = (3, 4, 5, 7, None)
 # How many times likelier in toxic documents a stem must be, and how surprising its count.
-_MIN_LIFT, _MIN_SURPRISE = 15, 6
+_MIN_LIFT, _MIN_SURPRISE = 10, 6
 _FOLDS = 3
 _RIDGE = 0.1
 
 
+def _bracketed(words: bytes) -> bytes:
+    """Mark where words begin and end, so that a whole word matches better than a part of one."""
+    return words.replace(b" ", b"> <")
+
+
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=4, search_log=3, hash_log=17, chain_log=16
+        strategy=zstandard.STRATEGY_BTLAZY2, min_match=5, search_log=7, hash_log=17, chain_log=16
     )
-    primer = zstandard.ZstdCompressionDict(dictionary)
+    # Only a dictionary's content is used. Its entropy tables would add noise to so few bytes.
+    primer = zstandard.ZstdCompressionDict(_bracketed(dictionary), zstandard.DICT_TYPE_RAWCONTENT)
     primer.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=primer, compression_params=settings).compress
 
@@ -58,7 +65,7 @@ class _Gauge:
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.plain = PlainWords()
         self._toxic, self._ordinary = _compressor(toxic), _compressor(ordinary)
-        self._gain = lru_cache(_CACHED_WORDS)(self._best_gain)
+        self.gain = lru_cache(_CACHED_WORDS)(self._best_gain)
 
     def _best_gain(self, word: bytes) -> int:
         """A long word, such as a phrase in a script without spaces, has overlapping windows."""
@@ -66,25 +73,31 @@ class _Gauge:
             starts = range(0, len(word) - _WINDOW_BYTES // 2, _WINDOW_BYTES // 2)
             return max(self._best_gain(word[start : start + _WINDOW_BYTES]) for start in starts)
         # Without padding, zstandard would store so short a window as it is.
-        window = b"\0 " + word + b" " + bytes(24)
+        window = _bracketed(b"\0 " + word + b" ") + bytes(24)
         return len(self._ordinary(window)) - len(self._toxic(window)) if word else 0
 
     def profiles(self, plain_texts: Sequence[str]) -> np.ndarray:
-        """For each text, its number of words, and of distinct words that reach each threshold."""
+        """For each text, its number of words and, for each threshold, the most distinct words that
+        reach it in any one stretch. So the rest of a long text doesn't dilute a toxic passage."""
         split = pc.split_pattern(pa.array(plain_texts, pa.binary()), " ")
         words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        gains = np.fromiter(map(self._gain, words.dictionary.to_pylist()), np.int64)
+        gains = np.fromiter(map(self.gain, words.dictionary.to_pylist()), np.int64)
         entries = words.indices.to_numpy()
-        cells = (owners_of(bounds) * len(gains) + entries)[gains[entries] > 0]
-        owners, entries = np.divmod(np.unique(cells), len(gains))
-        hits = (np.bincount(owners[gains[entries] >= x], minlength=len(split)) for x in _THRESHOLDS)
-        return np.column_stack([np.diff(bounds) - 2, *hits])
+        places = np.flatnonzero(gains[entries] >= _THRESHOLDS[0])
+        owners = np.searchsorted(bounds, places, "right") - 1
+        stretches = places - (places - bounds[owners]) % _STRETCH_WORDS
+        firsts = np.unique(stretches * len(gains) + entries[places], return_index=True)[1]
+        reached = gains[entries[places[firsts]], None] >= _THRESHOLDS
+        starts = run_starts(stretches[firsts])
+        hits = np.zeros((len(split), len(_THRESHOLDS)), np.int64)
+        np.maximum.at(hits, owners[firsts[starts]], np.add.reduceat(reached.astype(int), starts))
+        return np.column_stack([np.diff(bounds) - 2, hits])
 
 
 def _features(profiles: np.ndarray, threshold: int) -> np.ndarray:
-    words, hits, strong_hits = profiles[:, [0, threshold, threshold + 2]].T
-    counts = np.log1p([hits, strong_hits, words / 100, 100 * hits / (words + 10)])
-    return np.column_stack([np.ones(len(profiles)), hits > 0, *counts])
+    """The hits at the threshold and the next two, and the length that gives room for stray ones."""
+    hits, room = profiles[:, threshold : threshold + 3], profiles[:, 0].clip(max=4 * _STRETCH_WORDS)
+    return np.column_stack([np.ones(len(profiles)), np.log1p(hits), np.log1p(room / 100)])
 
 
 def _probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -141,23 +154,26 @@ def _sample(
     return sample["text"].to_pylist(), np.array(sample["toxic"].to_pylist(), bool), share
 
 
-def _stems(words: set[str]) -> set[str]:
-    """The beginnings of words, and the whole words with their closing space."""
-    closed = {f"{word} " for word in words}
-    return closed.union(*({word[:length] for word in closed} for length in _STEM_LENGTHS))
-
-
 def _stem_holders(texts: list[str], toxic: np.ndarray) -> dict[str, np.ndarray]:
-    """The numbers of the texts that hold each stem that at least three toxic texts have."""
-    counts: Counter[str] = Counter()
-    for text in compress(texts, toxic):
-        counts.update(_stems(set(text.split())))
-    frequent = {stem for stem, count in counts.items() if count >= 3}
-    holders = defaultdict(list)
+    """For each stem that recurs in toxic texts, a text's number for each of its words that has it.
+
+    Stems are the beginnings of words, and the whole words with their closing space.
+    """
+    word_holders = defaultdict(list)
     for number, text in enumerate(texts):
-        for stem in _stems(set(text.split())) & frequent:
-            holders[stem].append(number)
-    return {stem: np.array(numbers, np.int32) for stem, numbers in holders.items()}
+        for word in set(text.split()):
+            word_holders[word].append(number)
+    holders = defaultdict(list)
+    while word_holders:
+        word, numbers = word_holders.popitem()
+        for stem in {f"{word} "[:length] for length in _STEM_LENGTHS}:
+            holders[stem] += numbers
+    toxic_texts = set(np.flatnonzero(toxic).tolist())
+    return {
+        stem: np.array(numbers, np.int32)
+        for stem, numbers in holders.items()
+        if len(toxic_texts.intersection(numbers)) >= 3
+    }
 
 
 def _telling_stems(holders: dict, toxic: np.ndarray, ordinary: np.ndarray) -> set[str]:
@@ -171,13 +187,14 @@ def _telling_stems(holders: dict, toxic: np.ndarray, ordinary: np.ndarray) -> se
     for stem, numbers in holders.items():
         if len(numbers) >= min_count:
             inside, outside = (np.count_nonzero(mask[numbers]) for mask in (toxic, ordinary))
-            if inside >= max(min_count, _MIN_LIFT * odds * outside):
-                ranked.append((-inside / (outside + 1), -len(stem), stem))
+            if (merit := inside - _MIN_LIFT * odds * outside) >= min_count:
+                ranked.append((-merit, -len(stem), stem))
     unexplained, chosen = toxic.astype(float), set()
     for *_, stem in sorted(ranked):
-        if unexplained[holders[stem]].sum() >= max(1, len(holders[stem]) / 8):
+        numbers = np.unique(holders[stem])
+        if unexplained[numbers].sum() >= max(1.5, len(numbers) / 8):
             chosen.add(stem)
-            unexplained[holders[stem]] /= 2
+            unexplained[numbers] /= 2
     return chosen
 
 
@@ -199,10 +216,15 @@ def _dictionaries(
     for text in compress(texts, toxic):
         words = (f"{word} " for word in dict.fromkeys(text.split()))
         spans.append(" " + "".join(word for word in words if word.startswith(beginnings)))
-    return (
-        _trained(spans, _TOXIC_DICTIONARY_BYTES),
-        _trained([*compress(texts, ordinary)], _ORDINARY_DICTIONARY_BYTES),
-    )
+    abusive = _trained(spans, _TOXIC_DICTIONARY_BYTES)
+    common = _trained([*compress(texts, ordinary)], _ORDINARY_DICTIONARY_BYTES)
+
+    # The ordinary dictionary also learns the harmless words that merely resemble abuse.
+    gain = _Gauge(abusive, common).gain
+    harmless = {word for text in compress(texts, ordinary) for word in text.split()}
+    lookalikes = sorted(f"{word} " for word in harmless if gain(word.encode()) > 1)
+    lessons = "".join(word for word in lookalikes if not word.startswith(beginnings))
+    return abusive, common + f" {lessons}{' ' * 8}".encode()
 
 
 def _logistic(features: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, np.ndarray]:
