@@ -49,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece `ids` and `n_tokens`, and whether they make the `round_trip`."""
+    """Each document's SentencePiece `ids` and `n_tokens`, and whether they `round_trip`."""
     return encode_documents(docs, tokenizer_file(PIECE_MODEL_FILE))
 
 
