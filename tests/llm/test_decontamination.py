@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, frame, prose, stored
-from tillstream.llm import queries
+from tillstream.llm.__main__ import main
 from tillstream.llm.decontamination import best_edit_distance, find_test_items
 
 ITEMS = "item_id bigint, text string"
@@ -52,8 +52,9 @@ def test_an_empty_side_gives_no_matches(spark):
         assert find_test_items(frame(spark, docs), frame(spark, items, ITEMS)).collect() == []
 
 
-def test_the_query_flags_every_verbatim_item_and_hardly_anything_else(spark, generated):
-    found = by_id(queries.benchmark_leaks(spark, generated))
+def test_the_query_flags_every_verbatim_item_and_hardly_anything_else(spark, generated, tmp_path):
+    main(["benchmark_leaks", "--data", generated, "--output", f"{tmp_path}/leaks"])
+    found = by_id(spark.read.parquet(f"{tmp_path}/leaks"))
     items, leaked = stored(generated, "benchmark"), 0
     for doc in stored(generated, "documents"):
         verbatim = {item["item_id"] for item in items if item["text"] in doc["text"]}
