@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import HEADER, at, export_of, line
+from tests.samples import HEADER, at, csv_bytes, export_of, line
 from tillstream.jobs.split import Landing, extract_subsets
 from tillstream.schemas import INVOICE_COLUMNS
+from tillstream.sources.exports import read_export
 from tillstream.storage import csv_files
 
 
@@ -109,3 +110,21 @@ def test_subsets_are_written_with_a_header_even_if_empty(spark, tmp_path):
     assert rows_of(chosen.select("subset", "line_id")) == [("region", 1)]
     assert len(all_records(tmp_path / "region")) == 1
     assert list(read_files(tmp_path / "day")) == [(HEADER, [])]
+
+
+def test_quoted_line_ends_of_a_csv_export_survive_both_splits(spark, tmp_path):
+    texts = ["a\r\nb", "a\nb", "a\rb"]
+    (tmp_path / "export.csv").write_bytes(csv_bytes([line(description=text) for text in texts]))
+    export, landing = read_export(spark, f"{tmp_path}/export.csv"), Landing(spark, tmp_path / "out")
+    landing.split_by_country(export)
+    landing.split_by_day(export)
+    for lines in (landing.country_lines(), landing.day_lines()):
+        assert_same_rows(lines.select("description"), [(text,) for text in texts])
+
+
+def test_the_first_day_of_an_export_in_several_files_is_that_of_the_first_file(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_bytes(csv_bytes([line(invoice_date="2024-04-09 08:00:00")]))
+    (tmp_path / "part-1.csv").write_bytes(csv_bytes([line()] * 100))
+    landing = Landing(spark, tmp_path / "out")
+    landing.split_by_day(read_export(spark, f"{tmp_path}/part-*.csv"), max_days=1)
+    assert rows_of(landing.day_lines().select("day_text")) == [("2024-04-09",)]

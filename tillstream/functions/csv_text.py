@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import decode_utf8
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # A quote is special only at the start of a field. One that never closes runs to the end.
 _QUOTED = r'"(?:[^"]+|"")*+"?+'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*"
-_RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
+RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
 
 # The text up to a doubled quote, or up to the closing quote and then all that follows it.
 _QUOTED_PIECE = r'(?s)(?!\z)(?:\A")?+([^"]*)(?:"(")|"?(.*))'
@@ -22,8 +22,8 @@ _QUOTED_PIECE = r'(?s)(?!\z)(?:\A")?+([^"]*)(?:"(")|"?(.*))'
 
 def file_text(content: Column) -> Column:
     """A file's bytes as text without a byte-order mark; null unless wholly valid UTF-8."""
-    marked = F.substring(content, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
-    unmarked = F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))
+    marked = F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
+    unmarked = F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))
     return decode_utf8(F.when(marked, unmarked).otherwise(content))
 
 
@@ -34,12 +34,12 @@ def first_line(text: Column) -> Column:
 
 def first_record(text: Column) -> Column:
     """The first of the `split_records`, or empty text if there is none."""
-    return F.regexp_extract(text, _RECORD, 0)
+    return F.regexp_extract(text, RECORD, 0)
 
 
 def split_records(text: Column) -> Column:
     """The records of a text. Empty lines are skipped, and a quoted line break ends no record."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:
@@ -48,19 +48,19 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's value: without enclosing quotes and line breaks, and doubled quotes made single."""
+def field_value(field: Column, dropping: str = "") -> Column:
+    """A field without its quotes, doubled ones made single, `dropping` some quoted characters."""
     value = F.regexp_replace(field, _QUOTED_PIECE, "$1$2$3")
-    for line_break in "\r\n":
-        value = F.replace(value, F.lit(line_break))
+    for character in dropping:
+        value = F.replace(value, F.lit(character))
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
+def unquote(field: Column) -> Column:
+    """A field's value without its line breaks."""
+    return field_value(field, dropping="\r\n")
+
+
 def header_names(record: Column) -> Column:
     """The column names in a header record."""
     return F.transform(split_fields(record), unquote)
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quote open, so that the record goes on."""
-    return line.contains('"') & (first_record(F.concat(line, F.lit("\n"))) != line)

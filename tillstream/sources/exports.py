@@ -1,21 +1,13 @@
 """The invoice export, delivered as CSV with a header, as Parquet, or as a catalog table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.csv_text import ends_inside_quotes
+from tillstream.operators.column_types import with_inferred_types
 from tillstream.schemas import CSV_NAMES, INVOICE_COLUMNS, require_columns
-from tillstream.sources.large_csv import read_large_csv
-from tillstream.storage.csv_files import DIALECT, list_files
-
-log = logging.getLogger(__name__)
+from tillstream.sources.csv_ranges import read_csv
 
 FORMATS = ("csv", "parquet", "table")
-# Sharing a file takes about ten times the work, which pays only for a large one on many cores.
-LARGE_FILE_BYTES = 2**30
-MANY_CORES = 32
 
 
 def as_export(rows: DataFrame) -> DataFrame:
@@ -34,41 +26,18 @@ def as_export(rows: DataFrame) -> DataFrame:
     )
 
 
-def _is_worth_sharing(spark: SparkSession, source: str) -> bool:
-    if spark.sparkContext.defaultParallelism < MANY_CORES:
-        return False
-    files = list_files(spark, source).take(2)
-    return len(files) == 1 and files[0]["size_bytes"] > LARGE_FILE_BYTES
-
-
-def _read_csv(spark: SparkSession, source: str, multi_line: bool | None) -> DataFrame:
-    if multi_line is None:
-        multi_line = not spark.read.text(source).where(ends_inside_quotes(F.col("value"))).isEmpty()
-        if multi_line and _is_worth_sharing(spark, source):
-            if (records := read_large_csv(spark, source)) is not None:
-                return records
-            log.warning("%s has unsound quotes or line ends, so one task has to read it", source)
-    # Without `enforceSchema`, a file whose header differs from the first one's is an error.
-    return spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(source)
-
-
-def read_export(
-    spark: SparkSession,
-    source: str,
-    source_format: str | None = None,
-    multi_line: bool | None = None,
-) -> DataFrame:
-    """Read an export; the format is Parquet if the name says so, and CSV otherwise.
-
-    Spark's reader can share a CSV file among tasks only if no value has a line break. Unless
-    `multi_line` tells, a first pass looks for one. If there is one, each file is read by one task,
-    except that a cluster shares a single large file through `read_large_csv`.
-    """
+def read_export(spark: SparkSession, source: str, source_format: str | None = None) -> DataFrame:
+    """Read an export; the format is Parquet if the name says so, and CSV otherwise."""
     source_format = source_format or ("parquet" if source.endswith(".parquet") else "csv")
     if source_format == "csv":
-        return as_export(_read_csv(spark, source, multi_line).fillna(""))
+        return as_export(read_csv(spark, source))
     if source_format == "parquet":
         return as_export(spark.read.parquet(source))
     if source_format == "table":
         return as_export(spark.table(source))
     raise ValueError(f"the format must be one of {FORMATS}, not {source_format!r}")
+
+
+def typed_export(export: DataFrame) -> DataFrame:
+    """An export in which numbers are numbers and missing values null, by each column's content."""
+    return with_inferred_types(as_export(export), INVOICE_COLUMNS)
