@@ -15,8 +15,6 @@ from tillstream.functions.times import utc_day
 from tillstream.storage.scratch import save
 
 HOLDOUT_DAYS = 60
-# Older days count as this old, so that a till with a reset clock doesn't skew a customer.
-MEMORY_DAYS = 730
 _RECENT_SPANS = (30, 90, 180)
 # Added to the span of a customer's purchases, so that a single one also gives a usual gap.
 _PRIOR_SPAN_DAYS = 30
@@ -53,8 +51,7 @@ class PurchaseDays:
         """
         age = cutoff - F.col("day")
         past = age >= 0
-        remembered_age = F.when(past, F.least(age, F.lit(MEMORY_DAYS)))
-        recency, tenure, days = F.min(remembered_age), F.max(remembered_age), F.count_if(past)
+        recency, tenure, days = F.min(F.when(past, age)), F.max(F.when(past, age)), F.count_if(past)
         usual_gaps_passed = recency * days / (tenure - recency + _PRIOR_SPAN_DAYS)
         features = (
             recency,

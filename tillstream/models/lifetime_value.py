@@ -1,37 +1,47 @@
 """What each customer can be expected to spend in future."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import round_to_cents
+from tillstream.functions.numbers import ratio_or_zero
 from tillstream.models.holdout import HOLDOUT_DAYS, PurchaseDays, fit_customer_model
 
 # A customer's spend per purchase day starts from the overall mean, weighted like this many days.
 PRIOR_DAYS = 3
-# Days count with at most this many times the 90th percentile, which tames mistyped quantities.
-SPEND_CEILING = 20
-# However loyal customers have been so far, some of their buying is assumed to fade each period.
-MAX_RETENTION = 0.95
+# Large orders are rare, so their overall rate weighs like this many days of a customer's own.
+PRIOR_DAYS_OF_LARGE_ORDERS = 100
+# What a day's spending has beyond this quantile of all days is its large part.
+LARGE_ORDER_QUANTILE = 0.99
 
 
 def _spend_per_day(purchases: PurchaseDays) -> DataFrame:
-    high = purchases.rows.agg(F.percentile_approx("sales", 0.9)).first()[0] or 0.0
-    spend = F.least("sales", F.lit(high * SPEND_CEILING))
-    overall = purchases.rows.agg(F.avg(spend)).first()[0] or 0.0
-    typical = (F.sum(spend) + overall * PRIOR_DAYS) / (F.count("*") + PRIOR_DAYS)
-    return purchases.rows.groupBy("customer_id").agg(typical.alias("spend_per_day"))
+    """All spending counts. A customer's own history says more about its usual part than about its
+    large part, which is expected in the same proportion as overall until that history is long."""
+    edge = purchases.rows.agg(F.percentile_approx("sales", LARGE_ORDER_QUANTILE)).first()[0]
+    usual = F.least("sales", F.lit(edge))
+    large = F.col("sales") - usual
+    overall = purchases.rows.agg(F.avg(usual), ratio_or_zero(F.sum(large), F.sum(usual))).first()
+
+    def blended(part: Column, prior: Column, weight: int) -> Column:
+        return (F.sum(part) + prior * weight) / (F.count("*") + weight)
+
+    typical = blended(usual, F.lit(overall[0] or 0.0), PRIOR_DAYS)
+    extra = blended(large, typical * overall[1], PRIOR_DAYS_OF_LARGE_ORDERS)
+    return purchases.rows.groupBy("customer_id").agg((typical + extra).alias("spend_per_day"))
 
 
 def _retention(purchases: PurchaseDays, period_days: int) -> float:
-    """Purchase days in the last period over those in the one before, of customers known by then."""
+    """The share of one period's purchase days whose customers bought again in the last period.
+
+    By Laplace's rule, so it also has a value without any history, and never reaches 1.
+    """
     periods_ago = F.floor((purchases.last_day - F.col("day")) / period_days)
     customers = purchases.rows.groupBy("customer_id").agg(
-        F.count_if(periods_ago == 0).alias("last"),
-        F.count_if(periods_ago == 1).alias("before"),
-        F.max(periods_ago >= 2).alias("known"),
+        F.max(periods_ago == 0).alias("returned"), F.count_if(periods_ago == 1).alias("days")
     )
-    ratio = customers.where("known").agg(F.try_divide(F.sum("last"), F.sum("before"))).first()[0]
-    return MAX_RETENTION if ratio is None else min(ratio, MAX_RETENTION)
+    kept, earlier = customers.selectExpr("sum(if(returned, days, 0))", "sum(days)").first()
+    return ((kept or 0) + 1) / ((earlier or 0) + 2)
 
 
 def lifetime_values(

@@ -4,7 +4,9 @@ A product's score for a customer is the share of all customers who buy it, plus,
 customer's lines, the confidence of the rule "who buys that also buys this on the same invoice".
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ MIN_SHARED_BASKETS = 3
 MIN_CONFIDENCE = 0.1
 
 _PAIR = ["customer_id", "stock_code"]
+_TOP_LANES = 256
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class RecommendationTest:
     baseline_hits: int
 
 
-def _rules(history: DataFrame) -> DataFrame:
+def _rules(history: DataFrame, min_shared_baskets: int, min_confidence: float) -> DataFrame:
     """The `confidence` with which each product `bought` leads to another `stock_code`."""
     directions = (
         F.struct(
@@ -42,8 +45,8 @@ def _rules(history: DataFrame) -> DataFrame:
         )
         for given, other in ("ab", "ba")
     )
-    rules = Baskets(history).pair_counts(MIN_SHARED_BASKETS).select(F.inline(F.array(*directions)))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    rules = Baskets(history).pair_counts(min_shared_baskets).select(F.inline(F.array(*directions)))
+    return rules.where(F.col("confidence") >= min_confidence)
 
 
 def _best_sellers(customers: DataFrame, chart: DataFrame, places: int) -> DataFrame:
@@ -53,7 +56,12 @@ def _best_sellers(customers: DataFrame, chart: DataFrame, places: int) -> DataFr
     the purchases, not with customers times products.
     """
     needed = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("place")
-    return customers.select("customer_id", needed).join(chart, "place").select(*_PAIR)
+    # Every customer needs the top places, so those are copied to lanes that share the customers.
+    lanes = F.ceil(_TOP_LANES * places / F.greatest(F.col("place"), F.lit(places)))
+    wanted = customers.select("customer_id", needed)
+    wanted = wanted.withColumn("lane", F.pmod(F.xxhash64("customer_id"), lanes))
+    offered = chart.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return wanted.join(offered, ["place", "lane"]).select(*_PAIR)
 
 
 def _first(candidates: DataFrame, merit: str, places: int) -> DataFrame:
@@ -62,7 +70,7 @@ def _first(candidates: DataFrame, merit: str, places: int) -> DataFrame:
     return ranked.where(F.col("pick_no") <= places)
 
 
-def _candidates(history: DataFrame, owned: DataFrame, places: int) -> DataFrame:
+def _candidates(find_rules: Callable[[], DataFrame], owned: DataFrame, places: int) -> DataFrame:
     """New products for each customer, with their `score` and their number of `buyers`.
 
     They are all that a rule suggests, and the best sellers. No other product can beat those.
@@ -70,8 +78,8 @@ def _candidates(history: DataFrame, owned: DataFrame, places: int) -> DataFrame:
     buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     best_first = [F.desc("buyers"), "stock_code"]
     rules, customers, chart = side_by_side(
-        history.sparkSession,
-        lambda: lookup(_rules(history)),
+        owned.sparkSession,
+        lambda: lookup(find_rules()),
         lambda: save(owned.groupBy("customer_id").count()),
         lambda: lookup(with_running_totals(buyers, [], best_first, place=F.lit(1))),
     )
@@ -95,11 +103,16 @@ def _candidates(history: DataFrame, owned: DataFrame, places: int) -> DataFrame:
 
 
 def recommend_products(
-    lines: DataFrame, places: int = 10, holdout_days: int = HOLDOUT_DAYS
+    lines: DataFrame,
+    places: int = 10,
+    holdout_days: int = HOLDOUT_DAYS,
+    min_shared_baskets: int = MIN_SHARED_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> RecommendationTest:
     """Pick the best-scoring new products for each customer in cleaned lines.
 
-    The last `holdout_days` serve only to count hits; pass 0 to learn from everything.
+    The last `holdout_days` serve only to count hits; pass 0 to learn from everything. A rule needs
+    `min_shared_baskets` invoices with both of its products, and `min_confidence`.
     """
     known = lines.where(is_known("stock_code")).withColumn("day", day_number("invoice_date"))
     dated = save(known.select(*_PAIR, "invoice_no", "day"), last=F.max("day"))
@@ -111,7 +124,8 @@ def recommend_products(
     ).rows
     owned, bought_later = purchases.where("lines > 0"), purchases.where("later_lines > 0")
 
-    candidates = save(_candidates(dated.rows.where(in_history), owned, places)).rows
+    find_rules = partial(_rules, dated.rows.where(in_history), min_shared_baskets, min_confidence)
+    candidates = save(_candidates(find_rules, owned, places)).rows
     picks = save(_first(candidates, "score", places)).rows
     hits, baseline_hits = side_by_side(
         lines.sparkSession,
