@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillstream.operators.tiles import tiled_join
 from tillstream.plans.catalog import named_queries
 from tillstream.session import tuned
 
@@ -62,3 +64,20 @@ def test_window_totals_read_only_what_they_need_and_parse_it_once(explained):
 
 def test_reconciling_notifications_leaves_the_file_bytes_unread(explained):
     assert "file_bytes" not in explained("reconcile_notifications", "formatted")
+
+
+@pytest.mark.parametrize(
+    "of", ["distinct_customers", "rolling_active_customers", "sales_quantiles"]
+)
+def test_sketches_are_merged_in_two_levels_without_narrowing_the_scan(explained, of):
+    plan = explained(f"approx_{of}")
+    assert "Coalesce" not in plan and plan.count("FileScan") == 1
+    assert re.search(r"Exchange hashpartitioning\(.*merger", plan)
+
+
+def test_a_key_that_is_frequent_on_both_sides_of_a_join_is_shared_among_tasks(spark):
+    keyed = spark.range(450).selectExpr("if(id < 400, 0, id) AS key", "id")
+    pairs = tiled_join(keyed.toDF("key", "a"), keyed.toDF("key", "b"), ["key"], block_size=50)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 400 * 400 + 50
+    assert max(per_task) < sum(per_task) / 3

@@ -3,7 +3,7 @@
 All take cleaned lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_day, utc_month
@@ -11,7 +11,7 @@ from tillstream.operators.grains import aggregate_grains
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-# Quantiles are off by at most one part in this many of the lines.
+# A quantile sketch is off by at most one part in this many of its lines.
 QUANTILE_ACCURACY = 5000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_KEY_KINDS = {"customer": "customer_id", "country": "country", "product": "stock_code"}
@@ -19,13 +19,17 @@ HEAVY_KEY_KINDS = {"customer": "customer_id", "country": "country", "product": "
 # A frequent-items sketch of this capacity has 8192 counters and errs by 0.043% of lines at most.
 _TRACKED_KEYS = 6000
 _SKETCH_MERGERS = 256
-_SKETCHING_TASKS_PER_CORE = 4
+# A merger passes on this many evenly spaced values of a country, each with its share of the lines.
+_SUMMARY_POINTS = 2500
 
 
-def _in_few_tasks(lines: DataFrame) -> DataFrame:
-    """One task merges a key's sketches, so their number must follow the cores and not the input."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.coalesce(cores * _SKETCHING_TASKS_PER_CORE)
+def _per_merger(lines: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by keys and by a merger, which takes in the sketches of some of the tasks.
+
+    A second aggregation combines the mergers, so no task has to take in one sketch per input split.
+    """
+    dealt = lines.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+    return dealt.groupBy(*keys, "merger")
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -40,9 +44,12 @@ def _estimate(sketches: Column | str) -> Column:
 def distinct_customers(lines: DataFrame) -> DataFrame:
     """Distinct customers and invoices per country and month, per either, and overall."""
     month = utc_month("invoice_date").alias("sales_month")
-    cells = _in_few_tasks(lines).groupBy("country", month).agg(
-        _distinct_sketch("customer_id").alias("customers"),
-        _distinct_sketch("invoice_no").alias("invoices"),
+    counted = {"customers": "customer_id", "invoices": "invoice_no"}
+    cells = (
+        _per_merger(lines, "country", month)
+        .agg(*(_distinct_sketch(column).alias(name) for name, column in counted.items()))
+        .groupBy("country", "sales_month")
+        .agg(*(F.hll_union_agg(name).alias(name) for name in counted))
     )
     grains = {
         "country_month": ["country", "sales_month"],
@@ -50,14 +57,17 @@ def distinct_customers(lines: DataFrame) -> DataFrame:
         "month": ["sales_month"],
         "all": [],
     }
-    estimates = {name: _estimate(name) for name in ("customers", "invoices")}
+    estimates = {name: _estimate(name) for name in counted}
     return aggregate_grains(cells, grains, **estimates)
 
 
 def active_customers(lines: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
     """For each trading day, the distinct customers in each span of calendar days ending with it."""
-    days = _in_few_tasks(lines).groupBy(utc_day("invoice_date").alias("day")).agg(
-        F.count("*").alias("lines"), _distinct_sketch("customer_id").alias("customers")
+    days = (
+        _per_merger(lines, utc_day("invoice_date").alias("day"))
+        .agg(F.count("*").alias("lines"), _distinct_sketch("customer_id").alias("customers"))
+        .groupBy("day")
+        .agg(F.sum("lines").alias("lines"), F.hll_union_agg("customers").alias("customers"))
     )
     age = F.col("age")
     return (
@@ -76,28 +86,34 @@ def active_customers(lines: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> D
 
 def sales_quantiles(lines: DataFrame) -> DataFrame:
     """The median and the upper tail of line sales in each country. Pass finite sales only."""
-    quantiles = F.percentile_approx("sales", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return _in_few_tasks(lines).groupBy("country").agg(
-        F.count("*").alias("line_count"),
-        *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
+    steps = ", ".join(f"{(point + 0.5) / _SUMMARY_POINTS}D" for point in range(_SUMMARY_POINTS))
+    points = F.percentile_approx("sales", F.expr(f"array({steps})"), QUANTILE_ACCURACY)
+    country = Window.partitionBy("country")
+    share = F.sum("weight").over(country.orderBy("sales")) / F.sum("weight").over(country)
+    values = (
+        _per_merger(lines, "country")
+        .agg(F.count("*").alias("weight"), points.alias("points"))
+        .select("country", "weight", F.explode("points").alias("sales"))
+        .groupBy("country", "sales")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("share", share)
+    )
+    return values.groupBy("country").agg(
+        F.expr(f"sum(weight) div {_SUMMARY_POINTS} AS line_count"),
+        *(F.expr(f"min(if(share >= {q}, sales, NULL)) AS {name}") for name, q in QUANTILES.items()),
     )
 
 
 def heavy_keys(lines: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """The customers, countries and products on at least `share` of all lines.
 
-    Keys that fall short by less than `slack` may appear too. The tasks' sketches are merged in
-    two steps, so that no task has to take in all of them.
+    Keys that fall short by less than `slack` may appear too.
     """
     keyed = lines.select(*(F.col(column).alias(kind) for kind, column in HEAVY_KEY_KINDS.items()))
-    partial = (
-        keyed.unpivot([], list(HEAVY_KEY_KINDS), "key_kind", "key")
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("key_kind", "merger")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(key, {_TRACKED_KEYS})").alias("sketch"),
-            F.count("*").alias("lines"),
-        )
+    keys = keyed.unpivot([], list(HEAVY_KEY_KINDS), "key_kind", "key")
+    partial = _per_merger(keys, "key_kind").agg(
+        F.expr(f"approx_top_k_accumulate(key, {_TRACKED_KEYS})").alias("sketch"),
+        F.count("*").alias("lines"),
     )
     merged = partial.groupBy("key_kind").agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS})").alias("sketch"),

@@ -2,12 +2,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.baskets import Baskets
 from tillstream.operators.running import with_running_totals
-from tillstream.operators.tiles import BLOCK_SIZE, spread, tiled_pairs
+from tillstream.operators.tiles import BLOCK_SIZE, spread, tiled_join, tiled_pairs
 from tillstream.storage.scratch import lookup, save
 
 # A pair at a similarity of 0.8 shares a band with probability 1 - (1 - 0.8**6)**15, above 98.9%.
@@ -15,6 +15,8 @@ BANDS = 15
 HASHES_PER_BAND = 6
 CROWD_SIZE = 64
 
+_REMEMBERED_PRODUCTS = 16
+
 
 def _signed(members: DataFrame) -> DataFrame:
     """Each invoice's number of `products`, a 128-bit digest of its `content`, and its `bands`."""
@@ -46,7 +48,9 @@ def _signatures(baskets: Baskets, min_products: int, block_size: int) -> DataFra
     return ordinary.unionByName(_signed(members.where(F.col("size") > block_size)))
 
 
-def _pairs_in_crowds(baskets: Baskets, crowded: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_in_crowds(
+    baskets: Baskets, crowded: DataFrame, threshold: Fraction, block_size: int
+) -> DataFrame:
     """The pairs in crowded bands that can be similar, without looking at the others.
 
     Crowds form around a common core of products. With products ordered rarest first, two similar
@@ -58,21 +62,32 @@ def _pairs_in_crowds(baskets: Baskets, crowded: DataFrame, threshold: Fraction)
     listed = listed.join(baskets.products.for_join(), "stock_code")
     ranked = with_running_totals(listed, ["invoice_no"], ["baskets", "stock_code"], place=F.lit(1))
 
+    # A pair is left to an earlier band or product that it also shares, so that it comes up once.
+    def earlier(name: str, order: str, depth: int) -> Column:
+        before = Window.partitionBy("invoice_no").orderBy(order).rowsBetween(-depth, -1)
+        return F.collect_list(name).over(before)
+
     def front(overlap: Fraction, side: str) -> DataFrame:
         from_here = F.col("products") - F.col("place") + 1
         enough = from_here * overlap.denominator >= F.col("products") * overlap.numerator
-        codes = ranked.where(enough).select("invoice_no", "stock_code")
+        rarer = earlier("stock_code", "place", _REMEMBERED_PRODUCTS).alias(f"{side}_codes")
+        codes = ranked.where(enough).select("invoice_no", "stock_code", rarer)
         bands = crowded.select("item.invoice_no", "group", F.col("item").alias(side))
-        return bands.join(codes, "invoice_no").drop("invoice_no")
+        bands = bands.withColumn(f"{side}_bands", earlier("group", "group", BANDS))
+        return save(bands.join(codes, "invoice_no").drop("invoice_no")).rows
 
-    smaller = save(front(2 * threshold / (1 + threshold), "low")).rows
-    larger = save(front(threshold, "high")).rows
-    met = smaller.join(larger, ["group", "stock_code"])
-    return met.where(F.col("low") < F.col("high")).select("low", "high")
+    smaller, larger = front(2 * threshold / (1 + threshold), "low"), front(threshold, "high")
+    return (
+        tiled_join(smaller, larger, ["group", "stock_code"], block_size)
+        .where("low < high")
+        .where("NOT arrays_overlap(low_bands, high_bands)")
+        .where("NOT arrays_overlap(low_codes, high_codes)")
+        .select("low", "high")
+    )
 
 
 def _candidates(
-    baskets: Baskets, distinct: DataFrame, threshold: Fraction, crowd_size: int
+    baskets: Baskets, distinct: DataFrame, threshold: Fraction, crowd_size: int, block_size: int
 ) -> DataFrame:
     """Pairs `low` and `high` of different baskets that share a band and are close in size."""
     basket = F.struct("products", "invoice_no").alias("item")
@@ -84,7 +99,7 @@ def _candidates(
     pairs = tiled_pairs(members.where(~is_crowd), None, crowd_size).drop("group")
     if (shared.figures["fullest"] or 0) > crowd_size:
         crowded = save(members.where(is_crowd)).rows
-        pairs = pairs.unionByName(_pairs_in_crowds(baskets, crowded, threshold))
+        pairs = pairs.unionByName(_pairs_in_crowds(baskets, crowded, threshold, block_size))
     smaller, larger = F.col("low.products"), F.col("high.products")
     return pairs.where(smaller * threshold.denominator >= larger * threshold.numerator).distinct()
 
@@ -146,7 +161,8 @@ def similar_baskets(
         .withColumn("similarity", F.lit(1.0))
     )
 
-    near = _verified(baskets, _candidates(baskets, distinct.rows, threshold, crowd_size), threshold)
+    candidates = _candidates(baskets, distinct.rows, threshold, crowd_size, block_size)
+    near = _verified(baskets, candidates, threshold)
     for side in ("low", "high"):
         alike = copies.for_join().toDF(side, "copy")
         widened = spread(near, "low", "high").join(alike, side, "left")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.storage.scratch import lookup
+
 BLOCK_SIZE = 1024
 
 
@@ -57,3 +59,28 @@ def tiled_pairs(members: DataFrame, large: DataFrame | None, block_size: int) ->
         )
     )
     return _pairs_within(blocks).unionByName(across)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """Join on keys that may be frequent on both sides. Reads both sides twice.
+
+    The rows of a key with more than `block_size` on a side are hashed into blocks of about that
+    size, and each block meets each of the other side in a tile that any task can take.
+    """
+    both = left.select(*keys, F.lit(0).alias("side")).union(right.select(*keys, F.lit(1)))
+    blocks = F.ceil(F.max("count") / block_size).alias("blocks")
+    frequent = both.groupBy(*keys, "side").count().where(F.col("count") > block_size)
+    frequent = lookup(frequent.groupBy(*keys).agg(blocks))
+    tile = [*keys, "left_block", "right_block"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(frequent, keys, "left").fillna({"blocks": 1})
+        block = F.pmod(F.xxhash64(*rows.columns), "blocks").alias(own)
+        every = F.expr(f"explode(sequence(0, blocks - 1)) AS {other}")
+        return spread(sized.select(*rows.columns, block, every), *tile)
+
+    return (
+        tiled(left, "left_block", "right_block")
+        .join(tiled(right, "right_block", "left_block").hint("merge"), tile)
+        .drop("left_block", "right_block")
+    )
