@@ -83,7 +83,7 @@ def test_deliveries_are_recorded_once_and_before_their_acknowledgement(spark, tm
     assert_same_rows(subscription.received(), expected)
 
 
-def test_pulls_move_past_acknowledged_and_hopeless_messages(spark, tmp_path):
+def test_a_message_comes_with_every_pull_until_it_is_acknowledged(spark, tmp_path):
     payloads = [b"third", b"\xff", b"second", b"fourth"]
     ages = [1, -1, 0, 1]
     waiting = [
@@ -93,7 +93,24 @@ def test_pulls_move_past_acknowledged_and_hopeless_messages(spark, tmp_path):
     messages = frame(spark, "notifications", waiting * 2)
 
     def pull():
-        pulled = Subscription(spark, tmp_path).pull(messages, max_messages=2, max_attempts=2)
+        pulled = Subscription(spark, tmp_path).pull(messages, max_messages=2)
         return [row.message_text for row in pulled.orderBy("pull_order").collect()]
 
-    assert [pull() for _ in range(4)] == [[None, "second"], [None, "third"], ["fourth"], []]
+    assert [pull() for _ in range(3)] == [[None, "second"], [None, "third"], [None, "fourth"]]
+    assert [pull() for _ in range(3)] == [[None]] * 3
+    Subscription(spark, tmp_path).acknowledge([1])
+    assert pull() == []
+
+
+def test_a_pull_no_longer_reads_a_file_in_which_nothing_waits(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "notifications")
+    inbox.deliver([notice(b"first")], [notice(b"second"), notice(b"third")])
+    subscription = Subscription(spark, tmp_path / "subscription")
+
+    def pull():
+        return subscription.pull(inbox.read(), max_messages=1).first().message_text
+
+    assert [pull(), pull()] == ["first", "second"]
+    # Corrupted for the test: reading it would fail.
+    (tmp_path / "notifications/1.parquet").write_bytes(b"no longer Parquet")
+    assert pull() == "third"

@@ -5,6 +5,7 @@ file ingest take any DataFrame of that shape, so a broker's connector can stand
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -127,6 +128,7 @@ class Subscription:
             f"message_id {id_type}, published_at timestamp, message_text string",
         )
         self.acknowledged = AppendTable(spark, self._folder / "acks", f"message_id {id_type}")
+        self._settled_files = AppendTable(spark, self._folder / "settled_files", "file string")
 
     @staticmethod
     def _decoded(messages: DataFrame) -> DataFrame:
@@ -143,30 +145,40 @@ class Subscription:
         checkpoint = self._folder / "checkpoint"
         return start_batches(self._decoded(messages), checkpoint, self._record, run)
 
-    def pull(
-        self, messages: DataFrame, max_messages: int = PULL_SIZE, max_attempts: int = 5
-    ) -> DataFrame:
+    def acknowledge(self, message_ids: Collection[int | str]) -> None:
+        """Acknowledge delivered messages by hand, such as those that can never be decoded."""
+        delivered = self.deliveries.read().select("message_id")
+        self.acknowledged.append(delivered.where(F.col("message_id").isin(*message_ids)).distinct())
+
+    def _oldest_waiting(self, messages: DataFrame, count: int) -> list:
+        """The ids of the oldest waiting messages. Notes the files in which none waits any more."""
+        acks = self.acknowledged.read().withColumn("done", F.lit(True))
+        offered = messages.select("file", "published_at", "message_id").distinct()
+        order = "done", "published_at", "message_id"
+        place = F.dense_rank().over(Window.partitionBy("file").orderBy(*order))
+        ranked = offered.join(acks, "message_id", "left").withColumn("place", place)
+        is_settled = F.expr("place = 1 AND done AND file != ''")
+        heads = save(ranked.where(F.col("place") <= count), settled=F.count_if(is_settled))
+        if heads.figures["settled"]:
+            self._settled_files.append(heads.rows.where(is_settled).select("file").distinct())
+        waiting = heads.rows.where("done IS NULL").select(*order[1:]).distinct()
+        return [row.message_id for row in waiting.orderBy(*order[1:]).take(count)]
+
+    def pull(self, messages: DataFrame, max_messages: int = PULL_SIZE) -> DataFrame:
         """Record, acknowledge and return the oldest waiting messages, with their `pull_order`.
 
-        A message that can't be decoded waits for the next pull, up to `max_attempts` deliveries.
-        After that it no longer blocks the others, and `received` shows it as unacknowledged.
+        A message that can't be decoded comes with every pull, until it is given to `acknowledge`.
+        Files of messages in which nothing waits any more are not read again.
         """
-        offered = messages.select("message_id", "published_at")
-        tried = self.deliveries.read().select("message_id", F.lit(1).alias("attempts"))
-        done = self.acknowledged.read().withColumn("attempts", F.lit(max_attempts))
-        oldest = (
-            offered.unionByName(tried.unionByName(done), allowMissingColumns=True)
-            .groupBy("message_id")
-            .agg(F.min("published_at").alias("since"), F.sum("attempts").alias("attempts"))
-            .where(F.isnotnull("since") & (F.zeroifnull("attempts") < max_attempts))
-            .orderBy("since", "message_id")
-            .limit(max_messages)
-            .select(
-                "message_id",
-                F.row_number().over(Window.orderBy("since", "message_id")).alias("pull_order"),
-            )
-        )
-        pulled = save(F.broadcast(oldest).join(self._decoded(messages), "message_id").distinct())
+        file = F.col("_metadata.file_path") if messages.inputFiles() else F.lit("")
+        if self._settled_files.sources():
+            # There are no more of these than files, which Spark lists in this process anyway.
+            settled = [row.file for row in self._settled_files.read().collect()]
+            messages = messages.where(~file.isin(settled))
+        oldest = self._oldest_waiting(messages.withColumn("file", file), max_messages)
+        order = F.array_position(F.lit(oldest), F.col("message_id")).cast("int").alias("pull_order")
+        chosen = self._decoded(messages.where(F.col("message_id").isin(oldest))).distinct()
+        pulled = save(chosen.select("message_id", order, "published_at", "message_text"))
         if pulled.count:
             self._record(pulled.rows.drop("pull_order"), Load(unique_name()))
         else:
