@@ -56,3 +56,15 @@ def test_customer_history_refuses_a_load_out_of_order(spark, tmp_path):
     stats.apply(cleaned(spark, APRIL))
     with pytest.raises(ValueError, match="2024-03 can't follow 2024-04"):
         stats.apply(cleaned(spark, MARCH))
+
+
+@pytest.mark.parametrize(
+    "kind", [loads.CountrySalesLog, loads.CustomerWindowSales, loads.CustomerStats]
+)
+def test_a_load_that_comes_again_with_other_lines_is_refused(spark, tmp_path, kind):
+    kind(spark, tmp_path / "table").apply(cleaned(spark, MARCH))
+    for changed in (MARCH * 2, [MARCH[0] | {"description": "OTHER"}]):
+        table = kind(spark, tmp_path / "table")
+        with pytest.raises(loads.ChangedLoadError, match="2024-03 had 1 lines"):
+            table.apply(cleaned(spark, changed + APRIL))
+    assert table.read().count() == 1

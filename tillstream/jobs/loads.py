@@ -1,8 +1,8 @@
 """Tables that are kept up to date load by load, one load per calendar month of arrival.
 
 `apply` takes cleaned lines of one or more months. It condenses all of them in a single pass, and
-then applies one load after the other, oldest first. A load that a table has seen is skipped, so
-hand in a month only once it is complete.
+then applies one load after the other, oldest first. A load that a table has seen is skipped.
+One that comes again with other lines is refused, so hand in a month only once it is complete.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,6 +18,8 @@ from tillstream.functions.times import utc_month, window_end, window_start
 from tillstream.jobs.sales_tables import SUMMARY_FIELDS
 from tillstream.operators.cleaning import finite_sales, is_known
 from tillstream.operators.windows import WINDOW_SECONDS
+from tillstream.schemas import INVOICE_COLUMNS
+from tillstream.storage.folders import Folder
 from tillstream.storage.scratch import save
 from tillstream.storage.tables import (
     GREATEST,
@@ -48,25 +50,44 @@ class _Month(NamedTuple):
     partitions: list[str]
 
 
+class ChangedLoadError(ValueError):
+    """A load has the name of an earlier one, but not its lines."""
+
+
+def _check_receipts(condensed: DataFrame, folder: Folder) -> None:
+    """Note each load's number of lines and their checksum, and hold later attempts to them."""
+    receipt = F.expr("format_string('%d lines with checksum %d', sum(_lines), sum(_checksum))")
+    receipts = {f"_receipts/{x}": y for x, y in condensed.groupBy("arrival").agg(receipt).collect()}
+    for name in sorted(filter(folder.exists, receipts)):
+        if (first := folder.read_text(name)) != (now := receipts.pop(name)):
+            raise ChangedLoadError(f"the load {name.split('/')[1]} had {first}, and now has {now}")
+    for name in sorted(receipts):
+        folder.create_text(name, receipts[name])
+
+
 def _monthly_loads(
     lines: DataFrame,
     keys: Sequence[Column | str],
     measures: Mapping[str, Column],
-    done: Sequence[str] = (),
+    table: AppendTable | KeyedTable | None = None,
     partitioning: ByPeriod | None = None,
 ) -> Iterator[_Month]:
-    """The measures per key of each load that isn't `done`, each saved in a folder of its own."""
+    """The measures per key of each load that isn't in `table`, each in a folder of its own."""
+    proof = {"_lines": F.count("*"), "_checksum": F.sum(F.hash(*INVOICE_COLUMNS))} if table else {}
     condensed = (
-        lines.where(~load_month().isin(*done))
-        .groupBy(utc_month("received_at").alias("arrival"), *keys)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        lines.groupBy(utc_month("received_at").alias("arrival"), *keys)
+        .agg(*(measure.alias(name) for name, measure in {**measures, **proof}.items()))
         .withColumn("arrival", _month_name(F.col("arrival")))
     )
     partition = F.lit("") if partitioning is None else partitioning.value()
     saved = save(condensed, ["arrival"], touched=F.collect_set(F.array("arrival", partition)))
+    if table:
+        _check_receipts(saved.rows, table.folder)
+    done = table.sources() if table else ()
     for month, touched in groupby(sorted(saved.figures["touched"]), key=itemgetter(0)):
-        rows = saved.rows.where(F.col("arrival") == month).drop("arrival")
-        yield _Month(month, rows, [name for _, name in touched])
+        if month not in done:
+            rows = saved.rows.where(F.col("arrival") == month).drop("arrival", *proof)
+            yield _Month(month, rows, [name for _, name in touched])
 
 
 def _window_and(key: str, width_seconds: int) -> list[Column]:
@@ -88,7 +109,7 @@ class CountrySalesLog:
         """Append the loads in `lines`, and return the names of those that were new."""
         added = []
         measures = {"total_sales": sum_money("sales")}
-        for month, totals, _ in _monthly_loads(lines, self._keys, measures, self.table.sources()):
+        for month, totals, _ in _monthly_loads(lines, self._keys, measures, self.table):
             if self.table.append(totals.withColumn("load_month", F.lit(month)), Load(month)):
                 added.append(month)
         return added
@@ -121,8 +142,8 @@ class CustomerWindowSales:
     def apply(self, lines: DataFrame) -> None:
         """Merge the loads in `lines`."""
         measures = {"total_sales": sum_money("sales"), "line_count": F.count("*")}
-        done, partitioning = self.table.sources(), self.table.partitioning
-        loads = _monthly_loads(finite_sales(lines), self._keys, measures, done, partitioning)
+        layout = self.table, self.table.partitioning
+        loads = _monthly_loads(finite_sales(lines), self._keys, measures, *layout)
         for month, totals, partitions in loads:
             named = totals.withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(month)))
             self.table.merge(named, Load(month), partitions)
@@ -149,8 +170,8 @@ class CustomerStats:
     def apply(self, lines: DataFrame) -> None:
         """Merge the loads in `lines`. Loads must come in order, as the history builds on them."""
         measures = {"total_sales": sum_money("sales"), "line_count": F.count("*")}
-        done = self._history.sources()
-        for month, sums, _ in _monthly_loads(finite_sales(lines), ["customer_id"], measures, done):
+        loads = _monthly_loads(finite_sales(lines), ["customer_id"], measures, self._history)
+        for month, sums, _ in loads:
             load, newest = Load(month), max(self.totals.sources(), default=month)
             if month < newest and not self.totals.has(load):
                 raise ValueError(f"the load {month} can't follow {newest}")
