@@ -182,6 +182,8 @@ def test_a_writer_expires_only_what_it_wrote_and_replaced(spark, tmp_path, monke
     parts = tmp_path.glob("_data/*/part=*")
     left = {(int(part.parent.name[:12]), part.name[-2:]) for part in parts}
     assert left == {(1, "02"), (2, "03"), (3, "02")}
+    (of_first_run,) = tmp_path.glob("_data/000000000001-*/part=*")
+    assert table.unused_folders() == [f"file:{of_first_run}"]
     assert_same_rows(table.read(), rows(spark, (1, "a", 3), (2, "a", 1)))
 
 

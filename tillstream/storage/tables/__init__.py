@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.storage.tables.append import AppendTable
 from tillstream.storage.tables.base import Load, stored_definition, table_folder
+from tillstream.storage.tables.catalog import CatalogTable
 from tillstream.storage.tables.keyed import (
     GREATEST,
     LEAST,
@@ -30,20 +31,27 @@ __all__ = [
     "AppendTable",
     "ByHash",
     "ByPeriod",
+    "CatalogTable",
     "KeyedTable",
     "Load",
+    "open_table",
     "read_table",
 ]
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """The current rows of an existing table of either kind."""
+def open_table(spark: SparkSession, name: str) -> AppendTable | KeyedTable:
+    """An existing table, of whichever kind and layout it was created with."""
     folder = table_folder(spark, str(name))
     definition = stored_definition(folder)
     if definition is None:
         raise FileNotFoundError(f"there is no table at {folder.location}")
     if "combine" not in definition:
-        return AppendTable(spark, folder.location, **definition).read()
+        return AppendTable(spark, folder.location, **definition)
     if layout := definition["partitioning"]:
         definition["partitioning"] = (ByPeriod if "period" in layout else ByHash)(**layout)
-    return KeyedTable(spark, folder.location, **definition).read()
+    return KeyedTable(spark, folder.location, **definition)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """The current rows of an existing table of either kind."""
+    return open_table(spark, name).read()

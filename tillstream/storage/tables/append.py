@@ -45,6 +45,10 @@ class AppendTable(Table):
         self._point_view(["load=*"])
         return True
 
+    def unused_folders(self) -> list[str]:
+        """The folders of writes that were cut short."""
+        return [self.folder / f"_drafts/{name}" for name in self.folder.names("_drafts")]
+
     def read(self, load: Load | None = None) -> DataFrame:
         """The rows that are in the table now, or those of one load."""
         return self._scan(["" if load is None else f"load={load}"])

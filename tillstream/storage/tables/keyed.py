@@ -74,7 +74,8 @@ class KeyedTable(Table):
 
     `combine` tells for each value column how the rows of a key become one. The other columns are
     the key. A change takes effect with the small file that describes the new version. Folders that
-    a writer wrote and then replaced are removed by that same writer after `RETENTION_SECONDS`.
+    a writer wrote and then replaced are removed by that same writer after `retention_seconds`.
+    It never removes those of other runs, which `unused_folders` lists for housekeeping.
     """
 
     def __init__(
@@ -90,14 +91,19 @@ class KeyedTable(Table):
         self.keys = [column for column in self.schema.names if column not in combine]
         self.partitioning = partitioning
         self._aggregates = [f"{way.format(column)} AS {column}" for column, way in combine.items()]
+        self.retention_seconds: float = RETENTION_SECONDS
         self._written: dict[str, tuple[NewFolder, str]] = {}
         self._replaced: deque[tuple[float, NewFolder, str]] = deque()
         self._seen = _Version(0, {}, [], {})
         self._show(self._current())
 
+    def last_number(self, source: str) -> int:
+        """The number of the last load applied from a source, or -1."""
+        return self._current().loads.get(source, -1)
+
     def has(self, load: Load | None) -> bool:
         """Whether the load has been applied. One without a name never has."""
-        return load is not None and self._current().loads.get(load.source, -1) >= load.number
+        return load is not None and self.last_number(load.source) >= load.number
 
     def sources(self) -> list[str]:
         """The sources of the loads applied so far."""
@@ -111,19 +117,32 @@ class KeyedTable(Table):
         """The partitions in which rows fall: at most one per calendar period or hash bucket."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the latest complete version, or of some of its partitions."""
+    def partitions(self) -> list[str]:
+        """The partitions that have rows."""
+        version = self._current()
+        waiting = self.partitions_of(self._scan(version.waiting)) if version.waiting else []
+        return sorted({*version.partitions, *waiting})
+
+    def read(
+        self, partitions: Collection[str] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the latest complete version, or of some of its partitions.
+
+        `among` holds values of key columns. Other rows are dropped where they are scanned.
+        """
         version = self._current()
         wanted = version.partitions.keys()
         if partitions is not None:
             wanted &= set(partitions)
         rows = self._scan([version.partitions[partition] for partition in wanted])
-        if not version.waiting:
-            return rows
-        waiting = self._scan(version.waiting)
-        if partitions is not None:
-            waiting = waiting.where(self.partitioning.value().isin(*partitions))
-        return self.combined(rows.unionByName(waiting))
+        if version.waiting:
+            waiting = self._scan(version.waiting)
+            if partitions is not None:
+                waiting = waiting.where(self.partitioning.value().isin(*partitions))
+            rows = rows.unionByName(waiting)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
+        return self.combined(rows) if version.waiting else rows
 
     def update(
         self,
@@ -192,6 +211,18 @@ class KeyedTable(Table):
 
         self.update(changes, replaced, partitions=partitions)
 
+    def delete(self, unwanted: Column, partitions: Collection[str], load: Load | None) -> None:
+        """Delete the rows that meet a condition, all of which must lie in these partitions."""
+        self.update(self._scan([]), lambda stored, _: stored.where(~unwanted), load, partitions)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of data that the current version doesn't need, whichever run wrote them."""
+        needed, unused = self._current().folders(), []
+        for write in self.folder.names("_data"):
+            parts = [name for name in self.folder.names(f"_data/{write}") if "=" in name] or [""]
+            unused += (x for part in parts if (x := f"_data/{write}/{part}") not in needed)
+        return [self.folder / name.rstrip("/") for name in unused]
+
     @staticmethod
     def _version_file(number: int) -> str:
         return f"_versions/{number:012d}.json"
@@ -249,6 +280,6 @@ class KeyedTable(Table):
         now = time.monotonic()
         for folder in replaced & self._written.keys():
             self._replaced.append((now, *self._written.pop(folder)))
-        while self._replaced and self._replaced[0][0] + RETENTION_SECONDS <= now:
+        while self._replaced and self._replaced[0][0] + self.retention_seconds <= now:
             _, data, entry = self._replaced.popleft()
             data.discard(entry)
