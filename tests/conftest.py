@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated datasets at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,3 +60,15 @@ def empty(tmp_path_factory):
 def data_dir(request):
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def mounted_root(spark, tmp_path_factory, tmp_path):
+    """A root without a scheme, which the cluster's default file system maps to `tmp_path`."""
+    settings, base = spark._jsc.hadoopConfiguration(), tmp_path_factory.getbasetemp()
+    default = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.cluster.link./sharedfs", base.as_uri())
+    settings.set("fs.viewfs.mounttable.cluster.linkFallback", "file:///")
+    settings.set("fs.defaultFS", "viewfs://cluster")
+    yield f"/sharedfs/{tmp_path.relative_to(base)}"
+    settings.set("fs.defaultFS", default)

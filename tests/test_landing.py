@@ -10,7 +10,9 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, frame, upload
 from tillstream.jobs.landing import land_uploads, verify_landing
 from tillstream.sources.stores import FolderStore
-from tillstream.storage.objects import stored_name
+from tillstream.storage.objects import list_tree, stored_name
+from tillstream.streaming.announcements import announce_missed
+from tillstream.streaming.messaging import Topics
 
 NAME_PIECES = [*"aA/._%+:é\0", "%2E", ".object", ".csv", "x" * 150]
 names = st.lists(st.sampled_from(NAME_PIECES), max_size=4).map("".join)
@@ -47,6 +49,7 @@ def test_an_existing_file_is_never_changed(spark, tmp_path):
 
 def test_landed_objects_are_found_again_under_their_own_names(spark, tmp_path):
     odd = ["a", "a/b", "../../up.csv", "/x//_y/.z", "", ".csv", ".object", "é 霧+%41:*?[1].csv"]
+    odd += ["é" * 300 + ".csv", "day_wise/" + "deep/" * 900 + "x.csv"]
     root = tmp_path / "objects"
     land(spark, root, [upload(name, name.encode() + b"!", bucket="my.shop") for name in odd])
     assert [path.name for path in tmp_path.iterdir()] == ["objects"]
@@ -55,6 +58,7 @@ def test_landed_objects_are_found_again_under_their_own_names(spark, tmp_path):
     expected = [(name, name.encode() + b"!") for name in odd]
     listed = store.uploads().where("bucket_name = 'my.shop'")
     assert_same_rows(listed.select("object_name", "file_bytes"), expected)
+    assert rows_of(store.objects("day_wise").select("object_name")) == [(odd[-1],)]
     wanted = spark.createDataFrame([(f"gs://my.shop/{name}",) for name in odd], "path string")
     assert_same_rows(store.fetch(wanted).select("object_name", "file_bytes"), expected)
 
@@ -69,3 +73,23 @@ def test_a_path_reaches_plain_files_but_nothing_outside_the_root(spark, tmp_path
     store = FolderStore(spark, str(tmp_path / "objects"))
     fetched = store.fetch(spark.createDataFrame(paths, "path string"))
     assert_same_rows(fetched.select("file_bytes"), [(b"inside",), *[(None,)] * len(unreachable)])
+
+
+def test_a_root_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path, mounted_root):
+    stored = ("shop", "a.csv", 1, 5, hashlib.sha256(b"first").hexdigest(), 0)
+    assert rows_of(land(spark, f"{mounted_root}/new", [upload("a.csv", b"first")])) == [stored]
+    assert (tmp_path / "new/shop/a.csv").read_bytes() == b"first"
+
+
+def test_empty_and_hidden_files_are_listed_and_announced(spark, tmp_path):
+    files = {"d/a.csv": b"a", "d/_b.csv": b"b", "d/_x/y/.c.csv": b"c", "e%41.csv": b""}
+    for name, content in files.items():
+        (tmp_path / "objects/shop" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "objects/shop" / name).write_bytes(content)
+    listed = list_tree(spark, f"{tmp_path}/objects/shop").select("stored_name", "size_bytes")
+    assert_same_rows(listed, [(name, len(content)) for name, content in files.items()])
+
+    uploads = FolderStore(spark, f"{tmp_path}/objects").uploads()
+    assert_same_rows(uploads.select("object_name", "file_bytes"), list(files.items()))
+    topics, no_messages = Topics(spark, tmp_path / "topics"), frame(spark, "notifications", [])
+    assert_same_rows(announce_missed(uploads, no_messages, topics), [("shop", x) for x in files])

@@ -6,18 +6,20 @@ lies at `<root>/<bucket>/<name>`, where the root is a folder or a bare scheme su
 """
 
 import hashlib
+import json
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import chain, islice
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +34,10 @@ _MAX_PATH = 3000
 _BATCH_BYTES = 32 * 2**20
 # A request for a small object is mostly waiting, so each task keeps several under way.
 _REQUESTS_AT_ONCE = 8
+_SHORTENED = re.compile(r"\+[0-9a-f]{64}")
+# Unfinished writes, and the notes that keep the true names of shortened ones.
+_BOOKKEEPING = re.compile(r"/\.(?:draft|name)-[0-9a-f]{32}\Z|/_temporary/")
+_ENTRIES = "stored_name string, size_bytes bigint, updated_at timestamp"
 
 
 def _segment(text: str, is_file: bool) -> str:
@@ -51,16 +57,17 @@ def stored_name(bucket: str, name: str) -> str:
     Object stores accept names that a file system doesn't, so other names are percent-escaped:
     they can't leave the bucket's folder, hide from Spark, or grow too long. Only files keep a dot,
     so the objects `a` and `a/b` can both exist. A `+` marks what escaping alone can't express.
+    A name that is shortened keeps its top folder, and a note beside the file holds it in full.
     """
     *folders, file = name.split("/")
     path = "/".join([*(_segment(part, False) for part in (bucket, *folders)), _segment(file, True)])
-    return path if len(path) <= _MAX_PATH else f"{_segment(bucket, False)}/{_segment(name, True)}"
+    if len(path) <= _MAX_PATH:
+        return path
+    return "/".join([*path.split("/")[:2], _segment(name, True)])
 
 
-def original_name(stored: Column) -> Column:
-    """Undo `stored_name` for a path or a part of one, unless it had to be shortened."""
-    unmarked = F.regexp_replace(stored, r"(?<![^/])\+|\+\.object\z", "")
-    return F.coalesce(F.try_url_decode(F.replace(unmarked, F.lit("+"), F.lit("%2B"))), stored)
+def _name_note(stored: str) -> str:
+    return f"{stored.rpartition('/')[0]}/.name-{hashlib.sha256(stored.encode()).hexdigest()[:32]}"
 
 
 class Root:
@@ -94,25 +101,58 @@ def _is_safe_path(path: str) -> bool:
     return usable_parts and len(encoded) <= _MAX_PATH and b"\0" not in encoded
 
 
-def _read(root: Root, bucket: str, name: str) -> Iterable[tuple]:
+def _read(root: Root, bucket: str, name: str, *details: object) -> Iterable[tuple]:
     # Other programs store objects under their plain names.
     candidates = filter(_is_safe_path, [stored_name(bucket, name), f"{bucket}/{name}"])
     found = next(filter(root.has_file, dict.fromkeys(candidates)), None)
-    yield bucket, name, root.content(found) if found else None
+    yield bucket, name, *details, root.content(found) if found else None
+
+
+def _put(root: Root, stored: str, content: bytes) -> None:
+    folder = root.prefix + stored.rpartition("/")[0]
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    root.fs.create_dir(folder)
+    with root.fs.open_output_stream(draft, compression=None) as file:
+        file.write(content)
+    root.fs.move(draft, root.prefix + stored)
 
 
 def _create(root: Root, bucket: str, name: str, content: bytes) -> Iterable[tuple]:
     stored = stored_name(bucket, name)
     if not root.has_file(stored):
-        folder = root.prefix + stored.rpartition("/")[0]
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        root.fs.create_dir(folder)
-        with root.fs.open_output_stream(draft, compression=None) as file:
-            file.write(content)
-        root.fs.move(draft, root.prefix + stored)
+        if _SHORTENED.search(stored):
+            _put(root, _name_note(stored), json.dumps([bucket, name]).encode())
+        _put(root, stored, content)
     yield bucket, name, stored, hashlib.sha256(content).hexdigest()
 
 
+def _identify(root: Root, stored: str, *details: object) -> Iterable[tuple]:
+    """Undo `stored_name`. A path that it can't have made is another program's, and is the name."""
+    if _SHORTENED.search(stored) and root.has_file(_name_note(stored)):
+        yield *json.loads(root.content(_name_note(stored))), *details
+    elif "/" in stored:
+        unmarked = re.sub(r"(?<![^/])\+|\+\.object\Z", "", stored)
+        decoded = [*map(unquote, unmarked.split("/", 1))]
+        yield *(decoded if stored_name(*decoded) == stored else stored.split("/", 1)), *details
+
+
+def _open_folder(root: Root, stored: str, *details: object, recursive: bool) -> Iterable[tuple]:
+    """The entries of a folder, which is what has no size. A file stands for itself."""
+    if details[0] is not None:
+        yield stored, *details
+        return
+    selector = arrow_fs.FileSelector(root.prefix + stored, True, recursive)
+    entries = {entry.path: entry for entry in root.fs.get_file_info(selector)}
+    for path, entry in entries.items():
+        # Hadoop keeps the checksums of a local file `x` in `.x.crc`.
+        checked, is_checksum = re.subn(r"/\.([^/]+)\.crc\Z", r"/\1", path)
+        name = path.removeprefix(root.prefix)
+        if entry.is_file and not (_BOOKKEEPING.search(name) or is_checksum and checked in entries):
+            yield name, entry.size, entry.mtime
+        elif entry.type == arrow_fs.FileType.Directory and not recursive:
+            yield name, None, None
+
+
 def _list(root: Root, folder: str) -> Iterable[tuple]:
     for entry in root.fs.get_file_info(arrow_fs.FileSelector(root.prefix + folder)):
         if entry.type == arrow_fs.FileType.File and not entry.base_name.startswith("."):
@@ -159,10 +199,31 @@ def _spread(names: DataFrame) -> DataFrame:
     return names.repartition(names.sparkSession.sparkContext.defaultParallelism)
 
 
+def list_tree(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
+    """The `stored_name`, `size_bytes` and `updated_at` of every file beneath a root.
+
+    Unlike Spark's own listing, this includes empty files and names that start with `_` or `.`.
+    Tasks list the top two levels, and then each folder found there, or those named `subfolder`.
+    """
+    entries = spark.sql("SELECT '' stored_name, bigint(NULL) size_bytes, now() updated_at")
+    for recursive in (False, False, True):
+        if recursive and subfolder:
+            names = subfolder, _segment(subfolder, False)
+            entries = entries.where(F.substring_index("stored_name", "/", -1).isin(*names))
+        opened = partial(_open_folder, recursive=recursive)
+        entries = _for_each(_spread(entries), opened, root, _ENTRIES)
+    return entries
+
+
+def list_objects(spark: SparkSession, root: str, subfolder: str | None = None) -> DataFrame:
+    """The `list_tree` of a root of buckets, under each file's `bucket_name` and `object_name`."""
+    schema = "bucket_name string, object_name string, size_bytes bigint, updated_at timestamp"
+    return _for_each(list_tree(spark, root, subfolder), _identify, root, schema)
+
+
 def read_objects(names: DataFrame, root: str) -> DataFrame:
-    """Each `bucket_name` and `object_name` with its `file_bytes`; null if there is no such file."""
-    schema = "bucket_name string, object_name string, file_bytes binary"
-    return _for_each(_spread(names.select("bucket_name", "object_name")), _read, root, schema)
+    """Add the `file_bytes`, or null, to rows that begin with a bucket and an object's name."""
+    return _for_each(_spread(names), _read, root, f"{names.schema.toDDL()}, file_bytes binary")
 
 
 def create_objects(objects: DataFrame, root: str) -> DataFrame:

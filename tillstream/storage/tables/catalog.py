@@ -58,4 +58,6 @@ class CatalogTable:
             targets = counted.selectExpr(*self.schema.names, "copies + stored AS copies")
             self._targets.append(targets, load)
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        # A stream's rows belong to a session of their own, which refreshes only its own listing.
+        self.spark.catalog.refreshTable(self.name)
         self._journal.create_text(f"done/{load}", "")

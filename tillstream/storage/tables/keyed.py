@@ -252,6 +252,8 @@ class KeyedTable(Table):
         for entry in data.names() if PARTITION in rows.columns else [""]:
             folder = folders[entry.partition("=")[2]] = f"_data/{data.name}/{entry}"
             self._written[folder] = data, entry
+        if not folders:
+            data.discard()
         return folders
 
     def _rewrite(
@@ -282,4 +284,4 @@ class KeyedTable(Table):
             self._replaced.append((now, *self._written.pop(folder)))
         while self._replaced and self._replaced[0][0] + self.retention_seconds <= now:
             _, data, entry = self._replaced.popleft()
-            data.discard(entry)
+            data.discard(entry if len(data.names()) > 1 else "")
