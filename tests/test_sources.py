@@ -4,21 +4,23 @@ The garbled files and payloads are made up for these tests.
 """
 
 import csv
+import gzip
 import io
 import json
 import random
 import re
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import HEADER, csv_bytes, export_of, frame, line, notice, upload
 from tillstream.schemas import CSV_NAMES, INVOICE_COLUMNS, SchemaError
-from tillstream.session import tuned
-from tillstream.sources import exports
-from tillstream.sources.exports import read_export
-from tillstream.sources.invoice_files import read_records, report_skipped_files, scan_files
+from tillstream.sources import csv_ranges
+from tillstream.sources.csv_ranges import RANGE_BYTES, read_csv
+from tillstream.sources.exports import read_export, typed_export
+from tillstream.sources.invoice_files import read_records, read_uploads, scan_files
 from tillstream.sources.kafka import as_messages
 from tillstream.sources.notifications import classify_notifications
 
@@ -74,8 +76,9 @@ def test_every_file_gets_a_status(spark):
 
 def test_skipped_files_are_reported(spark, caplog):
     files = [upload("a.csv", b"\xff"), upload("b.csv", b"\xfe"), upload("c.csv", [line()])]
-    skipped = report_skipped_files(frame(spark, "bucket_objects", [*files, upload("notes", b"")]))
-    assert_same_rows(skipped, [(f"gs://shop/{name}.csv", "unreadable") for name in "ab"])
+    records = read_uploads(frame(spark, "bucket_objects", [*files, upload("notes", b"")]))
+    assert rows_of(records.select("upload_id")) == [(3,)]
+    assert caplog.text.count("Skipping") == 1
     assert "unreadable: 2 files, such as gs://shop/a.csv" in caplog.text
 
 
@@ -134,59 +137,60 @@ def test_an_export_is_read_from_csv_by_its_header(spark, tmp_path):
     assert rows_of(export) == [tuple(values[name] for name in INVOICE_COLUMNS) for values in lines]
 
 
-@pytest.mark.parametrize("description", ['5" nail, "quoted"', 'two\nlines, "quoted"'])
-def test_a_csv_export_is_shared_among_tasks_if_that_is_safe(spark, tmp_path, description):
-    lines = [line(invoice_no=number, description=description) for number in range(500)]
-    file = tmp_path / "export.csv"
-    file.write_bytes(csv_bytes(lines))
-    with tuned(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        export = read_export(spark, str(file))
-        assert (export.rdd.getNumPartitions() > 1) == ("\n" not in description)
-        found = rows_of(export.orderBy("line_id").select("invoice_no", "description"))
-    assert found == [(str(number), description) for number in range(500)]
-
-
-@pytest.fixture
-def read_as_if_large(spark, tmp_path, monkeypatch):
-    """Reads the bytes of an export in many pieces, and gives its lines in order."""
-    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(exports, "MANY_CORES", 1)
-    many_pieces = {
-        "spark.sql.files.maxPartitionBytes": "3000",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-
-    def read(content):
-        (tmp_path / "export.csv").write_bytes(content)
-        with tuned(spark, many_pieces):
-            export = read_export(spark, f"{tmp_path}/export.csv")
-            return rows_of(export.orderBy("line_id").select(*INVOICE_COLUMNS))
-
-    return read
-
-
-@pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\n", "quoting": csv.QUOTE_ALL}])
-def test_a_large_export_with_line_breaks_is_read_in_pieces(read_as_if_large, caplog, dialect):
+@pytest.mark.parametrize("range_bytes", [7, 150, RANGE_BYTES])
+def test_csv_files_are_read_like_the_csv_module_wherever_they_are_cut(spark, tmp_path, range_bytes):
     chance = random.Random(15)
-    pieces = ["a", " ", '"', ",", "\\", "\n", "\r", "\r\n", "😀"]
-
-    def odd_values():
-        names = chance.sample(INVOICE_COLUMNS, chance.randrange(4))
-        return {name: "".join(chance.choices(pieces, k=chance.randrange(6))) for name in names}
-
-    lines = [line(**odd_values()) for _ in range(600)] + [line(description="long\n" * 2000), line()]
-    content = b"\xef\xbb\xbf" + csv_bytes(lines, INVOICE_COLUMNS[::-1], **dialect) + b"\r\n\n"
-    expected = [tuple(values[name] for name in INVOICE_COLUMNS) for values in lines]
-    assert read_as_if_large(content) == expected
-    assert "one task" not in caplog.text
-
-
-def test_a_stray_quote_is_not_taken_for_the_start_of_a_value(read_as_if_large, caplog):
-    descriptions = ["5 inch nail", "two\nlines", "plain", "7 inch nail"]
-    content = csv_bytes([line(description=text) for text in descriptions], lineterminator="\n")
-    found = [row[2] for row in read_as_if_large(content.replace(b" inch", b'"'))]
-    assert found == ['5" nail', "two\nlines", "plain", '7" nail']
-    assert "one task" in caplog.text
+    pieces = ["a", "bc", " ", '"', '"', '""', ",", ",", "\\", "\n", "\r", "\r\n", "😀"]
+    expected = []
+    for number in range(12):
+        start = chance.choice(["", "\ufeff", "\ufeff\r\n"]) + '"x",y,z' + chance.choice("\r\n")
+        text = start + "".join(chance.choices(pieces, k=30 * number))
+        file = tmp_path / (f"part {number:02}.csv" + ".gz" * (number == 5))
+        file.write_bytes(gzip.compress(text.encode()) if number == 5 else text.encode())
+        records = filter(None, csv.reader(io.StringIO(text[len(start) :], newline="")))
+        expected += [(*record, "", "")[:3] for record in records]
+    found = read_csv(spark, str(tmp_path), range_bytes).orderBy("line_id")
+    assert rows_of(found.drop("line_id")) == expected
+
+
+def test_each_of_several_files_with_line_breaks_is_shared_among_tasks(spark, tmp_path):
+    for name in "ab":
+        lines = [line(invoice_no=name, description="two\r\nlines")] * 500
+        (tmp_path / f"{name}.csv").write_bytes(csv_bytes(lines))
+    records = read_csv(spark, f"{tmp_path}/*.csv", 2000).withColumn("task", F.spark_partition_id())
+    is_shared = F.count_distinct("task") > 1
+    shares = records.groupBy("InvoiceNo", "Description").agg(F.count("*"), is_shared)
+    assert_same_rows(shares, [(name, "two\r\nlines", 500, True) for name in "ab"])
+
+
+def test_a_quote_that_never_closes_does_not_fill_the_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 100)
+    monkeypatch.setattr(csv_ranges, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "export.csv").write_text('x\n"' + "line\n" * 1000)
+    with pytest.raises(PythonException, match="never closes"):
+        read_csv(spark, str(tmp_path), 500).collect()
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    for header in ("x,y", "y,x"):
+        (tmp_path / f"{header[0]}.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(SchemaError, match="differ"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_an_export_takes_the_types_that_all_of_its_values_fit(spark, tmp_path):
+    lines = [line(quantity=" +0006"), line(quantity=2**63 - 1, customer_id="", country="NA")]
+    lines.append(line(invoice_no="C1", unit_price="inf"))
+    (tmp_path / "export.csv").write_bytes(csv_bytes(lines))
+    typed = typed_export(read_export(spark, f"{tmp_path}/export.csv"))
+    assert_same_rows(
+        typed.select("invoice_no", "quantity", "unit_price", "customer_id", "country"),
+        [
+            ("5001", 6, 2.55, 412.0, "Norland"),
+            ("5001", 2**63 - 1, 2.55, None, None),
+            ("C1", 6, float("inf"), 412.0, "Norland"),
+        ],
+    )
 
 
 def test_kafka_records_become_messages(spark):

@@ -1,17 +1,18 @@
 """Audits of stored files. `uploads` is an upload log throughout."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import csv_text
 from tillstream.functions.money import sum_money
-from tillstream.functions.numbers import is_finite, is_number, parse_integer
+from tillstream.functions.numbers import is_finite
 from tillstream.functions.text import is_csv_name, object_path
 from tillstream.functions.times import utc_day
 from tillstream.operators.cleaning import clean_lines, finite_sales, typed_lines
+from tillstream.operators.column_types import TYPES, as_type, is_missing, type_name, type_rank
 from tillstream.operators.columns import with_computed
 from tillstream.schemas import CSV_NAMES
-from tillstream.sources.invoice_files import read_records, scan_files
+from tillstream.sources.invoice_files import read_records, read_uploads, scan_files
 from tillstream.sources.uploads import (
     DAY_FOLDER,
     OBJECT,
@@ -21,11 +22,6 @@ from tillstream.sources.uploads import (
 )
 from tillstream.storage.scratch import lookup, save
 
-# The spellings that dataframe libraries read as a missing value.
-MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
-# Each type can hold the values of those before it.
-_TYPES = ("bigint", "double", "string")
-
 
 def _csv_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.where(is_csv_name(F.col("object_name")))
@@ -67,17 +63,10 @@ def ingest_audit(uploads: DataFrame) -> DataFrame:
 
 def _inferred_type(column: str) -> Column:
     """Aggregate: what one invoice column holds, and the narrowest type that fits all of it."""
-    value = F.col(column)
-    missing = value.isNull() | value.isin(*MISSING_SPELLINGS)
-    narrowest = (
-        F.when(missing, _TYPES.index("double"))
-        .when(~is_number(value), _TYPES.index("string"))
-        .when(value.contains(".") | parse_integer(value).isNull(), _TYPES.index("double"))
-        .otherwise(_TYPES.index("bigint"))
-    )
+    missing = is_missing(F.col(column))
     return F.struct(
         F.lit(CSV_NAMES[column]).alias("column_name"),
-        F.get(F.lit(list(_TYPES)), F.max(narrowest)).alias("inferred_type"),
+        type_name(F.max(type_rank(F.col(column)))).alias("inferred_type"),
         (F.count("*") - F.count_if(missing)).alias("value_count"),
         F.count_if(missing).alias("missing_count"),
     )
@@ -96,6 +85,30 @@ def inferred_types(uploads: DataFrame) -> DataFrame:
     return files.select("upload_id", F.inline("columns"))
 
 
+def typed_values(uploads: DataFrame) -> DataFrame:
+    """How many records hold each value of each column, once a file's `inferred_types` are applied.
+
+    A value stands in the one of `bigint_value`, `double_value` and `string_value` that is its type.
+    """
+    column, text = ["upload_id", "column_name"], F.col("text")
+    cells = (cell for name, header in CSV_NAMES.items() for cell in (F.lit(header), name))
+    inferred = type_name(F.max(type_rank(text)).over(Window.partitionBy(*column)))
+    values = (
+        F.when(F.col("inferred_type") == kind, as_type(text, kind)).alias(f"{kind}_value")
+        for kind in TYPES
+    )
+    return (
+        read_uploads(uploads)
+        .repartition("upload_id")
+        .select("upload_id", F.stack(F.lit(len(CSV_NAMES)), *cells).alias("column_name", "text"))
+        .groupBy(*column, text)
+        .count()
+        .withColumn("inferred_type", inferred)
+        .groupBy(*column, "inferred_type", *values)
+        .agg(F.sum("count").alias("record_count"))
+    )
+
+
 def header_drift(uploads: DataFrame) -> DataFrame:
     """The distinct header lines of readable CSV files, with the columns each lacks or adds."""
     header = csv_text.first_line(csv_text.file_text(F.col("file_bytes")))

@@ -14,6 +14,7 @@ from tillstream.storage.scratch import cached
 from tillstream.storage.tables import MONEY_SUM, ByPeriod, KeyedTable, Load
 
 WINDOW_KEY = ("start_date_time", "end_date_time", "key")
+SUMMARY_KEYS = {"country": "country", "customer": "customer_id"}
 SUMMARY_FIELDS = (
     "start_date_time timestamp, end_date_time timestamp, key string, total_sales double"
 )
@@ -25,6 +26,13 @@ def summary_table(spark: SparkSession, name: str, period: str) -> KeyedTable:
     return KeyedTable(spark, name, SUMMARY_FIELDS, {"total_sales": MONEY_SUM}, partitioning)
 
 
+def condense(lines: DataFrame, width_seconds: int, *keep: str) -> DataFrame:
+    """Lines added up as far as both tables allow, so that the input is read only once."""
+    start = window_start("invoice_date", width_seconds).alias("invoice_date")
+    groups = lines.groupBy(start, *SUMMARY_KEYS.values(), *keep)
+    return groups.agg(sum_money("sales").alias("sales"))
+
+
 class SalesTables:
     """Keeps the country table and the customer table in step. Missing ones are created."""
 
@@ -45,19 +53,18 @@ class SalesTables:
             raise ValueError("the country table and the customer table must differ")
         self._by_key = {"country": self.country, "customer_id": self.customer}
 
-    def condense(self, lines: DataFrame, *keep: str) -> DataFrame:
-        """Lines added up as far as both tables allow, so that the input is read only once."""
-        start = window_start("invoice_date", self.width_seconds).alias("invoice_date")
-        return lines.groupBy(start, *self._by_key, *keep).agg(sum_money("sales").alias("sales"))
-
     def add(self, lines: DataFrame, load: Load | None) -> None:
         """Add cleaned lines to the totals already there.
 
         Each table records the load for itself, so a retry after a stop between the two writes
         completes the one and leaves the other alone.
         """
-        with cached(self.condense(lines)) as condensed:
-            self._write(condensed, lambda table, new: table.add(new, load))
+        with cached(condense(lines, self.width_seconds)) as condensed:
+            self.add_condensed(condensed, load)
+
+    def add_condensed(self, lines: DataFrame, load: Load | None) -> None:
+        """Like `add`, for lines that are cheap to read twice."""
+        self._write(lines, lambda table, new: table.add(new, load))
 
     def replace_days(self, lines: DataFrame) -> None:
         """Make the lines' totals the only rows of the days they cover. Reads `lines` twice."""

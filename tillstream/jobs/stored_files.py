@@ -9,7 +9,7 @@ from tillstream.functions.money import cents, sum_money
 from tillstream.functions.numbers import is_finite
 from tillstream.functions.text import object_path
 from tillstream.functions.times import HOUR, utc_day
-from tillstream.jobs.sales_tables import SalesTables
+from tillstream.jobs.sales_tables import SalesTables, condense
 from tillstream.operators.cleaning import clean_lines, typed_lines
 from tillstream.operators.windows import window_sales
 from tillstream.sources.invoice_files import OK, read_records, scan_files
@@ -61,7 +61,7 @@ def backfill(uploads: DataFrame, tables: SalesTables, folder: str = DAY_FOLDER)
     lines = typed_lines(scan_files(files, OBJECT)).where(skipped | F.isnotnull("sales"))
     # Only skipped files keep their path, so one pass yields both the totals and the report.
     lines = lines.withColumn("path", F.when(skipped, object_path(*OBJECT)))
-    condensed = tables.condense(lines, "path", "status")
+    condensed = condense(lines, tables.width_seconds, "path", "status")
     saved = save(condensed, skipped=F.count_if(skipped))
     tables.replace_days(saved.rows.where(~skipped))
     if saved.figures["skipped"]:

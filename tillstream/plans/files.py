@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import files as audits
 from tillstream.jobs import landing, stored_files
+from tillstream.jobs.consolidation import ConsolidatedLines
 from tillstream.plans import inputs
-from tillstream.sources.invoice_files import read_records, report_skipped_files
+from tillstream.sources.invoice_files import read_uploads
 from tillstream.sources.uploads import originals_and_rewrites
 from tillstream.storage.scratch import scratch_folder
 
@@ -17,8 +18,7 @@ def list_bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of every readable CSV upload. The other CSV files are logged as skipped."""
-    report_skipped_files(inputs.uploads(spark, data_dir))
-    return read_records(inputs.uploads_to_parse(spark, data_dir), ["upload_id"])
+    return read_uploads(inputs.uploads_to_parse(spark, data_dir))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.inferred_types(inputs.uploads_to_parse(spark, data_dir))
 
 
+def read_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's distinct values per column once its inferred types are applied, with counts."""
+    return audits.typed_values(inputs.uploads_to_parse(spark, data_dir))
+
+
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload could be read, and the records and sales it gave."""
     return audits.ingest_audit(inputs.uploads_to_parse(spark, data_dir))
@@ -61,14 +66,21 @@ def backfill_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_file_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load day files as first uploaded, then merge their rewrites; show how sales changed."""
-    buckets = spark.sparkContext.defaultParallelism
     table = scratch_folder(spark, "rewrites")
-    contributions = stored_files.FileContributions(spark, table, buckets)
+    contributions = stored_files.FileContributions(spark, table, inputs.hash_buckets(spark))
     for uploads in originals_and_rewrites(inputs.uploads(spark, data_dir)):
         contributions.apply(uploads)
     return contributions.corrections()
 
 
+def consolidate_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge day and country files into one table of lines; show its sales and the overlap."""
+    folder = scratch_folder(spark, "consolidated")
+    lines = ConsolidatedLines(spark, folder, inputs.hash_buckets(spark))
+    lines.apply(inputs.uploads_to_parse(spark, data_dir))
+    return lines.summary()
+
+
 def land_without_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy uploads into a write-once folder; show the stored files and the refused attempts."""
     target = scratch_folder(spark, "write-once")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.jobs.sales_tables import SalesTables
 from tillstream.operators.cleaning import clean_lines, finite_sales
 from tillstream.sources.datasets import dataset
+from tillstream.sources.stores import UploadLogStore
 
 # Stored data is a backlog, whose every batch spans months. Live jobs partition by day instead.
 BACKLOG_PERIOD = "month"
@@ -35,6 +36,16 @@ def uploads_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset(spark, data_dir, "bucket_objects").read_on_all_cores()
 
 
+def upload_store(spark: SparkSession, data_dir: str) -> UploadLogStore:
+    """The upload log, to look files up in by their paths."""
+    return UploadLogStore(dataset(spark, data_dir, "bucket_objects"))
+
+
+def hash_buckets(spark: SparkSession) -> int:
+    """The buckets of a table that lasts for one query, and so needs no room to grow."""
+    return spark.sparkContext.defaultParallelism
+
+
 def notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered file notifications."""
     return dataset(spark, data_dir, "notifications").read()

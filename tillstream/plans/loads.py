@@ -1,10 +1,16 @@
-"""Named queries that build a table from the export, one month's arrivals at a time."""
+"""Named queries that build tables from the export, load by load, and keep them in shape."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import loads
+from tillstream.jobs.archive import SalesArchive
 from tillstream.plans import inputs
 from tillstream.storage.scratch import scratch_folder
+from tillstream.storage.tables import Load
+
+ARCHIVE_CUTOFFS = (date(2024, 5, 1), date(2024, 8, 1), date(2024, 8, 1))
 
 
 def append_sales_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +42,17 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = loads.ProductCatalog(spark, scratch_folder(spark, "products"))
     catalog.apply(inputs.valid_lines(spark, data_dir))
     return catalog.read()
+
+
+def archive_old_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold old windows of both sales tables into days, in two runs and a retry; show all rows."""
+    folder = scratch_folder(spark, "archive")
+    tables = inputs.sales_tables(spark, folder)
+    tables.add(inputs.valid_lines(spark, data_dir), Load("export"))
+    archive = SalesArchive(spark, f"{folder}/days", tables)
+    # Nobody else reads these tables, so what a move replaces can be freed at once.
+    for table in (tables.country, tables.customer, archive.table):
+        table.retention_seconds = 0
+    for cutoff in ARCHIVE_CUTOFFS:
+        archive.take_before(cutoff)
+    return archive.read()

@@ -1,28 +1,5 @@
-WITH cells AS (
-    SELECT upload_id,
-        unnest(['InvoiceNo', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'UnitPrice',
-                'CustomerID', 'Country']) AS column_name,
-        unnest([invoice_no, stock_code, description, quantity, invoice_date, unit_price,
-                customer_id, country]) AS value
-    FROM $file_records
-),
-kinds AS (
-    SELECT *,
-        coalesce(value, '') IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')
-            AS missing,
-        regexp_full_match(value, '\s*[+-]?\d+\s*') AND try_cast(value AS BIGINT) IS NOT NULL
-            AS whole,
-        regexp_full_match(value, '(?i)\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*')
-            AS is_number
-    FROM cells
-)
-SELECT upload_id, column_name,
-    CASE
-        WHEN bool_and(NOT missing AND whole) THEN 'bigint'
-        WHEN bool_and(missing OR is_number) THEN 'double'
-        ELSE 'string'
-    END AS inferred_type,
+SELECT upload_id, column_name, inferred_type,
     count(*) FILTER (NOT missing) AS value_count,
     count(*) FILTER (missing) AS missing_count
-FROM kinds
+FROM $typed_cells
 GROUP BY ALL

@@ -15,11 +15,13 @@ from tillstream.functions import csv_text
 from tillstream.functions.text import is_csv_name, object_path
 from tillstream.operators.columns import computed_once, with_computed
 from tillstream.schemas import CSV_NAMES
+from tillstream.storage.scratch import save
 
 log = logging.getLogger(__name__)
 
 OK = "ok"
 MISSING = "missing"
+_SKIPPED = (MISSING, "unreadable", "empty", "bad_header")
 
 # A record takes two bytes or more, so no binary value has more than this many.
 _ALL_RECORDS = 2**30
@@ -68,27 +70,11 @@ def _invoice_values() -> tuple[Column, ...]:
     )
 
 
-def file_statuses(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of each file, and its `status`.
+def scan_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """All records of all files, with the file's `keep` columns and its `status`.
 
     The status is the first that applies of `not_csv`, `missing` (null bytes), `unreadable`
     (invalid UTF-8), `empty` (no header), `bad_header` (lacks an invoice column) and `ok`.
-    """
-    return _opened(files).select(*keep, "status")
-
-
-def report_skipped_files(files: DataFrame) -> DataFrame:
-    """Log how many CSV files can't be read and why. Returns the `path` and `status` of each."""
-    named = files.withColumn("path", object_path("bucket_name", "object_name"))
-    statuses = file_statuses(named.where(is_csv_name(F.col("object_name"))), ["path"])
-    skipped = statuses.where(F.col("status") != OK)
-    for summary in skipped.groupBy("status").agg(F.count("*"), F.min("path")).collect():
-        log.warning("Skipping as %s: %d files, such as %s", *summary)
-    return skipped
-
-
-def scan_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """All records of all files, with the file's `keep` columns and its `status`.
 
     A file that gives no records still has one row, in which `is_record` is false. Empty fields
     are empty text, and fields missing from a short record are null.
@@ -107,3 +93,25 @@ def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw invoice records of all readable CSV files, with each file's `keep` columns."""
     scanned = scan_files(files.where(is_csv_name(F.col("object_name"))), keep)
     return scanned.where("is_record").drop("status", "is_record")
+
+
+def save_reporting_skipped(scanned: DataFrame) -> DataFrame:
+    """Save the rows of scanned uploads, and log in the same pass which files were skipped and why.
+
+    Returns the rows of the others.
+    """
+    status, path = F.col("status"), object_path("bucket_name", "object_name")
+    paths = {reason: F.when(status == reason, path) for reason in _SKIPPED}
+    figures = {reason: F.array(F.count(x).cast("string"), F.min(x)) for reason, x in paths.items()}
+    saved = save(scanned, **figures)
+    for reason, (count, example) in saved.figures.items():
+        if example:
+            log.warning("Skipping as %s: %s files, such as %s", reason, count, example)
+    return saved.rows.where(status == OK).drop("status")
+
+
+def read_uploads(uploads: DataFrame) -> DataFrame:
+    """Each `upload_id` with its raw records. CSV files that can't be read are logged."""
+    files = uploads.where(is_csv_name(F.col("object_name")))
+    scanned = scan_files(files, ["upload_id", "bucket_name", "object_name"])
+    return save_reporting_skipped(scanned).where("is_record").select("upload_id", *CSV_NAMES)
