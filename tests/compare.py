@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 
 from tillstream.plans import crosscheck
-from tillstream.schemas import DATASET_SCHEMAS
 
 STEPS = crosscheck.statements(crosscheck.SQL_FOLDER / "steps")
 
@@ -27,10 +26,9 @@ def rows_of(frame):
 def duck(data_dir):
     """A DuckDB connection with a view for every dataset in a data folder."""
     connection = duckdb.connect()
-    for name in DATASET_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from tillstream.schemas import CSV_NAMES, DATASET_SCHEMAS, INVOICE_COLUMNS
 from tillstream.sources.datasets import ParquetSource
+from tillstream.sources.stores import UploadLogStore
 
 START = datetime(2024, 3, 1, 10)
 HEADER = ",".join(CSV_NAMES.values())
@@ -100,7 +101,7 @@ class Inbox:
         self._folder.mkdir()
         self._dataset = dataset
         self._files = self._rows = 0
-        self._source = ParquetSource(spark, str(self._folder), DATASET_SCHEMAS[dataset])
+        self.source = ParquetSource(spark, str(self._folder), DATASET_SCHEMAS[dataset])
 
     def deliver(self, *batches):
         for rows in batches:
@@ -112,10 +113,17 @@ class Inbox:
             self._rows += len(rows)
 
     def read(self):
-        return self._source.read()
+        return self.source.read()
 
     def stream(self):
-        return self._source.stream(max_files_per_batch=1)
+        return self.source.stream(max_files_per_batch=1)
+
+
+def upload_store(spark, folder, uploads):
+    """A store that serves these uploads."""
+    log = Inbox(spark, folder, "bucket_objects")
+    log.deliver(uploads)
+    return UploadLogStore(log.source)
 
 
 def write_datasets(folder, **rows):

@@ -53,7 +53,7 @@ def test_split_announce_and_stream(spark, tmp_path, run):
 
 def test_jobs_over_landed_files(spark, tmp_path, run):
     run("split --input ~/export.csv --target ~/objects/shop --by region")
-    run("split --input ~/export.csv --target ~/objects/shop --days all --single-line")
+    run("split --input ~/export.csv --target ~/objects/shop --days all")
     run("hourly --objects ~/objects --table ~/hourly --load first")
     run("backfill --objects ~/objects --country-table ~/country --customer-table ~/customer")
     run("watch --objects ~/objects --state ~/watch --max-files 5")
@@ -62,6 +62,22 @@ def test_jobs_over_landed_files(spark, tmp_path, run):
     assert run("list --target ~/objects").count(".csv") == 4
 
 
+def test_upkeep_commands(spark, tmp_path, run):
+    assert "412.0" in run("typed --input ~/export.csv")
+    warehouse = "--country-table cli_country --customer-table cli_customer"
+    run(f"append --input ~/export.csv {warehouse} --journal ~/journal --load first")
+    assert spark.table("cli_country").count() == 2
+
+    tables = "--country-table ~/country --customer-table ~/customer"
+    run(f"totals --input ~/export.csv {tables}")
+    run(f"archive {tables} --archive-table ~/archive --before 2024-03-02")
+    assert [read_table(spark, tmp_path / name).count() for name in ("country", "archive")] == [1, 2]
+    assert run("unused ~/country").endswith("/part=2024-03-01\n")
+
+    run("split --input ~/export.csv --target ~/objects/shop --by region")
+    assert "Sudmark" in run("consolidate --objects ~/objects --table ~/lines --bucket shop")
+
+
 def test_export_to_sales(spark, tmp_path, run):
     run(
         "export-to-sales --input ~/export.csv --objects ~/objects --bucket shop --job-name chain "

@@ -1,16 +1,21 @@
 """Announced files reach the tables exactly once. The corrupt inputs are made up for the tests."""
 
 import json
+import math
+from itertools import chain, repeat
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.crashes import run_through_crashes
-from tests.samples import START, Inbox, at, csv_bytes, export_of, frame, line, notice, upload
+from tests.samples import START, Inbox, at, csv_bytes, export_of, line, notice, upload, upload_store
+from tillstream.plans import streams
 from tillstream.sources.stores import FolderStore, UploadLogStore
 from tillstream.storage.tables import keyed, read_table
 from tillstream.streaming import ingest
 from tillstream.streaming.export_chain import export_to_sales
+from tillstream.streaming.file_batches import Delivery, Pace
 
 
 def sales_job(spark, folder, store, name="sales"):
@@ -32,7 +37,7 @@ def test_the_sales_job_reports_problems_and_carries_on(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "notifications")
     names = ["a.csv", "a.csv", "broken.csv", "lost.csv", "x.txt", b"{"]
     inbox.deliver([notice(name) for name in names])
-    job = sales_job(spark, tmp_path, UploadLogStore(frame(spark, "bucket_objects", uploads)))
+    job = sales_job(spark, tmp_path, upload_store(spark, tmp_path, uploads))
     tapped = []
     job.start(inbox.stream(), tap=lambda lines: tapped.extend(lines.collect())).awaitTermination()
 
@@ -75,7 +80,7 @@ def test_the_sales_job_counts_each_file_once_across_crashes(spark, tmp_path):
 def test_paths_stay_known_through_many_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_WAITING_ADDITIONS", 2)
     names = [f"{number}.csv" for number in range(5)]
-    store = UploadLogStore(frame(spark, "bucket_objects", [upload(n, [line()]) for n in names]))
+    store = upload_store(spark, tmp_path, [upload(name, [line()]) for name in names])
     inbox = Inbox(spark, tmp_path, "notifications")
     inbox.deliver(*([notice(name) for name in names[: batch + 1]] for batch in range(5)))
     reader = ingest.FileIngest(spark, store, tmp_path / "progress")
@@ -84,18 +89,74 @@ def test_paths_stay_known_through_many_batches(spark, tmp_path, monkeypatch):
     def deliver(lines, _):
         delivered.extend(rows_of(lines))
 
-    reader.start(inbox.stream(), deliver, columns=["country"]).awaitTermination()
-    assert delivered == [(f"gs://shop/{name}", "Norland", 15.3) for name in names]
+    reader.start(inbox.stream(), Delivery(deliver, ["country"])).awaitTermination()
+    assert delivered == [(f"gs://shop/{name}", "Norland", 15.3, 1) for name in names]
 
 
 def test_another_job_adds_to_the_totals_already_there(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "notifications")
     inbox.deliver([notice("a.csv")])
-    store = UploadLogStore(frame(spark, "bucket_objects", [upload("a.csv", [line()])]))
+    store = upload_store(spark, tmp_path, [upload("a.csv", [line()])])
     for name in ("north", "south"):
         job = sales_job(spark, tmp_path, store, name)
-        job.start(inbox.stream(), tap=ingest.log_lines).awaitTermination()
+        job.start(inbox.stream(), tap=ingest.line_log(f"{tmp_path}/log")).awaitTermination()
     assert_same_rows(job.tables.read(), both_totals(30.6))
+    assert rows_of(spark.read.json(f"{tmp_path}/log").select("sales")) == [(15.3,)] * 2
+
+
+def test_a_running_job_counts_a_file_that_was_uploaded_after_its_start(spark, tmp_path):
+    log, inbox = (Inbox(spark, tmp_path, name) for name in ("bucket_objects", "notifications"))
+    job = sales_job(spark, tmp_path, UploadLogStore(log.source))
+    query = job.start(inbox.stream(), every_seconds=0.1)
+    for name in ("a.csv", "b.csv"):
+        log.deliver([upload(name, [line()])])
+        inbox.deliver([notice(name)])
+        query.processAllAvailable()
+    query.stop()
+    assert_same_rows(job.tables.read(), both_totals(30.6))
+
+
+def test_a_backlog_is_worked_off_in_batches_across_crashes_and_changes_of_pace(spark, tmp_path):
+    uploads = [upload(f"{name}.csv", [line(), line(quantity="six")] * 2) for name in "bcde"]
+    store = upload_store(spark, tmp_path, uploads)
+    inbox = Inbox(spark, tmp_path, "notifications")
+    inbox.deliver([notice(f"{name}.csv") for name in "edcbaeea"])
+    job, limits = sales_job(spark, tmp_path, store), chain([2, 2], repeat(1))
+
+    def run():
+        resumed = sales_job(spark, tmp_path, store)
+        resumed.start(inbox.stream(), pace=Pace(next(limits), 0.01)).awaitTermination()
+
+    assert run_through_crashes(run, commits_per_run=4) >= 3
+    assert_same_rows(job.tables.read(), both_totals(122.4))
+    assert_same_rows(
+        job.ingest.outcomes(),
+        [
+            ("gs://shop/a.csv", 1, "missing", 0, 0.0, 1),
+            ("gs://shop/b.csv", 1, "ok", 2, 30.6, 0),
+            ("gs://shop/c.csv", 2, "ok", 2, 30.6, 0),
+            ("gs://shop/d.csv", 2, "ok", 2, 30.6, 0),
+            ("gs://shop/e.csv", 3, "ok", 2, 30.6, 2),
+        ],
+    )
+    assert job.ingest.rejected_lines().count() == 8
+
+
+def test_the_backlog_query_audits_each_announced_path_in_four_batches(spark, data_dir):
+    expected = sql_rows(
+        data_dir,
+        """
+        SELECT path, (SELECT count(*) FROM {file_lines} f WHERE is_first AND f.path = n.path),
+            path NOT IN (SELECT path FROM {uploads}), count(*) - 1
+        FROM {notices} n WHERE ends_with(path, '.csv') GROUP BY path
+        """,
+    )
+    outcomes = streams.drain_file_backlog(spark, data_dir)
+    found = outcomes.selectExpr("path", "kept_count", "status = 'missing'", "ignored_repeats")
+    assert_same_rows(found, expected)
+    quarter = math.ceil(len(expected) / 4)
+    batches = [(place // quarter + 1,) for place in range(len(expected))]
+    assert rows_of(outcomes.orderBy("path").select("batch_no")) == batches
 
 
 def test_progress_is_kept_in_the_configured_folder_or_not_at_all(spark, tmp_path, monkeypatch):
@@ -111,7 +172,7 @@ def test_progress_is_kept_in_the_configured_folder_or_not_at_all(spark, tmp_path
 
 def test_the_line_loader_resumes_from_saved_progress_alone(spark, tmp_path):
     uploads = [upload("a.csv", [line(), line(unit_price="nan")]), upload("b.csv", [line()])]
-    store = UploadLogStore(frame(spark, "bucket_objects", uploads))
+    store = upload_store(spark, tmp_path, uploads)
     inbox = Inbox(spark, tmp_path, "notifications")
 
     def loader():
@@ -121,7 +182,7 @@ def test_the_line_loader_resumes_from_saved_progress_alone(spark, tmp_path):
     loader().start(inbox.stream()).awaitTermination()
     inbox.deliver([notice("a.csv"), notice("b.csv")])
     run_through_crashes(
-        lambda: loader().start(inbox.stream()).awaitTermination(), commits_per_run=4
+        lambda: loader().start(inbox.stream()).awaitTermination(), commits_per_run=5
     )
     assert_same_rows(
         loader().loaded_files(), [("gs://shop/a.csv", 1, 2, 15.3), ("gs://shop/b.csv", 2, 1, 15.3)]
@@ -157,3 +218,12 @@ def test_the_export_chain_survives_a_crash_between_and_within_stages(spark, tmp_
     ((payload,),) = rows_of(read_table(spark, tmp_path / "chain/messages/log").select("payload"))
     announced = json.loads(payload)
     assert (tmp_path / "objects" / announced["bucket"] / announced["name"]).is_file()
+
+
+def test_the_export_chain_finds_a_root_without_a_scheme_where_spark_does(spark, mounted_root):
+    tables = f"{mounted_root}/country", f"{mounted_root}/customer"
+    export, root = export_of(spark, [line(), line()]), f"{mounted_root}/objects"
+    job = export_to_sales(export, root, "shop", *tables, "chain", state_root=mounted_root)
+    assert_same_rows(job.tables.read(), both_totals(30.6))
+    with pytest.raises(SparkRuntimeException, match="gs://shop/lost.csv is not beneath"):
+        job.ingest.store.fetch(spark.sql("SELECT 'gs://shop/lost.csv' AS path")).collect()

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.crashes import run_through_crashes
 from tests.samples import (
     START,
@@ -19,11 +19,13 @@ from tests.samples import (
     write_datasets,
 )
 from tillstream.jobs.sales_tables import SalesTables
-from tillstream.plans import crosscheck, streams
+from tillstream.plans import crosscheck
 from tillstream.sources.stores import FolderStore
 from tillstream.streaming import stateful, totals
+from tillstream.streaming.file_batches import Pace
 from tillstream.streaming.notice_lag import NoticeLag
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP
+from tillstream.streaming.watch import FolderWatch
 
 
 def fanout(spark, folder, period):
@@ -99,34 +101,9 @@ def test_a_closed_window_is_written_once_and_late_lines_are_reported(spark, tmp_
     assert_same_rows(written, [(reset_clock, 1), (START, 2)])
 
 
-def test_closed_windows_hold_at_least_their_on_time_lines(spark, data_dir):
-    bounds = sql_rows(
-        data_dir,
-        """
-        WITH lines AS (
-            SELECT *, time_bucket(INTERVAL 20 SECONDS, invoice_date) AS opens,
-                opens + INTERVAL 7220 SECONDS AS closes,
-                max(invoice_date) OVER (ORDER BY received_at) < closes AS on_time
-            FROM {finite_lines}
-            QUALIFY closes <= max(invoice_date) OVER ()
-        )
-        SELECT opens, country, coalesce(sum(amount) FILTER (on_time), 0)::DOUBLE,
-            sum(amount)::DOUBLE, count(*) FILTER (on_time), count(*)
-        FROM lines GROUP BY ALL
-        """,
-    )
-    rows = rows_of(streams.stream_closed_windows(spark, data_dir))
-    written = {(start, key): (sales, lines) for start, _, key, sales, lines in rows}
-    assert len(written) == len(rows)
-    for start, key, least_sales, most_sales, least_lines, most_lines in bounds:
-        sales, lines = written.pop((start, key), (0, 0))
-        assert least_sales <= sales <= most_sales and least_lines <= lines <= most_lines
-    assert not written
-
-
 def test_early_totals_grow_and_a_replayed_batch_emits_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "invoice_lines")
-    job = stateful.EarlyTotals(spark, f"{tmp_path}/job")
+    job = totals.EarlyTotals(spark, f"{tmp_path}/job")
     inbox.deliver([line()], [line(), line(country="Sudmark")])
     job.start(inbox.stream(), UNTIL_CAUGHT_UP).awaitTermination()
     forget_last_commit(tmp_path / "job/checkpoint")
@@ -143,18 +120,22 @@ def test_early_totals_grow_and_a_replayed_batch_emits_nothing(spark, tmp_path):
     )
 
 
-def test_the_latest_early_totals_are_complete_for_days_without_stragglers(spark, data_dir):
-    latest = streams.stream_early_totals(spark, data_dir).where("is_latest")
-    complete = sql_rows(
-        data_dir,
-        """
-        SELECT date_trunc('day', invoice_date), country, sum(amount)::DOUBLE, count(*)
-        FROM (SELECT *, max(invoice_date) OVER (ORDER BY received_at) AS newest FROM {finite_lines})
-        GROUP BY ALL HAVING max(newest - invoice_date) < INTERVAL 60 DAYS
-        """,
-    )
-    found = rows_of(latest.select("start_date_time", "key", "total_sales", "line_count"))
-    assert set(complete) <= set(found)
+def test_early_totals_count_a_line_however_late_it_comes(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "invoice_lines")
+    inbox.deliver([line(), line(invoice_date=at(days=900))], [], [line()])
+    job = totals.EarlyTotals(spark, f"{tmp_path}/job")
+    job.start(inbox.stream()).awaitTermination()
+    latest = job.read().where("is_latest")
+    assert_same_rows(latest.select("revision", "line_count"), [(2, 2), (1, 1)])
+
+
+def test_a_late_line_lifts_a_product_that_was_not_on_the_list(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "invoice_lines")
+    sales = [[("A", 9), ("B", 5), ("C", 4), ("D", 1)], [("C", 2)], [("D", 1)]]
+    inbox.deliver(*([line(stock_code=x, quantity=n, unit_price=1) for x, n in b] for b in sales))
+    job = totals.DailyTopProducts(spark, f"{tmp_path}/job", places=2)
+    job.start(inbox.stream()).awaitTermination()
+    assert_same_rows(job.read().drop("sales_day"), [(1, "A", 9.0), (2, "C", 6.0)])
 
 
 def test_running_keyed_stats_survive_crashes(spark, tmp_path):
@@ -203,16 +184,15 @@ def test_uploads_and_notices_meet_in_either_order_and_across_midnight(spark, tmp
 def test_a_watched_folder_is_read_once_at_the_given_pace(spark, tmp_path):
     folder = tmp_path / "objects/shop/day_wise"
     folder.mkdir(parents=True)
-    for name in ("a.csv", "b.csv", "c.CSV", "d.csv.tmp", "../e.csv"):
+    for name in ("a.csv", "_b.csv", ".c.csv", "c.CSV", "d.csv.tmp", "../e.csv"):
         (folder / name).write_bytes(csv_bytes([line()]))
     # Corrupt on purpose.
     (folder / "f.csv").write_bytes(b"\xff")
-    job = totals.DailyBucketSales(spark, f"{tmp_path}/job")
+    job = FolderWatch(FolderStore(spark, f"{tmp_path}/objects"), f"{tmp_path}/job")
 
     def batches():
-        query = job.start(FolderStore(spark, f"{tmp_path}/objects").watch("day_wise", 2))
-        query.awaitTermination()
-        return query.lastProgress.batchId + 1
+        run_through_crashes(lambda: job.start(pace=Pace(2)).awaitTermination(), commits_per_run=4)
+        return job.batches.files.read().agg({"batch_no": "max"}).first()[0]
 
     assert batches() == 2
     (folder / "a.csv").write_bytes(csv_bytes([line()] * 50))
@@ -220,4 +200,4 @@ def test_a_watched_folder_is_read_once_at_the_given_pace(spark, tmp_path):
     (tmp_path / "objects/new/day_wise/deep/a.csv").write_bytes(csv_bytes([line()]))
     assert batches() == 3
     day = date(2024, 3, 1)
-    assert_same_rows(job.read(), [("shop", day, 2, 30.6), ("new", day, 1, 15.3)])
+    assert_same_rows(job.read(), [("shop", day, 3, 45.9), ("new", day, 1, 15.3)])

@@ -8,13 +8,17 @@ from tillstream.cli import options
 from tillstream.cli.options import Arguments, command, one_of, option, required
 from tillstream.functions.times import HOUR
 from tillstream.jobs import keyed_stats, landing, line_tables, loads, stored_files, word_count
+from tillstream.jobs.archive import SalesArchive
+from tillstream.jobs.consolidation import ConsolidatedLines
 from tillstream.jobs.split import Landing, extract_subsets
+from tillstream.jobs.warehouse import WarehouseTables
 from tillstream.operators.cleaning import clean_lines
 from tillstream.operators.repair import recovered_lines
 from tillstream.plans.catalog import named_queries
+from tillstream.sources.exports import typed_export
 from tillstream.sources.uploads import DAY_FOLDER, REGION_FOLDER
-from tillstream.storage.csv_files import list_files
-from tillstream.storage.tables import read_table
+from tillstream.storage.objects import list_tree
+from tillstream.storage.tables import Load, open_table, read_table
 
 LOAD_TABLES = {
     "country-log": loads.CountrySalesLog,
@@ -64,10 +68,16 @@ def extract(spark: SparkSession, args: Arguments) -> DataFrame:
     return lines.groupBy("subset").count()
 
 
+@command("typed", *options.EXPORT)
+def typed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read an export with the column types that its values suggest."""
+    return typed_export(options.export(spark, args))
+
+
 @command("list", required("--target", "a bucket or folder"))
 def list_target(spark: SparkSession, args: Arguments) -> DataFrame:
-    """List the files beneath a folder."""
-    return list_files(spark, args.target)
+    """List the files beneath a folder, empty and hidden ones included."""
+    return list_tree(spark, args.target)
 
 
 @command(
@@ -85,6 +95,47 @@ def totals(spark: SparkSession, args: Arguments) -> None:
     options.sales_tables(spark, args).add(clean_lines(options.export(spark, args)), args.load)
 
 
+@command(
+    "append",
+    *options.EXPORT,
+    *options.WAREHOUSE_TABLES,
+    required("--journal", "the folder that records what has been appended"),
+    required("--load", "a name for this run, which makes repeating it harmless", type=Load),
+    options.window(),
+)
+def append(spark: SparkSession, args: Arguments) -> None:
+    """Append an export's totals to two ordinary catalog tables."""
+    tables = WarehouseTables(spark, args.country_table, args.customer_table, args.journal)
+    tables.append_lines(clean_lines(options.export(spark, args)), args.load, args.window_seconds)
+
+
+@command(
+    "archive",
+    *options.SALES_TABLES,
+    required("--archive-table", options.ABOUT_TABLE),
+    required("--before", "the first day to keep, as YYYY-MM-DD", type=date.fromisoformat),
+    options.window(),
+)
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Fold the old windows of both sales tables into daily totals."""
+    tables = options.sales_tables(spark, args)
+    SalesArchive(spark, args.archive_table, tables).take_before(args.before)
+
+
+@command(
+    "consolidate",
+    options.FILES,
+    options.TABLE,
+    option("--bucket", "read only this bucket; may be repeated", action="append"),
+)
+def consolidate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge each bucket's day files and country files into one table of lines."""
+    uploads = options.uploads(spark, args)
+    lines = ConsolidatedLines(spark, args.table)
+    lines.apply(uploads.where(uploads.bucket_name.isin(args.bucket)) if args.bucket else uploads)
+    return lines.summary()
+
+
 @command(
     "hourly",
     options.FILES,
@@ -192,6 +243,13 @@ def show(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, args.table)
 
 
+@command("unused", option("table", options.ABOUT_TABLE))
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a table that it no longer needs, to remove while no job uses it."""
+    for folder in open_table(spark, args.table).unused_folders():
+        print(folder)
+
+
 @command(
     "query",
     option("name", "one of: %(choices)s", choices=named_queries(), metavar="name"),

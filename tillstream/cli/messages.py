@@ -49,7 +49,7 @@ def announce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a notification for every stored CSV file that the topic doesn't name yet."""
     topics = Topics(spark, args.messages)
     topics.create_one(args.topic)
-    files = options.uploads(spark, args).where(is_csv_in(args.folder))
+    files = options.uploads(spark, args, with_bytes=False).where(is_csv_in(args.folder))
     return announce_missed(files, topics.topic(args.topic).read(), topics, args.topic)
 
 
@@ -67,8 +67,12 @@ def listen(spark: SparkSession, args: Arguments) -> DataFrame:
     *options.MESSAGES,
     _SUBSCRIPTION,
     option("--max-messages", "the most messages to take", type=int, default=PULL_SIZE),
+    option("--acknowledge", "first acknowledge these undecodable messages by their ids", nargs="+"),
 )
 def pull(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take and acknowledge the oldest waiting messages."""
     messages = options.messages(spark, args).read()
-    return _subscription(messages, args).pull(messages, args.max_messages).orderBy("pull_order")
+    subscription = _subscription(messages, args)
+    if args.acknowledge:
+        subscription.acknowledge(args.acknowledge)
+    return subscription.pull(messages, args.max_messages).orderBy("pull_order")

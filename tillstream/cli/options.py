@@ -15,6 +15,7 @@ from tillstream.sources.exports import FORMATS, read_export
 from tillstream.sources.kafka import KafkaTopic
 from tillstream.sources.stores import FolderStore, ObjectStore, UploadLogStore
 from tillstream.storage.tables import Load
+from tillstream.streaming.file_batches import Pace
 from tillstream.streaming.messaging import Topic, Topics
 
 Arguments = argparse.Namespace
@@ -64,11 +65,14 @@ def window(default: int = WINDOW_SECONDS) -> Option:
 ABOUT_TABLE = "a location, or a catalog name such as sales.totals"
 TABLE = required("--table", ABOUT_TABLE)
 SALES_TABLES = (required("--country-table", ABOUT_TABLE), required("--customer-table", ABOUT_TABLE))
+WAREHOUSE_TABLES = (
+    required("--country-table", "an ordinary catalog table; it is created if it is missing"),
+    required("--customer-table", "another one"),
+)
 LOAD = option("--load", "a name for this run, which makes repeating it harmless", type=Load)
 EXPORT = (
     required("--input", "the invoice export"),
     option("--format", "by default Parquet if the name says so, else CSV", choices=FORMATS),
-    option("--single-line", "no CSV value has a line break; don't check", action="store_true"),
 )
 LINES = required("--input", "Parquet files of invoice lines with line_id and received_at")
 FOLDERS = option("--folders", "the country folder and the day folder", default=DEFAULT_FOLDERS)
@@ -83,6 +87,15 @@ MESSAGE_STORE = one_of(
 )
 MESSAGES = (MESSAGE_STORE, option("--topic", "the topic to read"))
 EVERY = option("--every", "keep running, and look for input at this many seconds", type=float)
+PACE = (
+    option("--max-files", "the most files to take in one batch", type=int),
+    option("--pause", "the seconds to wait between two batches of files", type=float, default=0),
+)
+
+
+def pace(args: Arguments) -> Pace:
+    """The pace that `PACE` names."""
+    return Pace(args.max_files, args.pause)
 
 
 def parquet_source(spark: SparkSession, path: str, dataset: str) -> ParquetSource:
@@ -92,7 +105,7 @@ def parquet_source(spark: SparkSession, path: str, dataset: str) -> ParquetSourc
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
     """The raw lines that `EXPORT` names."""
-    return read_export(spark, args.input, args.format, False if args.single_line else None)
+    return read_export(spark, args.input, args.format)
 
 
 def lines(spark: SparkSession, args: Arguments) -> ParquetSource:
@@ -100,17 +113,17 @@ def lines(spark: SparkSession, args: Arguments) -> ParquetSource:
     return parquet_source(spark, args.input, "invoice_lines")
 
 
-def uploads(spark: SparkSession, args: Arguments) -> DataFrame:
+def uploads(spark: SparkSession, args: Arguments, with_bytes: bool = True) -> DataFrame:
     """The files that `FILES` or `UPLOAD_LOG` names, as an upload log."""
     if args.upload_log:
         return parquet_source(spark, args.upload_log, "bucket_objects").read()
-    return FolderStore(spark, args.objects).uploads()
+    return FolderStore(spark, args.objects).uploads(getattr(args, "folder", ""), with_bytes)
 
 
 def object_store(spark: SparkSession, args: Arguments) -> ObjectStore:
     """The files that `FILES` names, to be looked up by their paths."""
     if args.upload_log:
-        return UploadLogStore(uploads(spark, args))
+        return UploadLogStore(parquet_source(spark, args.upload_log, "bucket_objects"))
     return FolderStore(spark, args.objects)
 
 

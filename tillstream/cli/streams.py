@@ -8,16 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.cli import options
 from tillstream.cli.options import Arguments, command, option, required
+from tillstream.jobs.warehouse import WarehouseTables
 from tillstream.sources.stores import FolderStore
 from tillstream.sources.uploads import DAY_FOLDER
 from tillstream.streaming import ingest, stateful, totals
 from tillstream.streaming.export_chain import export_to_sales
 from tillstream.streaming.notice_lag import NoticeLag
 from tillstream.streaming.runner import Run, stop_gracefully
+from tillstream.streaming.watch import FolderWatch
 
 LINE_STREAMS = {
     "closed-windows": stateful.ClosedWindows,
-    "early-totals": stateful.EarlyTotals,
+    "early-totals": totals.EarlyTotals,
     "late-lines": totals.LateLineRouter,
     "sliding-sales": totals.SlidingCountrySales,
     "top-products": totals.DailyTopProducts,
@@ -56,7 +58,8 @@ def follow(query: StreamingQuery) -> None:
     *_JOB,
     options.window(),
     options.EVERY,
-    option("--log-lines", "print each priced line to the executors' logs", action="store_true"),
+    *options.PACE,
+    option("--log-lines", "a folder to which each priced line is appended as JSON"),
 )
 def sales(spark: SparkSession, args: Arguments) -> None:
     """Stream announced files into sales totals per country and per customer."""
@@ -69,8 +72,8 @@ def sales(spark: SparkSession, args: Arguments) -> None:
         state_root=args.state_root,
         width_seconds=args.window_seconds,
     )
-    tap = ingest.log_lines if args.log_lines else None
-    follow(job.start(options.messages(spark, args).stream(), args.every, tap))
+    tap = ingest.line_log(args.log_lines) if args.log_lines else None
+    follow(job.start(options.messages(spark, args).stream(), args.every, tap, options.pace(args)))
 
 
 @command(
@@ -81,6 +84,7 @@ def sales(spark: SparkSession, args: Arguments) -> None:
     options.FOLDERS,
     *options.SALES_TABLES,
     *_JOB,
+    *options.PACE,
 )
 def whole_chain(spark: SparkSession, args: Arguments) -> None:
     """Split an export by day, announce its files, and stream them into both sales tables."""
@@ -93,14 +97,16 @@ def whole_chain(spark: SparkSession, args: Arguments) -> None:
         args.job_name,
         folders=args.folders,
         state_root=args.state_root,
+        pace=options.pace(args),
     )
 
 
-@command("load-lines", *options.MESSAGES, options.FILES, options.TABLE, *_STREAM)
+@command("load-lines", *options.MESSAGES, options.FILES, options.TABLE, *_STREAM, *options.PACE)
 def load_lines(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stream announced files into a table of cleaned lines."""
     loader = ingest.LineLoader(spark, options.object_store(spark, args), args.table, args.state)
-    follow(loader.start(options.messages(spark, args).stream(), Run(args.every)))
+    messages = options.messages(spark, args).stream()
+    follow(loader.start(messages, Run(args.every), options.pace(args)))
     return loader.loaded_files()
 
 
@@ -127,14 +133,13 @@ def notice_lag(spark: SparkSession, args: Arguments) -> DataFrame:
     "watch",
     required("--objects", "the folder beneath which the buckets lie"),
     option("--folder", "the folder to watch in each bucket", default=DAY_FOLDER),
-    option("--max-files", "the most files to take in one batch", type=int),
+    *options.PACE,
     *_STREAM,
 )
 def watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep daily sales per bucket from the files that appear in a folder."""
-    job = totals.DailyBucketSales(spark, args.state)
-    files = FolderStore(spark, args.objects).watch(args.folder, args.max_files)
-    follow(job.start(files, Run(args.every)))
+    job = FolderWatch(FolderStore(spark, args.objects), args.state)
+    follow(job.start(args.folder, Run(args.every), options.pace(args)))
     return job.read()
 
 
@@ -145,6 +150,16 @@ def fanout(spark: SparkSession, args: Arguments) -> None:
     follow(job.start(options.lines(spark, args).stream(), Run(args.every)))
 
 
+@command("append-closed", options.LINES, *options.WAREHOUSE_TABLES, options.window(), *_STREAM)
+def append_closed(spark: SparkSession, args: Arguments) -> None:
+    """Append the closed windows of a stream of raw lines to two ordinary catalog tables."""
+    journal, checkpoint = f"{args.state}/journal", f"{args.state}/checkpoint"
+    tables = WarehouseTables(spark, args.country_table, args.customer_table, journal)
+    lines = options.lines(spark, args).stream()
+    settings = {"run": Run(args.every), "width_seconds": args.window_seconds}
+    follow(stateful.start_warehouse_feed(lines, tables, checkpoint, **settings))
+
+
 @command("stream", option("job", "what to compute", choices=LINE_STREAMS), options.LINES, *_STREAM)
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep other figures up to date from a stream of raw invoice lines."""

@@ -1,19 +1,19 @@
 """Named queries that run a streaming job until it has worked off the stored data."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans import inputs
 from tillstream.plans.inputs import BACKLOG_PERIOD
 from tillstream.sources.datasets import dataset
-from tillstream.sources.stores import UploadLogStore
+from tillstream.sources.notifications import announced_files
+from tillstream.storage.folders import unique_name
 from tillstream.storage.scratch import scratch_folder
 from tillstream.streaming import ingest, stateful, totals
 from tillstream.streaming.export_chain import export_to_sales
+from tillstream.streaming.file_batches import FULL_SPEED, Pace
 from tillstream.streaming.notice_lag import NoticeLag
-from tillstream.streaming.replay import ArrivalReplay
-from tillstream.streaming.runner import Run
-
-REPLAY_STEPS = 3
 
 
 def _caught_up(job: totals.MergingStream, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,20 +21,32 @@ def _caught_up(job: totals.MergingStream, spark: SparkSession, data_dir: str) ->
     return job.read()
 
 
-def notified_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every announced file once into the country and customer tables; show both."""
+def _sales_job(spark: SparkSession, data_dir: str, pace: Pace) -> ingest.SalesJob:
     folder = scratch_folder(spark, "notified-sales")
     job = ingest.SalesJob(
         spark,
-        UploadLogStore(inputs.uploads_to_parse(spark, data_dir)),
+        inputs.upload_store(spark, data_dir),
         f"{folder}/country",
         f"{folder}/customer",
-        "notified-sales",
+        f"sales-{unique_name()}",
         state_root=folder,
         period=BACKLOG_PERIOD,
+        path_buckets=inputs.hash_buckets(spark),
     )
-    job.start(dataset(spark, data_dir, "notifications").stream()).awaitTermination()
-    return job.tables.read()
+    job.start(dataset(spark, data_dir, "notifications").stream(), pace=pace).awaitTermination()
+    return job
+
+
+def notified_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every announced file once into the country and customer tables; show both."""
+    return _sales_job(spark, data_dir, FULL_SPEED).tables.read()
+
+
+def drain_file_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the announced files a quarter at a time; show what became of each path."""
+    paths = announced_files(inputs.notifications(spark, data_dir)).select("path").distinct()
+    quarter = max(math.ceil(paths.count() / 4), 1)
+    return _sales_job(spark, data_dir, Pace(quarter)).ingest.outcomes()
 
 
 def export_to_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +61,7 @@ def export_to_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "export-to-sales",
         state_root=folder,
         period=BACKLOG_PERIOD,
+        path_buckets=inputs.hash_buckets(spark),
     )
     return job.tables.read()
 
@@ -105,23 +118,3 @@ def stream_upload_notice_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = dataset(spark, data_dir, "bucket_objects").stream()
     job.start(uploads, dataset(spark, data_dir, "notifications").stream()).awaitTermination()
     return job.read()
-
-
-def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lines as they arrived; show the final totals of windows two hours in the past."""
-    replay = ArrivalReplay(inputs.export(spark, data_dir), REPLAY_STEPS)
-    job = stateful.ClosedWindows(spark, scratch_folder(spark, "closed-windows"))
-    query = job.start(replay.stream, Run(every_seconds=0))
-    replay.play(query)
-    stateful.LateDataMonitor(query).check()
-    return job.read()
-
-
-def stream_early_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lines as they arrived; show each provisional daily total that a timer emitted."""
-    replay = ArrivalReplay(inputs.export(spark, data_dir), REPLAY_STEPS)
-    job = stateful.EarlyTotals(spark, scratch_folder(spark, "early-totals"))
-    query = job.start(replay.stream, Run(every_seconds=0.1))
-    replay.play(query)
-    stateful.LateDataMonitor(query).check()
-    return job.read()

@@ -6,15 +6,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.text import CSV_SUFFIX, object_path, split_object_path
-from tillstream.sources.datasets import file_stream_options
+from tillstream.functions.text import object_path, split_object_path
+from tillstream.sources.datasets import ParquetSource
 from tillstream.sources.uploads import OBJECT, upload_order
-from tillstream.storage.folders import Folder, load_tree
-from tillstream.storage.objects import original_name, read_objects
+from tillstream.storage.objects import list_objects, read_objects
 from tillstream.storage.scratch import save
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class ObjectStore(Protocol):
     """Hands out files by name."""
@@ -25,27 +22,30 @@ class ObjectStore(Protocol):
 
 @dataclass(frozen=True)
 class UploadLogStore:
-    """Serves every path in its earliest upload; rewrites are ignored."""
+    """Serves every path in its earliest upload; rewrites are ignored.
+
+    The log is listed anew for every fetch, so a running job sees the uploads added since its start.
+    """
 
-    uploads: DataFrame
+    log: ParquetSource
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """See `ObjectStore.fetch`."""
-        known = self.uploads.select(object_path(*OBJECT).alias("path"), "created_at", "upload_id")
-        asked = wanted.select("path", F.lit(True).alias("asked"))
+        """See `ObjectStore.fetch`. The log is cut down to the wanted paths before any shuffle."""
+        asked = save(wanted.select("path"))
+        uploads = (
+            self.log.read()
+            .select(object_path(*OBJECT).alias("path"), upload_order().alias("upload"))
+            .join(asked.for_join(), "path", "left_semi")
+        )
         resolved = save(
-            known.unionByName(asked, allowMissingColumns=True)
+            uploads.unionByName(asked.rows, allowMissingColumns=True)
             .groupBy("path")
-            .agg(
-                F.min(F.when(F.isnull("asked"), upload_order()))["upload_id"].alias("upload_id"),
-                F.max("asked").alias("asked"),
-            )
-            .where("asked"),
+            .agg(F.min("upload")["upload_id"].alias("upload_id")),
             span=F.array(F.min("upload_id"), F.max("upload_id")),
         )
         # Files that are announced together were uploaded together, so the scan can skip the rest.
         in_span = F.col("upload_id").between(*resolved.figures["span"])
-        contents = self.uploads.where(in_span).select("upload_id", "file_bytes")
+        contents = self.log.read_on_all_cores().where(in_span).select("upload_id", "file_bytes")
         found = contents.join(resolved.for_join(), "upload_id")
         missing = resolved.rows.where(F.isnull("upload_id"))
         _, name = split_object_path(F.col("path"))
@@ -55,10 +55,11 @@ class UploadLogStore:
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Files that lie at `<root>/<bucket>/<name>`."""
+    """Files that lie at `<root>/<bucket>/<name>`. If `strict`, a missing one fails the fetch."""
 
     spark: SparkSession
     root: str
+    strict: bool = False
 
     def bucket_location(self, bucket: str) -> str:
         """Where a bucket's objects lie."""
@@ -69,31 +70,22 @@ class FolderStore:
         bucket, name = split_object_path(F.col("path"))
         names = wanted.select(bucket.alias("bucket_name"), name.alias("object_name"))
         files = read_objects(names, self.root)
+        if self.strict:
+            complaint = F.concat(object_path(*OBJECT), F.lit(f" is not beneath {self.root}"))
+            files = files.where(F.assert_true(F.isnotnull("file_bytes"), complaint).isNull())
         return files.select(object_path(*OBJECT).alias("path"), "object_name", "file_bytes")
 
-    def uploads(self) -> DataFrame:
-        """The files that have any bytes as an upload log, in which each was uploaded once."""
-        return self._as_uploads(load_tree(self.spark, self.root, "binaryFile"))
-
-    def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the CSV files that appear beneath one folder of each bucket."""
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-            .options(**file_stream_options(self.spark, max_files_per_batch))
-            .load(f"{self.root}/*/{folder}")
-        )
-        return self._as_uploads(files)
-
-    def _as_uploads(self, files: DataFrame) -> DataFrame:
-        relative = F.substr("path", F.lit(len(Folder(self.spark, self.root).location) + 2))
-        parts = F.split(relative, "/", 2)
-        return files.where(F.size(parts) == 2).select(
-            F.xxhash64("path").alias("upload_id"),
-            original_name(F.get(parts, 0)).alias("bucket_name"),
-            original_name(F.get(parts, 1)).alias("object_name"),
+    def objects(self, folder: str = "") -> DataFrame:
+        """Every file's names, size and time, in whole buckets or beneath the top of one folder."""
+        return list_objects(self.spark, self.root, folder.split("/")[0])
+
+    def uploads(self, folder: str = "", with_bytes: bool = True) -> DataFrame:
+        """The `objects` as an upload log, in which each was uploaded once."""
+        listed = self.objects(folder).select(
+            *OBJECT,
+            F.xxhash64(*OBJECT).alias("upload_id"),
             F.lit(None).cast("string").alias("content_type"),
-            F.col("modificationTime").alias("created_at"),
-            F.col("content").alias("file_bytes"),
+            F.col("updated_at").alias("created_at"),
         )
+        names = save(listed).rows
+        return read_objects(names, self.root) if with_bytes else names

@@ -7,9 +7,13 @@ from tillstream.jobs.split import DEFAULT_FOLDERS, Landing
 from tillstream.sources.stores import FolderStore
 from tillstream.storage.tables import Load
 from tillstream.streaming.announcements import TOPIC, announce
+from tillstream.streaming.file_batches import FULL_SPEED, PATH_BUCKETS, Pace
 from tillstream.streaming.ingest import SalesJob
 from tillstream.streaming.messaging import Topics
 
+# The split writes far larger files than a shop does, so a batch takes fewer of them.
+LANDED_FILES_PER_CORE = 64
+
 _ANNOUNCEMENT = Load("export")
 
 
@@ -24,18 +28,20 @@ def export_to_sales(
     folders: str = DEFAULT_FOLDERS,
     state_root: str | None = None,
     period: str = "day",
+    pace: Pace = FULL_SPEED,
+    path_buckets: int = PATH_BUCKETS,
 ) -> SalesJob:
     """Land an export in `<root>/<bucket>` and add its sales to both tables.
 
     Give every export a bucket and a job name of its own, and call again with the same ones after
     a stop. All files are announced in one step. Until then nothing has been counted and the split
     is simply redone; from then on the files stay as they are and only the stream resumes.
+    A landed file that can't be found stops the chain, and is looked for again by the next call.
     """
     spark = export.sparkSession
-    store = FolderStore(spark, root)
-    job = SalesJob(
-        spark, store, country_table, customer_table, job_name, state_root=state_root, period=period
-    )
+    store = FolderStore(spark, root, strict=True)
+    layout = {"state_root": state_root, "period": period, "path_buckets": path_buckets}
+    job = SalesJob(spark, store, country_table, customer_table, job_name, **layout)
     topics = Topics(spark, job.ingest.folder / "messages")
     if not topics.has(_ANNOUNCEMENT):
         landing = Landing(spark, store.bucket_location(bucket), folders)
@@ -44,5 +50,7 @@ def export_to_sales(
             F.lit(bucket).alias("bucket_name"), F.col("name").alias("object_name")
         )
         announce(objects, topics, TOPIC, _ANNOUNCEMENT)
-    job.start(topics.topic(TOPIC).stream()).awaitTermination()
+    max_files = pace.max_files or LANDED_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    pace = Pace(max_files, pace.pause_seconds)
+    job.start(topics.topic(TOPIC).stream(), pace=pace).awaitTermination()
     return job

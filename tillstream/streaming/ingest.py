@@ -1,7 +1,6 @@
 """From file notifications to cleaned invoice lines, taking each announced file exactly once."""
 
-import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,142 +8,72 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.money import sum_money
 from tillstream.functions.numbers import is_finite
-from tillstream.jobs.sales_tables import SalesTables
-from tillstream.operators.cleaning import rejected_lines, typed_lines
+from tillstream.jobs.sales_tables import SUMMARY_KEYS, SalesTables
 from tillstream.operators.windows import WINDOW_SECONDS
-from tillstream.schemas import CLEAN_FIELDS, INVOICE_COLUMNS, RAW_FIELDS
+from tillstream.schemas import CLEAN_FIELDS
 from tillstream.session import side_by_side
-from tillstream.sources.invoice_files import MISSING, OK, scan_files
 from tillstream.sources.notifications import ACCEPTED, announced_files, classify_notifications
 from tillstream.sources.stores import ObjectStore
-from tillstream.storage.folders import Folder
-from tillstream.storage.scratch import cached, configured_folder, save
-from tillstream.storage.tables import SUM, AppendTable, KeyedTable, Load
-from tillstream.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    BatchHandler,
-    Run,
-    start_appending,
-    start_batches,
-)
+from tillstream.storage.scratch import cached, configured_folder
+from tillstream.storage.tables import AppendTable, Load
+from tillstream.streaming.file_batches import FULL_SPEED, PATH_BUCKETS, Delivery, FileBatches, Pace
+from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_appending, start_batches
 
-log = logging.getLogger(__name__)
 
-
-class FileIngest:
-    """Reads announced files and hands their cleaned lines on, keeping its progress in a folder.
-
-    Nothing that is wrong with a message, a file or a line stops it. These tables tell afterwards:
+class FileIngest(FileBatches):
+    """Reads the files that a stream of messages announces. A bad message doesn't stop it either.
 
     Attributes:
         skipped_messages: deliveries that are malformed or name no CSV file.
-        files: every file looked for, with its status and its counts of records and rejects. It is
-            also the set of paths that are never read again. A missing file gets another chance
-            when it is announced again.
-        records: what was read: valid lines typed, and `rejected` ones as they came. Files are
-            parsed only for this table, so a replayed batch delivers the same lines even if its
-            files have changed since.
+        mentions: how many deliveries of each micro-batch named each path.
     """
 
-    def __init__(self, spark: SparkSession, store: ObjectStore, folder: str):
-        self.store = store
-        self.folder = Folder(spark, folder)
+    def __init__(
+        self, spark: SparkSession, store: ObjectStore, folder: str, path_buckets: int = PATH_BUCKETS
+    ):
+        super().__init__(spark, store, folder, path_buckets)
         self.skipped_messages = AppendTable(
             spark,
             self.folder / "skipped_messages",
             "message_id string, outcome string, path string, payload binary",
         )
-        self.files = KeyedTable(
-            spark,
-            self.folder / "files",
-            "path string, status string, record_count bigint, rejected_count bigint",
-            {"record_count": SUM, "rejected_count": SUM},
-        )
-        self.records = AppendTable(
-            spark,
-            self.folder / "records",
-            f"path string, status string, {CLEAN_FIELDS}, rejected struct<{RAW_FIELDS}>",
-        )
+        self.mentions = AppendTable(spark, self.folder / "mentions", "path string, count bigint")
 
     def start(
         self,
         messages: DataFrame,
-        deliver: BatchHandler,
+        delivery: Delivery,
         run: Run = UNTIL_CAUGHT_UP,
-        columns: Collection[str] = INVOICE_COLUMNS,
+        pace: Pace = FULL_SPEED,
     ) -> StreamingQuery:
-        """Call `deliver`, which must ignore known loads, with each batch's cleaned lines.
-
-        Lines have their `path`, their `sales`, and the invoice columns that are among `columns`.
-        The others aren't stored.
-        """
-        unneeded = [name for name in INVOICE_COLUMNS if name not in columns]
+        """Follow messages. However many files a micro-batch names, they are read at this pace."""
 
         def handle(notices: DataFrame, load: Load) -> None:
-            # Files are marked as read last, so this mark means that the whole batch is done.
-            if self.files.has(load):
-                return
+            paths = notices.where(F.col("outcome") == ACCEPTED).select("path")
+            skipped = notices.where(F.col("outcome") != ACCEPTED).select(
+                F.col("message_id").cast("string"), "outcome", "path", "payload"
+            )
             with cached(notices):
                 side_by_side(
                     notices.sparkSession,
-                    lambda: self._set_aside_messages(notices, load),
-                    lambda: self._read_new_files(notices, load, unneeded),
+                    lambda: self.skipped_messages.append(skipped, load),
+                    lambda: self.mentions.append(paths.groupBy("path").count(), load),
+                    lambda: self.take(paths, load, delivery, pace),
                 )
-            records = self.records.read(load)
-            deliver(records.where(F.isnotnull("sales")).drop("status", "rejected", *unneeded), load)
-            self._mark_as_read(records, load)
 
         checkpoint = self.folder / "checkpoint"
         return start_batches(classify_notifications(messages), checkpoint, handle, run)
 
-    def _set_aside_messages(self, notices: DataFrame, load: Load) -> None:
-        skipped = notices.where(F.col("outcome") != ACCEPTED)
-        message_id = F.col("message_id").cast("string")
-        self.skipped_messages.append(skipped.select(message_id, "outcome", "path", "payload"), load)
-
-    def _new_paths(self, notices: DataFrame) -> DataFrame:
-        """Known files are first cut down to the batch's, so that they aren't all shuffled."""
-        paths = save(notices.where(F.col("outcome") == ACCEPTED).select("path").distinct())
-        found = self.files.read().where(F.col("status") != MISSING)
-        read_before = found.join(paths.for_join(), "path", "left_semi")
-        return paths.rows.join(read_before, "path", "left_anti")
-
-    def _read_new_files(self, notices: DataFrame, load: Load, unneeded: Collection[str]) -> None:
-        if self.records.has(load):
-            return
-        files = self.store.fetch(self._new_paths(notices))
-        scanned = scan_files(files, ["path"]).withColumn("raw", F.struct(*INVOICE_COLUMNS))
-        rejected = F.when(F.col("is_record") & F.isnull("sales"), F.col("raw"))
-        blanks = {name: F.lit(None).cast(self.records.schema[name].dataType) for name in unneeded}
-        records = typed_lines(scanned).withColumns(blanks | {"rejected": rejected})
-        self.records.append(records.drop("is_record", "raw"), load)
-
-    def _mark_as_read(self, records: DataFrame, load: Load) -> None:
-        counts = records.groupBy("path", "status").agg(
-            (F.count("sales") + F.count("rejected")).alias("record_count"),
-            F.count("rejected").alias("rejected_count"),
-        )
-        saved = save(
-            counts,
-            skipped_files=F.count_if(F.col("status") != OK),
-            rejected_lines=F.zeroifnull(F.sum("rejected_count")),
-        )
-        self.files.add(saved.rows, load)
-        log.info("Batch %d had %d files: %s", load.number, saved.count, saved.figures)
+    def outcomes(self) -> DataFrame:
+        """Each announced path with its batch, status, lines, sales and `ignored_repeats`."""
+        ignored = (F.sum("count") - 1).alias("ignored_repeats")
+        files = self.files.read().select("path", "batch_no", "status", "kept_count", "total_sales")
+        return files.join(self.mentions.read().groupBy("path").agg(ignored), "path")
 
-    def skipped_files(self) -> DataFrame:
-        """The `path` and `status` of announced files that were missing or couldn't be used."""
-        return self.files.read().where(F.col("status") != OK).select("path", "status")
 
-    def rejected_lines(self) -> DataFrame:
-        """The records that validation dropped, with their `path`, `reason` and `raw_value`."""
-        records = self.records.read().where(F.isnotnull("rejected"))
-        return rejected_lines(records.select("path", "rejected.*"))
-
-
-def log_lines(lines: DataFrame) -> None:
-    """Print every line as JSON to the log of the executor that holds it."""
-    lines.select(F.to_json(F.struct("*"))).foreach(lambda row: print(row[0], flush=True))
+def line_log(folder: str) -> Callable[[DataFrame], None]:
+    """A tap that appends every line to JSON files in a folder. A resumed batch may log twice."""
+    return lambda lines: lines.write.mode("append").json(folder)
 
 
 class SalesJob:
@@ -165,47 +94,59 @@ class SalesJob:
         state_root: str | None = None,
         width_seconds: int = WINDOW_SECONDS,
         period: str = "day",
+        path_buckets: int = PATH_BUCKETS,
     ):
         state_root = state_root or configured_folder(spark)
         if not state_root:
             raise ValueError("give a state root or set spark.checkpoint.dir, to keep progress")
         self.job_name = job_name
         self.tables = SalesTables(spark, country_table, customer_table, width_seconds, period)
-        self.ingest = FileIngest(spark, store, f"{state_root}/{job_name}")
+        self.ingest = FileIngest(spark, store, f"{state_root}/{job_name}", path_buckets)
 
     def start(
         self,
         messages: DataFrame,
         every_seconds: float | None = None,
         tap: Callable[[DataFrame], None] | None = None,
+        pace: Pace = FULL_SPEED,
     ) -> StreamingQuery:
-        """Follow a stream of messages. A `tap` such as `log_lines` sees the priced lines first."""
+        """Follow a stream of messages. A `tap` such as a `line_log` sees the priced lines first."""
 
-        def deliver(lines: DataFrame, load: Load) -> None:
-            if tap is not None:
-                tap(lines)
+        def tap_and_add(lines: DataFrame, load: Load) -> None:
+            tap(lines.drop("line_count"))
             self.tables.add(lines, load)
 
-        columns = SalesTables.LINE_COLUMNS if tap is None else INVOICE_COLUMNS
-        return self.ingest.start(messages, deliver, Run(every_seconds, self.job_name), columns)
+        keys = "invoice_date", *SUMMARY_KEYS.values()
+        totals_only = Delivery(self.tables.add_condensed, keys, self.tables.width_seconds)
+        delivery = Delivery(tap_and_add) if tap else totals_only
+        return self.ingest.start(messages, delivery, Run(every_seconds, self.job_name), pace)
 
 
 class LineLoader:
     """Appends the cleaned lines of announced files to a table, with their `path` and `run_no`."""
 
-    def __init__(self, spark: SparkSession, store: ObjectStore, table_name: str, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: ObjectStore,
+        table_name: str,
+        folder: str,
+        path_buckets: int = PATH_BUCKETS,
+    ):
         self.table = AppendTable(spark, table_name, f"path string, {CLEAN_FIELDS}, run_no int")
-        self.ingest = FileIngest(spark, store, folder)
+        self.ingest = FileIngest(spark, store, folder, path_buckets)
 
-    def start(self, messages: DataFrame, run: Run = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, run: Run = UNTIL_CAUGHT_UP, pace: Pace = FULL_SPEED
+    ) -> StreamingQuery:
         """Begin the next run. Its number follows from the runs recorded in the folder."""
         run_no = len(self.ingest.folder.names("runs")) + 1
         self.ingest.folder.create_text(f"runs/{run_no}", "")
 
         def deliver(lines: DataFrame, load: Load) -> None:
-            self.table.append(lines.withColumn("run_no", F.lit(run_no)), load)
+            self.table.append(lines.drop("line_count").withColumn("run_no", F.lit(run_no)), load)
 
-        return self.ingest.start(messages, deliver, run)
+        return self.ingest.start(messages, Delivery(deliver), run, pace)
 
     def loaded_files(self) -> DataFrame:
         """Each path in the table with its run, its number of lines and their finite sales."""

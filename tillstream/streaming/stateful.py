@@ -1,32 +1,34 @@
 """Streams that aggregate in Spark's state store: watermarked windows and running keyed totals."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.money import sum_money
 from tillstream.functions.times import DAY, HOUR, plus_seconds
 from tillstream.jobs.keyed_stats import keyed_stats
-from tillstream.jobs.sales_tables import SUMMARY_FIELDS, WINDOW_KEY
+from tillstream.jobs.sales_tables import SUMMARY_FIELDS, SUMMARY_KEYS
+from tillstream.jobs.warehouse import WarehouseTables
 from tillstream.operators.cleaning import clean_lines, finite_sales
 from tillstream.operators.windows import WINDOW_SECONDS
-from tillstream.session import tuned
-from tillstream.storage.tables import GREATEST, AppendTable, KeyedTable, Load
+from tillstream.storage.scratch import save
+from tillstream.storage.tables import GREATEST, KeyedTable, Load
 from tillstream.streaming.runner import UNTIL_CAUGHT_UP, Run, start_appending, start_batches
 
 log = logging.getLogger(__name__)
 
-EVERY_TEN_SECONDS = Run(every_seconds=10)
-
 _WINDOW_FIELDS = f"{SUMMARY_FIELDS}, line_count bigint"
 _SECONDS_BEFORE_1970 = date(1970, 1, 1).toordinal() * DAY
 
 
-def watermarked_country_sales(raw: DataFrame, width_seconds: int, delay_seconds: int) -> DataFrame:
-    """Sales and lines per window and country, for a stream of raw lines.
+def watermarked_sales(
+    raw: DataFrame, width_seconds: int, delay_seconds: int, summaries: Collection[str]
+) -> DataFrame:
+    """Sales and lines per `summary`, window and key, for a stream of raw lines.
 
     A window closes once an invoice date lies `delay_seconds` past its end. Its state is dropped
     then, and so are lines that come for it later.
@@ -34,16 +36,19 @@ def watermarked_country_sales(raw: DataFrame, width_seconds: int, delay_seconds:
     # Spark's watermark starts at 1970, which would make a till with a reset clock late from the
     # outset. Event time is therefore moved forward by whole windows, and moved back afterwards.
     shift = (_SECONDS_BEFORE_1970 + delay_seconds + width_seconds) // width_seconds * width_seconds
+    pairs = (value for name in summaries for value in (F.lit(name), SUMMARY_KEYS[name]))
+    keys = F.stack(F.lit(len(summaries)), *pairs).alias("summary", "key")
     return (
         finite_sales(clean_lines(raw))
-        .select(plus_seconds("invoice_date", shift).alias("event_time"), "country", "sales")
+        .select(plus_seconds("invoice_date", shift).alias("event_time"), keys, "sales")
         .withWatermark("event_time", f"{delay_seconds} seconds")
-        .groupBy(F.window("event_time", f"{width_seconds} seconds"), "country")
+        .groupBy(F.window("event_time", f"{width_seconds} seconds"), "summary", "key")
         .agg(sum_money("sales").alias("total_sales"), F.count("*").alias("line_count"))
         .select(
+            "summary",
             plus_seconds("window.start", -shift).alias("start_date_time"),
             plus_seconds("window.end", -shift).alias("end_date_time"),
-            F.col("country").alias("key"),
+            "key",
             "total_sales",
             "line_count",
         )
@@ -95,55 +100,30 @@ class ClosedWindows:
 
     def start(self, raw: DataFrame, run: Run = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of raw lines."""
-        totals = watermarked_country_sales(raw, self.width_seconds, self.delay_seconds)
-        return start_appending(totals, f"{self.folder}/checkpoint", f"{self.folder}/windows", run)
+        totals = watermarked_sales(raw, self.width_seconds, self.delay_seconds, ["country"])
+        checkpoint, output = f"{self.folder}/checkpoint", f"{self.folder}/windows"
+        return start_appending(totals.drop("summary"), checkpoint, output, run)
 
     def read(self) -> DataFrame:
         """The windows closed so far."""
         return self.spark.read.schema(_WINDOW_FIELDS).parquet(f"{self.folder}/windows")
 
 
-class EarlyTotals:
-    """At every tick of a timer, appends the provisional totals of the open windows that grew.
+def start_warehouse_feed(
+    raw: DataFrame,
+    tables: WarehouseTables,
+    checkpoint: str,
+    run: Run = UNTIL_CAUGHT_UP,
+    delay_seconds: int = 2 * HOUR,
+    width_seconds: int = WINDOW_SECONDS,
+) -> StreamingQuery:
+    """Append the totals per country and per customer of each window, once it has closed."""
 
-    By default a window is a day, and it stays open for two months to take in stragglers.
-    """
+    def append(closed: DataFrame, load: Load) -> None:
+        tables.append_totals(save(closed.drop("line_count")).rows, load)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        delay_seconds: int = 60 * DAY,
-        width_seconds: int = DAY,
-    ):
-        self.folder = folder
-        self.delay_seconds = delay_seconds
-        self.width_seconds = width_seconds
-        fields = f"{_WINDOW_FIELDS}, emission bigint, emitted_at timestamp"
-        self.emissions = AppendTable(spark, f"{folder}/emissions", fields)
-
-    def start(self, raw: DataFrame, run: Run = EVERY_TEN_SECONDS) -> StreamingQuery:
-        """Follow a stream of raw lines; the run's interval is the timer."""
-        totals = watermarked_country_sales(raw, self.width_seconds, self.delay_seconds)
-        # A tick without new lines has nothing to emit. Closed windows are evicted at the next one.
-        with tuned(raw.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            return start_batches(totals, f"{self.folder}/checkpoint", self._emit, run, "update")
-
-    def _emit(self, batch: DataFrame, load: Load) -> None:
-        stamp = {"emission": F.lit(load.number).cast("bigint"), "emitted_at": F.current_timestamp()}
-        if not self.emissions.append(batch.withColumns(stamp), load):
-            _advance_state(batch)
-
-    def read(self) -> DataFrame:
-        """Each window's totals as they grew: their `revision` from 1, and which `is_latest`."""
-        history = Window.partitionBy(*WINDOW_KEY).orderBy("emission")
-        return self.emissions.read().select(
-            *WINDOW_KEY,
-            F.row_number().over(history).alias("revision"),
-            "total_sales",
-            "line_count",
-            F.lead("emission").over(history).isNull().alias("is_latest"),
-        )
+    totals = watermarked_sales(raw, width_seconds, delay_seconds, SUMMARY_KEYS)
+    return start_batches(totals, checkpoint, append, run)
 
 
 class RunningKeyedStats:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.money import sum_money
 from tillstream.functions.times import DAY, HOUR, MINUTE, utc_day, window_start
-from tillstream.jobs.sales_tables import WINDOW_KEY, SalesTables, summary_table
+from tillstream.jobs.sales_tables import SUMMARY_FIELDS, WINDOW_KEY, SalesTables, summary_table
 from tillstream.operators.cleaning import clean_lines, finite_sales, is_known
 from tillstream.operators.windows import (
     WINDOW_SECONDS,
@@ -23,7 +23,6 @@ from tillstream.operators.windows import (
 )
 from tillstream.schemas import CLEAN_FIELDS
 from tillstream.session import side_by_side
-from tillstream.sources.invoice_files import read_records
 from tillstream.storage.scratch import cached, save
 from tillstream.storage.tables import (
     GREATEST,
@@ -45,6 +44,14 @@ def _line_totals() -> list[Column]:
     return [F.count("*").alias("line_count"), sum_money("sales").alias("total_sales")]
 
 
+def _add_and_read(table: KeyedTable, sums: DataFrame, load: Load) -> tuple[DataFrame, list[str]]:
+    """Add a batch's sums; return the new totals of just their keys, and the partitions touched."""
+    saved = save(sums, touched=F.collect_set(table.partitioning.value()))
+    table.add(saved.rows, load)
+    touched = saved.figures["touched"]
+    return table.read(touched, among=saved.for_join().select(*table.keys)), touched
+
+
 class MergingStream(ABC):
     """A stream that folds its micro-batches into tables, with its checkpoint in `folder`."""
 
@@ -224,6 +231,7 @@ class DailyTopProducts(MergingStream):
     """A stored list of each day's best sellers, from a stream of raw lines.
 
     The totals of all products are kept, since a late line can lift any of them onto the list.
+    Totals never fall, so a batch ranks only the products that it changes and those on the list.
     """
 
     def __init__(self, spark: SparkSession, folder: str, places: int = 5, period: str = "day"):
@@ -240,11 +248,14 @@ class DailyTopProducts(MergingStream):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         sold = batch.groupBy("day", "stock_code").agg(sum_money("sales").alias("total_sales"))
-        saved = save(sold, touched=F.collect_set(self.totals.partitioning.value()))
-        touched = saved.figures["touched"]
-        self.totals.add(saved.rows, load)
+        changed, touched = _add_and_read(self.totals, sold, load)
         best_first = Window.partitionBy("day").orderBy(F.desc("total_sales"), "stock_code")
-        ranked = self.totals.read(touched).withColumn("sales_rank", F.row_number().over(best_first))
+        ranked = (
+            changed.unionByName(self.top.read(touched).drop("sales_rank"))
+            .groupBy("day", "stock_code")
+            .agg(F.max("total_sales").alias("total_sales"))
+            .withColumn("sales_rank", F.row_number().over(best_first))
+        )
         self.top.replace(ranked.where(F.col("sales_rank") <= self.places), F.col("day"), touched)
 
     def read(self) -> DataFrame:
@@ -252,22 +263,40 @@ class DailyTopProducts(MergingStream):
         return self.top.read().select(day, "sales_rank", "stock_code", "total_sales")
 
 
-class DailyBucketSales(MergingStream):
-    """Lines and sales per bucket and day, from a stream of files such as `FolderStore.watch`."""
+class EarlyTotals(MergingStream):
+    """At every tick of the run's timer, appends the provisional totals per country that grew.
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
+    A window is a day by default. It never closes, so the latest totals hold every line.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, width_seconds: int = DAY, period: str = "month"
+    ):
         super().__init__(folder)
-        fields = f"bucket_name string, day timestamp, {_TOTAL_FIELDS}"
-        by_day = ByPeriod("day", period)
-        self.table = KeyedTable(spark, f"{folder}/totals", fields, _ADDED_TOTALS, by_day)
+        self.width_seconds = width_seconds
+        fields = f"{SUMMARY_FIELDS}, line_count bigint"
+        partitioning = ByPeriod("start_date_time", period)
+        self.totals = KeyedTable(spark, f"{folder}/totals", fields, _ADDED_TOTALS, partitioning)
+        stamped = f"{fields}, emission bigint, emitted_at timestamp"
+        self.emissions = AppendTable(spark, f"{folder}/emissions", stamped)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        lines = finite_sales(clean_lines(read_records(source, ["bucket_name"])))
-        return lines.select("bucket_name", window_start("invoice_date", DAY).alias("day"), "sales")
+        return finite_sales(clean_lines(source)).select("invoice_date", "country", "sales")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.table.add(batch.groupBy("bucket_name", "day").agg(*_line_totals()), load)
+        measures = {"total_sales": sum_money("sales"), "line_count": F.count("*")}
+        sums = per_window(batch, "country", self.width_seconds, **measures)
+        grown, _ = _add_and_read(self.totals, sums, load)
+        stamp = {"emission": F.lit(load.number).cast("bigint"), "emitted_at": F.current_timestamp()}
+        self.emissions.append(grown.withColumns(stamp), load)
 
     def read(self) -> DataFrame:
-        day = utc_day("day").alias("sales_day")
-        return self.table.read().select("bucket_name", day, "line_count", "total_sales")
+        """Each window's totals as they grew: their `revision` from 1, and which `is_latest`."""
+        history = Window.partitionBy(*WINDOW_KEY).orderBy("line_count")
+        return self.emissions.read().select(
+            *WINDOW_KEY,
+            F.row_number().over(history).alias("revision"),
+            "total_sales",
+            "line_count",
+            F.lead("emission").over(history).isNull().alias("is_latest"),
+        )
