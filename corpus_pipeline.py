@@ -6,6 +6,8 @@ are clean and stay, texts of any length are read whole, and no rows give no rows
 in the middle leave out rows without an id, and keep one row for each id.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillstream.llm.queries import PIECE_MODEL_FILE, table, tokenizer_file, toxi
 from tillstream.llm.sentence_pieces import encode_documents
 from tillstream.llm.substring_dedup import remove_repeated_passages
 from tillstream.llm.toxicity import CUTOFF
+from tillstream.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir)).rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds the datasets")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
