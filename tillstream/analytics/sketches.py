@@ -3,7 +3,7 @@
 All take cleaned lines.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_day, utc_month
