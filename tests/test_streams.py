@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.crashes import run_through_crashes
 from tests.samples import (
     START,
