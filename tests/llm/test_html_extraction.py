@@ -93,6 +93,20 @@ def test_markup_shows_the_furniture_of_a_page_that_is_alone_on_its_host(spark):
     assert texts_of(spark, pages) == [f"Café & bar\n{body}\none\nt wo"] * len(layouts)
 
 
+def test_adverts_and_link_lists_go_from_within_an_article_and_from_a_table(spark):
+    links = "<ul><li><a href=/>More of this</a><li><a href=/>And that</a></ul>"
+    pages, expected = [], []
+    for number in range(24):
+        first, second = words(number), words(-number - 100)
+        advert = f"<div class=k7>{words(f'advert {number // 2 % 4}', 12)}</div>"
+        story = f"<h2>Part {number}</h2><p>{first}</p>{advert}<p>{second}</p>{links}"
+        table = f"<table><tr><td>{links}<td>{story}<td><div>{words(number + 500, 20)}</div></table>"
+        markup = table if number % 2 else f"<article>{story}</article>"
+        pages.append((number, f"http://host{number % 2}.example/", markup))
+        expected.append(f"Part {number}\n{first}\n{second}")
+    assert texts_of(spark, pages) == expected
+
+
 def test_odd_rows_each_give_a_row(spark):
     long_text = words(1, 300_000)
     pages = [(1, None, None), (2, "", ""), (None, "x", "plain")]

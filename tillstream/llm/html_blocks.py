@@ -141,6 +141,10 @@ class _Parser(HTMLParser):
             self._link_length += len(data.strip()) if self._open["a"] else 0
             self._after_break = self._after_break and data.isspace()
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read `<![` as a comment, whereas the base class fails on most of them."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         while len(self._stack) > 1:

@@ -35,6 +35,9 @@ SHARD_PAGES = 256
 
 _SHARD_BYTES = 16 * 2**20
 _MIN_COVER = 0.8
+_MIN_OWN_SHARE = 0.2
+# How much of a page's own text a box must hold to be taken for an article that isn't marked.
+_SHARE_WITH_HEADLINE, _SHARE_WITHOUT_HEADLINE = 0.3, 0.6
 # Even in the article, a block is template if most of the host's pages have it, and this many.
 _MIN_PAGES_IN_ARTICLE = 5
 
@@ -85,18 +88,20 @@ def _within(ranges: Iterable[Sequence[int]]) -> set[int]:
 
 
 def _unmarked_article(sizes: np.ndarray, outline: Outline, own: set[int]) -> set[int]:
-    """The blocks in the slots of the page's own text, where it gathers around the headline."""
+    """The smallest box with the headline and much of the page's own text, and its like nearby."""
     headlines = sorted(own.intersection(outline.headlines))[:1]
     body = list(own.difference(headlines))
     weights = bounds_of(np.where(np.isin(np.arange(len(sizes)), body), sizes, 0))
-    needed = weights[-1] * (1 / 3 if headlines else 0.8)
-    around = [
+    needed = weights[-1] * (_SHARE_WITH_HEADLINE if headlines else _SHARE_WITHOUT_HEADLINE)
+    boxes = [
         range(first, end)
         for first, end in [*outline.containers, (0, len(sizes))]
         if weights[end] - weights[first] >= needed and all(first <= x < end for x in headlines)
     ]
-    slots = {outline.slots[number] for number in own.intersection(min(around, key=len))}
-    return {number for number, slot in enumerate(outline.slots) if slot in slots}
+    core = set(min(boxes, key=len))
+    slots = {outline.slots[number] for number in own & core}
+    alike = [number for number in own if outline.slots[number] in slots]
+    return core.union(range(min(alike), max(alike) + 1)) if alike else set()
 
 
 def _main_blocks(
@@ -104,24 +109,25 @@ def _main_blocks(
 ) -> list[int]:
     """The blocks to keep, given those that some, most, and most of many pages of the host have."""
 
-    def without(blocks: set[int], *templates: set[int]) -> set[int]:
+    def without(blocks: set[int], template: set[int]) -> set[int]:
         # A page with next to no text of its own is a copy of another, and keeps their article.
-        for template in templates:
-            if 5 * sizes[list(blocks - template)].sum() >= sizes[list(blocks)].sum():
-                return blocks - template
-        return blocks
+        rest = blocks - template
+        return rest if sizes[[*rest]].sum() >= _MIN_OWN_SHARE * sizes[[*blocks]].sum() else blocks
 
     eligible = set(range(len(sizes))).difference(outline.furniture)
     headlines = eligible.intersection(outline.headlines)
     eligible = eligible & _within(outline.mains) or eligible
     headed = [span for span in outline.articles if not headlines.isdisjoint(range(*span))]
-    article = eligible & _within(headed or outline.articles)
-    if not article:
-        prose = eligible.difference(outline.links) | (eligible & headlines)
-        own = without(prose - usual or prose, repeated)
-        article = _unmarked_article(sizes, outline, own) & (prose - (usual - own))
-    if not article & headlines:
-        article.update(sorted(headlines - usual)[:1])
+    marked = eligible & _within(headed or outline.articles)
+    prose = (marked or eligible) - (set(outline.links) - headlines)
+    own = without(prose - usual or prose, repeated)
+    zone = marked or _unmarked_article(sizes, outline, own) & (eligible - (usual - own))
+
+    # Repeats and links stay only where they take the place of the article's ordinary paragraphs.
+    paragraphs = (zone & own) - headlines or zone & prose
+    slots = {outline.slots[number] for number in paragraphs}
+    article = {number for number in zone if outline.slots[number] in slots}
+    article.update(zone & headlines or sorted(headlines - usual)[:1])
     return sorted(without(article, ubiquitous))
 
 
