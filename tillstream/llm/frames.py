@@ -27,6 +27,15 @@ def join_side(rows: DataFrame | Saved) -> DataFrame:
     return F.broadcast(saved.rows) if saved.size_bytes <= BROADCAST_BYTES else saved.rows
 
 
+def drawn(rows: DataFrame, count: int, lot: Column, size: int) -> DataFrame:
+    """At most `size` of `count` rows: those with the lowest `lot`, which is a 64-bit hash.
+
+    Only about twice that many pass the scan, however many tasks it has.
+    """
+    cutoff = min(2**64 * 2 * size // max(count, 1), 2**64 - 1) - 2**63
+    return rows.where(lot <= cutoff).orderBy(lot).limit(size)
+
+
 def whole_text(text: Column | str) -> Column:
     """A text in which null is empty and bytes that aren't UTF-8 are replacement characters."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -9,11 +9,12 @@ one word, and the toxic dictionary learns from the words that set toxic document
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from array import array
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import compress
+from functools import lru_cache, reduce
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import run_starts
 from tillstream.llm.characters import PlainWords
-from tillstream.llm.frames import join_side, whole_text
+from tillstream.llm.frames import drawn, join_side, stage, whole_text
 from tillstream.llm.tasks import bounded_slices, per_worker
 
 # The most labelled documents, and bytes of their text, that are learned from in each class.
@@ -37,7 +38,7 @@ _STRETCH_WORDS = 512
 _TOXIC_DICTIONARY_BYTES, _ORDINARY_DICTIONARY_BYTES = 2**15, 2**13
 _CACHED_WORDS = 2**18
 _THRESHOLDS = np.arange(1, 11)
-_STEM_LENGTHS = (3, 4, 5, 7, None)
+_STEM_LENGTHS = (3, 4, 5, 7)
 # How many times likelier in toxic documents a stem must be, and how surprising its count.
 _MIN_LIFT, _MIN_SURPRISE = 10, 6
 _FOLDS = 3
@@ -132,48 +133,41 @@ def _sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> tuple[list[str], np.ndarray, float]:
     """Distinct labelled texts drawn by their hash, their labels, and the share of toxic labels."""
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id")
-    verdicts = join_side(verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-    share = verdicts.selectExpr("count_if(toxic) / (count(*) + 1)").first()[0]
+    toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    by_document = labels.where("toxic IS NOT NULL").groupBy("doc_id")
+    verdicts = stage(by_document.agg(toxic), toxic=F.count_if("toxic"))
+    share = verdicts.figures["toxic"] / (verdicts.count + 1)
     text = whole_text("text")
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("lot"))
-    by_lot = Window.partitionBy("toxic").orderBy("lot")
-    drawn = (
-        texts.select("doc_id", "lot", F.octet_length("text").alias("size"))
-        .join(verdicts, "doc_id")
-        .groupBy("lot", "size")
-        .agg(F.max("toxic").alias("toxic"))
-        .where(F.col("size") <= max_bytes // 8)
-        .withColumn("place", F.row_number().over(by_lot))
-        .where(F.col("place") <= max_documents)
-        .withColumn("filled", F.sum("size").over(by_lot))
+    sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("size"))
+    labelled = sizes.join(join_side(verdicts), "doc_id").groupBy("lot", "size").agg(toxic)
+    lots = stage(labelled, toxic=F.count_if("toxic"))
+    counts = {"toxic": lots.figures["toxic"], "NOT toxic": lots.count - lots.figures["toxic"]}
+    classes = (drawn(lots.rows.where(x), n, F.col("lot"), max_documents) for x, n in counts.items())
+    chosen = (
+        reduce(DataFrame.union, classes)
+        .withColumn("filled", F.sum("size").over(Window.partitionBy("toxic").orderBy("lot")))
         .where(F.col("filled") <= max_bytes)
         .select("lot", "toxic")
     )
-    sample = texts.join(join_side(drawn), "lot").drop("doc_id").distinct().toArrow().sort_by("lot")
+    sample = texts.join(join_side(chosen), "lot").drop("doc_id").distinct().toArrow().sort_by("lot")
     return sample["text"].to_pylist(), np.array(sample["toxic"].to_pylist(), bool), share
 
 
-def _stem_holders(texts: list[str], toxic: np.ndarray) -> dict[str, np.ndarray]:
-    """For each stem that recurs in toxic texts, a text's number for each of its words that has it.
+def _stems(text: str) -> Iterator[str]:
+    """For each distinct word of a text, its beginnings and the word with its closing space."""
+    words = {f"{word} " for word in text.split()}
+    return chain(words, *([word[:n] for word in words if len(word) > n] for n in _STEM_LENGTHS))
 
-    Stems are the beginnings of words, and the whole words with their closing space.
-    """
-    word_holders = defaultdict(list)
+
+def _stem_holders(texts: list[str], toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """For each stem that recurs in toxic texts, a text's number for each word that has it."""
+    counts = Counter(chain.from_iterable(set(_stems(text)) for text in compress(texts, toxic)))
+    holders = {stem: array("i") for stem, count in counts.items() if count >= 3}
     for number, text in enumerate(texts):
-        for word in set(text.split()):
-            word_holders[word].append(number)
-    holders = defaultdict(list)
-    while word_holders:
-        word, numbers = word_holders.popitem()
-        for stem in {f"{word} "[:length] for length in _STEM_LENGTHS}:
-            holders[stem] += numbers
-    toxic_texts = set(np.flatnonzero(toxic).tolist())
-    return {
-        stem: np.array(numbers, np.int32)
-        for stem, numbers in holders.items()
-        if len(toxic_texts.intersection(numbers)) >= 3
-    }
+        for stem in filter(holders.__contains__, _stems(text)):
+            holders[stem].append(number)
+    return {stem: np.array(numbers) for stem, numbers in holders.items()}
 
 
 def _telling_stems(holders: dict, toxic: np.ndarray, ordinary: np.ndarray) -> set[str]:
@@ -192,7 +186,8 @@ def _telling_stems(holders: dict, toxic: np.ndarray, ordinary: np.ndarray) -> se
     unexplained, chosen = toxic.astype(float), set()
     for *_, stem in sorted(ranked):
         numbers = np.unique(holders[stem])
-        if unexplained[numbers].sum() >= max(1.5, len(numbers) / 8):
+        is_new = not any(stem.startswith(other) or other.startswith(stem) for other in chosen)
+        if is_new and unexplained[numbers].sum() >= max(1.5, len(numbers) / 16):
             chosen.add(stem)
             unexplained[numbers] /= 2
     return chosen
@@ -219,12 +214,15 @@ def _dictionaries(
     abusive = _trained(spans, _TOXIC_DICTIONARY_BYTES)
     common = _trained([*compress(texts, ordinary)], _ORDINARY_DICTIONARY_BYTES)
 
-    # The ordinary dictionary also learns the harmless words that merely resemble abuse.
-    gain = _Gauge(abusive, common).gain
-    harmless = {word for text in compress(texts, ordinary) for word in text.split()}
-    lookalikes = sorted(f"{word} " for word in harmless if gain(word.encode()) > 1)
-    lessons = "".join(word for word in lookalikes if not word.startswith(beginnings))
-    return abusive, common + f" {lessons}{' ' * 8}".encode()
+    # The ordinary dictionary also learns the harmless words that merely resemble abuse. They go
+    # in front, where they leave the distances to all else alone. A second look mends side effects.
+    vocabulary = set(chain.from_iterable(map(str.split, compress(texts, ordinary))))
+    harmless = sorted(word.encode() for word in vocabulary if not f"{word} ".startswith(beginnings))
+    for _ in range(2):
+        gains = np.fromiter(map(_Gauge(abusive, common).gain, harmless), np.int8)
+        common = b" ".join([b"", *compress(harmless, gains > 1), common])
+        harmless = [*compress(harmless, gains >= 0)]
+    return abusive, common
 
 
 def _logistic(features: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, np.ndarray]:
@@ -259,7 +257,8 @@ def fit_texts(texts: Sequence[str], toxic: np.ndarray, share: float) -> Toxicity
         gauge = _Gauge(*_dictionaries(plain, holders, toxic & ~apart, ~toxic & ~apart))
         profiles[apart] = gauge.profiles([*compress(plain, apart)])
     fits = {x: _logistic(_features(profiles, x), toxic, share) for x in _THRESHOLDS[:-2].tolist()}
-    threshold = min(fits, key=lambda candidate: fits[candidate][0])
+    # A fit in which a hit lowers the score has learned the noise of the ordinary dictionary.
+    threshold = min(fits, key=lambda x: (fits[x][1][1:-1].min() < 0, fits[x][0]))
     dictionaries = _dictionaries(plain, holders, toxic, ~toxic)
     return ToxicityModel(*dictionaries, threshold, tuple(fits[threshold][1].tolist()))
 

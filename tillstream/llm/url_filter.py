@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import join_side, stage, whole_text
+from tillstream.llm.frames import drawn, join_side, stage, whole_text
 from tillstream.llm.urls import url_host, url_path
 
 # The most labelled URLs that the trees are fitted on. Suffix statistics cover all of them.
@@ -114,7 +114,8 @@ def fit_url_model(
     if prior in (0, 1):
         return UrlModel(None, statistics, prior)
     lot = F.xxhash64("url", "label")
-    sample = stage(_with_features(known.rows.orderBy(lot).limit(sample_urls), statistics, prior))
+    examples = drawn(known.rows, known.count, lot, sample_urls)
+    sample = stage(_with_features(examples, statistics, prior))
     # The sample is small, and in a fixed order it gives the same trees on any cluster.
     ordered = sample.rows.coalesce(1).sortWithinPartitions(lot)
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
