@@ -26,7 +26,8 @@ SQL_DEFAULTS = {
 }
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
@@ -39,14 +40,14 @@ def build_session(
     """Start or reuse a session. The master and the resources come from `spark-submit`."""
     chosen = STARTUP_SETTINGS | dict(settings or {})
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    _set_missing(spark, SQL_DEFAULTS)
+    set_missing(spark, SQL_DEFAULTS)
     return spark
 
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use settings for the length of a block, except where the session has a value of its own."""
-    applied = _set_missing(spark, settings)
+    applied = set_missing(spark, settings)
     try:
         yield
     finally:
