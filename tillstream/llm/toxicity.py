@@ -43,6 +43,8 @@ _STEM_LENGTHS = (3, 4, 5, 7)
 _MIN_LIFT, _MIN_SURPRISE = 10, 6
 _FOLDS = 3
 _RIDGE = 0.1
+# A hit may only raise a score, and mere length only lower it. A feature that wouldn't is left out.
+_WEIGHT_SIGNS = np.array([0, 1, 1, 1, -1])
 
 
 def _bracketed(words: bytes) -> bytes:
@@ -238,10 +240,20 @@ def _logistic(features: np.ndarray, toxic: np.ndarray, share: float) -> tuple[fl
         curvature = features.T * (importance * scores * (1 - scores)) @ features
         step = np.linalg.solve(curvature + _RIDGE * np.eye(len(prior)), slope)
         weights = weights - step / max(1, abs(step).max())
+    if (backwards := weights * _WEIGHT_SIGNS < 0).any():
+        return _logistic(features * ~backwards, toxic, share)
     margins = np.where(toxic, 1, -1) * (features @ weights)
     return importance @ np.logaddexp(0, -margins), weights
 
 
+def _calibrated(profiles: np.ndarray, toxic: np.ndarray, share: float) -> tuple[int, tuple]:
+    """The strictest threshold that explains the labels about as well as any, and its weights."""
+    fits = {x: _logistic(_features(profiles, x), toxic, share) for x in _THRESHOLDS[:-2].tolist()}
+    least = min(loss for loss, _ in fits.values())
+    threshold = max(x for x, (loss, _) in fits.items() if loss <= least + 1)
+    return threshold, tuple(fits[threshold][1].tolist())
+
+
 def fit_texts(texts: Sequence[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     """Fit a model on a sample from a corpus in which `share` of the documents are toxic.
 
@@ -256,11 +268,8 @@ def fit_texts(texts: Sequence[str], toxic: np.ndarray, share: float) -> Toxicity
         apart = np.arange(len(plain)) % _FOLDS == fold
         gauge = _Gauge(*_dictionaries(plain, holders, toxic & ~apart, ~toxic & ~apart))
         profiles[apart] = gauge.profiles([*compress(plain, apart)])
-    fits = {x: _logistic(_features(profiles, x), toxic, share) for x in _THRESHOLDS[:-2].tolist()}
-    # A fit in which a hit lowers the score has learned the noise of the ordinary dictionary.
-    threshold = min(fits, key=lambda x: (fits[x][1][1:-1].min() < 0, fits[x][0]))
     dictionaries = _dictionaries(plain, holders, toxic, ~toxic)
-    return ToxicityModel(*dictionaries, threshold, tuple(fits[threshold][1].tolist()))
+    return ToxicityModel(*dictionaries, *_calibrated(profiles, toxic, share))
 
 
 def fit_toxicity(
