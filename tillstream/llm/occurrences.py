@@ -81,4 +81,6 @@ def compare_occurrences(
             firsts = found.compress(~found["repeated"])
         yield report(firsts)
 
-    return exchange.reduce(map_texts(texts, send, PACKS), settle, schema)
+    # Routes depend on which texts share a slice, so a retried task must see the same order.
+    packs = map_texts(texts.sortWithinPartitions("doc_id"), send, PACKS)
+    return exchange.reduce(packs, settle, schema)
