@@ -1,6 +1,7 @@
 """Splitting the invoice export by country or by day, and landing the pieces as CSV."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ QUARANTINE_FOLDER = "quarantine"
 
 _DAY_CSV_NAMES = CSV_NAMES | {"day_text": "Date"}
 _UNDATED = "undated"
+# On an object store a rename is a copy, which is mostly waiting.
+_MOVES_AT_ONCE = 16
 
 
 def _with_time(export: DataFrame) -> DataFrame:
@@ -102,8 +105,11 @@ class Landing:
 
     def _publish(self, draft: str, folder: str) -> None:
         if self.target.exists(folder):
-            for group in self.target.names(draft):
-                self._put(f"{draft}/{group}", f"{folder}/{group}")
+            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+                groups = self.target.names(draft)
+                moves = [pool.submit(self._put, f"{draft}/{x}", f"{folder}/{x}") for x in groups]
+            for move in moves:
+                move.result()
         else:
             self.target.move(draft, folder)
         for name in (self.region_folder, self.day_folder):
