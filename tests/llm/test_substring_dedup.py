@@ -43,6 +43,11 @@ def test_all_but_the_passage_stays_as_it_is(spark):
     }
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    remove_repeated_passages(frame(spark, [(1, "a")])).where("text != ''").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 

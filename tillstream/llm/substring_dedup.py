@@ -107,7 +107,8 @@ def remove_repeated_passages(
     documents = one_row_per_id(docs, "doc_id", "text", *carry)
     intervals = join_side(repeated_intervals(documents, window_words))
     touched = F.col("starts").isNotNull()
-    cut = F.arrow_udf(_cut_texts, "binary")
+    # The mark keeps Spark from cutting each text a second time, for a later filter on the result.
+    cut = F.arrow_udf(_cut_texts, "binary").asNondeterministic()
     kept = cut(F.when(touched, F.col("text").cast("binary")), "starts", "ends").cast("string")
     removed = F.expr("aggregate(zip_with(ends, starts, (e, s) -> e - s), 0L, (a, n) -> a + n)")
     return (
