@@ -3,9 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import by_id, frame
+from tillstream.llm import tasks
 from tillstream.llm.arrays import BASES, rolling_hashes
 from tillstream.llm.exchange import PACKS, Exchange
 from tillstream.llm.frames import one_row_per_id
@@ -53,6 +55,19 @@ def test_a_fingerprint_that_all_documents_hold_makes_no_bucket_hot(spark):
     assert max(Counter(row.bucket for row in rows).values()) < 300
 
 
+def test_a_memo_computes_only_what_it_has_not_met_lately(monkeypatch):
+    monkeypatch.setattr(tasks, "MEMO_BYTES", 40)
+    memo, computed = tasks.Memo(pa.string(), pa.int64()), []
+
+    def code(key):
+        computed.append(key)
+        return ord(key)
+
+    for keys in ("ab", "", "cb", "da", "bc"):
+        assert memo.get(pa.array([*keys], pa.string()), code).to_pylist() == [*map(ord, keys)]
+    assert "".join(computed) == "abcdb"
+
+
 def test_rows_without_an_id_go_and_rows_that_share_one_count_once(spark):
     docs = frame(spark, [(None, "a"), (1, "a"), (1, "a"), (2, None), (2, "b"), (2, "a"), (3, None)])
     assert by_id(one_row_per_id(docs, "doc_id", "text")) == {1: ("a",), 2: ("b",), 3: (None,)}

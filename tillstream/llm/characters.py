@@ -30,9 +30,10 @@ class Characters:
     def cut(self, starts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The segments that begin where a mask says, and the bounds of each text's segments."""
         encoded = self.joined.encode()
-        first_bytes = np.flatnonzero(np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80)
+        first_bytes = np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80
+        first_bytes[first_bytes.copy()] = starts
         places = np.flatnonzero(starts)
-        offsets = np.append(first_bytes[places], len(encoded)).astype(np.int32)
+        offsets = np.append(np.flatnonzero(first_bytes), len(encoded)).astype(np.int32)
         segments = pa.StringArray.from_buffers(len(places), *map(pa.py_buffer, (offsets, encoded)))
         return segments.dictionary_encode(), np.searchsorted(places, self.bounds)
 
@@ -45,12 +46,12 @@ class CharacterTable:
         self._values = np.full(sys.maxunicode + 1, -1, np.int32)
 
     def __call__(self, codes: np.ndarray) -> np.ndarray:
-        values = self._values.take(codes)
+        values = self._values[codes]
         unseen = np.unique(codes[values < 0])
         if not len(unseen):
             return values
         self._values[unseen] = [self._rule(chr(code)) for code in unseen]
-        return self._values.take(codes)
+        return self._values[codes]
 
 
 def _plain(character: str) -> int:
@@ -68,7 +69,7 @@ class PlainWords:
         codes = self._table(characters.codes)
         kept = characters.text_starts()
         kept[1:] |= (codes[1:] != SPACE) | (codes[:-1] != SPACE)
-        places = np.flatnonzero(kept)
-        joined = codes.take(places).tobytes().decode("utf-32-le")
-        bounds = np.searchsorted(places, characters.bounds).tolist()
+        joined = str(codes[kept], "utf-32-le")
+        dropped = np.searchsorted(np.flatnonzero(~kept), characters.bounds)
+        bounds = (characters.bounds - dropped).tolist()
         return [joined[start:stop] for start, stop in pairwise(bounds)]

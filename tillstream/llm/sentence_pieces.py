@@ -1,7 +1,6 @@
 """Encoding documents with a SentencePiece model, and decoding them again."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,12 +14,10 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tillstream.llm.arrays import bounds_of
 from tillstream.llm.characters import Characters, CharacterTable
 from tillstream.llm.frames import whole_text
-from tillstream.llm.tasks import map_texts, per_worker
+from tillstream.llm.tasks import Memo, map_texts, per_worker, prefer_small_batches
 from tillstream.llm.viterbi import Lattice
 
 _SPACE_MARK = "▁"
-_CACHED_SEGMENTS = 2**18
-_ID = np.dtype(np.int32)
 
 
 class PieceCodec:
@@ -32,9 +29,9 @@ class PieceCodec:
         special = library.is_byte, library.is_control, library.is_unknown
         pieces = {library.id_to_piece(i): i for i in ids if not any(test(i) for test in special)}
         self._lattice = Lattice({x: library.get_score(i) for x, i in pieces.items()}, merges)
-        self._packed = {piece: _ID.type(i).tobytes() for piece, i in pieces.items()}
-        self._byte_ids = np.array([library.piece_to_id(f"<0x{x:02X}>") for x in range(256)], _ID)
-        self._segment_ids = lru_cache(_CACHED_SEGMENTS)(self._encode_segment)
+        self._ids = pieces
+        self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self._segment_ids = Memo(pa.string(), pa.list_(pa.int32()))
 
         neighbours = {pair for piece in pieces for pair in pairwise(piece)}
         alphabet = {x: n for n, x in enumerate({x for pair in neighbours for x in pair}, 1)}
@@ -50,14 +47,18 @@ class PieceCodec:
         piece = self._library.id_to_piece(piece_id)
         if self._library.is_byte(piece_id):
             return bytes.fromhex(piece[3:5])
-        text = piece if piece in self._packed else self._library.decode([piece_id])
+        text = piece if piece in self._ids else self._library.decode([piece_id])
         return text.replace(_SPACE_MARK, " ").encode()
 
-    def _encode_segment(self, segment: str) -> bytes:
-        """The ids of a segment, packed. Unknown characters become the pieces of their bytes."""
-        packed = self._packed.get
-        pieces = self._lattice.pieces(segment)
-        return b"".join([packed(x) or self._byte_ids[[*x.encode()]].tobytes() for x in pieces])
+    def _encode_segment(self, segment: str) -> list[int]:
+        """The ids of a segment. Unknown characters become the pieces of their bytes."""
+        ids = []
+        for piece in self._lattice.pieces(segment):
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            else:
+                ids += (self._byte_ids[byte] for byte in piece.encode())
+        return ids
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text.
@@ -67,12 +68,10 @@ class PieceCodec:
         """
         characters = Characters([*map(self._library.normalize, texts)])
         letters, starts = self._letters(characters.codes), characters.text_starts()
-        starts[1:] |= ~self._spanned.take(letters[:-1] * len(self._spanned) + letters[1:])
+        starts[1:] |= ~self._spanned[letters[:-1], letters[1:]]
         segments, bounds = characters.cut(starts)
 
-        packed = [*map(self._segment_ids, segments.dictionary.to_pylist())]
-        offsets = bounds_of([*map(len, packed)]) // _ID.itemsize
-        distinct = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), _ID))
+        distinct = self._segment_ids.get(segments.dictionary, self._encode_segment)
         encoded = distinct.take(segments.indices)
         ids, bounds = encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[bounds]
 
@@ -137,6 +136,7 @@ def decode_documents(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     unknown piece, and bytes that aren't UTF-8 read as replacement characters.
     """
     codec = _codec(encoded.sparkSession, model_file)
+    prefer_small_batches(encoded.sparkSession)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

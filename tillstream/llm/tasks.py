@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstream.llm.arrays import run_starts
+from tillstream.llm.arrays import bounds_of, run_starts
+from tillstream.session import set_missing
 
 # Work on a text takes some tens of times its size, so tasks take their rows in slices of this size.
 SLICE_BYTES = 2 * 2**20
+MEMO_BYTES = 12 * 2**20
 
 T = TypeVar("T")
 
@@ -31,14 +33,20 @@ def columns_of(rows: Sequence[tuple], width: int) -> list[Sequence]:
 
 def bounded_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold about `SLICE_BYTES`. A text is never cut."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
+    filled = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // SLICE_BYTES
     for start, stop in pairwise([*run_starts(filled).tolist(), len(texts)]):
         yield slice(start, stop)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks a slice at a time, so that neither side buffers more."""
+    set_missing(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def map_texts(rows: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
     """Map slices of rows whose last column is a text. `compute` takes and returns columns."""
     layout = arrow_schema(schema)
+    prefer_small_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,3 +71,31 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *sources: Any) -> C
         return held["built"]
 
     return built
+
+
+class Memo:
+    """A function's values for the keys met most lately, up to about `MEMO_BYTES` of keys.
+
+    They are kept in Arrow arrays, which take a tenth of the memory of Python objects.
+    """
+
+    _BYTES_PER_ENTRY = 12
+
+    def __init__(self, key_type: pa.DataType, value_type: pa.DataType):
+        self._keys, self._values = pa.array([], key_type), pa.array([], value_type)
+
+    def get(self, keys: pa.Array, compute: Callable[[Any], Any]) -> pa.Array:
+        """The value of each of some distinct keys. Those that aren't remembered are computed."""
+        asked_as = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
+        places = np.full(len(keys), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = pa.array([*map(compute, keys.filter(places < 0).to_pylist())], self._values.type)
+        places[places < 0] = len(self._keys) + np.arange(len(new))
+        values = pa.concat_arrays([self._values, new]).take(places)
+
+        all_keys = pa.concat_arrays([keys, self._keys.filter(asked_as < 0)])
+        sizes = np.cumsum(pc.binary_length(all_keys).to_numpy() + self._BYTES_PER_ENTRY)
+        kept = np.searchsorted(sizes, MEMO_BYTES)
+        self._keys = all_keys[:kept]
+        self._values = pa.concat_arrays([values, self._values.filter(asked_as < 0)])[:kept]
+        return values

@@ -13,7 +13,7 @@ from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import chain, compress
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.arrays import run_starts
 from tillstream.llm.characters import PlainWords
 from tillstream.llm.frames import drawn, join_side, stage, whole_text
-from tillstream.llm.tasks import bounded_slices, per_worker
+from tillstream.llm.tasks import Memo, bounded_slices, per_worker, prefer_small_batches
 
 # The most labelled documents, and bytes of their text, that are learned from in each class.
 SAMPLE_DOCUMENTS = 2000
@@ -36,7 +36,6 @@ CUTOFF = 0.5
 _WINDOW_BYTES = 32
 _STRETCH_WORDS = 512
 _TOXIC_DICTIONARY_BYTES, _ORDINARY_DICTIONARY_BYTES = 2**15, 2**13
-_CACHED_WORDS = 2**18
 _THRESHOLDS = np.arange(1, 11)
 _STEM_LENGTHS = (3, 4, 5, 7)
 # How many times likelier in toxic documents a stem must be, and how surprising its count.
@@ -68,13 +67,13 @@ class _Gauge:
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.plain = PlainWords()
         self._toxic, self._ordinary = _compressor(toxic), _compressor(ordinary)
-        self.gain = lru_cache(_CACHED_WORDS)(self._best_gain)
+        self._gains = Memo(pa.binary(), pa.int8())
 
-    def _best_gain(self, word: bytes) -> int:
-        """A long word, such as a phrase in a script without spaces, has overlapping windows."""
+    def gain(self, word: bytes) -> int:
+        """A word's gain. A long one has overlapping windows, of which the best counts."""
         if len(word) > _WINDOW_BYTES:
             starts = range(0, len(word) - _WINDOW_BYTES // 2, _WINDOW_BYTES // 2)
-            return max(self._best_gain(word[start : start + _WINDOW_BYTES]) for start in starts)
+            return max(self.gain(word[start : start + _WINDOW_BYTES]) for start in starts)
         # Without padding, zstandard would store so short a window as it is.
         window = _bracketed(b"\0 " + word + b" ") + bytes(24)
         return len(self._ordinary(window)) - len(self._toxic(window)) if word else 0
@@ -84,7 +83,7 @@ class _Gauge:
         reach it in any one stretch. So the rest of a long text doesn't dilute a toxic passage."""
         split = pc.split_pattern(pa.array(plain_texts, pa.binary()), " ")
         words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        gains = np.fromiter(map(self.gain, words.dictionary.to_pylist()), np.int64)
+        gains = self._gains.get(words.dictionary, self.gain).to_numpy()
         entries = words.indices.to_numpy()
         places = np.flatnonzero(gains[entries] >= _THRESHOLDS[0])
         owners = np.searchsorted(bounds, places, "right") - 1
@@ -120,6 +119,7 @@ class ToxicityModel:
         """The probability that a text is toxic. Null counts as empty."""
         gauge = per_worker(spark, _Gauge, self.toxic_dictionary, self.ordinary_dictionary)
         threshold, weights = self.threshold, np.array(self.weights)
+        prefer_small_batches(spark)
 
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))

@@ -6,9 +6,9 @@ model it is the only path in which no two neighbours would be merged differently
 that BPE gives (Berglund and van der Merwe, 2023).
 """
 
-from collections import deque
+import sys
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
 
 # What an unknown character costs beyond the rarest piece, as in the SentencePiece library.
 _UNKNOWN_PENALTY = 10.0
@@ -41,13 +41,14 @@ class Lattice:
         self._scores = scores
         self._longest = max(map(len, scores))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._survivor = self._unmergeable if merges else self._likeliest
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+        self._merges = merges
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tried = 0
         prefixes = {piece[:stop] for piece in scores for stop in range(len(piece) + 1)}
         self._endings = {prefix: self._pieces_ending(prefix) for prefix in prefixes}
 
     def _pieces_ending(self, text: str) -> tuple[str, ...]:
-        suffixes = (text[start:] for start in range(len(text)))
+        suffixes = (sys.intern(text[start:]) for start in range(len(text)))
         return tuple(piece for piece in suffixes if piece in self._scores or len(piece) == 1)
 
     def _likeliest(self, options: Sequence[str], _: list[str], totals: deque[float]) -> str:
@@ -57,10 +58,21 @@ class Lattice:
 
     def _unmergeable(self, options: Sequence[str], last_pieces: list[str], _: deque[float]) -> str:
         for piece in options:
-            if len(piece) == 1 or self._may_follow(last_pieces[-len(piece)], piece):
+            if len(piece) == 1:
+                break
+            before = last_pieces[-len(piece)]
+            fits = self._may_follow[piece].get(before)
+            if fits or fits is None and self._try_pair(before, piece):
                 break
         return piece
 
+    def _try_pair(self, left: str, right: str) -> bool:
+        self._pairs_tried += 1
+        if self._pairs_tried % _CACHED_PAIRS == 0:
+            self._may_follow.clear()
+        fits = self._may_follow[right][left] = self._stay_apart(left, right)
+        return fits
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces gives those two pieces again."""
         parts = list(left + right)
@@ -78,7 +90,7 @@ class Lattice:
         A character that no piece covers comes out alone. Text and scores are kept for the length
         of the longest piece, and backpointers until all surviving paths converge.
         """
-        endings, survivor = self._endings, self._survivor
+        endings, survivor = self._endings, self._unmergeable if self._merges else self._likeliest
         window, totals, last_pieces = "", deque([0.0], self._longest), [""]
         next_look = self._longest
         for character in characters:
