@@ -85,8 +85,9 @@ def test_markup_shows_the_furniture_of_a_page_that_is_alone_on_its_host(spark):
     layouts = [
         f"{furniture}<article>{story}<div class='ad-slot'>Buy</div></article>{comments}<p>stray",
         f"{furniture}<main>{story}{comments}</main><div>{words(3)}</div>",
-        f"<article>{story.replace('<p>', '</header><p>').join(['<header>', ''])}<article>Reply",
+        f"<article><header>{story.replace('<p>', '</header><p>')}<article>Reply",
         f"<ul><li><a href=/>Home</a></ul><div class=a>{story}</div><div class=b><p>{words(4, 40)}",
+        f"<div class=post><header>{story.replace('<p>', '</header><p>')}" + "<a " * 100_000,
         f"<body class=sidebar><form><div class='content-sidebar'>{story}</div></form>",
     ]
     pages = [(n, f"http://host{n}/", layout) for n, layout in enumerate(layouts)]

@@ -31,6 +31,7 @@ _FURNITURE_WORDS = set(
     cookie cookies consent gdpr notice alert dialog popup modal newsletter subscribe signup
     login search share sharing social related recommended comment comments replies""".split()
 )
+_STORY_NAME = re.compile(r"\b(?:article|post|entry|story)\b", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as `has-sidebar` or `tag-social` describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
@@ -105,7 +106,7 @@ class _Parser(HTMLParser):
         marks = _FURNITURE_WORDS.intersection(map(str.lower, words))
         if tag in _FURNITURE or tag == "form" or (tag == "article" and in_article):
             marks.add(tag)
-        if in_article or self._open["main"]:
+        if in_article or self._open["main"] or _STORY_NAME.search(" ".join([*words, parent.name])):
             marks.discard("header")
         hidden = parent.hidden or tag in _UNSEEN or "hidden" in attributes
         hidden = hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
@@ -146,6 +147,9 @@ class _Parser(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        # A tag or comment that is cut short is no text. Retrying it as text takes quadratic time.
+        if re.match("<[A-Za-z/!?]", self.rawdata):
+            self.reset()
         super().close()
         while len(self._stack) > 1:
             self._pop()
