@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import by_id, frame, prose, stored
 from tillstream.llm.__main__ import main
-from tillstream.llm.decontamination import best_edit_distance, find_test_items
+from tillstream.llm.decontamination import best_edit_distance, find_test_items, without_test_items
 
 ITEMS = "item_id bigint, text string"
 QUESTION = "Which of the élan's 3 moons rises first over the northern sea?"
@@ -35,13 +35,15 @@ def test_every_item_within_its_budget_is_found_in_any_number_of_blocks(spark):
     found = find_test_items(docs, benchmark, block_bytes=1000)
     assert 50 < len(expected) < 2000
     assert sorted(map(tuple, found.collect())) == expected
+    kept = without_test_items(docs, benchmark, block_bytes=1000)
+    assert by_id(kept).keys() == texts.keys() - {doc_id for doc_id, *_ in expected}
 
 
 def test_case_punctuation_and_odd_rows_make_no_difference(spark):
     shouted = "“WHICH of\nthe ÉLAN’S 3 moons — rises first,over\xa0the northern sea”"
     far_in = " ".join([*prose(0, 300_000), QUESTION.replace("rises", "sets")])
     rows = [(1, shouted), (1, shouted), (2, far_in), (3, None), (4, "")]
-    rows += [(5, "yes"), (None, QUESTION)]
+    rows += [(5, "yes"), (None, "no id")]
     items = [(7, QUESTION), (7, QUESTION), (None, QUESTION), (8, None), (9, ""), (10, "Yes.")]
     found = find_test_items(frame(spark, rows), frame(spark, items, ITEMS)).collect()
     assert sorted(map(tuple, found), key=str) == [(1, 7, 0), (1, None, 0), (2, 7, 1), (2, None, 1)]

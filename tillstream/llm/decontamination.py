@@ -6,22 +6,44 @@ so an automaton looks for the pieces, and only the words around a hit are compar
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstream.llm.characters import PlainWords
-from tillstream.llm.frames import one_row_per_id, stage, whole_text
-from tillstream.llm.tasks import columns_of, map_texts, per_worker
+from tillstream.llm.frames import stage, whole_text
+from tillstream.llm.tasks import bounded_slices, per_worker, prefer_small_batches
 
 BLOCK_BYTES = 4 * 2**20
 
-_MATCHES = "doc_id bigint, item_id bigint, distance int"
+_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
+
+
+@dataclass(frozen=True)
+class Tolerance:
+    """What counts as a match.
+
+    Attributes:
+        error_rate: the edits allowed, as a share of the item's words, rounded down.
+        min_words: shorter items occur by chance, and match nothing.
+    """
+
+    error_rate: float = 0.25
+    min_words: int = 8
+
+    def __post_init__(self):
+        if not 0 <= self.error_rate < 1 or self.min_words < 1:
+            raise ValueError("error_rate must lie in [0, 1), and min_words be at least 1")
+
+
+USUAL_TOLERANCE = Tolerance()
 
 
 def best_edit_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int:
@@ -59,13 +81,13 @@ def _regions(starts: Iterable[int], length: int, slack: int) -> Iterator[slice]:
 class _ItemIndex:
     """A block of items and the automaton of their pieces."""
 
-    def __init__(self, item_ids: list, texts: list[str], error_rate: float, min_words: int):
+    def __init__(self, tolerance: Tolerance, item_ids: list, texts: list[str]):
         self.plain = PlainWords()
         self._items: list[tuple[int, list[str], int]] = []
         self._automaton = ahocorasick.Automaton()
         for item_id, words in zip(item_ids, map(str.split, self.plain(texts))):
-            if len(words) >= max(min_words, 1):
-                self._add(item_id, words, budget=int(error_rate * len(words)))
+            if len(words) >= tolerance.min_words:
+                self._add(item_id, words, budget=int(tolerance.error_rate * len(words)))
         self._automaton.make_automaton()
 
     def _add(self, item_id: int, words: list[str], budget: int) -> None:
@@ -94,42 +116,56 @@ class _ItemIndex:
                 yield item_id, distance
 
 
-def _block_matches(texts: DataFrame, items: DataFrame, **settings: float) -> DataFrame:
-    columns = items.toArrow().to_pydict().values()
-    index = per_worker(texts.sparkSession, partial(_ItemIndex, **settings), *columns)
+def _finders(items: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[Column]:
+    """For each block of items, an expression that lists those which a row's `text` holds."""
+    known = stage(items.select("item_id", whole_text("text").alias("text")).distinct())
+    blocks = max(math.ceil(known.size_bytes / block_bytes), 1)
+    prefer_small_batches(items.sparkSession)
+    for number in range(blocks):
+        block = known.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+        columns = block.toArrow().to_pydict().values()
+        yield _finder(per_worker(items.sparkSession, partial(_ItemIndex, tolerance), *columns))
+
 
-    def search(doc_ids: pa.Array, some: pa.Array) -> Sequence:
-        rows = zip(doc_ids.to_pylist(), index().plain(some.to_pylist()))
-        found = [(doc_id, *match) for doc_id, text in rows for match in index().matches(text)]
-        return columns_of(found, 3)
+def _finder(index: Callable[[], _ItemIndex]) -> Column:
+    def held_items(texts: pa.Array) -> pa.Array:
+        parts = (index().plain(texts[part].to_pylist()) for part in bounded_slices(texts))
+        return pa.array([[*index().matches(text)] for part in parts for text in part], _MATCHES)
 
-    return stage(map_texts(texts, search, _MATCHES)).rows
+    return F.arrow_udf(held_items, from_arrow_type(_MATCHES))(whole_text("text"))
 
 
 def find_test_items(
     docs: DataFrame,
     items: DataFrame,
-    error_rate: float = 0.25,
-    min_words: int = 8,
+    tolerance: Tolerance = USUAL_TOLERANCE,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each `doc_id` and `item_id` such that the document holds the item, with their `distance`.
 
-    The distance counts the words to insert, delete or replace, and may be `error_rate` times the
-    item's words, rounded down. Case, punctuation and spacing don't count. Items of fewer than
-    `min_words` words occur by chance and match nothing; nor do null and empty texts.
+    The distance counts the words to insert, delete or replace; case, punctuation and spacing don't
+    count. Items are broadcast in blocks of about `block_bytes`, and the corpus is read for each.
 
-    Items are broadcast in blocks of about `block_bytes`, and the corpus is read once for each.
-    Texts of any length are searched whole. Documents without an id are left out, and those that
-    share one count once, with their greatest text. Items that share an id, or have none, are all
-    searched and give their least distance. Other columns are ignored. No rows give no rows.
+    Null and empty texts match nothing, and texts of any length are searched whole. Documents or
+    items that share an id, or have none, are all searched and give their least distance. Other
+    columns are ignored. No rows give no rows.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and less than 1")
-    texts = one_row_per_id(docs, "doc_id", "text").withColumn("text", whole_text("text"))
-    known = stage(items.select("item_id", whole_text("text").alias("text")).distinct())
-    count = max(math.ceil(known.size_bytes / block_bytes), 1)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    search = partial(_block_matches, texts, error_rate=error_rate, min_words=min_words)
-    matches = reduce(DataFrame.union, (search(known.rows.where(block == n)) for n in range(count)))
-    return matches.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
+    finders = _finders(items, tolerance, block_bytes)
+    found = (stage(docs.select("doc_id", F.inline(held))).rows for held in finders)
+    matches = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
+    return matches.agg(F.min("distance").alias("distance"))
+
+
+def without_test_items(
+    docs: DataFrame,
+    items: DataFrame,
+    tolerance: Tolerance = USUAL_TOLERANCE,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, in whose text `find_test_items` finds nothing.
+
+    Each row is judged alone and where it lies, so nothing is shuffled.
+    """
+    for number, held in enumerate(_finders(items, tolerance, block_bytes)):
+        docs = (stage(docs).rows if number else docs).where(F.size(held) == 0)
+    return docs
