@@ -2,8 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 datasets. All but the last return the `DOCUMENT_COLUMNS` and drop any others. Null and empty texts
-are clean and stay, texts of any length are read whole, and no rows give no rows. The three stages
-in the middle leave out rows without an id, and keep one row for each id.
+are clean and stay, texts of any length are read whole, and no rows give no rows. The two stages
+that remove duplicates leave out rows without an id, and keep one row for each id.
 """
 
 import argparse
@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.decontamination import find_test_items
+from tillstream.llm.decontamination import without_test_items
 from tillstream.llm.frames import join_side, one_row_per_id, stage
 from tillstream.llm.jaccard_join import jaccard_classes
 from tillstream.llm.queries import PIECE_MODEL_FILE, table, tokenizer_file, toxicity_model
@@ -47,8 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
-    leaks = find_test_items(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return one_row_per_id(docs, *DOCUMENT_COLUMNS).join(join_side(leaks), "doc_id", "left_anti")
+    return without_test_items(docs.select(*DOCUMENT_COLUMNS), table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
