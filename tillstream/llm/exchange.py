@@ -36,7 +36,7 @@ class Exchange:
 
     dtype: np.dtype
     buckets: int
-    fan_out: int = 4096
+    fan_out: int = 1024
 
     def _strides(self) -> list[int]:
         """How many buckets share a route, from the first hop to the last."""

@@ -15,7 +15,7 @@ from tillstream.llm.arrays import bounds_of, run_starts
 from tillstream.session import set_missing
 
 # Work on a text takes some tens of times its size, so tasks take their rows in slices of this size.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 MEMO_BYTES = 12 * 2**20
 
 T = TypeVar("T")
@@ -36,6 +36,8 @@ def bounded_slices(texts: pa.Array) -> Iterator[slice]:
     filled = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // SLICE_BYTES
     for start, stop in pairwise([*run_starts(filled).tolist(), len(texts)]):
         yield slice(start, stop)
+        # Arrow would keep what it has freed, and neither NumPy nor Python could use that.
+        pa.default_memory_pool().release_unused()
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
