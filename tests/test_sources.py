@@ -9,6 +9,7 @@ import io
 import json
 import random
 import re
+import threading
 
 import pytest
 from pyspark.errors import PythonException
@@ -76,8 +77,11 @@ def test_every_file_gets_a_status(spark):
 
 def test_skipped_files_are_reported(spark, caplog):
     files = [upload("a.csv", b"\xff"), upload("b.csv", b"\xfe"), upload("c.csv", [line()])]
+    others = set(threading.enumerate())
     records = read_uploads(frame(spark, "bucket_objects", [*files, upload("notes", b"")]))
     assert rows_of(records.select("upload_id")) == [(3,)]
+    for thread in set(threading.enumerate()) - others:
+        thread.join(10)
     assert caplog.text.count("Skipping") == 1
     assert "unreadable: 2 files, such as gs://shop/a.csv" in caplog.text
 

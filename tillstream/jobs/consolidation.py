@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import sum_money
 from tillstream.functions.numbers import is_finite
 from tillstream.functions.times import utc_day
-from tillstream.operators.cleaning import typed_lines
+from tillstream.operators.cleaning import clean_lines
 from tillstream.schemas import CLEAN_FIELDS, INVOICE_COLUMNS
-from tillstream.sources.invoice_files import OK, save_reporting_skipped, scan_files
+from tillstream.sources.invoice_files import reporting_skipped, scan_files
 from tillstream.sources.uploads import DAY_FOLDER, OBJECT, REGION_FOLDER, is_csv_in, newest_uploads
 from tillstream.storage.scratch import save
 from tillstream.storage.tables import SUM, ByHash, KeyedTable
@@ -31,10 +31,10 @@ class ConsolidatedLines:
     def apply(self, uploads: DataFrame) -> None:
         """Replace the lines of the buckets that have files among the uploads; leave the others."""
         landed = uploads.where(is_csv_in(DAY_FOLDER) | is_csv_in(REGION_FOLDER))
-        scanned = typed_lines(scan_files(newest_uploads(landed), OBJECT))
-        scanned = scanned.where((F.col("status") != OK) | F.isnotnull("sales"))
         lines = (
-            save_reporting_skipped(scanned.groupBy(*OBJECT, "status", *_LINE).count())
+            clean_lines(reporting_skipped(scan_files(newest_uploads(landed), OBJECT)))
+            .groupBy(*OBJECT, *_LINE)
+            .count()
             .groupBy("bucket_name", *_LINE)
             .agg(F.max("count").alias("copies"), F.sum("count").alias("delivered"))
             .withColumn("copy_no", F.expr("explode(sequence(1, copies))"))

@@ -7,15 +7,16 @@ the task that holds them, so their bytes are never shuffled for it.
 import logging
 from collections.abc import Sequence
 from functools import cache
+from threading import Thread
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.functions import csv_text
 from tillstream.functions.text import is_csv_name, object_path
 from tillstream.operators.columns import computed_once, with_computed
 from tillstream.schemas import CSV_NAMES
-from tillstream.storage.scratch import save
 
 log = logging.getLogger(__name__)
 
@@ -95,23 +96,34 @@ def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return scanned.where("is_record").drop("status", "is_record")
 
 
-def save_reporting_skipped(scanned: DataFrame) -> DataFrame:
-    """Save the rows of scanned uploads, and log in the same pass which files were skipped and why.
+def _log_skipped(observation: Observation) -> None:
+    try:
+        figures = observation.get
+    except Py4JJavaError:
+        # Spark drops a step that gives no rows from its plan, and the step's figures with it.
+        log.warning("No file gave a record to work on; an ingest audit shows each file's status")
+        return
+    for reason, (count, example) in figures.items():
+        if example:
+            log.warning("Skipping as %s: %s files, such as %s", reason, count, example)
+
 
-    Returns the rows of the others.
+def reporting_skipped(scanned: DataFrame) -> DataFrame:
+    """The rows of the scanned uploads that could be read.
+
+    The others are counted in the same pass, and logged when the first action on the result ends.
     """
     status, path = F.col("status"), object_path("bucket_name", "object_name")
     paths = {reason: F.when(status == reason, path) for reason in _SKIPPED}
-    figures = {reason: F.array(F.count(x).cast("string"), F.min(x)) for reason, x in paths.items()}
-    saved = save(scanned, **figures)
-    for reason, (count, example) in saved.figures.items():
-        if example:
-            log.warning("Skipping as %s: %s files, such as %s", reason, count, example)
-    return saved.rows.where(status == OK).drop("status")
+    figures = (F.array(F.count(x).cast("string"), F.min(x)).alias(why) for why, x in paths.items())
+    observation = Observation()
+    observed = scanned.observe(observation, *figures)
+    Thread(target=_log_skipped, args=[observation], daemon=True).start()
+    return observed.where(status == OK).drop("status")
 
 
 def read_uploads(uploads: DataFrame) -> DataFrame:
     """Each `upload_id` with its raw records. CSV files that can't be read are logged."""
     files = uploads.where(is_csv_name(F.col("object_name")))
     scanned = scan_files(files, ["upload_id", "bucket_name", "object_name"])
-    return save_reporting_skipped(scanned).where("is_record").select("upload_id", *CSV_NAMES)
+    return reporting_skipped(scanned).where("is_record").select("upload_id", *CSV_NAMES)
