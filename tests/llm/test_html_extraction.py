@@ -88,6 +88,8 @@ def test_markup_shows_the_furniture_of_a_page_that_is_alone_on_its_host(spark):
         f"<article><header>{story.replace('<p>', '</header><p>')}<article>Reply",
         f"<ul><li><a href=/>Home</a></ul><div class=a>{story}</div><div class=b><p>{words(4, 40)}",
         f"<div class=post><header>{story.replace('<p>', '</header><p>')}" + "<a " * 100_000,
+        f"<div><div>{story}</div><div><div>Ann<p>{words(5)}</div><div>Bo<p>{words(6)}</div></div>",
+        f"<div><section>{story.replace('<ul>', '</section><section><ul>')}</div><p>{words(7)}",
         f"<body class=sidebar><form><div class='content-sidebar'>{story}</div></form>",
     ]
     pages = [(n, f"http://host{n}/", layout) for n, layout in enumerate(layouts)]

@@ -32,6 +32,7 @@ _FURNITURE_WORDS = set(
     login search share sharing social related recommended comment comments replies""".split()
 )
 _STORY_NAME = re.compile(r"\b(?:article|post|entry|story)\b", re.IGNORECASE)
+_SERIAL_NUMBER = re.compile("[-_][0-9]{2,}")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as `has-sidebar` or `tag-social` describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
@@ -49,7 +50,7 @@ class Outline(NamedTuple):
     headlines: list[int]
     articles: list[tuple[int, int]]
     mains: list[tuple[int, int]]
-    containers: list[tuple[int, int]]
+    containers: list[tuple[int, int]]  # Boxes in the order of closing, unless one of a series.
 
 
 @dataclass
@@ -60,6 +61,8 @@ class _Element:
     path: int = 0
     name: str = ""
     hidden: bool = False
+    style: str = ""
+    siblings: tuple = ()
     first: int = 0
     end: int = 0
 
@@ -112,8 +115,10 @@ class _Parser(HTMLParser):
         hidden = hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
         if tag not in _BLOCKS:
             return _Element(tag, "", False, parent.path, parent.name, hidden or bool(marks))
-        path, name = zlib.crc32(tag.encode(), parent.path), "-".join(words[:2]) or parent.name
-        return _Element(tag, role or tag, bool(marks), path, name, hidden)
+        style = _SERIAL_NUMBER.sub("", names[0] or names[2] or "") if words else ""
+        path, siblings = zlib.crc32(tag.encode(), parent.path), (parent.first, len(self._stack))
+        name = style or parent.name
+        return _Element(tag, role or tag, bool(marks), path, name, hidden, style, siblings)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "hr" or (tag == "br" and self._after_break):
@@ -165,20 +170,32 @@ def _outermost(elements: list[_Element]) -> list[tuple[int, int]]:
     return ranges[::-1]
 
 
+def _containers(boxes: list[_Element]) -> list[tuple[int, int]]:
+    """The ranges of the boxes that stand alone. Like siblings are parts of what holds them."""
+
+    def series(box: _Element) -> tuple | None:
+        may_be_part = box.style or box.tag == "section" or box.end == box.first + 1
+        return (*box.siblings, box.tag, box.style) if may_be_part else None
+
+    lengths = Counter(filter(None, map(series, boxes)))
+    return [(box.first, box.end) for box in boxes if lengths[series(box)] < 2]
+
+
 def parse_blocks(html: str) -> tuple[list[str], Outline]:
     """The texts of a page's blocks, with references decoded and single spaces, and its outline."""
     parser = _Parser()
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     elements = [element for element in parser.closed if element.tag in _BLOCKS]
-    headlines = {element.first for element in elements if element.tag == "h1"}
+    top_rank = "h1" if any(element.tag == "h1" for element in elements) else "h2"
+    headlines = {element.first for element in elements if element.tag == top_rank}
     lengths = [0, *accumulate(map(len, parser.texts))]
     headed = [0, *accumulate(number in headlines for number in range(len(parser.texts)))]
 
     def wraps_page(element: _Element) -> bool:
         """A form, or a box named after its sidebar, may hold the headline and most of the text."""
         is_bulk = 2 * (lengths[element.end] - lengths[element.first]) > lengths[-1]
-        has_headline = headed[element.end] > headed[element.first]
+        has_headline = top_rank == "h1" and headed[element.end] > headed[element.first]
         return is_bulk and has_headline and element.tag not in _FURNITURE
 
     furniture = _outermost([x for x in elements if x.suspect and not wraps_page(x)])
@@ -189,5 +206,5 @@ def parse_blocks(html: str) -> tuple[list[str], Outline]:
         sorted(headlines),
         _outermost([x for x in elements if "article" in (x.tag, x.role)]),
         _outermost([x for x in elements if x.role == "main"]),
-        sorted({(x.first, x.end) for x in elements if x.tag not in _LEAVES}),
+        _containers([x for x in elements if x.tag not in _LEAVES]),
     )

@@ -37,7 +37,7 @@ _SHARD_BYTES = 16 * 2**20
 _MIN_COVER = 0.8
 _MIN_OWN_SHARE = 0.2
 # How much of a page's own text a box must hold to be taken for an article that isn't marked.
-_SHARE_WITH_HEADLINE, _SHARE_WITHOUT_HEADLINE = 0.3, 0.6
+_SHARE_WITH_HEADLINE, _SHARE_WITHOUT_HEADLINE = 0.25, 0.4
 # Even in the article, a block is template if most of the host's pages have it, and this many.
 _MIN_PAGES_IN_ARTICLE = 5
 
@@ -88,20 +88,16 @@ def _within(ranges: Iterable[Sequence[int]]) -> set[int]:
 
 
 def _unmarked_article(sizes: np.ndarray, outline: Outline, own: set[int]) -> set[int]:
-    """The smallest box with the headline and much of the page's own text, and its like nearby."""
-    headlines = sorted(own.intersection(outline.headlines))[:1]
-    body = list(own.difference(headlines))
-    weights = bounds_of(np.where(np.isin(np.arange(len(sizes)), body), sizes, 0))
+    """The first box to close that has much of the page's own text, and its headline if any."""
+    numbers, headlines = np.arange(len(sizes)), own.intersection(outline.headlines)
+    weights = bounds_of(np.where(np.isin(numbers, [*own - headlines]), sizes, 0))
+    headed = bounds_of(np.isin(numbers, [*headlines]))
     needed = weights[-1] * (_SHARE_WITH_HEADLINE if headlines else _SHARE_WITHOUT_HEADLINE)
-    boxes = [
-        range(first, end)
-        for first, end in [*outline.containers, (0, len(sizes))]
-        if weights[end] - weights[first] >= needed and all(first <= x < end for x in headlines)
-    ]
-    core = set(min(boxes, key=len))
-    slots = {outline.slots[number] for number in own & core}
-    alike = [number for number in own if outline.slots[number] in slots]
-    return core.union(range(min(alike), max(alike) + 1)) if alike else set()
+    for first, end in outline.containers:
+        has_headline = headed[end] > headed[first]
+        if weights[end] - weights[first] >= needed and (has_headline or not headlines):
+            return set(range(first, end))
+    return set(range(len(sizes)))
 
 
 def _main_blocks(
@@ -127,7 +123,8 @@ def _main_blocks(
     paragraphs = (zone & own) - headlines or zone & prose
     slots = {outline.slots[number] for number in paragraphs}
     article = {number for number in zone if outline.slots[number] in slots}
-    article.update(zone & headlines or sorted(headlines - usual)[:1])
+    above = sorted((headlines - usual).intersection(range(min(zone, default=len(sizes)))))
+    article.update(zone & headlines or above[-1:])
     return sorted(without(article, ubiquitous))
 
 
