@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import without_test_items
-from tillstream.llm.frames import join_side, one_row_per_id, stage
+from tillstream.llm.frames import join_side, one_row_per_id
 from tillstream.llm.jaccard_join import jaccard_classes
 from tillstream.llm.queries import PIECE_MODEL_FILE, table, tokenizer_file, toxicity_model
 from tillstream.llm.sentence_pieces import encode_documents
 from tillstream.llm.substring_dedup import remove_repeated_passages
 from tillstream.llm.toxicity import CUTOFF
 from tillstream.session import build_session
+from tillstream.storage.scratch import scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -65,10 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each written to the shared folder."""
+    """Take the folder's documents through all stages, each written to the shared folder.
+
+    What a stage needed on the way is freed as soon as its result is written.
+    """
     docs = table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir)).rows
+    for name, apply in STAGES:
+        location = f"{scratch_folder(spark, name)}/kept"
+        with scratch_scope():
+            kept = apply(spark, docs, sf_dir)
+            kept.write.parquet(location)
+        docs = spark.read.schema(kept.schema).parquet(location)
     return docs
 
 
