@@ -1,13 +1,17 @@
 """The properties of the query plans that keep them fast on large data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.samples import Inbox, line, upload, upload_store
 from tillstream.operators.tiles import tiled_join
 from tillstream.plans.catalog import named_queries
 from tillstream.session import tuned
+from tillstream.sources import stores
+from tillstream.streaming import totals
 
 # The queries that are a single plan, and the shuffles that each needs.
 SHUFFLES = {
@@ -81,3 +85,34 @@ def test_a_key_that_is_frequent_on_both_sides_of_a_join_is_shared_among_tasks(sp
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == pairs.distinct().count() == 400 * 400 + 50
     assert max(per_task) < sum(per_task) / 3
+
+
+def test_landed_files_are_read_and_reported_in_one_pass(spark, explained):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    assert explained("read_landed_files").count("FileScan") == 1
+    assert set(jobs()) <= before
+
+
+def test_the_upload_log_is_cut_down_before_it_is_shuffled(spark, tmp_path, capsys):
+    store = upload_store(spark, tmp_path, [upload("a.csv", [line()])])
+    with patch.object(stores, "save", wraps=stores.save) as save:
+        store.fetch(spark.sql("SELECT 'gs://shop/a.csv' AS path"))
+    save.call_args.args[0].explain()
+    shuffled = capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert re.search("(?s)BroadcastHashJoin.*LeftSemi.*FileScan parquet .upload_id", shuffled)
+
+
+def test_a_batch_reads_the_totals_of_only_the_products_that_it_sold(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "invoice_lines")
+    inbox.deliver([line(stock_code=code) for code in range(50)], [line(stock_code=7)])
+    job = totals.DailyTopProducts(spark, f"{tmp_path}/job")
+    read, sizes = job.totals.read, []
+
+    def counted(*args, **kwargs):
+        sizes.append(read(*args, **kwargs).count())
+        return read(*args, **kwargs)
+
+    with patch.object(job.totals, "read", counted):
+        job.start(inbox.stream()).awaitTermination()
+    assert sizes[-2:] == [50, 1]
