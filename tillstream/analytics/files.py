@@ -12,6 +12,7 @@ from tillstream.operators.cleaning import clean_lines, finite_sales, typed_lines
 from tillstream.operators.column_types import TYPES, as_type, is_missing, type_name, type_rank
 from tillstream.operators.columns import with_computed
 from tillstream.schemas import CSV_NAMES
+from tillstream.session import task_count
 from tillstream.sources.invoice_files import read_records, read_uploads, scan_files
 from tillstream.sources.uploads import (
     DAY_FOLDER,
@@ -22,6 +23,11 @@ from tillstream.sources.uploads import (
 )
 from tillstream.storage.scratch import lookup, save
 
+# Counting and sorting the cells of a CSV file takes some twenty times its size in memory.
+CSV_BYTES_PER_TASK = 4 * 2**20
+
+_FILE_COLUMN = ["upload_id", "column_name"]
+
 
 def _csv_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.where(is_csv_name(F.col("object_name")))
@@ -72,41 +78,73 @@ def _inferred_type(column: str) -> Column:
     )
 
 
+def _types_of(records: DataFrame) -> DataFrame:
+    columns = F.array(*map(_inferred_type, CSV_NAMES)).alias("columns")
+    return records.groupBy("upload_id").agg(columns).select("upload_id", F.inline("columns"))
+
+
 def inferred_types(uploads: DataFrame) -> DataFrame:
     """The type that a dataframe library would infer for each invoice column of each file.
 
     Such a library has no missing integer, so a single gap turns `70411` into `70411.0`.
     """
-    files = (
-        read_records(uploads, ["upload_id"])
-        .groupBy("upload_id")
-        .agg(F.array(*map(_inferred_type, CSV_NAMES)).alias("columns"))
+    return _types_of(read_records(uploads, ["upload_id"]))
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    cells = (cell for name, header in CSV_NAMES.items() for cell in (F.lit(header), name))
+    stacked = F.stack(F.lit(len(CSV_NAMES)), *cells).alias("column_name", "text")
+    return records.select("upload_id", stacked)
+
+
+def _typed_columns() -> list[Column]:
+    kind = F.col("inferred_type")
+    values = (F.when(kind == x, as_type(F.col("text"), x)).alias(f"{x}_value") for x in TYPES)
+    return [kind, *values]
+
+
+def _values_in_small_files(files: DataFrame, tasks: int) -> DataFrame:
+    """One task types and counts all of a file, which takes a single shuffle of its records."""
+    rank = F.max(type_rank(F.col("text"))).over(Window.partitionBy(*_FILE_COLUMN))
+    return (
+        _cells(read_uploads(files).repartition(tasks, "upload_id"))
+        .groupBy(*_FILE_COLUMN, "text")
+        .count()
+        .withColumn("inferred_type", type_name(rank))
+        .groupBy(*_FILE_COLUMN, *_typed_columns())
+        .agg(F.sum("count").alias("record_count"))
     )
-    return files.select("upload_id", F.inline("columns"))
+
+
+def _values_in_large_files(files: DataFrame, tasks: int) -> DataFrame:
+    """The types are settled first, so that all tasks can share the values of one file."""
+    records = save(read_uploads(files).repartition(tasks)).rows
+    types = lookup(_types_of(records))
+    values = _cells(records).join(types, _FILE_COLUMN).select(*_FILE_COLUMN, *_typed_columns())
+    alike = values.repartition(tasks, *values.columns).groupBy(*values.columns)
+    return alike.agg(F.count("*").alias("record_count"))
 
 
 def typed_values(uploads: DataFrame) -> DataFrame:
     """How many records hold each value of each column, once a file's `inferred_types` are applied.
 
     A value stands in the one of `bigint_value`, `double_value` and `string_value` that is its type.
+    The files are measured first, so that more or larger files make more tasks, not larger ones.
     """
-    column, text = ["upload_id", "column_name"], F.col("text")
-    cells = (cell for name, header in CSV_NAMES.items() for cell in (F.lit(header), name))
-    inferred = type_name(F.max(type_rank(text)).over(Window.partitionBy(*column)))
-    values = (
-        F.when(F.col("inferred_type") == kind, as_type(text, kind)).alias(f"{kind}_value")
-        for kind in TYPES
-    )
-    return (
-        read_uploads(uploads)
-        .repartition("upload_id")
-        .select("upload_id", F.stack(F.lit(len(CSV_NAMES)), *cells).alias("column_name", "text"))
-        .groupBy(*column, text)
-        .count()
-        .withColumn("inferred_type", inferred)
-        .groupBy(*column, "inferred_type", *values)
-        .agg(F.sum("count").alias("record_count"))
-    )
+    spark, files = uploads.sparkSession, _csv_uploads(uploads)
+    size = F.zeroifnull(F.octet_length("file_bytes"))
+    is_large = size > CSV_BYTES_PER_TASK
+    sizes = (F.sum(F.when(chosen, size)) for chosen in (~is_large, is_large))
+    small_bytes, large_bytes = files.agg(*sizes).first()
+
+    tasks = task_count(spark, small_bytes or 0, CSV_BYTES_PER_TASK)
+    if large_bytes is None:
+        return _values_in_small_files(files, tasks)
+    large_tasks = task_count(spark, large_bytes, CSV_BYTES_PER_TASK)
+    in_large = _values_in_large_files(files.where(is_large), large_tasks)
+    if small_bytes is None:
+        return in_large
+    return _values_in_small_files(files.where(~is_large), tasks).unionByName(in_large)
 
 
 def header_drift(uploads: DataFrame) -> DataFrame:

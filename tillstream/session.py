@@ -1,5 +1,6 @@
 """Starting a Spark session that suits these jobs, and making good use of any session."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -55,6 +56,12 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks for each to get about `per_task` of an amount, and the session's at least."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings to list many paths with one task per core. Spark's default is one task per path."""
     cores = spark.sparkContext.defaultParallelism
