@@ -1,12 +1,34 @@
 """More input makes more tasks, not larger ones. All rows here are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.samples import awkward_lines, export_of
 from tillstream.analytics.files import typed_values
+from tillstream.models import recommendations
+from tillstream.operators.baskets import Baskets
+from tillstream.operators.cleaning import clean_lines
 from tillstream.plans import inputs
 from tillstream.schemas import CSV_NAMES
+from tillstream.session import tuned
+from tillstream.storage.scratch import save
+
+FEW_ROWS = 200
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session whose tasks are meant for `FEW_ROWS` and are not merged for being that small."""
+    monkeypatch.setattr("tillstream.session.ROWS_PER_TASK", FEW_ROWS, raising=False)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with tuned(spark, settings):
+        yield spark
 
 
 def largest_share(rows, holder):
@@ -55,3 +77,51 @@ def test_a_large_file_that_is_unreadable_fails_no_other(spark):
     content = F.when(F.col("upload_id") == 1, not_utf8).otherwise(F.col("file_bytes"))
     values = typed_values(uploads.withColumn("file_bytes", content))
     assert rows_of(values.groupBy("upload_id").count()) == [(0, 8)]
+
+
+def purchases_of_pairs(spark, count):
+    """Lines on which each customer buys two products that nobody else buys."""
+    return spark.range(count).selectExpr(
+        "string(id div 2) AS customer_id",
+        "string(id div 2) AS invoice_no",
+        "string(id) AS stock_code",
+        "timestamp_seconds(0) AS invoice_date",
+    )
+
+
+def test_baskets_and_their_pairs_are_counted_in_tasks_of_bounded_size(small_tasks):
+    baskets = Baskets(purchases_of_pairs(small_tasks, 8000))
+    pairs = baskets.item_pairs(1)
+    assert (baskets.members.count(), pairs.count()) == (8000, 4000)
+    assert largest_share(baskets.members, F.input_file_name()) < 2 * FEW_ROWS
+    assert largest_share(pairs, F.input_file_name()) < 2 * FEW_ROWS
+
+
+def test_recommendations_are_scored_in_tasks_of_bounded_size(small_tasks):
+    with patch.object(recommendations, "_first", wraps=recommendations._first) as first:
+        lines = purchases_of_pairs(small_tasks, 800)
+        outcome = recommendations.recommend_products(lines, holdout_days=0, min_shared_baskets=1)
+    assert outcome.picks.count() == 400 * 10
+    assert largest_share(first.call_args.args[0], F.input_file_name()) < 2 * FEW_ROWS
+
+
+def test_rules_too_many_to_broadcast_give_the_same_recommendations(spark, monkeypatch):
+    lines = clean_lines(export_of(spark, awkward_lines(300, seed=3)))
+    settings = spark.conf.getAll
+    expected = rows_of(recommendations.recommend_products(lines, min_shared_baskets=1).picks)
+    monkeypatch.setattr("tillstream.storage.scratch.BROADCAST_LIMIT_BYTES", -1)
+    picks = recommendations.recommend_products(lines, min_shared_baskets=1).picks
+    assert expected and spark.conf.getAll == settings
+    assert_same_rows(picks, expected, 1e-9)
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**20])
+def test_all_evidence_for_a_customer_arises_in_one_task(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tillstream.storage.scratch.BROADCAST_LIMIT_BYTES", broadcast_limit)
+    pairs = spark.range(4000).selectExpr("string(id div 10)", "string(id % 10)", "1.0D")
+    owned = pairs.toDF("customer_id", "stock_code", "lines")
+    rules = save(pairs.toDF("bought", "stock_code", "confidence"))
+    with tuned(spark, recommendations._JOIN_WITHIN_LANES):
+        placed = recommendations._suggested(owned, rules).withColumn("task", F.spark_partition_id())
+        counts = rows_of(placed.groupBy("customer_id", "task").count())
+    assert [count for *_, count in counts] == [10 * 10] * 400

@@ -4,9 +4,7 @@ A product's score for a customer is the share of all customers who buy it, plus,
 customer's lines, the confidence of the rule "who buys that also buys this on the same invoice".
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +14,18 @@ from tillstream.operators.baskets import Baskets
 from tillstream.operators.cleaning import is_known
 from tillstream.operators.running import with_running_totals
 from tillstream.operators.tiles import spread
-from tillstream.session import side_by_side
-from tillstream.storage.scratch import lookup, save
+from tillstream.session import shuffle_tasks, side_by_side, sized_for, tuned
+from tillstream.storage.scratch import Saved, lookup, save
 
 MIN_SHARED_BASKETS = 3
 MIN_CONFIDENCE = 0.1
 
 _PAIR = ["customer_id", "stock_code"]
 _TOP_LANES = 256
+# Many rules suggest the same product to a customer, and a task holds only their sum.
+_SUGGESTIONS_PER_ROW = 8
+# Lets a join on a lane and a product use rows that are laid out by the lane alone.
+_JOIN_WITHIN_LANES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -70,36 +72,57 @@ def _first(candidates: DataFrame, merit: str, places: int) -> DataFrame:
     return ranked.where(F.col("pick_no") <= places)
 
 
-def _candidates(find_rules: Callable[[], DataFrame], owned: DataFrame, places: int) -> DataFrame:
+def _suggested(owned: DataFrame, rules: Saved) -> DataFrame:
+    """The `evidence` of every rule that fits a product that a customer owns.
+
+    All of a customer's evidence arises in one task, so it is summed before any of it is shuffled.
+    If the rules are too many to broadcast, each lane of customers gets a copy of those it needs.
+    """
+    bought = owned.withColumnRenamed("stock_code", "bought")
+    if rules.is_small:
+        applied = spread(bought, "customer_id").join(rules.for_join(), "bought")
+    else:
+        lanes = shuffle_tasks(owned.sparkSession)
+        bought = bought.withColumn("lane", F.pmod(F.hash("customer_id"), F.lit(lanes)))
+        needed = bought.select("lane", "bought").distinct().join(rules.rows, "bought")
+        # Hashing the lanes again would give some tasks several of them.
+        copies = needed.repartitionById(lanes, "lane").hint("merge")
+        applied = bought.repartitionById(lanes, "lane").join(copies, ["lane", "bought"])
+    return applied.select(*_PAIR, (F.col("lines") * F.col("confidence")).alias("evidence"))
+
+
+def _candidates(rules: Saved, purchases: Saved, places: int) -> Saved:
     """New products for each customer, with their `score` and their number of `buyers`.
 
     They are all that a rule suggests, and the best sellers. No other product can beat those.
     """
+    spark, owned = purchases.rows.sparkSession, purchases.rows.where("lines > 0")
     buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     best_first = [F.desc("buyers"), "stock_code"]
-    rules, customers, chart = side_by_side(
-        owned.sparkSession,
-        lambda: lookup(find_rules()),
-        lambda: save(owned.groupBy("customer_id").count()),
-        lambda: lookup(with_running_totals(buyers, [], best_first, place=F.lit(1))),
-    )
-    suggested = (
-        spread(owned, *_PAIR)
-        .withColumnRenamed("stock_code", "bought")
-        .join(rules, "bought")
-        .select(*_PAIR, (F.col("lines") * F.col("confidence")).alias("evidence"))
-    )
-    popular = _best_sellers(customers.rows, chart, places)
+    with sized_for(spark, purchases.count):
+        customers, chart = side_by_side(
+            spark,
+            lambda: save(owned.groupBy("customer_id").count()),
+            lambda: lookup(with_running_totals(buyers, [], best_first, place=F.lit(1))),
+        )
+    # A rule applies once to each buyer of the product that it starts from.
+    starts = rules.rows.select(F.col("bought").alias("stock_code")).join(chart, "stock_code")
+    suggestions = starts.agg(F.sum("buyers")).first()[0] or 0
+
     score = F.zeroifnull("evidence") + F.col("buyers") / customers.count
-    return (
-        suggested.unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.sum("evidence").alias("evidence"), F.count("lines").alias("owned"))
-        .where(F.col("owned") == 0)
-        .join(chart, "stock_code")
-        .select(*_PAIR, "buyers", F.round(score, 9).alias("score"))
-    )
+    rows = suggestions // _SUGGESTIONS_PER_ROW + 2 * purchases.count + places * customers.count
+    with sized_for(spark, rows), tuned(spark, _JOIN_WITHIN_LANES):
+        popular = _best_sellers(spread(customers.rows, "customer_id"), chart, places)
+        return save(
+            _suggested(owned, rules)
+            .unionByName(popular, allowMissingColumns=True)
+            .unionByName(owned, allowMissingColumns=True)
+            .groupBy(*_PAIR)
+            .agg(F.sum("evidence").alias("evidence"), F.count("lines").alias("owned"))
+            .where(F.col("owned") == 0)
+            .join(chart, "stock_code")
+            .select(*_PAIR, "buyers", F.round(score, 9).alias("score"))
+        )
 
 
 def recommend_products(
@@ -114,24 +137,27 @@ def recommend_products(
     The last `holdout_days` serve only to count hits; pass 0 to learn from everything. A rule needs
     `min_shared_baskets` invoices with both of its products, and `min_confidence`.
     """
+    spark = lines.sparkSession
     known = lines.where(is_known("stock_code")).withColumn("day", day_number("invoice_date"))
     dated = save(known.select(*_PAIR, "invoice_no", "day"), last=F.max("day"))
     in_history = F.col("day") <= (dated.figures["last"] or 0) - holdout_days
-    purchases = save(
-        dated.rows.groupBy(*_PAIR).agg(
-            F.count_if(in_history).alias("lines"), F.count_if(~in_history).alias("later_lines")
+    with sized_for(spark, dated.count):
+        purchases = save(
+            dated.rows.groupBy(*_PAIR).agg(
+                F.count_if(in_history).alias("lines"), F.count_if(~in_history).alias("later_lines")
+            )
+        )
+    bought_later = purchases.rows.where("later_lines > 0")
+
+    rules = save(_rules(dated.rows.where(in_history), min_shared_baskets, min_confidence))
+    candidates = _candidates(rules, purchases, places)
+    with sized_for(spark, candidates.count + purchases.count):
+        picks = save(_first(candidates.rows, "score", places)).rows
+        hits, baseline_hits = side_by_side(
+            spark,
+            picks.join(bought_later, _PAIR, "left_semi").count,
+            _first(candidates.rows, "buyers", places).join(bought_later, _PAIR, "left_semi").count,
         )
-    ).rows
-    owned, bought_later = purchases.where("lines > 0"), purchases.where("later_lines > 0")
-
-    find_rules = partial(_rules, dated.rows.where(in_history), min_shared_baskets, min_confidence)
-    candidates = save(_candidates(find_rules, owned, places)).rows
-    picks = save(_first(candidates, "score", places)).rows
-    hits, baseline_hits = side_by_side(
-        lines.sparkSession,
-        picks.join(bought_later, _PAIR, "left_semi").count,
-        _first(candidates, "buyers", places).join(bought_later, _PAIR, "left_semi").count,
-    )
     return RecommendationTest(
         picks.select("customer_id", "pick_no", "stock_code", "score"), hits, baseline_hits
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.cleaning import is_known
 from tillstream.operators.tiles import BLOCK_SIZE, tiled_pairs
-from tillstream.session import side_by_side
+from tillstream.session import side_by_side, sized_for
 from tillstream.storage.scratch import lookup, save
 
 # The most baskets that a product keeps out of the pairing, to be probed afterwards instead.
@@ -24,15 +24,20 @@ class Baskets:
     """
 
     def __init__(self, lines: DataFrame):
+        spark = lines.sparkSession
         known = lines.where(is_known("invoice_no") & is_known("stock_code"))
-        self.members = save(known.select("invoice_no", "stock_code").distinct()).rows
-        sizes = self.members.groupBy("invoice_no").agg(F.count("*").alias("size"))
-        products = self.members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-        self.sizes, self.products = side_by_side(
-            lines.sparkSession,
-            lambda: save(sizes, largest=F.max("size")),
-            lambda: save(products.withColumn("item", F.monotonically_increasing_id())),
-        )
+        listed = save(known.select("invoice_no", "stock_code"))
+        # Large baskets are mostly held back from the pairing, so they count by the block.
+        pairings = F.sum(F.col("size") * F.least("size", F.lit(BLOCK_SIZE)) / 2).cast("bigint")
+        with sized_for(spark, listed.count):
+            self.members = save(listed.rows.distinct()).rows
+            sizes = self.members.groupBy("invoice_no").agg(F.count("*").alias("size"))
+            products = self.members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
+            self.sizes, self.products = side_by_side(
+                spark,
+                lambda: save(sizes, largest=F.max("size"), pairings=pairings),
+                lambda: save(products.withColumn("item", F.monotonically_increasing_id())),
+            )
         self.count: int = self.sizes.count
         self.largest: int = self.sizes.figures["largest"] or 0
 
@@ -43,12 +48,13 @@ class Baskets:
         """
         common = self.products.for_join().where(F.col("baskets") >= min_shared)
         members = self.members.join(common, "stock_code").selectExpr("invoice_no AS group", "item")
-        if self.largest <= block_size or common.count() <= block_size:
-            counts = _count_pairs(members, None, block_size)
-        else:
-            large = lookup(self.sizes.rows.where(F.col("size") > block_size).toDF("group", "size"))
-            counts = _count_pairs_around_large(members, large, min_shared, block_size)
-        return counts.where(F.col("pair_baskets") >= min_shared)
+        with sized_for(members.sparkSession, self.sizes.figures["pairings"] or 0):
+            if self.largest <= block_size or common.count() <= block_size:
+                counts = _count_pairs(members, None, block_size)
+            else:
+                large = self.sizes.rows.where(F.col("size") > block_size).toDF("group", "size")
+                counts = _count_pairs_around_large(members, lookup(large), min_shared, block_size)
+            return save(counts.where(F.col("pair_baskets") >= min_shared)).rows
 
     def pair_counts(self, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
         """`item_pairs` by stock code.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import shuffle_tasks
 from tillstream.storage.scratch import lookup
 
 BLOCK_SIZE = 1024
@@ -13,9 +14,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would merge these into too few.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:

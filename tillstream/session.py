@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -26,6 +26,10 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A task sorts or groups this many invoice lines in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings for which the session has no value of its own, and return their names."""
@@ -56,10 +60,31 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The partitions with which a shuffle starts, and one for each core at least."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    configured = int(spark.conf.get(_INITIAL_PARTITIONS, None) or usual)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     """Enough tasks for each to get about `per_task` of an amount, and the session's at least."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+    return max(shuffle_tasks(spark), math.ceil(amount / per_task))
+
+
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Cut the scans and shuffles that run in a block into enough tasks for that many rows.
+
+    Adaptive execution merges the partitions of a grouping but never splits them. Like a scan, it
+    also goes by compressed bytes, which are a small part of what rows take in memory.
+    """
+    tasks = str(task_count(spark, rows, ROWS_PER_TASK))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        _INITIAL_PARTITIONS: tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return tuned(spark, settings)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
