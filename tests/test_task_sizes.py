@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import awkward_lines, export_of
 from tillstream.analytics.files import typed_values
+from tillstream.jobs.line_tables import deduplicate
 from tillstream.models import recommendations
 from tillstream.operators.baskets import Baskets
 from tillstream.operators.cleaning import clean_lines
@@ -125,3 +126,14 @@ def test_all_evidence_for_a_customer_arises_in_one_task(spark, monkeypatch, broa
         placed = recommendations._suggested(owned, rules).withColumn("task", F.spark_partition_id())
         counts = rows_of(placed.groupBy("customer_id", "task").count())
     assert [count for *_, count in counts] == [10 * 10] * 400
+
+
+def test_resent_lines_are_removed_in_tasks_of_bounded_size(small_tasks, tmp_path):
+    each_sent_twice = small_tasks.range(8000).select(
+        F.col("id").alias("line_id"),
+        *((F.col("id") % 4000).cast("string").alias(name) for name in CSV_NAMES),
+        F.timestamp_seconds("id").alias("received_at"),
+    )
+    kept = deduplicate(each_sent_twice, f"{tmp_path}/lines").read()
+    assert_same_rows(kept.select("line_id", "copies"), [(number, 2) for number in range(4000)])
+    assert largest_share(kept, F.input_file_name()) < FEW_ROWS

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.cleaning import rejected_lines
 from tillstream.schemas import DATASET_SCHEMAS, INVOICE_COLUMNS
+from tillstream.session import sized_for
 from tillstream.storage.tables import AppendTable, Load
 
 _EXPORT_FIELDS = DATASET_SCHEMAS["invoice_lines"]
@@ -35,8 +36,13 @@ def first_arrivals(export: DataFrame) -> DataFrame:
 
 
 def deduplicate(export: DataFrame, table_name: str, load: Load | None = None) -> AppendTable:
-    """Append the `first_arrivals` of an export to a table."""
+    """Append the `first_arrivals` of an export to a table.
+
+    Tasks sort their lines on both sides of the shuffle. The lines are counted first, so that a
+    longer export makes more tasks, not larger ones.
+    """
     schema = f"{_EXPORT_FIELDS}, copies bigint, last_received_at timestamp"
     table = AppendTable(export.sparkSession, table_name, schema)
-    table.append(first_arrivals(export), load)
+    with sized_for(export.sparkSession, export.count()):
+        table.append(first_arrivals(export), load)
     return table
