notified_sales_job: stop scanning the whole upload log for every batch

Symptom: Working off a backlog cost its number of batches times the size of the upload log, so that part grew with the square of the data.
Evidence: On 0.02 GB each of six batches read all 44,688 uploads twice, for names and for bytes, since paths in alphabetical order lie all over the log; ten times the input took 14.4 times the rows read.
Fix: Look a backlog up once, and at full speed give each batch one run of neighbouring uploads per core, so its scan skips the other row groups and no file bytes are shuffled for it; with a limit of the caller's, batches keep path order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 829 s, shuffle 0.57 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 1.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8556 -> 3279 s, shuffle 4.26 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 240.79 -> 10.80 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 105 -> 103 MB; with hot keys, at 1 GB of input CPU 1026 -> 727 s, shuffle 0.42 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 1.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -1,23 +1,40 @@
 """Object stores in which announced files are looked up: an upload log, or a real folder."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import object_path, split_object_path
 from tillstream.sources.datasets import ParquetSource
 from tillstream.sources.uploads import OBJECT, upload_order
 from tillstream.storage.objects import list_objects, read_objects
-from tillstream.storage.scratch import save
+from tillstream.storage.scratch import Saved, save
+
+# A backlog has no bound, so its paths are broadcast only while they weigh next to nothing.
+SHORT_BACKLOG_BYTES = 2 * 2**20
 
 
 class ObjectStore(Protocol):
     """Hands out files by name."""
 
+    def locate(self, backlog: Saved) -> DataFrame:
+        """Each `path`, after any columns by which files sort as they are stored."""
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Each distinct `path` with its `object_name` and `file_bytes`; null bytes if missing."""
+        """Each distinct `path` with its `object_name` and `file_bytes`; null bytes if missing.
+
+        Rows from `locate` aren't looked up again if they come with the number of their `run`, a
+        group of files that is read together.
+        """
+
+
+def _in_spans(spans: Iterable[Sequence[int | None]]) -> Column:
+    """Whether an upload lies in any span of ids. As SQL, many spans don't nest deeply."""
+    tests = (f"upload_id BETWEEN {first} AND {last}" for first, last in spans if first is not None)
+    return F.expr(" OR ".join(tests) or "false")
 
 
 @dataclass(frozen=True)
@@ -29,23 +46,38 @@ class UploadLogStore:
 
     log: ParquetSource
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """See `ObjectStore.fetch`. The log is cut down to the wanted paths before any shuffle."""
-        asked = save(wanted.select("path"))
-        uploads = (
-            self.log.read()
-            .select(object_path(*OBJECT).alias("path"), upload_order().alias("upload"))
-            .join(asked.for_join(), "path", "left_semi")
+    def locate(self, backlog: Saved) -> DataFrame:
+        """See `ObjectStore.locate`. One pass over the log's names serves the whole backlog."""
+        return self._earliest(backlog, cut_down=backlog.size_bytes <= SHORT_BACKLOG_BYTES)
+
+    def _earliest(self, asked: Saved, cut_down: bool) -> DataFrame:
+        """The first `upload_id` of each asked `path`, or null."""
+        uploads = self.log.read().select(
+            object_path(*OBJECT).alias("path"), upload_order().alias("upload")
         )
-        resolved = save(
-            uploads.unionByName(asked.rows, allowMissingColumns=True)
+        if cut_down:
+            uploads = uploads.join(asked.for_join(), "path", "left_semi")
+        marked = asked.rows.withColumn("asked", F.lit(True))
+        return (
+            uploads.unionByName(marked, allowMissingColumns=True)
             .groupBy("path")
-            .agg(F.min("upload")["upload_id"].alias("upload_id")),
-            span=F.array(F.min("upload_id"), F.max("upload_id")),
+            .agg(F.min("upload")["upload_id"].alias("upload_id"), F.max("asked").alias("asked"))
+            .where("asked")
+            .select("upload_id", "path")
         )
-        # Files that are announced together were uploaded together, so the scan can skip the rest.
-        in_span = F.col("upload_id").between(*resolved.figures["span"])
-        contents = self.log.read_on_all_cores().where(in_span).select("upload_id", "file_bytes")
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """See `ObjectStore.fetch`. The log is cut down to the wanted paths before any shuffle."""
+        span = F.array(F.min("upload_id"), F.max("upload_id"))
+        if "run" in wanted.columns:
+            resolved = save(wanted.select("upload_id", "path"))
+            spans = [ids for _, ids in wanted.groupBy("run").agg(span).collect()]
+        else:
+            resolved = save(self._earliest(save(wanted.select("path")), cut_down=True), span=span)
+            spans = [resolved.figures["span"]]
+        # Files that are asked for together were uploaded together, so the scan can skip the rest.
+        nearby = self.log.read_on_all_cores().where(_in_spans(spans))
+        contents = nearby.select("upload_id", "file_bytes")
         found = contents.join(resolved.for_join(), "upload_id")
         missing = resolved.rows.where(F.isnull("upload_id"))
         _, name = split_object_path(F.col("path"))
@@ -65,6 +97,10 @@ class FolderStore:
         """Where a bucket's objects lie."""
         return f"{self.root}{bucket}" if self.root.endswith("/") else f"{self.root}/{bucket}"
 
+    def locate(self, backlog: Saved) -> DataFrame:
+        """See `ObjectStore.locate`. A path alone tells where its file lies."""
+        return backlog.rows
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """See `ObjectStore.fetch`."""
         bucket, name = split_object_path(F.col("path"))

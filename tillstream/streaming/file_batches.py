@@ -1,6 +1,7 @@
 """Reading stored files by their paths, each exactly once, in batches of limited size."""
 
 import logging
+import math
 import time
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from tillstream.functions.times import window_start
 from tillstream.operators.cleaning import rejected_lines, typed_lines
 from tillstream.operators.running import with_running_totals
 from tillstream.schemas import CLEAN_FIELDS, INVOICE_COLUMNS, RAW_FIELDS
-from tillstream.session import side_by_side
+from tillstream.session import side_by_side, sized_for
 from tillstream.sources.invoice_files import MISSING, OK, scan_files
 from tillstream.sources.stores import ObjectStore
 from tillstream.storage.folders import Folder
@@ -112,9 +113,7 @@ class FileBatches:
 
         if self.records.has(next_batch()):
             self._deliver(next_batch(), request, delivery)
-        cores = paths.sparkSession.sparkContext.defaultParallelism
-        limit = pace.max_files or FILES_PER_CORE * cores
-        for some in _in_parts(self._new_paths(paths, request), limit):
+        for some in _in_parts(self._new_paths(paths, request), self.store, pace.max_files):
             time.sleep(max(self._rested_at - time.monotonic(), 0))
             with scratch_scope():
                 self.records.append(self._read(some, delivery), next_batch())
@@ -179,11 +178,24 @@ class FileBatches:
         return rejected_lines(each.select("path", "rejected.*"))
 
 
-def _in_parts(paths: Saved, limit: int) -> Iterator[DataFrame]:
-    """The paths in order, `limit` at a time. Neighbours were mostly uploaded together."""
-    if paths.count > limit:
-        numbered = save(with_running_totals(paths.rows, [], ["path"], place=F.lit(1))).rows
-        for first in range(1, paths.count + 1, limit):
-            yield numbered.where(F.col("place").between(first, first + limit - 1)).select("path")
-    elif paths.count:
+def _in_parts(paths: Saved, store: ObjectStore, max_files: int | None) -> Iterator[DataFrame]:
+    """The paths in batches, for all of which the store looks them up at once.
+
+    With `max_files`, batches take the paths in order. Otherwise each takes, for every core, one
+    run of files that are stored side by side, and so reads no more of a larger store.
+    """
+    spark = paths.rows.sparkSession
+    limit = max_files or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = math.ceil(paths.count / limit)
+    if batches > 1:
+        located = store.locate(paths)
+        order = ["path"] if max_files else located.columns
+        run = F.floor((F.col("place") - 1) / (max_files or FILES_PER_CORE))
+        with sized_for(spark, paths.count):
+            numbered = with_running_totals(located, [], order, place=F.lit(1))
+            dealt = numbered.withColumns({"run": run, "batch": run % batches}).drop("place")
+            parts = save(dealt.hint("rebalance", "batch"), partition_by=["batch"]).rows
+        for batch in range(batches):
+            yield parts.where(F.col("batch") == batch).drop("batch")
+    elif batches:
         yield paths.rows
