@@ -54,6 +54,25 @@ def test_the_sales_job_reports_problems_and_carries_on(spark, tmp_path):
     assert rows_of(rejected) == [("gs://shop/a.csv", "bad_quantity", "six")]
 
 
+def test_rejected_lines_travel_with_the_totals_only_as_raw_text(spark, tmp_path):
+    lines = [line(), line(quantity="six"), line(quantity="six"), line(customer_id=None)]
+    inbox = Inbox(spark, tmp_path, "notifications")
+    inbox.deliver([notice("a.csv")])
+    job = sales_job(spark, tmp_path, upload_store(spark, tmp_path, [upload("a.csv", lines)]))
+    job.start(inbox.stream()).awaitTermination()
+
+    assert_same_rows(job.tables.read(), both_totals(15.3))
+    assert_same_rows(
+        job.ingest.rejected_lines().select("reason", "country"),
+        [("bad_quantity", "Norland"), ("bad_quantity", "Norland"), ("no_customer", "Norland")],
+    )
+    stored = job.ingest.records.read().where("rejected IS NOT NULL")
+    assert_same_rows(
+        stored.select("invoice_date", "country", "customer_id", "line_count"),
+        [(None, None, None, 2), (None, None, None, 1)],
+    )
+
+
 def test_the_sales_job_counts_each_file_once_across_crashes(spark, tmp_path):
     bucket = tmp_path / "objects/shop"
     bucket.mkdir(parents=True)

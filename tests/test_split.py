@@ -2,12 +2,15 @@
 
 import csv
 import random
+import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import HEADER, at, csv_bytes, export_of, line
+from tillstream.jobs import split
 from tillstream.jobs.split import Landing, extract_subsets
 from tillstream.schemas import INVOICE_COLUMNS
 from tillstream.sources.exports import read_export
@@ -68,6 +71,33 @@ def test_days_get_uniform_dates_and_undated_lines_are_quarantined(spark, tmp_pat
     assert (tmp_path / "countries").is_dir()
 
 
+def test_a_readable_date_is_neither_shuffled_nor_sorted_as_text(spark, tmp_path, capsys):
+    export_of(spark, [line(), line(invoice_date="NaT")]).write.parquet(f"{tmp_path}/in.parquet")
+    with patch.object(split, "csv_writer", wraps=split.csv_writer) as writer:
+        Landing(spark, tmp_path / "out").split_by_day(read_export(spark, f"{tmp_path}/in.parquet"))
+    writer.call_args.args[0].explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert re.search(r"WHEN isnull\(invoice_time#\d+\) THEN invoice_date#\d+ END", before)
+    assert re.search(r"AS InvoiceDate#.*\n.*Sort \[day#", after)
+
+
+def test_odd_and_repeated_lines_are_landed_by_day_as_they_are(spark, tmp_path):
+    nothing = dict.fromkeys(INVOICE_COLUMNS) | {"line_id": 1}
+    days = ["0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31"]
+    unread = [None, "", " ", "undated"]
+    landing = Landing(spark, tmp_path)
+    for dates in (days + unread, unread):
+        landing.split_by_day(export_of(spark, [nothing | {"invoice_date": x} for x in dates * 2]))
+
+    def record(date_text, day=""):
+        return "", "", "", "", date_text or "", "", "", "", day
+
+    for day in days:
+        assert all_records(tmp_path / f"day_wise/day={day}") == [record(f"{day} 00:00:00", day)] * 2
+    for span in (f"{days[0]}_to_{days[-1]}", "undated"):
+        assert_same_rows(all_records(tmp_path / "quarantine" / span), [*map(record, unread * 2)])
+
+
 def test_a_rerun_replaces_what_it_writes_and_leaves_the_rest(spark, tmp_path):
     def export(number, *days):
         lines = [line(invoice_no=number, invoice_date=at(days=day), country=day) for day in days]

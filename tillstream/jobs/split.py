@@ -25,6 +25,8 @@ QUARANTINE_FOLDER = "quarantine"
 
 _DAY_CSV_NAMES = CSV_NAMES | {"day_text": "Date"}
 _UNDATED = "undated"
+# What Spark calls the folder of the rows whose partition column is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # On an object store a rename is a copy, which is mostly waiting.
 _MOVES_AT_ONCE = 16
 
@@ -33,6 +35,18 @@ def _with_time(export: DataFrame) -> DataFrame:
     return with_computed(export, invoice_time=parse_mixed_time(F.col("invoice_date")))
 
 
+def _gathered_by_day(lines: DataFrame) -> DataFrame:
+    """Each day's lines together. Only those without an `invoice_time` keep their date's text.
+
+    What the lines of an invoice share comes first and the free text last, which compresses better.
+    """
+    unread = F.when(F.isnull("invoice_time"), F.col("invoice_date")).alias("invoice_date")
+    of_invoice = "day", "invoice_time", unread, "invoice_no", "customer_id", "country"
+    narrow = lines.select(*of_invoice, "stock_code", "quantity", "unit_price", "description")
+    # Left to the writer, the sort would hold the wider rows, with their dates as text again.
+    return narrow.hint("rebalance", "day").sortWithinPartitions("day")
+
+
 def _under_headers(names: dict[str, str]) -> list[Column]:
     return [F.col(name).alias(header) for name, header in names.items()]
 
@@ -72,12 +86,10 @@ class Landing:
             days = lines.dropna(subset="day").groupBy("day").agg(F.min("line_id").alias("seen"))
             lines = lines.join(lookup(days.orderBy("seen").limit(max_days)), "day", "left_semi")
 
-        day_text = F.col("day").cast("string")
-        dated = lines.hint("rebalance", "day").withColumns(
+        dated = _gathered_by_day(lines).withColumns(
             {
                 "invoice_date": F.coalesce(utc_text("invoice_time"), "invoice_date"),
-                "day_text": day_text,
-                "day": F.coalesce(day_text, F.lit(_UNDATED)),
+                "day_text": F.col("day").cast("string"),
             }
         )
         draft = self._write(dated.select(*_under_headers(_DAY_CSV_NAMES), "day"), "day")
@@ -97,10 +109,10 @@ class Landing:
     def _quarantine_undated(self, draft: str) -> None:
         """Name the undated lines after the days they came with, so that a rerun replaces them."""
         days = [group.removeprefix("day=") for group in self.target.names(draft)]
-        if _UNDATED in days:
-            days.remove(_UNDATED)
+        if _NO_DAY in days:
+            days.remove(_NO_DAY)
             span = f"{days[0]}_to_{days[-1]}" if days else _UNDATED
-            self._put(f"{draft}/day={_UNDATED}", quarantine := f"{QUARANTINE_FOLDER}/{span}")
+            self._put(f"{draft}/day={_NO_DAY}", quarantine := f"{QUARANTINE_FOLDER}/{span}")
             log.warning("Lines without a readable date are in %s", self.target / quarantine)
 
     def _publish(self, draft: str, folder: str) -> None:

@@ -136,9 +136,12 @@ class FileBatches:
         keys = ["path", "status", *delivery.columns]
         records = lines.select(*keys, rejected, "sales", F.expr("bigint(is_record) AS line_count"))
         if delivery.width_seconds:
+            # A rejected line has all its values in `rejected`, and needn't be shuffled with copies.
+            if_kept = {x: F.when(F.isnotnull("sales"), F.col(x)) for x in delivery.columns}
             window = window_start("invoice_date", delivery.width_seconds)
             records = (
-                records.withColumn("invoice_date", window)
+                records.withColumns(if_kept)
+                .withColumn("invoice_date", window)
                 .groupBy(*keys, "rejected", is_finite(F.col("sales")).alias("is_finite"))
                 .agg(sum_money("sales").alias("sales"), F.sum("line_count").alias("line_count"))
                 .withColumn("sales", F.when(F.isnotnull("is_finite"), F.col("sales")))
