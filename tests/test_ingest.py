@@ -3,9 +3,11 @@
 import json
 import math
 from itertools import chain, repeat
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.crashes import run_through_crashes
@@ -13,7 +15,7 @@ from tests.samples import START, Inbox, at, csv_bytes, export_of, line, notice,
 from tillstream.plans import streams
 from tillstream.sources.stores import FolderStore, UploadLogStore
 from tillstream.storage.tables import keyed, read_table
-from tillstream.streaming import ingest
+from tillstream.streaming import file_batches, ingest
 from tillstream.streaming.export_chain import export_to_sales
 from tillstream.streaming.file_batches import Delivery, Pace
 
@@ -208,6 +210,36 @@ def test_the_line_loader_resumes_from_saved_progress_alone(spark, tmp_path):
     )
 
 
+def test_the_line_loader_parses_and_groups_its_messages_once(spark, tmp_path, capsys):
+    store = upload_store(spark, tmp_path, [upload("a.csv", [line()])])
+    inbox = Inbox(spark, tmp_path, "notifications")
+    inbox.deliver([notice(name) for name in ("a.csv", "a.csv", "x.txt", b"{")])
+    loader = ingest.LineLoader(spark, store, tmp_path / "lines", tmp_path / "progress")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda payload: reads.add(1) or payload, "binary").asNondeterministic()
+    with patch.object(file_batches, "save", wraps=file_batches.save) as save:
+        loader.start(inbox.stream().withColumn("payload", counted("payload"))).awaitTermination()
+
+    assert reads.value == 4
+    save.call_args_list[0].args[0].explain()
+    plan_of_paths = capsys.readouterr().out
+    assert "FileScan parquet [path" in plan_of_paths and "Exchange" not in plan_of_paths
+    assert_same_rows(loader.loaded_files(), [("gs://shop/a.csv", 1, 1, 15.3)])
+
+
+def test_the_line_loader_bears_empty_null_and_repeated_messages(spark, tmp_path):
+    store = upload_store(spark, tmp_path, [upload("a.csv", [line()])])
+    inbox = Inbox(spark, tmp_path, "notifications")
+    unusable = [notice(None, message_id=None), notice(b""), notice("a.csv", bucket=None)]
+    inbox.deliver([], unusable, [notice("a.csv", message_id=number) for number in (7, 7, None)])
+    loader = ingest.LineLoader(spark, store, tmp_path / "lines", tmp_path / "progress")
+    loader.start(inbox.stream()).awaitTermination()
+
+    assert_same_rows(loader.loaded_files(), [("gs://shop/a.csv", 1, 1, 15.3)])
+    assert_same_rows(loader.ingest.outcomes(), [("gs://shop/a.csv", 1, "ok", 1, 15.3, 2)])
+    assert rows_of(loader.ingest.skipped_messages.read().select("outcome")) == [("malformed",)] * 3
+
+
 def test_a_path_is_passed_on_once_even_after_a_restart(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "notifications")
     escaped = notice(b'{"bucket": "shop", "name": "\\u0061.csv"}', published_at=at(days=400))

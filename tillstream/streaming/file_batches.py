resume_file_ingest: parse and group each micro-batch of messages once

Symptom: Each run read and parsed its messages about twice, and grouped their paths twice.
Evidence: Three actions started together on a cache that was still empty, so executors filled it side by side: in the second run, 56,710 messages were read as 113,422 rows, and two stages shuffled the same 35,459 paths.
Fix: Count the mentions first, which fills the cache, and take the files to read from those stored counts instead of grouping the messages again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1016 -> 1012 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 2.30 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 8119 -> 3588 s, shuffle 1.02 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 247.35 -> 14.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 985 -> 834 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 1.96 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -105,15 +105,27 @@ class FileBatches:
         )
         self._rested_at = 0.0
 
-    def take(self, paths: DataFrame, request: Load, delivery: Delivery, pace: Pace) -> None:
-        """Read and deliver each new `path`, batch after batch. After a stop, repeat the request."""
+    def take(
+        self,
+        paths: DataFrame,
+        request: Load,
+        delivery: Delivery,
+        pace: Pace,
+        *,
+        may_repeat: bool = True,
+    ) -> None:
+        """Read and deliver each new `path`, batch after batch. After a stop, repeat the request.
+
+        A caller whose paths are distinct already turns off `may_repeat`, which spares a shuffle.
+        """
 
         def next_batch() -> Load:
             return Load(request.source, max(self.files.last_number(request.source), 0) + 1)
 
         if self.records.has(next_batch()):
             self._deliver(next_batch(), request, delivery)
-        for some in _in_parts(self._new_paths(paths, request), self.store, pace.max_files):
+        new = self._new_paths(paths.distinct() if may_repeat else paths, request)
+        for some in _in_parts(new, self.store, pace.max_files):
             time.sleep(max(self._rested_at - time.monotonic(), 0))
             with scratch_scope():
                 self.records.append(self._read(some, delivery), next_batch())
@@ -122,7 +134,7 @@ class FileBatches:
 
     def _new_paths(self, paths: DataFrame, request: Load) -> Saved:
         """Only the buckets of these paths are read, and cut down to them before any shuffle."""
-        asked = save(paths.distinct(), buckets=F.collect_set(self.files.partitioning.value()))
+        asked = save(paths, buckets=F.collect_set(self.files.partitioning.value()))
         if not self.files.sources():
             return asked
         known = self.files.read(asked.figures["buckets"], among=asked.for_join())

@@ -54,11 +54,13 @@ class FileIngest(FileBatches):
                 F.col("message_id").cast("string"), "outcome", "path", "payload"
             )
             with cached(notices):
+                # This fills the cache. Actions that met it empty would each parse the messages.
+                self.mentions.append(paths.groupBy("path").count(), load)
+                named = self.mentions.read(load).select("path")
                 side_by_side(
                     notices.sparkSession,
                     lambda: self.skipped_messages.append(skipped, load),
-                    lambda: self.mentions.append(paths.groupBy("path").count(), load),
-                    lambda: self.take(paths, load, delivery, pace),
+                    lambda: self.take(named, load, delivery, pace, may_repeat=False),
                 )
 
         checkpoint = self.folder / "checkpoint"
